@@ -10,27 +10,22 @@ from tallyhouse.loans.reconciliation import field_changes, mart_damage
 from tallyhouse.operators.merge import table_diff
 from tallyhouse.periods import YEAR_TO_DATE, Period
 from tallyhouse.schemas import DEALS, EXTRACT_LINES, HOLIDAYS, POSTINGS, PRODUCTS
-from tallyhouse.sources.extracts import LOAN_EXTRACTS, check_files
-from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.extracts import LOAN_EXTRACTS, accepted_rows
+from tallyhouse.sources.tables import read_tables
 
 LOAN_HISTORY = Period(date(2017, 1, 1), YEAR_TO_DATE.last)
 
 
-def extracted_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows of all accepted deal extracts."""
-    lines = read_table(spark, data_dir, EXTRACT_LINES)
-    return DEALS.conform(check_files(lines, LOAN_EXTRACTS[DEALS.name], Scratch(spark)).rows)
-
-
 def deal_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal rows that only the extract or only the stored table has."""
-    return table_diff(extracted_deals(spark, data_dir), read_table(spark, data_dir, DEALS))
+    lines, deals = read_tables(spark, data_dir, EXTRACT_LINES, DEALS)
+    return table_diff(accepted_rows(lines, LOAN_EXTRACTS[DEALS.name]), deals)
 
 
 def deal_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, how the extract would change deal versions that the table already holds."""
-    return field_changes(extracted_deals(spark, data_dir), read_table(spark, data_dir, DEALS))
+    lines, deals = read_tables(spark, data_dir, EXTRACT_LINES, DEALS)
+    return field_changes(accepted_rows(lines, LOAN_EXTRACTS[DEALS.name]), deals)
 
 
 def loan_mart_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Every file has its own header and is accepted or rejected whole, but no file is
 wherever they lie and only one verdict per file is gathered. A single huge file is as parallel as many small ones.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -77,7 +78,7 @@ class CheckedFiles:
         return f"{self.accepted} files accepted, {self.rejected} rejected"
 
 
-def split_lines(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> DataFrame:
+def split_lines(lines: DataFrame, extract: ExtractFormat, scratch: Scratch | None = None) -> DataFrame:
     """Every line of the table's files, with the table's columns as text.
 
     ``is_data`` is false for headers and blank lines. ``fault`` marks a file without a sound header and a line with
@@ -138,6 +139,11 @@ def check_files(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> C
     return CheckedFiles(verdicts, rows, files - rejected, rejected)
 
 
+def accepted_rows(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
+    """The typed rows of all accepted files of a table, without loading them anywhere."""
+    return extract.table.conform(check_files(lines, extract, Scratch(lines.sparkSession)).rows)
+
+
 def _sound_headers(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
     """Files whose header names only the table's columns, each once, with the position of every column or -1."""
     known = F.split(F.lit(" ".join(extract.table.columns)), " ")
@@ -170,5 +176,5 @@ def _verdicts(kept: DataFrame, table: TableSpec) -> DataFrame:
     )
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

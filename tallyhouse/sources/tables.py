@@ -1,16 +1,24 @@
-"""Read-only access to a folder that holds each table as ``<name>.parquet``."""
+"""Read-only access to a folder of tables: either one ``<name>.parquet`` each, or the root of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.tablespec import TableSpec
 
 
-def table_path(data_dir: str, table: TableSpec) -> str:
+def flat_path(data_dir: str, table: TableSpec) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def layered_path(root: str, table: TableSpec) -> str:
+    return f"{root}/{table.layer}/{table.name}"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    reader = spark.read.schema(table.ddl)
+    if Location(spark, layered_path(data_dir, table)).exists():
+        return reader.parquet(layered_path(data_dir, table)).selectExpr(*table.columns)
+    return reader.parquet(flat_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[DataFrame]:

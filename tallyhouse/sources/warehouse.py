@@ -15,7 +15,7 @@ from tallyhouse.operators.merge import upsert
 from tallyhouse.schemas import PROCESS_LOG
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import Scratch, observed
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import flat_path, layered_path, read_table
 from tallyhouse.tablespec import TableSpec
 
 # One partition of a table: the values of its partition columns, as text.
@@ -43,7 +43,7 @@ class Warehouse:
         self.root = Location(spark, root).absolute()
         self.base = base
         self.prefix = prefix
-        self.audit = AuditLog(spark, self._folder(PROCESS_LOG))
+        self.audit = AuditLog(spark, layered_path(self.root, PROCESS_LOG))
         self.progress = Progress(spark, f"{self.root}/logs/progress")
         self._declared: set[str] = set()
 
@@ -118,18 +118,15 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def _folder(self, table: TableSpec) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
-
     def _reads_base(self, table: TableSpec) -> bool:
         return (
             self.base is not None
-            and Location(self.spark, table_path(self.base, table)).exists()
+            and Location(self.spark, flat_path(self.base, table)).exists()
             and not self.progress.get(f"copies/{table.name}")
         )
 
     def _create(self, table: TableSpec) -> None:
-        name, folder = self.name_of(table), self._folder(table)
+        name, folder = self.name_of(table), layered_path(self.root, table)
         has_files = Location(self.spark, folder).exists()
         columns = ", ".join(f"{column} {data_type}" for column, (data_type, _) in _stored_columns(table).items())
         layout = f"PARTITIONED BY ({', '.join(part.name for part in table.partitions)})" if table.partitions else ""
@@ -160,6 +157,8 @@ class Warehouse:
             stored = stored.hint("rebalance", *(part.name for part in table.partitions))
         stored, seen = observed(stored, rows=F.count("*"), partitions=partition_set(table))
         stored.write.insertInto(self.name_of(table), overwrite=overwrite)
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.name_of(table))
         metrics = seen.get
         return metrics["rows"], set(map(tuple, metrics["partitions"]))
 

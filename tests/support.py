@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -11,8 +12,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.tablespec import TableSpec
@@ -36,7 +35,7 @@ def day(text: str) -> date:
 
 def arrow_table(ddl: str, rows) -> pa.Table:
     """Rows in which dates, UTC times and decimals may be written as text, and trailing nulls may be left out."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    schema = pa.schema((name, _arrow_type(data_type)) for name, data_type in map(str.split, ddl.split(", ")))
 
     def typed(value, data_type):
         if value is not None and pa.types.is_decimal(data_type):
@@ -51,6 +50,13 @@ def arrow_table(ddl: str, rows) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
+def _arrow_type(data_type: str) -> pa.DataType:
+    if data_type.startswith("decimal"):
+        return pa.decimal128(*map(int, re.findall(r"\d+", data_type)))
+    named = {"bigint": pa.int64(), "int": pa.int32(), "date": pa.date32(), "timestamp": pa.timestamp("us", "UTC")}
+    return named.get(data_type) or pa.type_for_alias(data_type)
+
+
 def frame(spark, shape: TableSpec | str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(shape if isinstance(shape, str) else shape.ddl, rows))
 
