@@ -70,20 +70,13 @@ def balance_stretches(accounts: DataFrame, turnover: DataFrame, opening: DataFra
     )
 
 
-def daily_balances(
-    accounts: DataFrame,
-    turnover: DataFrame,
-    opening: DataFrame,
-    rates: DataFrame,
-    period: Period,
-    rate_date: date | None = None,
-) -> DataFrame:
-    """The balance of every valid account on every day, with the side and currency of the version in force.
+def daily_balances(stretches: DataFrame, rates: DataFrame, period: Period, rate_date: date | None = None) -> DataFrame:
+    """One row per valid account and day of a period, with the side and currency of the version in force.
 
     The whole balance is valued at the day's own rate or, given ``rate_date``, at that one day's rates throughout.
     """
-    stretches = balance_stretches(accounts, turnover, opening, period)
-    days = stretches.withColumn("on_date", F.explode(F.sequence("first_date", "last_date")))
+    first, last = F.greatest("first_date", F.lit(period.first)), F.least("last_date", F.lit(period.last))
+    days = stretches.where(first <= last).withColumn("on_date", F.explode(F.sequence(first, last)))
     days = days.withColumn("rate_date", F.lit(rate_date) if rate_date else F.col("on_date"))
     rated = with_rate(days, rates_in_force(rates, [rate_date] if rate_date else period.days()), day="rate_date")
     valued = rated.withColumn("balance_out_rub", in_rubles("balance_out", "rate"))

@@ -11,6 +11,7 @@ from tallyhouse.marts.balance import balance_stretches, daily_balances, snapshot
 from tallyhouse.marts.turnover import daily_turnover
 from tallyhouse.periods import Period
 from tallyhouse.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, SNAPSHOTS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.tablespec import TableSpec
 
@@ -37,9 +38,11 @@ class Ledger:
         return balance_stretches(self.table(ACCOUNTS), self.turnover(period), self.table(SNAPSHOTS), period)
 
     def balances(self, period: Period, rate_date: date | None = None) -> DataFrame:
-        accounts, snapshots, rates = read_tables(self.spark, self.data_dir, ACCOUNTS, SNAPSHOTS, RATES)
-        return daily_balances(accounts, self.turnover(period), snapshots, rates, period, rate_date)
-
-    def balance_mart(self, period: Period) -> DataFrame:
-        """The opening day's rows together with the period's."""
-        return self.opening(period).unionByName(BALANCES.conform(self.balances(period)))
+        return daily_balances(self.stretches(period), self.table(RATES), period, rate_date)
+
+    def report_marts(self, period: Period) -> tuple[DataFrame, DataFrame]:
+        """What a trial balance reads: the balances of the period's eve and last day, and the period's turnover."""
+        turnover = materialize(self.turnover(period))
+        stretches = balance_stretches(self.table(ACCOUNTS), turnover, self.table(SNAPSHOTS), period)
+        closing = daily_balances(stretches, self.table(RATES), Period.of_day(period.last))
+        return self.opening(period).unionByName(BALANCES.conform(closing)), turnover

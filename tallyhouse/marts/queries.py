@@ -36,4 +36,4 @@ def form_101_all_versions(spark: SparkSession, data_dir: str, period: Period = R
     """The trial balance in which every account and chart version counts, for comparing with an older warehouse's."""
     ledger = Ledger(spark, data_dir)
     accounts, chart = ledger.table(ACCOUNTS), ledger.table(CHART)
-    return trial_balance_per_version(accounts, chart, ledger.balance_mart(period), ledger.turnover(period), period)
+    return trial_balance_per_version(accounts, chart, *ledger.report_marts(period), period)

@@ -68,7 +68,7 @@ def ledger_rollup(spark: SparkSession, data_dir: str, period: Period = REPORT_MO
     """The trial balance with subtotals up the chart, and active and passive closing balances side by side."""
     ledger = Ledger(spark, data_dir)
     accounts, chart = ledger.table(ACCOUNTS), ledger.table(CHART)
-    report = trial_balance(accounts, chart, ledger.balance_mart(period), ledger.turnover(period), period)
+    report = trial_balance(accounts, chart, *ledger.report_marts(period), period)
     return roll_up_report(report, chart)
 
 

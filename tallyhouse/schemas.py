@@ -6,7 +6,7 @@ key, ``debet`` is debit and ``reduced_cource`` is rubles per unit of currency.
 """
 
 from tallyhouse.functions.money import MONEY, RATE
-from tallyhouse.tablespec import Field, TableSpec, by_value, by_year, fields_of
+from tallyhouse.tablespec import Field, TableSpec, by_day, by_value, by_year, fields_of
 
 POSTINGS = TableSpec(
     "ds",
@@ -18,7 +18,7 @@ POSTINGS = TableSpec(
         *fields_of(MONEY, "credit_amount", "debet_amount"),
         Field("received_at", "timestamp"),
     ),
-    partitions=(by_value("oper_date"),),
+    partitions=(by_day("oper_date"),),
 )
 
 SNAPSHOTS = TableSpec(
@@ -31,7 +31,7 @@ SNAPSHOTS = TableSpec(
         Field("balance_out", MONEY),
     ),
     key=("on_date", "account_rk"),
-    partitions=(by_value("on_date"),),
+    partitions=(by_day("on_date"),),
 )
 
 ACCOUNTS = TableSpec(
@@ -147,7 +147,7 @@ TURNOVER = TableSpec(
         *fields_of(MONEY, "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"),
     ),
     key=("on_date", "account_rk"),
-    partitions=(by_value("on_date"),),
+    partitions=(by_day("on_date"),),
 )
 
 BALANCES = TableSpec(
@@ -159,7 +159,7 @@ BALANCES = TableSpec(
         *fields_of(MONEY, "balance_out", "balance_out_rub"),
     ),
     key=("on_date", "account_rk"),
-    partitions=(by_value("on_date"),),
+    partitions=(by_day("on_date"),),
 )
 
 # The trial balance gives each measure for ruble accounts, foreign-currency accounts and both;
@@ -178,7 +178,7 @@ REPORT = TableSpec(
         Field("characteristic", "string", max_length=1),
         *(Field(prefix + amount, MONEY) for amount in REPORT_AMOUNTS for prefix in ("", "r_")),
     ),
-    partitions=(by_value("from_date"), by_value("to_date")),
+    partitions=(by_value("from_date", "date"), by_value("to_date", "date")),
 )
 
 REPORT_COPY = REPORT.renamed("dm", "dm_f101_round_f_v2")

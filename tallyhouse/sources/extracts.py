@@ -123,10 +123,7 @@ def check_files(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> C
     survive that and then reject the file.
     """
     split = split_lines(lines, extract, scratch)
-    if extract.table.key:
-        kept = scratch.keep(convert_lines(_first_line_per_key(split, extract.table), extract))
-    else:
-        kept = convert_lines(split.withColumn("lines_read", F.col("is_data").cast("bigint")), extract)
+    kept = scratch.keep(convert_lines(_first_line_per_key(split, extract.table), extract))
 
     verdicts, seen = observed(_verdicts(kept, extract.table), files=F.count("*"), rejected=F.count("problem"))
     verdicts = scratch.keep(verdicts)
@@ -135,7 +132,7 @@ def check_files(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> C
     rows = kept.where("is_data").select("file_no", "positions", *extract.table.columns)
     if rejected:
         refused = verdicts.where(F.isnotnull("problem")).select("file_no")
-        rows = lookup_join(rows, refused, ["file_no"], "left_anti", keys_like=extract.lines_of(lines))
+        rows = lookup_join(rows, refused, ["file_no"], "left_anti")
     return CheckedFiles(verdicts, rows, files - rejected, rejected)
 
 
@@ -157,6 +154,8 @@ def _sound_headers(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
 
 
 def _first_line_per_key(split: DataFrame, table: TableSpec) -> DataFrame:
+    if not table.key:
+        return split.drop("table_name", "line_text").withColumn("lines_read", F.col("is_data").cast("bigint"))
     first = F.min_by(F.struct("line_no", "positions", *table.value_columns), "line_no").alias("first")
     groups = ["file_no", "is_data", "fault", *table.key]
     reduced = split.groupBy(*groups).agg(first, F.count_if("is_data").alias("lines_read"))

@@ -29,7 +29,7 @@ def partition_key(*values: object) -> PartitionKey:
 class Warehouse:
     """Parquet tables under one root folder, registered in Spark's catalog with one namespace per layer.
 
-    Partitioned tables are written by dynamic partition overwrite: Spark stages the new files and swaps them in only
+    Tables are written by dynamic partition overwrite: Spark stages the new files and swaps them in only
     when every task has succeeded, so a failed write changes nothing and a job may read the table that it replaces.
     A table must have one writer at a time.
 
@@ -94,7 +94,7 @@ class Warehouse:
     def replace(self, table: TableSpec, rows: DataFrame) -> int:
         """Make the table hold exactly these rows, keeping its declared schema, and return their number."""
         reads_base = self._reads_base(table)
-        count = self._overwrite(table, rows, self.partitions(table) if table.partitions else set())
+        count = self._overwrite(table, rows, self.partitions(table))
         if reads_base:
             self.progress.record(f"copies/{table.name}")
         return count
@@ -115,6 +115,10 @@ class Warehouse:
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as a table with the result's own columns, and return it as read back."""
         table = TableSpec.describing(layer, name, rows)
+        registered = self.name_of(table)
+        if self.spark.catalog.tableExists(registered) and self.spark.table(registered).dtypes[:-1] != rows.dtypes:
+            self.spark.sql(f"DROP TABLE {registered}")
+            self._declared.discard(registered)
         self.replace(table, rows)
         return self.read(table)
 
@@ -127,20 +131,19 @@ class Warehouse:
 
     def _create(self, table: TableSpec) -> None:
         name, folder = self.name_of(table), layered_path(self.root, table)
-        has_files = Location(self.spark, folder).exists()
         columns = ", ".join(f"{column} {data_type}" for column, (data_type, _) in _stored_columns(table).items())
-        layout = f"PARTITIONED BY ({', '.join(part.name for part in table.partitions)})" if table.partitions else ""
+        layout = ", ".join(part.name for part in table.partitions)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {_quoted(f'{self.root}/{table.layer}')}"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_quoted(folder)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({layout}) LOCATION {_quoted(folder)}"
         )
-        if not has_files:
-            Location(self.spark, folder).make_folder()
-        elif table.partitions:
+        if Location(self.spark, folder).exists():
             self.spark.catalog.recoverPartitions(name)
+        else:
+            Location(self.spark, folder).make_folder()
 
     def _overwrite(self, table: TableSpec, rows: DataFrame, outdated: set[PartitionKey]) -> int:
         count, written = self._insert(table, rows, overwrite=True)
@@ -152,7 +155,7 @@ class Warehouse:
         self.declare(table)
         columns = _stored_columns(table).items()
         stored = rows.selectExpr(*(f"CAST({value} AS {data_type}) AS {name}" for name, (data_type, value) in columns))
-        if table.partitions:
+        if not all(part.coarse for part in table.partitions):
             # Rebalancing splits a large partition over many tasks and gives a small one a single file.
             stored = stored.hint("rebalance", *(part.name for part in table.partitions))
         stored, seen = observed(stored, rows=F.count("*"), partitions=partition_set(table))
@@ -174,7 +177,7 @@ class Warehouse:
 def partition_set(table: TableSpec) -> Column:
     """An aggregate that lists the partitions in which rows of a table fall."""
     values = ", ".join(f"CAST({part.expression} AS STRING)" for part in table.partitions)
-    return F.expr(f"collect_set(array({values}))" if values else "CAST(array() AS ARRAY<STRING>)")
+    return F.expr(f"collect_set(array({values}))")
 
 
 def touched_partitions(table: TableSpec, rows: DataFrame) -> set[PartitionKey]:

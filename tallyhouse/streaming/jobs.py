@@ -1,34 +1,37 @@
 """What all streaming jobs share: the inbox, the checkpoint and exactly-once updates of a table.
 
 A back-dated posting counts however late it comes, so no watermark could ever release Spark's streaming state. The jobs
-keep their history in Parquet instead, where it can grow without bound and is read only for the keys that a batch touches.
+keep their history in Parquet instead, where it can grow without bound and only the part that a batch affects is used.
 """
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.operators.merge import union_all
-from tallyhouse.sources.scratch import observed
-from tallyhouse.sources.warehouse import Warehouse, partition_set
+from tallyhouse.sources.scratch import Scratch, observed
+from tallyhouse.sources.warehouse import PartitionKey, Warehouse, partition_set
 from tallyhouse.tablespec import TableSpec
 
 # Tables that are updated by account or deal are stored in this many hash partitions.
 SHARDS = 8
+_SECTION = "_section"
 
 
 class StreamJob(ABC):
     """Reads Parquet deliveries from ``<inbox>/<input table>/<any folder>/`` and keeps ``table`` current.
 
     A delivery should be moved into the inbox as a whole folder. With several inputs, a batch has one struct column per
-    input, named after it.
+    input, named after it. ``scratch`` is the current batch's folder for intermediate results.
     """
 
     inputs: tuple[TableSpec, ...]
     table: TableSpec
+    scratch: Scratch
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -54,19 +57,31 @@ class StreamJob(ABC):
 
     def _logged_process(self, batch: DataFrame, batch_id: int) -> None:
         with self.warehouse.audit.run(self.table.name, f"Stream batch {batch_id}"):
-            self.process(batch, batch_id)
+            with Scratch(self.warehouse.spark) as self.scratch:
+                self.process(batch, batch_id)
+
+
+@dataclass(frozen=True)
+class Reach:
+    """What a batch can change: ``rows`` of the table, which lie in ``partitions`` and are made from ``journal`` rows."""
+
+    partitions: set[PartitionKey]
+    rows: Column
+    journal: Column
 
 
 class JournalledJob(StreamJob):
-    """Adds a summary of each batch to a journal, then rebuilds the table's rows for the batch's ``keys`` from it.
+    """Adds a summary of each batch to a journal, then rebuilds from it those rows of the table that the batch affects.
 
-    The journal has one folder per batch, so a repeated batch overwrites its own entry and nothing counts twice. The
-    table's partitions must follow from the keys. ``day`` may name a date in the journal that follows from them too;
-    journal files outside the batch's range of days are then skipped.
+    The journal has one folder per batch, so a repeated batch overwrites its own entry and nothing counts twice.
+
+    ``section`` is an SQL expression, such as the business day, that journal and table share and that decides a row's
+    partition. Only the sections that a batch touches are read. Within them only the batch's ``keys`` are rebuilt, as
+    long as these are few enough to broadcast; shuffling the sections just to filter them would save nothing.
     """
 
-    keys: tuple[str, ...]
-    day: str | None = None
+    section: str
+    keys: tuple[str, ...] = ()
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
@@ -74,28 +89,30 @@ class JournalledJob(StreamJob):
 
     @abstractmethod
     def finish(self, history: DataFrame) -> DataFrame:
-        """Turn all journal rows of some keys into the table's rows for them."""
+        """Turn all journal rows of some sections or keys into the table's rows for them."""
+
+    def reach(self, entry: DataFrame, sections: list, partitions: set[PartitionKey]) -> Reach:
+        return Reach(partitions, F.expr(self.section).isin(sections), F.col(_SECTION).isin(sections))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        day = F.col(self.day) if self.day else F.lit(None).cast("date")
-        summary, seen = observed(self.summarize(batch), touched=partition_set(self.table), first=F.min(day), last=F.max(day))
-        entry = f"{self.folder}/journal/{batch_id}"
-        summary.write.mode("overwrite").parquet(entry)
-        facts = seen.get
-        partitions = set(map(tuple, facts["touched"]))
-        if not partitions:
-            return
-
-        journal = self.warehouse.spark.read.schema(summary.schema)
-        touched = journal.parquet(entry).select(*self.keys).distinct()
-        history = journal.parquet(f"{self.folder}/journal/*")
-        if self.day:
-            history = history.where(F.col(self.day).between(facts["first"], facts["last"]))
-        if batch_id > 0:
-            history = lookup_join(history, touched, self.keys, "left_semi", null_safe=True)
-
-        rows = self.table.conform(self.finish(history))
-        if self.keys != tuple(part.name for part in self.table.partitions):
-            stored = self.warehouse.read_partitions(self.table, partitions)
-            rows = rows.unionByName(lookup_join(stored, touched, self.keys, "left_anti", null_safe=True))
-        self.warehouse.replace_partitions(self.table, rows, partitions)
+        summary = self.summarize(batch).withColumn(_SECTION, F.expr(self.section)).sortWithinPartitions(_SECTION)
+        summary, seen = observed(summary, sections=F.collect_set(_SECTION), partitions=partition_set(self.table))
+        summary.write.mode("overwrite").parquet(f"{self.folder}/journal/{batch_id}")
+        touched = seen.get
+        if touched["sections"]:
+            journal = self.warehouse.spark.read.schema(summary.schema)
+            entry = journal.parquet(f"{self.folder}/journal/{batch_id}")
+            reach = self.reach(entry, touched["sections"], set(map(tuple, touched["partitions"])))
+            self._rebuild(reach, journal.parquet(f"{self.folder}/journal/*"), entry if batch_id else None)
+
+    def _rebuild(self, reach: Reach, journal: DataFrame, entry: DataFrame | None) -> None:
+        """``entry`` is the batch's part of the journal, unless that is all of it."""
+        history = journal.where(reach.journal)
+        stored = self.warehouse.read_partitions(self.table, reach.partitions)
+        if self.keys and entry is not None and fits_broadcast(keys := entry.select(*self.keys).distinct()):
+            history = lookup_join(history, keys, self.keys, "left_semi", null_safe=True)
+            unchanged = lookup_join(stored, keys, self.keys, "left_anti", where=reach.rows, null_safe=True)
+        else:
+            unchanged = stored.where(~reach.rows)
+        rebuilt = self.table.conform(self.finish(history)).where(reach.rows)
+        self.warehouse.replace_partitions(self.table, rebuilt.unionByName(unchanged), reach.partitions)

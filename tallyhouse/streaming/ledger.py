@@ -23,8 +23,7 @@ class TurnoverStream(JournalledJob):
 
     inputs = (POSTINGS,)
     table = TURNOVER
-    keys = ("on_date",)
-    day = "on_date"
+    section = "on_date"
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         return daily_movements(batch).drop("credit_legs", "debit_legs")
@@ -53,6 +52,7 @@ class BalanceStream(JournalledJob):
         key=("account_rk",),
         partitions=(by_hash("account_rk", SHARDS),),
     )
+    section = table.partitions[0].expression
     keys = table.key
 
     def __init__(self, warehouse: Warehouse, since: date = YEAR_TO_DATE.first):
@@ -110,8 +110,7 @@ class LatePostingStream(JournalledJob):
         key=("oper_date",),
         partitions=(by_month("oper_date"),),
     )
-    keys = table.key
-    day = "oper_date"
+    section = "oper_date"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.datediff(utc_date("received_at"), "oper_date")

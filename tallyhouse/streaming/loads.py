@@ -9,7 +9,6 @@ from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.versions import keep_first
 from tallyhouse.schemas import ACCOUNTS, DEALS, EXTRACT_LINES, HOLIDAYS, LOAN_MART, PRODUCTS
 from tallyhouse.sources.extracts import CORE_EXTRACTS, check_files
-from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse, touched_partitions
 from tallyhouse.streaming.jobs import SHARDS, JournalledJob, StreamJob
 from tallyhouse.tablespec import Field, TableSpec, by_hash, by_value, fields_of
@@ -44,17 +43,16 @@ class AccountExtractStream(StreamJob):
             warehouse.progress.record(f"streams/{self.table.name}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.warehouse.spark) as scratch:
-            lines = scratch.keep(self.extract.lines_of(batch).distinct())
-            files = check_files(lines, self.extract, scratch)
-            if files.accepted:
-                incoming = self.table.conform(files.rows.withColumnRenamed("file_no", "source_file_no"))
-                stored = self.warehouse.read_partitions(self.table, touched_partitions(self.table, incoming))
-                newest = keep_first(union_all([stored, incoming]), self.table.key, [F.desc_nulls_last("source_file_no")])
-                self.warehouse.replace_partitions(self.table, newest)
-            status = F.when(F.isnull("problem"), COMPLETED).otherwise(FAILED)
-            verdicts = files.verdicts.withColumns({"status": status, "batch_id": F.lit(batch_id)})
-            self.warehouse.replace_partitions(STREAMED_FILES, verdicts)
+        lines = self.scratch.keep(self.extract.lines_of(batch).distinct())
+        files = check_files(lines, self.extract, self.scratch)
+        if files.accepted:
+            incoming = self.table.conform(files.rows.withColumnRenamed("file_no", "source_file_no"))
+            stored = self.warehouse.read_partitions(self.table, touched_partitions(self.table, incoming))
+            newest = keep_first(union_all([stored, incoming]), self.table.key, [F.desc_nulls_last("source_file_no")])
+            self.warehouse.replace_partitions(self.table, newest)
+        status = F.when(F.isnull("problem"), COMPLETED).otherwise(FAILED)
+        verdicts = files.verdicts.withColumns({"status": status, "batch_id": F.lit(batch_id)})
+        self.warehouse.replace_partitions(STREAMED_FILES, verdicts)
 
 
 class LoanMartStream(JournalledJob):
@@ -66,6 +64,7 @@ class LoanMartStream(JournalledJob):
 
     inputs = (DEALS, HOLIDAYS)
     table = TableSpec("dm", "live_loan_holiday_info", LOAN_MART.fields, partitions=(by_hash("deal_rk", SHARDS),))
+    section = table.partitions[0].expression
     keys = ("deal_rk",)
 
     def summarize(self, batch: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Live views of arriving postings and of the audit log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.audit.log import COMPLETED, FAILED, STARTED
 from tallyhouse.audit.runs import RUN_KEY, summarize_runs
 from tallyhouse.controls.postings import POSTING_IDENTITY
-from tallyhouse.functions.dates import MICROS_PER_SECOND, micros_between, time_slot, utc_date, utc_date_sql
+from tallyhouse.functions.dates import MICROS_PER_SECOND, micros_between, time_slot, utc_date_sql
 from tallyhouse.functions.money import MONEY, TOTAL, total
 from tallyhouse.marts.dimensions import with_debit_ledger
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, sized
 from tallyhouse.operators.ordered import expand_range, so_far
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, PROCESS_LOG
-from tallyhouse.streaming.jobs import SHARDS, JournalledJob
-from tallyhouse.tablespec import Field, TableSpec, by_hash, by_month, fields_of
+from tallyhouse.sources.warehouse import PartitionKey, partition_key
+from tallyhouse.streaming.jobs import JournalledJob, Reach
+from tallyhouse.tablespec import Field, TableSpec, by_month, fields_of
 
 
 class RepeatAlertStream(JournalledJob):
@@ -24,26 +27,25 @@ class RepeatAlertStream(JournalledJob):
     table = TableSpec(
         "dm",
         "repeat_alerts",
-        (*POSTINGS.fields, Field("previous_received_at", "timestamp")),
+        (*POSTINGS.fields, Field("previous_received_at", "timestamp"), Field("identity_hash", "bigint")),
         partitions=(by_month("oper_date"),),
     )
-    keys = POSTING_IDENTITY
-    day = "oper_date"
+    section = "oper_date"
+    keys = ("identity_hash",)
     within_seconds = 600
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return batch.dropna(subset="received_at").groupBy(*POSTINGS.columns).agg(F.count("*").alias("copies"))
+        return batch.dropna(subset="received_at").withColumn("identity_hash", F.xxhash64(*POSTING_IDENTITY))
 
     def finish(self, history: DataFrame) -> DataFrame:
-        # Nearly all postings are single; a count by hash sets them aside without shuffling whole rows.
-        hashed = history.withColumn("identity", F.xxhash64(*self.keys))
-        repeated = hashed.groupBy("identity").agg(F.sum("copies").alias("all_copies")).where("all_copies > 1")
-        candidates = lookup_join(hashed, repeated, ["identity"], "left_semi")
-        arrivals = candidates.groupBy(*POSTINGS.columns).agg(F.sum("copies").alias("copies"))
+        # Nearly all postings are single; a count by hash sets them aside before whole rows are compared.
+        repeated = history.groupBy("identity_hash").count().where("count > 1").drop("count")
+        candidates = lookup_join(history, sized(repeated, self.scratch), self.keys, "left_semi")
+        arrivals = candidates.groupBy(*history.columns).agg(F.count("*").alias("copies"))
 
         # A near enough predecessor lies in the same time slot or the one before, so a window never spans more than two.
         own_slot = time_slot("received_at", self.within_seconds)
-        previous = F.lag("received_at").over(Window.partitionBy(*self.keys, "slot").orderBy("received_at"))
+        previous = F.lag("received_at").over(Window.partitionBy(*POSTING_IDENTITY, "slot").orderBy("received_at"))
         with_previous = (
             arrivals.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
             .withColumn("previous", previous)
@@ -71,20 +73,26 @@ class LedgerWindowStream(JournalledJob):
         key=("window_start", "ledger_account", "currency_code"),
         partitions=(by_month(utc_date_sql("window_start")),),
     )
+    section = utc_date_sql("window_start")
     keys = ("window_start",)
-    day = "start_date"
     length, step = "1 hour", "15 minutes"
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        debits = batch.dropna(subset="received_at").select("received_at", "debet_account_rk", "debet_amount")
-        placed = with_debit_ledger(debits, self.warehouse.read(ACCOUNTS))
-        periods = placed.withColumn("period", F.window("received_at", self.length, self.step)).selectExpr(
-            "*", "period.start AS window_start", "period.end AS window_end", "1 AS postings", "debet_amount AS largest_amount"
+        debits = batch.dropna(subset="received_at").selectExpr(
+            "received_at", "debet_account_rk", "debet_amount", "debet_amount AS largest_amount", "1 AS postings"
         )
-        return self.finish(periods).withColumn(self.day, utc_date("window_start"))
+        # Totals per step are made first, so that only these, not the postings, are repeated for each period.
+        placed = with_debit_ledger(debits, self.warehouse.read(ACCOUNTS))
+        steps = self._totals(placed.withColumn("step_start", F.window("received_at", self.step).start), "step_start")
+        periods = steps.withColumn("period", F.window("step_start", self.length, self.step))
+        return periods.withColumns({"window_start": F.col("period.start"), "window_end": F.col("period.end")}).drop("period")
 
     def finish(self, history: DataFrame) -> DataFrame:
-        return history.groupBy(*self.table.key, "window_end").agg(
+        return self._totals(history, "window_start", "window_end")
+
+    @staticmethod
+    def _totals(rows: DataFrame, *times: str) -> DataFrame:
+        return rows.groupBy(*times, "ledger_account", "currency_code").agg(
             F.sum("postings").alias("postings"),
             total("debet_amount").alias("debet_amount"),
             F.max("largest_amount").alias("largest_amount"),
@@ -105,39 +113,60 @@ class SessionStream(JournalledJob):
             Field("debet_amount", TOTAL),
         ),
         key=("debet_account_rk", "first_received_at"),
-        partitions=(by_hash("debet_account_rk", SHARDS),),
+        partitions=(by_month(utc_date_sql("last_received_at")),),
     )
+    section = utc_date_sql("last_received_at")
     keys = ("debet_account_rk",)
     gap_seconds, min_postings = 1800, 3
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         slot = time_slot("received_at", self.gap_seconds).alias("slot")
-        return batch.dropna(subset="received_at").groupBy("debet_account_rk", slot, "credit_account_rk").agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
+        payees = batch.dropna(subset="received_at").groupBy(*self.keys, slot, "credit_account_rk")
+        return payees.agg(
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
             F.count("*").alias("postings"),
             F.sum("debet_amount").alias("debet_amount"),
         )
 
+    def reach(self, entry: DataFrame, sections: list, partitions: set[PartitionKey]) -> Reach:
+        """Sessions that end a gap or less before the batch's first posting, or later; older ones are final."""
+        gap = self.gap_seconds * MICROS_PER_SECOND
+        earliest = F.min(F.unix_micros("first_received_at"))
+        open_since = entry.agg(earliest).first()[0] - gap
+        still_open = F.col("last_received_at") >= F.timestamp_micros(F.lit(open_since))
+
+        first_month = (min(sections) - timedelta(days=1, seconds=self.gap_seconds)).replace(day=1)
+        months = {month for month in self.warehouse.partitions(self.table) if month >= partition_key(first_month)}
+        stored_start = self.warehouse.read_partitions(self.table, months).where(still_open).agg(earliest).first()[0]
+        # A session with too few postings to be stored cannot have begun long before it ended.
+        start = min(stored_start or open_since, open_since - self.min_postings * gap)
+        return Reach(months, still_open, F.col("last_received_at") >= F.timestamp_micros(F.lit(start)))
+
     def finish(self, history: DataFrame) -> DataFrame:
+        totals = [
+            F.min("first_received_at").alias("first_received_at"),
+            F.max("last_received_at").alias("last_received_at"),
+            F.sum("postings").alias("postings"),
+            total("debet_amount").alias("debet_amount"),
+        ]
         # No gap fits inside a slot, so sessions are chains of whole slots, of which even the busiest account has few.
-        slots = history.groupBy(*self.keys, "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         in_order = Window.partitionBy(*self.keys).orderBy("slot")
-        continues = micros_between(F.lag("last_at").over(in_order), "first_at") <= self.gap_seconds * MICROS_PER_SECOND
-        sessions = slots.withColumn("opens", F.when(continues, None).otherwise(F.col("first_at"))).select(
-            *self.keys, "slot", F.max("opens").over(so_far(in_order)).alias("first_received_at")
-        )
-        return (
-            lookup_join(history, sessions, [*self.keys, "slot"])
-            .groupBy(*self.table.key)
-            .agg(
-                F.max("last_at").alias("last_received_at"),
-                F.sum("postings").alias("postings"),
-                F.count_distinct("credit_account_rk").alias("payees"),
-                total("debet_amount").alias("debet_amount"),
-            )
+        pause = micros_between(F.lag("last_received_at").over(in_order), "first_received_at")
+        sessions = (
+            history.groupBy(*self.keys, "slot")
+            .agg(*totals)
+            .withColumn("opens", pause > self.gap_seconds * MICROS_PER_SECOND)
+            .withColumn("session_no", F.count_if("opens").over(so_far(in_order)))
+            .groupBy(*self.keys, "session_no")
+            .agg(*totals, F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
             .where(F.col("postings") >= self.min_postings)
         )
+        sessions = self.scratch.keep(sessions)
+        session = [*self.keys, "session_no"]
+        slots = sessions.select(*session, F.explode(F.sequence("first_slot", "last_slot")).alias("slot"))
+        payments = lookup_join(history.select(*self.keys, "slot", "credit_account_rk"), slots, [*self.keys, "slot"])
+        return sessions.join(payments.groupBy(*session).agg(F.count_distinct("credit_account_rk").alias("payees")), session)
 
 
 class RunMonitorStream(JournalledJob):
@@ -158,14 +187,13 @@ class RunMonitorStream(JournalledJob):
         key=RUN_KEY,
         partitions=(by_month(utc_date_sql("start_time")),),
     )
+    section = utc_date_sql("start_time")
     keys = RUN_KEY
-    day = "start_date"
     slow_seconds = 120
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         of_runs = batch.dropna(subset=list(RUN_KEY))
-        last_rows = latest_versions(of_runs, RUN_KEY, "log_id", ["log_id", "end_time", "status", "message"])
-        return last_rows.withColumn(self.day, utc_date("start_time"))
+        return latest_versions(of_runs, RUN_KEY, "log_id", ["log_id", "end_time", "status", "message"])
 
     def finish(self, history: DataFrame) -> DataFrame:
         status = F.col("status")

@@ -33,7 +33,7 @@ def stream_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for postings that arrived again within ten minutes; the postings themselves all stay."""
-    return _replayed(spark, data_dir, RepeatAlertStream)
+    return _replayed(spark, data_dir, RepeatAlertStream).drop("identity_hash")
 
 
 def stream_ledger_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,19 +19,31 @@ class Field:
 
 @dataclass(frozen=True)
 class Partition:
-    """A partition column and the SQL expression that gives its value."""
+    """A partition column and the SQL expression that gives its value.
+
+    A write has only a few values of a ``coarse`` one, so its rows need not be regrouped to keep the files few.
+    """
 
     name: str
     type: str
     expression: str
+    coarse: bool = False
+
+
+# Spark overwrites a table safely only partition by partition, so a table that needs no partitions gets a single one.
+WHOLE = Partition("storage_part", "int", "0", coarse=True)
+
+
+def by_day(column: str) -> Partition:
+    return Partition(column, "date", column)
 
 
-def by_value(column: str, data_type: str = "date") -> Partition:
-    return Partition(column, data_type, column)
+def by_value(column: str, data_type: str) -> Partition:
+    return Partition(column, data_type, column, coarse=True)
 
 
 def by_month(day: str) -> Partition:
-    return Partition("storage_month", "date", f"trunc({day}, 'month')")
+    return Partition("storage_month", "date", f"trunc({day}, 'month')", coarse=True)
 
 
 def by_year(day: str) -> Partition:
@@ -55,7 +67,7 @@ class TableSpec:
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    partitions: tuple[Partition, ...] = ()
+    partitions: tuple[Partition, ...] = (WHOLE,)
 
     @classmethod
     def describing(cls, layer: str, name: str, rows: DataFrame) -> TableSpec:

@@ -1,7 +1,8 @@
 import pytest
 
 from tallyhouse import Warehouse, build_session
-from tests.support import session_settings
+from tests.awkward import AwkwardBank
+from tests.support import AS_ON_A_CLUSTER, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +23,15 @@ def warehouse(spark):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Nothing is broadcast or merged into one task, as when the tables are large."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardBank(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +25,12 @@ INPUT_TABLES = (
     schemas.LANDING_FILES,
 )
 
+# Nothing is broadcast or merged into one task, as when the tables are large.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -86,6 +93,29 @@ def plain(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def stored_rows(data_dir: str, table: TableSpec) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+
+
+def audit_trail(warehouse, table_name: str) -> list[tuple[str, str]]:
+    """Status and message of a target's log rows, in the order of writing."""
+    events = plain(warehouse.audit.events(), "log_id", "table_name", "status", "message")
+    return [(status, message) for _, name, status, message in events if name == table_name]
+
+
+def data_files(warehouse, table: TableSpec) -> set[str]:
+    folder = Path(urlparse(warehouse.root).path, table.layer, table.name)
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
+class Stopped(BaseException):
+    """Stands for the process being killed: no handler of ordinary errors sees it."""
+
+
+def stop(*_, **__):
+    raise Stopped
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
