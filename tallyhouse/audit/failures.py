@@ -32,7 +32,7 @@ def failure_cause(message: Column) -> Column:
 
 
 def group_failures(runs: DataFrame) -> DataFrame:
-    """Failed runs per cause and target, with the sites hit, the latest message and the cause's total over all targets."""
+    """Failed runs per cause and target, with the sites hit, the latest message and the cause's overall total."""
     site = F.when(F.col("table_name").contains("."), F.substring_index("table_name", ".", 1))
     groups = (
         runs.where(F.col("status") == FAILED)

@@ -32,7 +32,8 @@ def summarize_runs(log: DataFrame) -> DataFrame:
     word = F.lower(F.trim("last.status"))
     status = F.coalesce(*(F.when(word.isin(*words), name) for name, words in STATUS_WORDS.items()), F.lit(UNKNOWN))
     duration = micros_between("start_time", "last.end_time").alias("duration_us")
-    return runs.select(*RUN_KEY, "last.end_time", status.alias("status"), "last.message", duration, "events", "last_log_id")
+    runs = runs.withColumn("status", status)
+    return runs.select(*RUN_KEY, "last.end_time", "status", "last.message", duration, "events", "last_log_id")
 
 
 def daily_health(runs: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def failure_streaks(runs: DataFrame, attempts: int) -> DataFrame:
         F.max("start_time").alias("last_failed_at"),
         F.count("*").alias("failures"),
     )
-    recoveries = counted.where(completed).selectExpr("table_name", "completions - 1 AS completions", "start_time AS recovered_at")
+    recoveries = counted.where(completed).selectExpr(
+        "table_name", "completions - 1 AS completions", "start_time AS recovered_at"
+    )
     return lookup_join(streaks, sized(recoveries), ["table_name", "completions"], "left").select(
         "table_name",
         "first_failed_at",

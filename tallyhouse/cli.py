@@ -109,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("inbox")
     argument("--follow", action="store_true", help="keep running and wait for more")
     command("runs", "show the audit log, one row per run", _runs)
-    command("query", "run a named query on the base folder or else the warehouse", _query)("name", choices=named_queries())
+    argument = command("query", "run a named query on the base folder or else the warehouse", _query)
+    argument("name", choices=named_queries())
     return parser
 
 

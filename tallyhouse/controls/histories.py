@@ -29,7 +29,8 @@ def history_findings(tables: dict[TableSpec, DataFrame]) -> DataFrame:
 def overlapping_versions(accounts: DataFrame, rates: DataFrame, period: Period) -> DataFrame:
     """The account and rate versions that hide an earlier one on some day of a period."""
     reaches_period = F.isnull("last_day") | (F.col("last_day") >= period.first)
-    relevant = _versions({ACCOUNTS: accounts, RATES: rates}).where((F.col("start_date") <= period.last) & reaches_period)
+    versions = _versions({ACCOUNTS: accounts, RATES: rates})
+    relevant = versions.where((F.col("start_date") <= period.last) & reaches_period)
     return version_findings(relevant, _ENTITY).where(F.col("finding") == "overlap").select(*_ENTITY, "start_date")
 
 

@@ -76,7 +76,7 @@ def reconcile_snapshots(snapshots: DataFrame, postings: DataFrame, accounts: Dat
     pairs = snapshots.withColumn("previous", previous).where(F.isnotnull("previous"))
 
     # Read backwards, each day's movements fall to the nearest snapshot on or after that day.
-    marks = pairs.select("account_rk", "on_date", F.struct("on_date", F.col("previous.on_date").alias("since")).alias("up_to"))
+    marks = pairs.selectExpr("account_rk", "on_date", "struct(on_date, previous.on_date AS since) AS up_to")
     backwards = so_far(Window.partitionBy("account_rk").orderBy(F.desc("on_date"), F.isnull("up_to")))
     moved = (
         union_all([marks, daily_movements(postings).join(pairs, "account_rk", "left_semi")])

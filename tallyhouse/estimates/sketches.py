@@ -52,7 +52,12 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         lookup_join(amounts.withColumn("as_double", amount.cast("double")), estimated, group, null_safe=True)
         .groupBy(*group)
-        .agg(F.count("*").alias("postings"), F.min(amount).alias("smallest"), *quantiles, F.max(amount).alias("largest"))
+        .agg(
+            F.count("*").alias("postings"),
+            F.min(amount).alias("smallest"),
+            *quantiles,
+            F.max(amount).alias("largest"),
+        )
     )
 
 

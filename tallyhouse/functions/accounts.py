@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sides are the Cyrillic letters A (active) and Pe (passive); a Latin A is no side.
-ACTIVE = "А"
-PASSIVE = "П"
+# The letters that mark an account's side. A Latin A looks the same but is no side.
+ACTIVE = "\N{CYRILLIC CAPITAL LETTER A}"
+PASSIVE = "\N{CYRILLIC CAPITAL LETTER PE}"
 # The ruble's numeric codes before and after its redenomination.
 RUBLE_CODES = ("810", "643")
 LEDGER_CODE_LENGTH = 5

@@ -37,10 +37,9 @@ def parse_timestamp(text: Column, pattern: str = ISO_TIME) -> Column:
     return F.try_to_timestamp(F.concat(shaped_like(text, _pattern_shape(pattern)), F.lit("Z")), F.lit(pattern + "X"))
 
 
-def parse_number(text: Column, data_type: str, shape: str | None = None) -> Column:
+def parse_number(text: Column, data_type: str) -> Column:
     """Digits with an optional minus and, unless the type is an integer, an optional point fraction."""
-    usual = INTEGER_SHAPE if data_type.endswith("int") else DECIMAL_SHAPE
-    return shaped_like(text, shape or usual).try_cast(data_type)
+    return shaped_like(text, INTEGER_SHAPE if data_type.endswith("int") else DECIMAL_SHAPE).try_cast(data_type)
 
 
 def parse_as(text: Column, data_type: str, date_pattern: str = ISO_DATE) -> Column:

@@ -18,7 +18,8 @@ _LINE = ["file_no", "line_no"]
 
 def extract_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business day of each posting line as written and as read; null if it is no real day."""
-    return _converted(spark, data_dir, Cast("oper_date", "date", CORE_EXTRACTS[POSTINGS.name].date_pattern, "converted"))
+    pattern = CORE_EXTRACTS[POSTINGS.name].date_pattern
+    return _converted(spark, data_dir, Cast("oper_date", "date", pattern, into="converted"))
 
 
 def extract_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def cleansed_snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_extract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines would break each constraint if all account files were inserted as they are."""
-    return count_violations(convert_lines(_data_lines(spark, data_dir, ACCOUNTS), CORE_EXTRACTS[ACCOUNTS.name]), ACCOUNTS)
+    typed = convert_lines(_data_lines(spark, data_dir, ACCOUNTS), CORE_EXTRACTS[ACCOUNTS.name])
+    return count_violations(typed, ACCOUNTS)
 
 
 def normalized_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def invalid_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     validators = [
         RowValidator("has_key", F.isnotnull("deal_rk")),
         RowValidator("positive_sum", F.col("deal_sum") > 0),
-        RowValidator("date_order", F.col("effective_from_date") <= F.coalesce("effective_to_date", "effective_from_date")),
+        RowValidator("date_order", F.expr("effective_from_date <= coalesce(effective_to_date, effective_from_date)")),
     ]
     checked = read_table(spark, data_dir, DEALS).withColumn("failed_rule", failed_rule(RuleSet(validators=validators)))
     return checked.dropna(subset="failed_rule")

@@ -26,7 +26,10 @@ def new_warehouse_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (*STORED_TABLES, CURRENCIES, *MART_TABLES)
     warehouse.declare(*tables)
     side_by_side(spark, (partial(warehouse.clone, table) for table in STORED_TABLES))
-    counts = (f"SELECT '{table.name}' AS table_name, count(*) AS row_count FROM {warehouse.name_of(table)}" for table in tables)
+    counts = (
+        f"SELECT '{table.name}' AS table_name, count(*) AS row_count FROM {warehouse.name_of(table)}"
+        for table in tables
+    )
     return spark.sql(" UNION ALL ".join(counts))
 
 

@@ -82,5 +82,6 @@ def deals_missing_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies that only an account's snapshots name, or only its versions."""
-    snapshots, accounts = (rows.select("account_rk", "currency_rk") for rows in read_tables(spark, data_dir, SNAPSHOTS, ACCOUNTS))
+    tables = read_tables(spark, data_dir, SNAPSHOTS, ACCOUNTS)
+    snapshots, accounts = (rows.select("account_rk", "currency_rk") for rows in tables)
     return table_diff(snapshots, accounts).replace({"extract": SNAPSHOTS.name, "table": ACCOUNTS.name}, subset="side")

@@ -74,7 +74,8 @@ def debits_by_currency_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     turnover = ledger.turnover().join(latest_accounts(ledger.table(ACCOUNTS), "currency_code"), "account_rk")
     debits = F.col("debet_amount_rub")
     buckets = {"rub": F.when(is_ruble(), debits), "val": F.when(~is_ruble(), debits), "total": debits}
-    return turnover.groupBy("on_date").agg(*(total(amount).alias(f"turn_deb_{name}") for name, amount in buckets.items()))
+    sums = (total(amount).alias(f"turn_deb_{name}") for name, amount in buckets.items())
+    return turnover.groupBy("on_date").agg(*sums)
 
 
 def opening_by_ledger(spark: SparkSession, data_dir: str, period: Period = REPORT_MONTH) -> DataFrame:

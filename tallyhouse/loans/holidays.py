@@ -9,6 +9,8 @@ from tallyhouse.operators.intervals import covering_join, mark_islands
 from tallyhouse.operators.joins import lookup_join, sized
 from tallyhouse.sources.scratch import materialize
 
+_EFFECTIVE_DATES = ("effective_from_date", "effective_to_date")
+
 
 def holiday_spans(holidays: DataFrame) -> DataFrame:
     """Each deal's distinct holidays, to their actual end or else the planned one. Those without days are left out."""
@@ -94,7 +96,7 @@ def match_by_overlap(deals: DataFrame, holidays: DataFrame, products: DataFrame)
 
     asked = pairs.select("product_rk", "valid_from").distinct()
     names = (
-        covering_join(asked, products.distinct(), ["product_rk"], "valid_from", "effective_from_date", "effective_to_date")
+        covering_join(asked, products.distinct(), ["product_rk"], "valid_from", *_EFFECTIVE_DATES)
         .groupBy("product_rk", "valid_from")
         .agg(F.min("product_name").alias("product_name"))
     )

@@ -46,7 +46,8 @@ def field_changes(extract: DataFrame, stored: DataFrame) -> DataFrame:
     values = F.struct(*(field.name for field in compared))
 
     def unrivalled(rows: DataFrame, name: str) -> DataFrame:
-        versions = rows.dropna(subset=_VERSION).groupBy(*_VERSION).agg(F.min(values).alias(name), F.max(values).alias("top"))
+        extremes = [F.min(values).alias(name), F.max(values).alias("top")]
+        versions = rows.dropna(subset=_VERSION).groupBy(*_VERSION).agg(*extremes)
         return versions.where(F.col(name) == F.col("top")).drop("top")
 
     cells = (

@@ -13,6 +13,7 @@ from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.ordered import before, so_far
 from tallyhouse.periods import Period
 from tallyhouse.schemas import BALANCES
+from tallyhouse.session import shuffle_partitions
 
 _VERSION_COLUMNS = ("char_type", "currency_rk", "currency_code")
 
@@ -46,7 +47,10 @@ def balance_stretches(accounts: DataFrame, turnover: DataFrame, opening: DataFra
     covered_through = F.coalesce(F.max("version.valid_to").over(before(history)), F.lit(period.eve))
     after_gap = F.datediff("on_date", covered_through) > 1
     restarts = F.isnotnull("version") & (after_gap | (side_sign("version.char_type") == 0))
-    events = union_all([versions, moves, brought_forward]).withColumns(
+    # Stretches are later multiplied out into days, so Spark must not merge these tasks by the size of their input.
+    tasks = shuffle_partitions(accounts.sparkSession)
+    by_account = union_all([versions, moves, brought_forward]).repartition(tasks, "account_rk")
+    events = by_account.withColumns(
         {
             "restarts": restarts,
             "in_force": F.last("version", ignorenulls=True).over(so_far(history)),

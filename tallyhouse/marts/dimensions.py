@@ -23,17 +23,21 @@ def latest_accounts(accounts: DataFrame, *columns: str) -> DataFrame:
 
 def with_debit_ledger(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ledger account and currency code of the debit account's latest version; null for an unknown account."""
-    latest = latest_accounts(accounts, "ledger_account", "currency_code").withColumnRenamed("account_rk", "debet_account_rk")
+    latest = latest_accounts(accounts, "ledger_account", "currency_code")
+    latest = latest.withColumnRenamed("account_rk", "debet_account_rk")
     return lookup_join(postings, latest, ["debet_account_rk"], "left")
 
 
 def account_timeline(accounts: DataFrame, columns: Sequence[str], period: Period | None = None) -> DataFrame:
-    """Disjoint stretches with the account version in force, optionally cut to a period. An account's end date counts."""
+    """Disjoint stretches with the account version in force, optionally cut to a period. An end date counts."""
     start, end = F.col("data_actual_date"), F.col("data_actual_end_date")
     if period is None:
         return timeline(accounts, "account_rk", start, end, columns)
     relevant = accounts.where((start <= period.last) & (end.isNull() | (end >= period.first)))
-    bounds = {"valid_from": F.greatest("valid_from", F.lit(period.first)), "valid_to": F.least("valid_to", F.lit(period.last))}
+    bounds = {
+        "valid_from": F.greatest("valid_from", F.lit(period.first)),
+        "valid_to": F.least("valid_to", F.lit(period.last)),
+    }
     return timeline(relevant, "account_rk", start, end, columns).withColumns(bounds).where("valid_from <= valid_to")
 
 
@@ -60,4 +64,5 @@ def sided_accounts(accounts: DataFrame, snapshots: DataFrame, opening_day: date)
     """Accounts whose latest version is active or passive, with its ``sign`` and their ``opening`` balance or 0."""
     signs = latest_accounts(accounts, "char_type").select("account_rk", side_sign().alias("sign")).where("sign != 0")
     opening = snapshots.where(F.col("on_date") == opening_day).select("account_rk", "balance_out")
-    return signs.join(opening, "account_rk", "left").select("account_rk", "sign", or_zero("balance_out").alias("opening"))
+    opened = signs.join(opening, "account_rk", "left")
+    return opened.select("account_rk", "sign", or_zero("balance_out").alias("opening"))

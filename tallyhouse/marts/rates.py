@@ -52,7 +52,8 @@ def value_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, *
     valued = postings
     for leg in legs:
         own = versions.withColumnsRenamed({"account_rk": f"{leg}_account_rk", "account_number": f"{leg}_number"})
-        valued = lookup_join(valued, own, [f"{leg}_account_rk"], "left", where=in_force_on("oper_date"), keys_like=postings)
+        in_force = in_force_on("oper_date")
+        valued = lookup_join(valued, own, [f"{leg}_account_rk"], "left", where=in_force, keys_like=postings)
         valued = with_rate(valued, daily_rates, day="oper_date")
         valued = valued.withColumn(f"{leg}_rub", in_rubles(f"{leg}_amount", "rate", _LEG_VALUE))
         valued = valued.drop("valid_from", "valid_to", "currency_rk", "rate")

@@ -14,6 +14,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "account_section"
+_FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5", "seed": 1}
 
 
 def posting_habits(postings: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def suggest_sections(warehouse: Warehouse, postings: DataFrame, accounts: DataFr
         habits = posting_habits(postings)
         sections = latest_chart(chart, "section_number").toDF("ledger_account", "known_section")
         known = lookup_join(latest_accounts(accounts, "ledger_account"), sections, ["ledger_account"])
-        examples = materialize(habits.join(known, "account_rk", "left").withColumn("held_out", is_held_out("account_rk")))
+        examples = habits.join(known, "account_rk", "left").withColumn("held_out", is_held_out("account_rk"))
+        examples = materialize(examples)
         training = examples.where("NOT held_out AND known_section IS NOT NULL")
         commonest = training.groupBy("known_section").count().orderBy(F.desc("count"), "known_section").first()
 
@@ -71,7 +73,7 @@ def suggest_sections(warehouse: Warehouse, postings: DataFrame, accounts: DataFr
             stages = [
                 StringIndexer(inputCol="known_section", outputCol="label"),
                 VectorAssembler(inputCols=habits.columns[1:], outputCol="features"),
-                RandomForestClassifier(numTrees=16, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=1),
+                RandomForestClassifier(**_FOREST_SETTINGS),
             ]
             model = save_and_reload(warehouse, MODEL_NAME, Pipeline(stages=stages).fit(training))
             indexer, assembler, forest = model.stages
@@ -80,7 +82,8 @@ def suggest_sections(warehouse: Warehouse, postings: DataFrame, accounts: DataFr
             confidence = F.array_max(vector_to_array("probability"))
 
         predictions = [section.cast("int").alias("predicted_section"), confidence.alias("confidence")]
-        suggested = warehouse.publish("dm", "suggested_sections", scored.select("account_rk", "held_out", "known_section", *predictions))
+        suggested = scored.select("account_rk", "held_out", "known_section", *predictions)
+        suggested = warehouse.publish("dm", "suggested_sections", suggested)
         warehouse.publish("logs", f"{MODEL_NAME}_quality", _quality(suggested, commonest and commonest.known_section))
     return suggested
 

@@ -36,9 +36,10 @@ def unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     for account in pair:
         habits = sized(_habits(marked, account))
         scores = {name: F.greatest(name, F.round(score, 3)) for name, score in _scores().items()}
-        scored = lookup_join(scored, habits, [account], "left", keys_like=marked).withColumns(scores).drop(*habits.columns[1:])
+        with_habits = lookup_join(scored, habits, [account], "left", keys_like=marked)
+        scored = with_habits.withColumns(scores).select(*scored.columns)
 
-    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in REASONS))
+    worst = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS reason)") for name in REASONS))
     amount = F.col("debet_rub").cast(TOTAL).alias("amount_rub")
     listed = scored.select(*postings.columns, amount, *(f"{name}_score" for name in REASONS), F.inline(F.array(worst)))
     return listed.where(F.col("score") >= threshold)

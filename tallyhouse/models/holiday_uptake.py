@@ -77,7 +77,8 @@ def _fit_and_score(warehouse: Warehouse, examples: DataFrame, training: dict) ->
 
 def _quality(scored: DataFrame, overall_rate: float) -> DataFrame:
     rates = scored.where("NOT held_out").groupBy("product_rk").agg(F.avg("label").alias("baseline"))
-    held_out = lookup_join(scored.where("held_out"), sized(rates), ["product_rk"], "left").fillna({"baseline": overall_rate})
+    held_out = lookup_join(scored.where("held_out"), sized(rates), ["product_rk"], "left")
+    held_out = held_out.fillna({"baseline": overall_rate})
     deals, outcomes = held_out.agg(F.count("*"), F.count_distinct("label")).first()
 
     def area(score: str) -> float | None:
@@ -85,5 +86,6 @@ def _quality(scored: DataFrame, overall_rate: float) -> DataFrame:
 
     figures = {"deals": deals, "model": area("probability"), "baseline": area("baseline")}
     return scored.sparkSession.sql(
-        "SELECT BIGINT(:deals) AS held_out_deals, DOUBLE(:model) AS model_auc, DOUBLE(:baseline) AS baseline_auc", figures
+        "SELECT BIGINT(:deals) AS held_out_deals, DOUBLE(:model) AS model_auc, DOUBLE(:baseline) AS baseline_auc",
+        figures,
     )

@@ -24,7 +24,8 @@ def behaviour_features(postings: DataFrame) -> DataFrame:
         F.count_distinct(partner),
         F.coalesce(mean_amount, F.lit(0.0)),
     ]
-    return posting_legs(postings).groupBy("account_rk").agg(*(F.log1p(v).alias(name) for name, v in zip(FEATURES, values)))
+    features = (F.log1p(value).alias(name) for name, value in zip(FEATURES, values))
+    return posting_legs(postings).groupBy("account_rk").agg(*features)
 
 
 def segment_accounts(warehouse: Warehouse, postings: DataFrame, segments: int) -> DataFrame:
@@ -46,6 +47,7 @@ def segment_accounts(warehouse: Warehouse, postings: DataFrame, segments: int) -
             assigned = features.withColumn("segment", F.lit(0))
 
         assigned = warehouse.publish("dm", "account_segments", assigned)
-        profiles = assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *(F.avg(n).alias(n) for n in FEATURES))
+        means = (F.avg(name).alias(name) for name in FEATURES)
+        profiles = assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *means)
         warehouse.publish("dm", "segment_profiles", profiles)
     return assigned

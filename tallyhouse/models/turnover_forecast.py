@@ -34,7 +34,8 @@ def forecast_turnover(
         recent = known.where(F.col("on_date") > training.last - _RECENT)
         kind = ["ledger_account", "at_weekend"]
         relative = recent.withColumn("level", F.median("value").over(Window.partitionBy(*kind))).where("level > 0")
-        factors = relative.groupBy("weekday").agg(F.percentile_approx(F.col("value") / F.col("level"), 0.5).alias("factor"))
+        factor = F.percentile_approx(F.col("value") / F.col("level"), 0.5)
+        factors = relative.groupBy("weekday").agg(factor.alias("factor"))
         levels = recent.groupBy(*kind).agg(F.median("value").alias("level"))
 
         predicted = F.greatest(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
@@ -46,7 +47,7 @@ def forecast_turnover(
             .select("ledger_account", "on_date", "actual_rub", "baseline_rub", predicted.alias("forecast_rub"))
         )
         forecast = warehouse.publish("dm", "turnover_forecast", forecast)
-        errors = (F.sum(F.abs(F.col(f"{name}_rub") - F.col("actual_rub"))).alias(f"{name}_error") for name in ("forecast", "baseline"))
+        errors = (F.expr(f"sum(abs({name}_rub - actual_rub)) AS {name}_error") for name in ("forecast", "baseline"))
         warehouse.publish("logs", "turnover_forecast_quality", forecast.agg(*errors))
     return forecast
 

@@ -19,7 +19,8 @@ def cluster_accounts(postings: DataFrame) -> DataFrame:
     """Each account with the smallest key, the size and the number of postings of the accounts connected to it."""
     accounts = posting_legs(postings).groupBy("account_rk").agg(F.count_if(F.col("side") == DEBIT).alias("debits"))
     components = connected_components(payment_links(postings)).withColumnRenamed("node", "account_rk")
-    members = accounts.join(components, "account_rk", "left").withColumn("component", F.coalesce("component", "account_rk"))
+    members = accounts.join(components, "account_rk", "left")
+    members = members.withColumn("component", F.coalesce("component", "account_rk"))
     members = materialize(members)
     clusters = members.groupBy("component").agg(
         F.min("account_rk").alias("cluster_id"),

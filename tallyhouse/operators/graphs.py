@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that has a link to another with an arbitrary node of its ``component``.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest
-    hash. That removes a constant share of the nodes each time, so even a long chain takes a logarithmic number of steps.
+    hash. That removes a constant share of the nodes each time, so even a long chain takes logarithmically many steps.
     """
     with Scratch(links.sparkSession) as scratch:
         merges = []
@@ -75,7 +75,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         for _ in range(iterations):
             passed = _follow(scores, placed).selectExpr("target AS node", "score * share AS received")
             score = (1 - damping + damping * stranded) / size + damping * F.coalesce(F.sum("received"), F.lit(0.0))
-            scores = union_all([senders, passed]).groupBy("node").agg(F.max("shards").alias("shards"), score.alias("score"))
+            incoming = union_all([senders, passed]).groupBy("node")
+            scores = incoming.agg(F.max("shards").alias("shards"), score.alias("score"))
             scores, seen = observed(scores, stranded=F.sum(F.when(F.isnull("shards"), F.col("score"))))
             scores = checkpoint(scores)
             stranded = seen.get["stranded"] or 0.0
@@ -155,7 +156,7 @@ def directed_triangles(links: DataFrame, within: str) -> DataFrame:
     cycles = lookup_join(leaving.join(entering, [within, "a"]).where("b != c"), closing, [within, "b", "c"])
 
     def starting_at(*names: str) -> Column:
-        return F.array(*(F.struct(F.col(name).alias("node"), F.col(f"{name}_weight").alias("weight")) for name in names))
+        return F.array(*(F.expr(f"struct({name} AS node, {name}_weight AS weight)") for name in names))
 
     corners = F.least(starting_at("a", "b", "c"), starting_at("b", "c", "a"), starting_at("c", "a", "b"))
     return cycles.select(within, corners.alias("corners"))

@@ -1,5 +1,7 @@
 """Joins of many rows to a lookup table that keep a busy key out of a single task."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from tallyhouse.sources.scratch import Scratch
 
 _SALT = "_salt"
 _SAMPLED_SHARE = 0.01
+_PIECES_PER_TASK = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,7 +48,7 @@ def lookup_join(
     and has no effect on the result.
     """
     keys = list(on)
-    if not fits_broadcast(lookup) and (busy := _busy_key_hashes(rows if keys_like is None else keys_like, keys)):
+    if not fits_broadcast(lookup) and (busy := _busy_keys(rows if keys_like is None else keys_like, keys)):
         rows, lookup = _salted(rows, lookup, keys, busy)
         keys.append(_SALT)
     twins = {key: f"_lookup_{key}" for key in keys}
@@ -54,18 +57,23 @@ def lookup_join(
     return joined.drop(_SALT, *twins.values())
 
 
-def _busy_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """Hashes of the keys that would fill half a task or more; there are at most two per task."""
-    most = 2 * shuffle_partitions(rows.sparkSession)
+def _busy_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
+    """The hashes of the keys that would fill half a task or more, at most two per task, with the tasks they fill."""
+    tasks = shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(2 * tasks + 1))
     sampled = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count > 1 and count * most >= sampled]
+    filled = {key: count / sampled * tasks for key, count in counts.items() if count > 1}
+    return {key: share for key, share in filled.items() if share >= 0.5}
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], busy: list[int]) -> tuple[DataFrame, DataFrame]:
-    is_busy = F.xxhash64(*keys).isin(busy)
-    salts = F.when(is_busy, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], busy: dict[int, float]) -> tuple[DataFrame, DataFrame]:
+    """Cut each busy key into pieces that are small beside a task. Keys with equally many share one set lookup."""
+    by_pieces = defaultdict(list)
+    for key, tasks in busy.items():
+        by_pieces[2 ** math.ceil(math.log2(tasks * _PIECES_PER_TASK))].append(key)
+    key_hash = F.xxhash64(*keys)
+    pieces = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in by_pieces.items()), F.lit(1))
     # The input partition's number parts identical rows and, unlike a random number, is the same when a task is rerun.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    return rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    return rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -53,7 +53,8 @@ def accumulate(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column |
     )
     in_slice = so_far(Window.partitionBy(*group).orderBy(*order))
     one_slice_per_task = rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-    local = one_slice_per_task.withColumns({name: F.sum(name).over(in_slice).cast(kind) for name, kind in exact.items()})
+    sums = {name: F.sum(name).over(in_slice).cast(kind) for name, kind in exact.items()}
+    local = one_slice_per_task.withColumns(sums)
     totals = {name: (F.col(name) + or_zero(f"_carried_{name}").cast(kind)).cast(kind) for name, kind in exact.items()}
     joined = lookup_join(local, sized(carried), group, "left", null_safe=True, keys_like=sliced)
     return joined.withColumns(totals).drop(*(f"_carried_{name}" for name in steps))

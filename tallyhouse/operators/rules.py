@@ -17,7 +17,8 @@ _NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "dec
 class Cast:
     """Convert a column in place, or ``into`` another one; a value that cannot be converted becomes null.
 
-    ``pattern`` is a Spark datetime pattern for dates and timestamps, and a regular expression for numbers.
+    ``pattern`` is a Spark datetime pattern for dates and timestamps, and for numbers a regular expression that the
+    whole text must match.
     """
 
     column: str
@@ -41,7 +42,8 @@ class Cast:
         if self.type.partition("(")[0] not in _NUMBER_TYPES:
             return None
         if source_type == "string":
-            return parse_number(text, self.type, self.pattern)
+            allowed = F.when(text.rlike(rf"\A(?:{self.pattern})\z"), text) if self.pattern else text
+            return parse_number(allowed, self.type)
         return F.col(self.column).try_cast(self.type)
 
 

@@ -26,18 +26,21 @@ def fill_turnover(warehouse: Warehouse, days: Period | Sequence[date], postings:
 
     A day that comes out without rows is cleared.
     """
-    listed, label = (days.days(), str(days)) if isinstance(days, Period) else (days, ", ".join(map(str, days)))
+    if isinstance(days, Period):
+        label, on_those_days, days = str(days), days.holds("oper_date"), days.days()
+    else:
+        label, on_those_days = ", ".join(map(str, days)), F.col("oper_date").isin(*days)
     with warehouse.audit.run(TURNOVER.name, f"Turnover for {label}") as run:
         postings = warehouse.read(POSTINGS) if postings is None else postings
-        of_days = postings.where(days.holds("oper_date") if isinstance(days, Period) else F.col("oper_date").isin(*days))
-        rows = daily_turnover(of_days, warehouse.read(SNAPSHOTS), warehouse.read(RATES))
-        run.wrote(warehouse.replace_partitions(TURNOVER, rows, map(partition_key, listed)))
+        rows = daily_turnover(postings.where(on_those_days), warehouse.read(SNAPSHOTS), warehouse.read(RATES))
+        run.wrote(warehouse.replace_partitions(TURNOVER, rows, map(partition_key, days)))
 
 
 def fill_opening_balances(warehouse: Warehouse, day: date) -> None:
     """Start the balance mart from one day's snapshot."""
     with warehouse.audit.run(BALANCES.name, f"Opening balances for {day}") as run:
         rows = snapshot_balances(warehouse.read(SNAPSHOTS), warehouse.read(RATES), day)
+        _record_finished(warehouse, Period(day, day - ONE_DAY))
         run.wrote(_store_balances(warehouse, rows, Period.of_day(day)))
 
 
@@ -59,7 +62,7 @@ def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None =
 
 
 def finished_balances(warehouse: Warehouse) -> Period | None:
-    """The unbroken run of days whose balances are complete and follow from each other."""
+    """From the mart's opening day to the last day up to which all balances are complete and follow from each other."""
     noted = warehouse.progress.get(_FINISHED_BALANCES)
     return Period(*map(date.fromisoformat, noted.split())) if noted else None
 
@@ -76,12 +79,15 @@ def resume_balances(warehouse: Warehouse, period: Period) -> None:
 def fill_daily_marts(warehouse: Warehouse, period: Period, postings: DataFrame | None = None) -> None:
     """Turnover and then balances for a period.
 
-    Balances carry on from the mart's own eve. If the mart lacks that day or begins with it, they open from the snapshot.
+    A mart that was opened before the period's eve is carried on, catching up on any unfinished days in between.
+    Otherwise it is opened from the eve's snapshot.
     """
-    steps = [partial(fill_turnover, warehouse, period, postings)]
-    carried_days = sorted(warehouse.partitions(BALANCES))[1:]
-    if partition_key(period.eve) not in carried_days:
+    finished, steps = finished_balances(warehouse), []
+    if finished and finished.first < period.eve and finished.days():
+        period = Period(min(period.first, finished.last + ONE_DAY), period.last)
+    else:
         steps.append(partial(fill_opening_balances, warehouse, period.eve))
+    steps.append(partial(fill_turnover, warehouse, period, postings))
     side_by_side(warehouse.spark, steps)
     fill_balances(warehouse, period)
 
@@ -117,8 +123,14 @@ def _store_balances(warehouse: Warehouse, rows: DataFrame, period: Period) -> in
     if not period.days():
         return 0
     finished = finished_balances(warehouse)
-    since = finished.first if finished and finished.first <= period.eve <= finished.last else period.first
-    warehouse.progress.record(_FINISHED_BALANCES, f"{since} {period.eve}")
+    if finished is None or period.first < finished.first:
+        finished = Period.of_day(period.eve)
+    _record_finished(warehouse, Period(finished.first, min(finished.last, period.eve)))
     written = warehouse.replace_partitions(BALANCES, rows, map(partition_key, period.days()))
-    warehouse.progress.record(_FINISHED_BALANCES, f"{since} {period.last}")
+    if period.eve <= finished.last:
+        _record_finished(warehouse, Period(finished.first, period.last))
     return written
+
+
+def _record_finished(warehouse: Warehouse, finished: Period) -> None:
+    warehouse.progress.record(_FINISHED_BALANCES, f"{finished.first} {finished.last}")

@@ -214,7 +214,7 @@ def account_rules() -> RuleSet:
         order=[F.desc("data_actual_date")],
         transforms=[tidy_side, cyrillic_side],
         casts=[
-            Cast("currency_code", "int", pattern="(?<! )[0-9]{1,9}+(?! )", into="currency_number"),
+            Cast("currency_code", "int", pattern="[0-9]{1,9}", into="currency_number"),
             Cast("account_rk", "string", into="account_key"),
             Cast("data_actual_date", "timestamp", into="valid_from"),
         ],
@@ -233,8 +233,8 @@ def account_rule_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
     cleansed = apply_rules(accounts, rules)
     columns = ["account_rk", "account_key", "account_number", "char_type", "currency_number", "valid_from"]
 
-    loaded = False
+    target, loaded = TableSpec.describing("ds", "clean_accounts", cleansed.select(columns)), False
     with suppress(ValidationFailed):
-        load_with_rules(warehouse, accounts, TableSpec.describing("ds", "clean_accounts", cleansed.select(columns)), rules)
+        load_with_rules(warehouse, accounts, target, rules)
         loaded = True
     return cleansed.select(*columns, failed_rule(rules).alias("failed_rule"), F.lit(loaded).alias("load_allowed"))

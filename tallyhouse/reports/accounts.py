@@ -34,9 +34,12 @@ def number_account_versions(accounts: DataFrame, chart: DataFrame) -> DataFrame:
     """All versions by start and account, numbered overall and within their ledger account, named as of their start."""
     order = ["data_actual_date", "account_rk"]
     sliced = slice_in_order(accounts.select(*order, "account_number", ledger_code().alias("ledger_account")), order)
-    numbered = accumulate(accumulate(sliced, [], order, row_no=F.lit(1)), ["ledger_account"], order, ledger_row_no=F.lit(1))
-    names = timeline(chart_by_code(chart), "ledger_account", F.col("start_date"), F.col("end_date"), ["ledger_account_name"])
-    named = lookup_join(numbered, names, ["ledger_account"], "left", where=in_force_on("data_actual_date"), keys_like=sliced)
+    numbered = accumulate(sliced, [], order, row_no=F.lit(1))
+    numbered = accumulate(numbered, ["ledger_account"], order, ledger_row_no=F.lit(1))
+    validity = F.col("start_date"), F.col("end_date")
+    names = timeline(chart_by_code(chart), "ledger_account", *validity, ["ledger_account_name"])
+    in_force = in_force_on("data_actual_date")
+    named = lookup_join(numbered, names, ["ledger_account"], "left", where=in_force, keys_like=sliced)
     return named.select("row_no", "ledger_row_no", *order, "account_number", "ledger_account", "ledger_account_name")
 
 
@@ -53,7 +56,9 @@ def statement_lines(postings: DataFrame, snapshots: DataFrame, accounts: DataFra
     return running.select("account_rk", "line_no", *details, balance)
 
 
-def find_dormant(accounts: DataFrame, postings: DataFrame, snapshots: DataFrame, day: date, quiet_days: int) -> DataFrame:
+def find_dormant(
+    accounts: DataFrame, postings: DataFrame, snapshots: DataFrame, day: date, quiet_days: int
+) -> DataFrame:
     """Accounts open on a day without any leg in the ``quiet_days`` that end with it. Later data is ignored."""
     is_open = valid_through("data_actual_date", "data_actual_end_date", day)
     legs = posting_legs(postings.where(F.col("oper_date") <= day))

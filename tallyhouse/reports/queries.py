@@ -32,7 +32,9 @@ def account_statement(spark: SparkSession, data_dir: str, since: date = YEAR_TO_
     return statement_lines(*read_tables(spark, data_dir, POSTINGS, SNAPSHOTS, ACCOUNTS), since)
 
 
-def dormant_accounts(spark: SparkSession, data_dir: str, day: date = YEAR_TO_DATE.last, quiet_days: int = 30) -> DataFrame:
+def dormant_accounts(
+    spark: SparkSession, data_dir: str, day: date = YEAR_TO_DATE.last, quiet_days: int = 30
+) -> DataFrame:
     """Open accounts that have gone quiet, with their last activity and last known balance."""
     return find_dormant(*read_tables(spark, data_dir, ACCOUNTS, POSTINGS, SNAPSHOTS), day, quiet_days)
 

@@ -169,7 +169,8 @@ def _verdicts(kept: DataFrame, table: TableSpec) -> DataFrame:
         F.min("line_no").alias("line_no"),
     )
     fault = F.coalesce("fault", F.when(F.lit(bool(table.key)) & (F.col("rows_kept") > 1), KEY_CLASH))
-    first_problem = F.min_by(F.format_string("%s at line %d", fault, "line_no"), F.when(fault.isNotNull(), F.col("line_no")))
+    problem = F.format_string("%s at line %d", fault, "line_no")
+    first_problem = F.min_by(problem, F.when(fault.isNotNull(), F.col("line_no")))
     return per_key.groupBy("file_no").agg(
         F.sum("lines_read").alias("lines_read"), F.sum("rows_kept").alias("rows_kept"), first_problem.alias("problem")
     )

@@ -9,7 +9,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri)
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         self.filesystem = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -44,8 +44,11 @@ class Location:
             stream.close()
 
     def copy_to(self, target: "Location") -> None:
-        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(self.filesystem, self.path, target.filesystem, target.path, False, self.filesystem.getConf())
+        """Copy a file. A local copy gets no checksum file, which would make it unreadable once edited by hand."""
+        hadoop, settings = self.spark._jvm.org.apache.hadoop.fs, self.filesystem.getConf()
+        is_local = target.absolute().startswith("file:")
+        destination = hadoop.FileSystem.getLocal(settings).getRaw() if is_local else target.filesystem
+        hadoop.FileUtil.copy(self.filesystem, self.path, destination, target.path, False, settings)
 
     def move_to(self, target: "Location") -> None:
         if not self.filesystem.rename(self.path, target.path):

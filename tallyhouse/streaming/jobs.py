@@ -63,7 +63,7 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Reach:
-    """What a batch can change: ``rows`` of the table, which lie in ``partitions`` and are made from ``journal`` rows."""
+    """What a batch can change: ``rows`` of the table, which lie in ``partitions`` and come from ``journal`` rows."""
 
     partitions: set[PartitionKey]
     rows: Column

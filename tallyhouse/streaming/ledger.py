@@ -86,14 +86,15 @@ class BalanceStream(JournalledJob):
 
 
 def _route(name: str) -> TableSpec:
-    return TableSpec("stg", name, (*POSTINGS.fields, Field("batch_id", "bigint")), (), (by_value("batch_id", "bigint"),))
+    fields = (*POSTINGS.fields, Field("batch_id", "bigint"))
+    return TableSpec("stg", name, fields, partitions=(by_value("batch_id", "bigint"),))
 
 
 LATE_POSTINGS, OTHER_POSTINGS = _route("late_postings"), _route("other_postings")
 
 
 class LatePostingStream(JournalledJob):
-    """Routes postings received after their business day apart from the others, and queues those days for recomputing."""
+    """Sets postings received after their business day apart from the others, and queues those days for recomputing."""
 
     inputs = (POSTINGS,)
     kinds = {"on_time": "delay = 0", "late": "delay > 0", "early": "delay < 0", "untimed": "delay IS NULL"}
@@ -120,10 +121,11 @@ class LatePostingStream(JournalledJob):
         super().process(timed, batch_id)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("oper_date", "delay").agg(F.count("*").alias("postings"), F.max("received_at").alias("last_at"))
+        delays = batch.groupBy("oper_date", "delay")
+        return delays.agg(F.count("*").alias("postings"), F.max("received_at").alias("last_at"))
 
     def finish(self, history: DataFrame) -> DataFrame:
-        counts = (F.sum(F.when(F.expr(kind), F.col("postings")).otherwise(0)).alias(name) for name, kind in self.kinds.items())
+        counts = (F.expr(f"sum(IF({condition}, postings, 0)) AS {kind}") for kind, condition in self.kinds.items())
         is_late = F.expr(self.kinds["late"])
         days = history.groupBy("oper_date").agg(
             *counts,

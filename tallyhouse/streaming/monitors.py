@@ -85,7 +85,7 @@ class LedgerWindowStream(JournalledJob):
         placed = with_debit_ledger(debits, self.warehouse.read(ACCOUNTS))
         steps = self._totals(placed.withColumn("step_start", F.window("received_at", self.step).start), "step_start")
         periods = steps.withColumn("period", F.window("step_start", self.length, self.step))
-        return periods.withColumns({"window_start": F.col("period.start"), "window_end": F.col("period.end")}).drop("period")
+        return periods.selectExpr("* EXCEPT (period)", "period.start AS window_start", "period.end AS window_end")
 
     def finish(self, history: DataFrame) -> DataFrame:
         return self._totals(history, "window_start", "window_end")
@@ -166,7 +166,8 @@ class SessionStream(JournalledJob):
         session = [*self.keys, "session_no"]
         slots = sessions.select(*session, F.explode(F.sequence("first_slot", "last_slot")).alias("slot"))
         payments = lookup_join(history.select(*self.keys, "slot", "credit_account_rk"), slots, [*self.keys, "slot"])
-        return sessions.join(payments.groupBy(*session).agg(F.count_distinct("credit_account_rk").alias("payees")), session)
+        payees = payments.groupBy(*session).agg(F.count_distinct("credit_account_rk").alias("payees"))
+        return sessions.join(payees, session)
 
 
 class RunMonitorStream(JournalledJob):

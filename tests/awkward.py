@@ -38,7 +38,9 @@ class AwkwardBank:
         tables[schemas.PROCESS_LOG] = [(log_id, *row) for log_id, row in enumerate(self.log_rows())]
         extracts = (CORE_EXTRACTS | LOAN_EXTRACTS).values()
         tables[schemas.EXTRACT_LINES] = [line for each in extracts for line in self.files(each, tables.get(each.table))]
-        tables[schemas.EXTRACT_LINES] += [("FT_POSTING_F", 1, 1, "a,b"), ("FT_POSTING_F", 1, 2, " 7 ,9223372036854775808")]
+        tables[schemas.EXTRACT_LINES] += [
+            ("FT_POSTING_F", 1, 1, "a,b"), ("FT_POSTING_F", 1, 2, " 7 ,9223372036854775808")
+        ]
         return tables
 
     def pick(self, *values):
@@ -123,7 +125,9 @@ class AwkwardBank:
         start = self.day()
         ends = [self.pick(None, *(start + timedelta(days) for days in (-1, 0, 1, 4, 20))) for _ in range(2)]
         dates = (None if self.sometimes(0.1) else start, *ends)
-        return self.skewed([None, *range(45)]), self.pick(None, "STATUTORY"), *dates, None, None, *self.effective_dates()
+        return self.skewed(
+            [None, *range(45)]
+        ), self.pick(None, "STATUTORY"), *dates, None, None, *self.effective_dates()
 
     def product(self) -> tuple:
         return self.pick(None, 1, 1, 2), self.pick(*NAMES), *self.effective_dates()
@@ -133,25 +137,35 @@ class AwkwardBank:
 
     def log_rows(self) -> list[tuple]:
         marts = ["dm_account_turnover_f", "DM_ACCOUNT_BALANCE_F"]
-        names = [None, "a.x.y", "a.ft_posting_f", "b.FT_POSTING_F", "ft_posting_f", marts[0], f"a.{marts[0]}", f".{marts[1]}"]
-        statuses = [None, "?", "In Progress", "STARTED", " success ", "COMPLETED", "Failed", "FAILED", "failed", "No Data"]
+        names = [
+            None, "a.x.y", "a.ft_posting_f", "b.FT_POSTING_F", "ft_posting_f", marts[0], f"a.{marts[0]}", f".{marts[1]}"
+        ]
+        statuses = [
+            None, "?", "In Progress", "STARTED", " success ", "COMPLETED", "Failed", "FAILED", "failed", "No Data"
+        ]
         rows = []
         for _ in range(250):
             start = datetime(2018, 1, 1, 23, 30) + timedelta(minutes=self.random.randrange(60))
             end = self.pick(None, *(str(start + timedelta(seconds=s)) for s in (-1, 0, 60, 120, 120.000001, 900)))
             message = self.pick(None, "for 2018-01-01", "for 2018-02-31, not 2018-01-01", "line 7: empty")
-            rows.append((self.skewed(names), None if self.sometimes(0.05) else str(start), end, self.pick(*statuses), message))
+            rows.append(
+                (self.skewed(names), None if self.sometimes(0.05) else str(start), end, self.pick(*statuses), message)
+            )
         for site, mishaps in {"sound": 0, "shaky": 0.03, "poor": 0.1}.items():
             for step in range(62):
                 start = datetime(2018, 1, 2) + timedelta(hours=12 * step + 48 * self.sometimes(mishaps))
                 if not self.sometimes(mishaps / 2):
-                    rows.append((f"{site}.{marts[step % 2]}", str(start), None, "COMPLETED", f"2018-01-{step // 2 + 1:02}"))
+                    rows.append(
+                        (f"{site}.{marts[step % 2]}", str(start), None, "COMPLETED", f"2018-01-{step // 2 + 1:02}")
+                    )
         return rows
 
     def files(self, extract: ExtractFormat, stored: list[tuple] | None) -> list[tuple]:
         """Files that mostly restate stored rows with small changes; about half are damaged on purpose."""
         table, lines = extract.table, []
-        stored = stored or [(key, date(2018, 1, key), None, code, "USD") for key, code in enumerate(["643.0", "036", "000"], 1)]
+        stored = stored or [
+            (key, date(2018, 1, key), None, code, "USD") for key, code in enumerate(["643.0", "036", "000"], 1)
+        ]
         for file_no in range(1, 15):
             damage = 0.04 if file_no % 2 else 0
             fields = [field for field in table.fields if not self.sometimes(damage if field.required else 0.15)]

@@ -7,7 +7,9 @@ from tests.support import plain
 
 # A made-up delivery of extract files.
 EXTRACTS = {
-    "ft_posting_f.csv": "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT\n09-01-2018;2;1;7.5;7.5\n",
+    "ft_posting_f.csv": (
+        "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT\n09-01-2018;2;1;7.5;7.5\n"
+    ),
     "ft_balance_f.csv": "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n31.12.2017;1;1;100",
     "md_account_d.csv": (
         "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_RK;ACCOUNT_NUMBER;CHAR_TYPE;CURRENCY_RK;CURRENCY_CODE\r\n"
@@ -33,7 +35,9 @@ def test_from_csv_files_to_the_exported_report(spark, tmp_path, run):
     run("--extracts", tmp_path, "close", "2018-02-01", "--report-path", tmp_path / "form.csv")
     header, line = (text.split(";") for text in (tmp_path / "form.csv").read_text(encoding="utf-8").splitlines())
     report = dict(zip(header, line))
-    assert (report["ledger_account"], report["characteristic"], report["balance_out_rub"]) == ("30233", "А", "107.50000000")
+    assert (
+        report["ledger_account"], report["characteristic"], report["balance_out_rub"]
+    ) == ("30233", "А", "107.50000000")
 
     run("--output", tmp_path / "statement", "query", "account_statement")
     assert plain(spark.read.parquet(str(tmp_path / "statement")), "running_balance") == [(107.5,)]

@@ -17,7 +17,8 @@ def data_dir(request, awkward_dir, empty_dir):
 
 def test_active_accounts_are_within_five_percent(spark, data_dir):
     exact = run_sql(
-        f"""SELECT grain, date_trunc(grain, oper_date)::DATE::VARCHAR, ledger_account, count(*), count(DISTINCT account_rk)
+        f"""SELECT grain, date_trunc(grain, oper_date)::DATE::VARCHAR, ledger_account,
+                   count(*), count(DISTINCT account_rk)
             FROM {LEGS}, (VALUES ('day'), ('week'), ('month')) grains(grain) GROUP BY ALL""",
         data_dir,
     )
@@ -33,7 +34,9 @@ def test_quantiles_are_real_amounts_near_their_ranks(spark, data_dir):
         data_dir,
     )
     groups = {tuple(group): amounts for *group, amounts in map(dict.values, exact.to_pylist())}
-    for ledger, currency, count, smallest, *estimates, largest in plain(queries.approx_amount_quantiles(spark, data_dir)):
+    for ledger, currency, count, smallest, *estimates, largest in plain(
+        queries.approx_amount_quantiles(spark, data_dir)
+    ):
         amounts = groups.pop((ledger, currency))
         assert (count, smallest, largest) == (len(amounts), amounts[0], amounts[-1])
         assert estimates == sorted(estimates)

@@ -41,7 +41,7 @@ def records_in_python(data_dir):
             with suppress(UnicodeDecodeError):
                 codecs.getincrementaldecoder("utf-8")().decode(content[:10_240], final=len(content) < 10_240)
                 encoding = "UTF-8"
-        text = content.decode(encoding, errors="replace").removeprefix("﻿")
+        text = content.decode(encoding, errors="replace").removeprefix("\ufeff")
         records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
         yield from ((file["file_id"], number, encoding, fields) for number, fields in enumerate(records) if number)
 
@@ -66,12 +66,16 @@ def landing_dir(request, tmp_path):
     contents += [b"", b"header", contents[1][:-1], DEAL_TEXT.encode("cp1251").replace(b"N1", b"\x98")]
     damage = [("01-31", "02-31"), ("01-31", "1-31"), (",,\n", ",\n"), (",,\n", ",,,"), (",2,", ",NA,"), (",2,", ", ,")]
     contents += [(DEAL_TEXT + DEAL_TEXT[10:].replace(*change)).encode() for change in damage]
-    return write_tables(tmp_path, {LANDING_FILES: [(number, "deals.csv", data) for number, data in enumerate(contents)]})
+    return write_tables(
+        tmp_path, {LANDING_FILES: [(number, "deals.csv", data) for number, data in enumerate(contents)]}
+    )
 
 
 def test_landing_files_read_as_with_pythons_csv_module(spark, landing_dir):
     expected = [(*place, *(text or None for text in fields)) for *place, fields in records_in_python(landing_dir)]
-    columns = ", ".join(["file_id bigint, record_no bigint", *(f"{name} string" for name in ["encoding", *DEALS.columns])])
+    columns = ", ".join(
+        ["file_id bigint, record_no bigint", *(f"{name} string" for name in ["encoding", *DEALS.columns])]
+    )
     assert_same_rows(mixed_encoding_scan(spark, landing_dir), arrow_table(columns, expected))
 
 
@@ -82,7 +86,9 @@ def test_each_landing_file_is_copied_whole_or_not_at_all(spark, landing_dir):
     expected = [tuple(row.values()) for row in stored_rows(landing_dir, DEALS)]
     for records in files.values():
         with suppress(ValueError):
-            expected += [[typed_in_python(t, f.type) for t, f in zip(texts, DEALS.fields, strict=True)] for texts in records]
+            expected += [
+                [typed_in_python(t, f.type) for t, f in zip(texts, DEALS.fields, strict=True)] for texts in records
+            ]
     assert_same_rows(copy_deal_files(spark, landing_dir), arrow_table(DEALS.ddl, expected))
 
 
@@ -137,6 +143,10 @@ def test_a_report_survives_export_and_import(spark, warehouse, tmp_path):
     import_report(warehouse, str(path))
     assert_same_rows(warehouse.read(REPORT_COPY), rows)
 
+    path.write_bytes(path.read_bytes().replace(b"00417", b"00418"))
+    import_report(warehouse, str(path))
+    assert_same_rows(warehouse.read(REPORT_COPY), rows.union(rows.replace("00417", "00418")))
+
 
 def test_a_large_table_is_not_exported_as_one_file(spark, tmp_path):
     with pytest.raises(ValueError, match="too many"):

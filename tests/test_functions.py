@@ -23,8 +23,9 @@ def results(spark, data_type, values, expression):
 @pytest.mark.parametrize(
     "data_type, readable, unreadable",
     [
-        ("date", {"1.2.2018": "2018-02-01", " 01.02.2018 ": "2018-02-01"}, ["31.02.2018", "1.2.18", "1-2-2018", "1.2.0000"]),
-        ("bigint", {" -007 ": -7, str(2**63 - 1): 2**63 - 1}, ["+7", "7.0", "1e3", str(2**63), "7\n", "٧"]),
+        ("date", {"1.2.2018": "2018-02-01"}, ["31.02.2018", "1.2.0000"]),
+        ("date", {" 01.02.2018 ": "2018-02-01"}, ["1.2.18", "1-2-2018"]),
+        ("bigint", {" -007 ": -7, str(2**63 - 1): 2**63 - 1}, ["+7", "7.0", "1e3", str(2**63), "7\n", "\u0667"]),
         (MONEY, {"-0.000000005": Decimal("-0.00000001"), "12": 12}, ["56,91", ".5", "5.", "1e3", "1" + "0" * 15]),
         ("timestamp", {"2018-03-11 02:30:00": "2018-03-11 02:30:00"}, ["2018-03-11", "2018-03-11 24:00:00"]),
     ],
@@ -36,7 +37,9 @@ def test_only_plainly_written_values_are_read(spark, data_type, readable, unread
 
 
 def test_codes_lose_fraction_and_leading_zeros(spark):
-    codes = {"643.0": "643", "036": "36", "000": "0", "-0.5": "0", "-010": "-10", " 810.9 ": "810", "RUB": None, None: None}
+    codes = {
+        "643.0": "643", "036": "36", "000": "0", "-0.5": "0", "-010": "-10", " 810.9 ": "810", "RUB": None, None: None
+    }
     assert results(spark, "string", codes, normalize_code) == list(codes.values())
 
 
@@ -47,7 +50,9 @@ def test_decimals_are_written_without_exponent(spark):
 
 
 def test_rubles_are_rounded_once_and_away_from_zero(spark):
-    rows = frame(spark, f"amount {MONEY}, rate {RATE}", [("-0.00000001", "0.5"), ("0.00000001", "0.49999999"), ("7", None)])
+    rows = frame(
+        spark, f"amount {MONEY}, rate {RATE}", [("-0.00000001", "0.5"), ("0.00000001", "0.49999999"), ("7", None)]
+    )
     assert plain(rows.select(in_rubles("amount", "rate"))) == [(Decimal("-0.00000001"),), (0,), (7,)]
     assert results(spark, MONEY, ["1987", "0.000005"], in_thousands) == [Decimal("1.987"), Decimal("0.00000001")]
 
@@ -63,7 +68,9 @@ def test_days_and_slots_are_utc_in_any_session(spark):
 def test_fields_survive_joining_and_splitting(spark):
     chance = random.Random(1)
     records = [["".join(chance.choices('a ;"\r\nя\\', k=chance.randrange(4))) for _ in range(3)] for _ in range(500)]
-    rows = frame(spark, "position int, a string, b string, c string", [(n, *fields) for n, fields in enumerate(records)])
+    rows = frame(
+        spark, "position int, a string, b string, c string", [(n, *fields) for n, fields in enumerate(records)]
+    )
     line = join_fields(map(F.col, "abc"), ";")
     again = split_fields(split_records(F.concat(line, F.lit("\r\n\n")), ";")[0], ";")
     for (_, text, fields), original in zip(plain(rows.select("position", line, again)), records, strict=True):
@@ -72,7 +79,9 @@ def test_fields_survive_joining_and_splitting(spark):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     record = '1,"' + 'x""' * 100_000 + '",2'
-    lengths = results(spark, "string", [record], lambda text: F.length(split_fields(split_records(text, ",")[0], ",")[1]))
+    lengths = results(
+        spark, "string", [record], lambda text: F.length(split_fields(split_records(text, ",")[0], ",")[1])
+    )
     assert lengths == [200_000]
 
 
@@ -80,8 +89,10 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 def test_damaged_bytes_decode_as_in_python(spark, encoding):
     # Made up for the test: random bytes from those that start, continue or break characters.
     chance = random.Random(2)
-    contents = [bytes(chance.choices(b"A\x00\x80\x98\xbf\xd0\xd8\xdc\xe0\xed\xf0\xfe\xff", k=n % 9)) for n in range(2000)]
-    expected = [content.decode(encoding, errors="replace").removeprefix("﻿") for content in contents]
+    contents = [
+        bytes(chance.choices(b"A\x00\x80\x98\xbf\xd0\xd8\xdc\xe0\xed\xf0\xfe\xff", k=n % 9)) for n in range(2000)
+    ]
+    expected = [content.decode(encoding, errors="replace").removeprefix("\ufeff") for content in contents]
     assert results(spark, "binary", contents, lambda content: decode(content, F.lit(encoding))) == expected
 
 
@@ -97,5 +108,7 @@ def test_encoding_is_judged_by_mark_and_leading_bytes(spark):
         padding + b"\xff": "UTF-8",
         padding[1:] + b"\xff": "windows-1251",
     }
-    files |= {padding[cut:] + letter.encode(): "UTF-8" for cut in (1, 2, 3) for letter in "яࠀ퟿\U00010000\U0010ffff"}
+    files |= {
+        padding[cut:] + letter.encode(): "UTF-8" for cut in (1, 2, 3) for letter in "я\u0800\ud7ff\U00010000\U0010ffff"
+    }
     assert results(spark, "binary", files, detect_encoding) == list(files.values())

@@ -32,7 +32,9 @@ OUTCOMES = [
 
 
 def load(warehouse, lines, *tables):
-    outcomes = load_core_tables(warehouse, frame(warehouse.spark, EXTRACT_LINES, lines), [table.name for table in tables])
+    outcomes = load_core_tables(
+        warehouse, frame(warehouse.spark, EXTRACT_LINES, lines), [table.name for table in tables]
+    )
     return plain(outcomes.drop("table_name"))
 
 

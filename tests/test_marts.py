@@ -90,6 +90,9 @@ def test_days_computed_one_by_one_equal_the_range(spark, awkward_dir):
     assert_same_rows(warehouse.read(BALANCES), balances_through("2018-01-03", awkward_dir))
     assert ledger_marts.finished_balances(warehouse) == days("2017-12-31", "2018-01-02")
 
+    ledger_marts.fill_daily_marts(warehouse, Period.of_day(day("2018-01-10")))
+    assert_same_rows(warehouse.read(BALANCES), balances_through("2018-01-10", awkward_dir))
+
 
 def test_a_backfill_resumes_at_the_half_written_day(spark, awkward_dir):
     warehouse = Warehouse.temporary(spark, awkward_dir)

@@ -75,7 +75,9 @@ def test_forecast_beats_the_mean_without_seeing_the_future(spark, warehouse):
     assert abs(forecast["forecast_rub"] - actual).sum() <= abs(forecast["baseline_rub"] - actual).sum()
 
     ledger, training = Ledger(spark, sample_dir("sf0.01")), queries.FORECAST_TRAINING
-    blind = forecast_turnover(warehouse, ledger.turnover(training), ledger.table(ACCOUNTS), training, queries.FORECAST_HORIZON)
+    blind = forecast_turnover(
+        warehouse, ledger.turnover(training), ledger.table(ACCOUNTS), training, queries.FORECAST_HORIZON
+    )
     assert columns(blind.orderBy(order))["forecast_rub"] == pytest.approx(forecast["forecast_rub"])
 
 
@@ -87,7 +89,9 @@ def test_planted_anomalies_are_found_for_the_right_reason(spark, tmp_path):
         "timing": ("2018-01-13", 2, 1, 120, 120, "2018-01-13 03:00:00"),
     }
     unremarkable = [("2018-01-09", 2, 1), ("2018-01-14", 8, 9, 5_000_000, 5_000_000)]
-    found = queries.posting_anomalies(spark, write_tables(tmp_path, {POSTINGS: [*usual, *planted.values(), *unremarkable]}))
+    found = queries.posting_anomalies(
+        spark, write_tables(tmp_path, {POSTINGS: [*usual, *planted.values(), *unremarkable]})
+    )
     assert plain(found, "reason", *POSTINGS.columns) == [(reason, *row) for reason, row in planted.items()]
 
 

@@ -72,7 +72,9 @@ def test_account_flow_rank(spark, data_dir):
 
 
 def test_funds_trace(spark, data_dir):
-    sources = {row["account_rk"] for row in stored_rows(data_dir, ACCOUNTS) if row["account_number"].startswith("30233")}
+    sources = {
+        row["account_rk"] for row in stored_rows(data_dir, ACCOUNTS) if row["account_number"].startswith("30233")
+    }
     outgoing = defaultdict(set)
     for row in stored_rows(data_dir, POSTINGS):
         if (row["debet_amount"] or 0) > 0:
@@ -81,7 +83,9 @@ def test_funds_trace(spark, data_dir):
     hops, frontier, step = {}, {(source, date.min) for source in sources}, 0
     while frontier:
         hops |= dict.fromkeys(frontier, step)
-        frontier = {(payee, day) for payer, since in frontier for payee, day in outgoing[payer] if day >= since} - set(hops)
+        frontier = {
+            (payee, day) for payer, since in frontier for payee, day in outgoing[payer] if day >= since
+        } - set(hops)
         step += 1
     arrivals = defaultdict(list)
     for (account, day), count in hops.items():
@@ -106,5 +110,7 @@ def test_related_borrowers(spark, data_dir):
             if row["client_rk"] in group and row["deal_rk"] is not None:
                 sums[row["deal_rk"]] += [] if row["deal_sum"] is None else [row["deal_sum"]]
         exposure = sum(max(values, default=0) for values in sums.values())
-        expected += [(client, min(group), len(group), len(sums), exposure, bool(deferred & set(sums))) for client in group]
+        expected += [
+            (client, min(group), len(group), len(sums), exposure, bool(deferred & set(sums))) for client in group
+        ]
     assert plain(queries.related_borrowers(spark, data_dir)) == sorted(expected)

@@ -35,7 +35,9 @@ def skewed(spark):
 @settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.dictionaries(st.integers(0, 25), st.integers(-2, 30), max_size=9), min_size=20, max_size=40))
 def test_timeline_gives_each_day_to_the_last_starting_version(spark, histories):
-    versions = [(key, start, start + length) for key, history in enumerate(histories) for start, length in history.items()]
+    versions = [
+        (key, start, start + length) for key, history in enumerate(histories) for start, length in history.items()
+    ]
     expected = {(key, day): start for key, start, end in sorted(versions) for day in range(start, end + 1)}
 
     dated = [(key, start, EPOCH + timedelta(start), EPOCH + timedelta(end)) for key, start, end in versions]
@@ -102,7 +104,9 @@ def test_rules_run_in_order_and_skip_what_does_not_apply(spark):
 
 
 def test_violations_are_counted_per_constraint(spark):
-    rows = frame(spark, CURRENCIES, [(1, "2018-01-01", None, "6430"), (1, "2018-01-01", None, "руб"), (None, "2018-01-01")])
+    rows = frame(
+        spark, CURRENCIES, [(1, "2018-01-01", None, "6430"), (1, "2018-01-01", None, "руб"), (None, "2018-01-01")]
+    )
     assert plain(count_violations(rows, CURRENCIES).where("violations > 0")) == [
         ("key_clash", "currency_rk, data_actual_date", 2),
         ("null_required", "currency_rk", 1),
@@ -113,7 +117,9 @@ def test_violations_are_counted_per_constraint(spark):
 def test_validators_and_constraints_block_a_load(spark, warehouse):
     rows = frame(spark, "currency_rk bigint, data_actual_date date, currency_code string", [(1, "2018-01-01", None)])
     validators = [TableValidator("has_rows", lambda all_rows: not all_rows.isEmpty())]
-    strict = [*validators, RowValidator("has_code", F.length("currency_code") == 3), TableValidator("never", lambda _: False)]
+    strict = [
+        *validators, RowValidator("has_code", F.length("currency_code") == 3), TableValidator("never", lambda _: False)
+    ]
 
     with pytest.raises(ValidationFailed, match="has_code"):
         load_with_rules(warehouse, rows, CURRENCIES, RuleSet(validators=strict))

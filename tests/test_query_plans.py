@@ -25,7 +25,13 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "query",
-    [reports.fx_revaluation, reports.currency_position, reports.ledger_correspondence, reports.ledger_drilldown, mixed_encoding_scan],
+    [
+        reports.fx_revaluation,
+        reports.currency_position,
+        reports.ledger_correspondence,
+        reports.ledger_drilldown,
+        mixed_encoding_scan,
+    ],
 )
 def test_large_tables_need_no_broadcast_nested_loop_or_python(spark, as_on_a_cluster, plan_of, query):
     plan = plan_of(query(spark, sample_dir("sf0.001")))

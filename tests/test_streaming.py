@@ -96,7 +96,9 @@ def test_the_highest_file_wins_in_any_order_of_arrival(warehouse, deliver):
 
     job = AccountExtractStream(warehouse)
     deliver(job, EXTRACT_LINES, account_file(2, "newer") * 2)
-    accounts = deliver(job, EXTRACT_LINES, account_file(1, "older") + account_file(3, "NULL") + account_file(2, "newer"))
+    accounts = deliver(
+        job, EXTRACT_LINES, account_file(1, "older") + account_file(3, "NULL") + account_file(2, "newer")
+    )
     assert plain(accounts, "account_number", "source_file_no") == [("newer", 2)]
     verdicts = plain(warehouse.read(STREAMED_FILES), "file_no", "status")
     assert verdicts == [(1, "COMPLETED"), (2, "COMPLETED"), (2, "COMPLETED"), (3, "FAILED")]

@@ -39,7 +39,9 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
 @pytest.mark.parametrize("table, rows", [(SNAPSHOTS, THREE_DAYS), (PRODUCTS, [(1, "Card", None, None)])])
 def test_a_failed_write_changes_nothing(spark, warehouse, table, rows):
     warehouse.replace(table, frame(spark, table, rows))
-    failing = frame(spark, table, rows).repartition(2).withColumn(table.columns[-1], F.raise_error("lost").cast("string"))
+    failing = frame(spark, table, rows).repartition(2).withColumn(
+        table.columns[-1], F.raise_error("lost").cast("string")
+    )
     with pytest.raises(Exception, match="lost|TASK_WRITE_FAILED"):
         warehouse.replace(table, failing)
     assert plain(warehouse.read(table)) == rows
