@@ -40,8 +40,8 @@ def decode(content: Column, encoding: Column) -> Column:
     text = (
         F.when(encoding == UTF_8, F.make_valid_utf8(content.cast("string")))
         .when(encoding == WINDOWS_1251, _decode_single_byte(content, WINDOWS_1251))
-        .when(encoding == UTF_16LE, _decode_utf16(content, word="$2$1 "))
-        .when(encoding == UTF_16BE, _decode_utf16(content, word="$1$2 "))
+        .when(encoding == UTF_16LE, _decode_utf16(content, UTF_16LE, word="$2$1 "))
+        .when(encoding == UTF_16BE, _decode_utf16(content, UTF_16BE, word="$1$2 "))
     )
     return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
@@ -51,7 +51,9 @@ def _decode_single_byte(content: Column, charset: str) -> Column:
     return F.translate(latin, _UPPER_BYTES.decode("latin-1"), _UPPER_BYTES.decode(charset, errors="replace"))
 
 
-def _decode_utf16(content: Column, word: str) -> Column:
-    big_endian_words = F.regexp_replace(F.hex(content), "(..)(..)", word)
-    mended = F.regexp_replace(big_endian_words, _BROKEN_UNIT, "FFFD ")
-    return F.decode(F.unhex(F.replace(mended, F.lit(" "))), UTF_16BE)
+def _decode_utf16(content: Column, charset: str, word: str) -> Column:
+    """``word`` puts the two bytes of a code unit in big-endian order."""
+    may_be_broken = (F.length(content) % 2 == 1) | F.hex(content).rlike("D[89A-F]")
+    mended = F.regexp_replace(F.regexp_replace(F.hex(content), "(..)(..)", word), _BROKEN_UNIT, "FFFD ")
+    carefully = F.decode(F.unhex(F.replace(mended, F.lit(" "))), UTF_16BE)
+    return F.when(may_be_broken, carefully).otherwise(F.decode(content, charset))

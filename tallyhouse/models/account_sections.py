@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.marts.dimensions import latest_accounts, latest_chart
-from tallyhouse.models.training import is_held_out, save_and_reload
+from tallyhouse.models.training import in_fixed_layout, is_held_out, save_and_reload
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "account_section"
-_FOREST_SETTINGS = {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5", "seed": 1}
+_IS_TRAINED_ON = "NOT held_out AND known_section IS NOT NULL"
 
 
 def posting_habits(postings: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def posting_habits(postings: DataFrame) -> DataFrame:
         *of_side("debit", F.col("is_debit")),
         *of_side("credit", ~F.col("is_debit")),
     )
-    return habits.fillna(-1.0, subset=habits.columns[1:])
+    # Rounding hides the order in which floating-point values were added.
+    return habits.withColumns({name: F.coalesce(F.round(name, 6), F.lit(-1.0)) for name in habits.columns[1:]})
 
 
 def suggest_sections(warehouse: Warehouse, postings: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
@@ -58,36 +59,40 @@ def suggest_sections(warehouse: Warehouse, postings: DataFrame, accounts: DataFr
 
     Its held-out accuracy goes to ``logs.account_section_quality``, beside that of always naming the commonest section.
     """
-    with warehouse.audit.run(MODEL_NAME, "Train and score"):
+    with warehouse.audit.run(MODEL_NAME, "Train and score"), Scratch(warehouse.spark) as scratch:
         habits = posting_habits(postings)
         sections = latest_chart(chart, "section_number").toDF("ledger_account", "known_section")
         known = lookup_join(latest_accounts(accounts, "ledger_account"), sections, ["ledger_account"])
-        examples = habits.join(known, "account_rk", "left").withColumn("held_out", is_held_out("account_rk"))
-        examples = materialize(examples)
-        training = examples.where("NOT held_out AND known_section IS NOT NULL")
-        commonest = training.groupBy("known_section").count().orderBy(F.desc("count"), "known_section").first()
+        labelled = habits.join(known, "account_rk", "left")
+        examples = scratch.keep(labelled.withColumn("held_out", is_held_out("account_rk")))
+        section_sizes = dict(examples.where(_IS_TRAINED_ON).groupBy("known_section").count().collect())
 
-        if commonest is None:
-            scored, section, confidence = examples, F.lit(None), F.lit(0.0)
+        if section_sizes:
+            scored = _fit_and_score(warehouse, examples, habits.columns[1:], sum(section_sizes.values()))
         else:
-            stages = [
-                StringIndexer(inputCol="known_section", outputCol="label"),
-                VectorAssembler(inputCols=habits.columns[1:], outputCol="features"),
-                RandomForestClassifier(**_FOREST_SETTINGS),
-            ]
-            model = save_and_reload(warehouse, MODEL_NAME, Pipeline(stages=stages).fit(training))
-            indexer, assembler, forest = model.stages
-            scored = forest.transform(assembler.transform(examples))
-            section = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
-            confidence = F.array_max(vector_to_array("probability"))
-
-        predictions = [section.cast("int").alias("predicted_section"), confidence.alias("confidence")]
-        suggested = scored.select("account_rk", "held_out", "known_section", *predictions)
+            scored = examples.withColumns({"predicted_section": F.lit(None).cast("int"), "confidence": F.lit(0.0)})
+        suggested = scored.select("account_rk", "held_out", "known_section", "predicted_section", "confidence")
         suggested = warehouse.publish("dm", "suggested_sections", suggested)
-        warehouse.publish("logs", f"{MODEL_NAME}_quality", _quality(suggested, commonest and commonest.known_section))
+        commonest = max(sorted(section_sizes), key=section_sizes.get, default=None)
+        warehouse.publish("logs", f"{MODEL_NAME}_quality", _quality(suggested, commonest))
     return suggested
 
 
+def _fit_and_score(warehouse: Warehouse, examples: DataFrame, features: list[str], training_size: int) -> DataFrame:
+    stages = [
+        StringIndexer(inputCol="known_section", outputCol="label"),
+        VectorAssembler(inputCols=features, outputCol="features"),
+        RandomForestClassifier(numTrees=16, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=1),
+    ]
+    training = in_fixed_layout(examples.where(_IS_TRAINED_ON), "account_rk", training_size)
+    indexer, assembler, forest = save_and_reload(warehouse, MODEL_NAME, Pipeline(stages=stages).fit(training)).stages
+    predictions = {
+        "predicted_section": F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).cast("int"),
+        "confidence": F.array_max(vector_to_array("probability")),
+    }
+    return forest.transform(assembler.transform(examples)).withColumns(predictions)
+
+
 def _quality(suggested: DataFrame, commonest: int | None) -> DataFrame:
     def accuracy(answer: Column) -> Column:
         return F.avg((answer == F.col("known_section")).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.training import is_held_out, save_and_reload
+from tallyhouse.models.training import in_fixed_layout, is_held_out, save_and_reload
 from tallyhouse.operators.joins import lookup_join, sized
 from tallyhouse.operators.versions import keep_first
 from tallyhouse.sources.scratch import materialize, observed
@@ -71,7 +71,8 @@ def _fit_and_score(warehouse: Warehouse, examples: DataFrame, training: dict) ->
         FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(regParam=_PRIOR_DEALS / training["deals"], standardization=False, maxIter=40, tol=1e-4),
     ]
-    model = save_and_reload(warehouse, MODEL_NAME, Pipeline(stages=stages).fit(examples.where("NOT held_out")))
+    trained_on = in_fixed_layout(examples.where("NOT held_out"), "deal_rk", training["deals"])
+    model = save_and_reload(warehouse, MODEL_NAME, Pipeline(stages=stages).fit(trained_on))
     return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.marts.legs import CREDIT, DEBIT, posting_legs
+from tallyhouse.models.training import in_fixed_layout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 FEATURES = ("log_debits", "log_credits", "log_partners", "log_amount")
-_ACCOUNTS_PER_TASK = 1_000_000
-_FEWEST_TASKS = 8
 
 
 def behaviour_features(postings: DataFrame) -> DataFrame:
@@ -37,10 +36,8 @@ def segment_accounts(warehouse: Warehouse, postings: DataFrame, segments: int) -
         scaled = [F.col(name) / float(f"{spread:.6g}") for name, spread in zip(FEATURES, spreads) if spread]
 
         if scaled:
-            # The first centres are drawn by position, so a fixed layout makes equal inputs give equal segments.
-            tasks = max(_FEWEST_TASKS, size // _ACCOUNTS_PER_TASK)
             points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-            laid_out = points.repartition(tasks, "account_rk").sortWithinPartitions("account_rk")
+            laid_out = in_fixed_layout(points, "account_rk", size)
             model = KMeans(k=segments, seed=1, maxIter=100, tol=0.01, predictionCol="segment").fit(laid_out)
             assigned = model.transform(points).drop("features")
         else:

@@ -1,14 +1,16 @@
-"""What the supervised models share: the split into training and held-out rows, and where a model is kept."""
+"""What the models share: the split into training and held-out rows, repeatable training, and where a model is kept."""
 
 import uuid
 
 from pyspark.ml import Model
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.warehouse import Warehouse
 
 _HELD_OUT_ONE_IN = 5
+_ROWS_PER_TASK = 1_000_000
+_FEWEST_TASKS = 8
 
 
 def is_held_out(key: str) -> Column:
@@ -16,6 +18,11 @@ def is_held_out(key: str) -> Column:
     return F.col(key) % _HELD_OUT_ONE_IN == 0
 
 
+def in_fixed_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Arrange ``count`` rows by a unique key. Learners sample by position, so equal rows then give equal models."""
+    return rows.repartition(max(_FEWEST_TASKS, count // _ROWS_PER_TASK), key).sortWithinPartitions(key)
+
+
 def save_and_reload(warehouse: Warehouse, name: str, model: Model) -> Model:
     """Store a new version of a model and return it as read back, so that scores are those that later users will get."""
     path = f"{warehouse.root}/models/{name}/{uuid.uuid4().hex}"

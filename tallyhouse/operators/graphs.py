@@ -17,6 +17,7 @@ from tallyhouse.sources.scratch import Scratch, checkpoint, materialize, observe
 
 # A node's links are split into shards of about this many, so that a hub's links are spread over many tasks.
 LINKS_PER_SHARD = 10_000
+_LINKS_PER_TASK = 10_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     size = max(seen.get["nodes"], 1)
 
     scores, stranded = senders.withColumn("score", F.lit(1 / size)), seen.get["dead_ends"] / size
-    with _sharded(shares) as placed:
+    with _sharded(shares, links.count()) as placed:
         for _ in range(iterations):
             passed = _follow(scores, placed).selectExpr("target AS node", "score * share AS received")
             score = (1 - damping + damping * stranded) / size + damping * F.coalesce(F.sum("received"), F.lit(0.0))
@@ -91,11 +92,11 @@ def earliest_arrivals(origins: DataFrame, links: DataFrame) -> DataFrame:
     """
     shards = sized(links.groupBy("source").agg(_shard_count().alias("shards")))
     onward = shards.selectExpr("source AS target", "shards AS target_shards")
-    links = lookup_join(lookup_join(links, shards, ["source"]), onward, ["target"], "left", keys_like=links)
+    counted = lookup_join(lookup_join(links, shards, ["source"]), onward, ["target"], "left", keys_like=links)
     reached = origins.join(shards.withColumnRenamed("source", "node"), "node", "left").selectExpr(
         "node", "shards", "DATE'0001-01-01' AS first_reached", "0 AS fewest_hops", "true AS improved"
     )
-    with _sharded(links) as placed:
+    with _sharded(counted, links.count()) as placed:
         for hops in count(1):
             offers = _follow(reached.where("improved"), placed).where("day >= first_reached")
             offers = offers.selectExpr("target AS node", "target_shards AS shards", "day AS offered")
@@ -117,10 +118,11 @@ def _shard_count() -> Column:
 
 
 @contextmanager
-def _sharded(links: DataFrame) -> Iterator[DataFrame]:
+def _sharded(links: DataFrame, size: int) -> Iterator[DataFrame]:
     """Cache links by source and shard, so that iterations shuffle only the nodes' state and never the links."""
     sharded = links.withColumn("shard", F.pmod(F.hash(*links.columns), "shards")).drop("shards")
-    placed = sharded.repartition(shuffle_partitions(links.sparkSession), "source", "shard").persist()
+    tasks = max(size // _LINKS_PER_TASK, min(size // LINKS_PER_SHARD + 1, shuffle_partitions(links.sparkSession)))
+    placed = sharded.repartition(tasks, "source", "shard").persist()
     try:
         placed.count()
         yield placed

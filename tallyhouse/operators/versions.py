@@ -9,24 +9,20 @@ from tallyhouse.operators.ordered import before
 
 _OPEN_END = "DATE'9999-12-31'"
 
-# Walks a key's versions from the latest start to the earliest. Each claims those of its days that are still free.
-_CLAIM_DAYS = """
+# Lays a key's versions over each other in order of start. What lies before a new version is settled; what reaches
+# beyond its end stays pending behind it, so the pending stretches are only as many as versions are nested.
+_OVERLAY = """
 aggregate(
     versions,
-    named_struct(
-        'claimed', slice(versions, 1, 0),
-        'free', array(named_struct('lo', array_min(versions.lo), 'hi', array_max(versions.hi)))),
-    (state, version) -> named_struct(
-        'claimed', concat(state.claimed, transform(
-            filter(state.free, gap -> gap.lo <= version.hi AND gap.hi >= version.lo),
-            gap -> named_struct(
-                'lo', greatest(gap.lo, version.lo), 'hi', least(gap.hi, version.hi), 'row', version.row))),
-        'free', concat(
-            array(named_struct('lo', state.free[0].lo, 'hi', date_sub(version.lo, 1))),
-            transform(
-                filter(state.free, gap -> gap.hi > version.hi),
-                gap -> named_struct('lo', greatest(gap.lo, date_add(version.hi, 1)), 'hi', gap.hi)))),
-    state -> state.claimed)
+    named_struct('settled', slice(versions, 1, 0), 'pending', slice(versions, 1, 0)),
+    (state, new) -> named_struct(
+        'settled', concat(state.settled, transform(
+            filter(state.pending, old -> old.lo < new.lo),
+            old -> named_struct('lo', old.lo, 'hi', least(old.hi, date_sub(new.lo, 1)), 'row', old.row))),
+        'pending', concat(array(new), transform(
+            filter(state.pending, old -> old.hi > new.hi),
+            old -> named_struct('lo', greatest(old.lo, date_add(new.hi, 1)), 'hi', old.hi, 'row', old.row)))),
+    state -> concat(state.settled, state.pending))
 """
 
 
@@ -54,12 +50,12 @@ def timeline(versions: DataFrame, key: str, start: Column, last_day: Column, col
     """
     last_day = F.coalesce(last_day, F.expr(_OPEN_END))
     version = F.struct(start.alias("lo"), last_day.alias("hi"), F.struct(*columns).alias("row"))
-    latest_first = F.sort_array(F.collect_list(version), asc=False).alias("versions")
+    by_start = F.sort_array(F.collect_list(version)).alias("versions")
     return (
         versions.where(start <= last_day)
         .groupBy(key)
-        .agg(latest_first)
-        .selectExpr(key, f"inline(IF(size(versions) = 1, versions, {_CLAIM_DAYS}))")
+        .agg(by_start)
+        .selectExpr(key, f"inline(IF(size(versions) = 1, versions, {_OVERLAY}))")
         .selectExpr(key, "lo AS valid_from", "hi AS valid_to", "row.*")
     )
 

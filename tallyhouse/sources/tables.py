@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.schemas import PROCESS_LOG
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.tablespec import TableSpec
 
@@ -15,10 +16,10 @@ def layered_path(root: str, table: TableSpec) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    reader = spark.read.schema(table.ddl)
-    if Location(spark, layered_path(data_dir, table)).exists():
-        return reader.parquet(layered_path(data_dir, table)).selectExpr(*table.columns)
-    return reader.parquet(flat_path(data_dir, table))
+    reader, layered = spark.read.schema(table.ddl), layered_path(data_dir, table)
+    if not Location(spark, layered).exists():
+        return reader.parquet(flat_path(data_dir, table))
+    return reader.load(layered, format="json" if table is PROCESS_LOG else "parquet").selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[DataFrame]:

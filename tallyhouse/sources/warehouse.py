@@ -66,6 +66,8 @@ class Warehouse:
     def read(self, table: TableSpec) -> DataFrame:
         if self._reads_base(table):
             return read_table(self.spark, self.base, table)
+        if table is PROCESS_LOG:
+            return table.conform(self.audit.events())
         self.declare(table)
         return self.spark.table(self.name_of(table)).selectExpr(*table.columns)
 
@@ -131,6 +133,8 @@ class Warehouse:
 
     def _create(self, table: TableSpec) -> None:
         name, folder = self.name_of(table), layered_path(self.root, table)
+        if self.spark.catalog.tableExists(name):
+            self._check_location(name, folder)
         columns = ", ".join(f"{column} {data_type}" for column, (data_type, _) in _stored_columns(table).items())
         layout = ", ".join(part.name for part in table.partitions)
         self.spark.sql(
@@ -145,6 +149,11 @@ class Warehouse:
         else:
             Location(self.spark, folder).make_folder()
 
+    def _check_location(self, name: str, folder: str) -> None:
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if Location(self.spark, details["Location"]).absolute() != folder:
+            raise ValueError(f"{name} already stands for {details['Location']}; give this warehouse a prefix")
+
     def _overwrite(self, table: TableSpec, rows: DataFrame, outdated: set[PartitionKey]) -> int:
         count, written = self._insert(table, rows, overwrite=True)
         for partition in sorted(outdated - written):

@@ -15,11 +15,11 @@ from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.operators.merge import union_all
 from tallyhouse.sources.scratch import Scratch, observed
 from tallyhouse.sources.warehouse import PartitionKey, Warehouse, partition_set
+from tallyhouse.streaming.journal import SECTION, Journal
 from tallyhouse.tablespec import TableSpec
 
 # Tables that are updated by account or deal are stored in this many hash partitions.
 SHARDS = 8
-_SECTION = "_section"
 
 
 class StreamJob(ABC):
@@ -73,8 +73,6 @@ class Reach:
 class JournalledJob(StreamJob):
     """Adds a summary of each batch to a journal, then rebuilds from it those rows of the table that the batch affects.
 
-    The journal has one folder per batch, so a repeated batch overwrites its own entry and nothing counts twice.
-
     ``section`` is an SQL expression, such as the business day, that journal and table share and that decides a row's
     partition. Only the sections that a batch touches are read. Within them only the batch's ``keys`` are rebuilt, as
     long as these are few enough to broadcast; shuffling the sections just to filter them would save nothing.
@@ -92,18 +90,18 @@ class JournalledJob(StreamJob):
         """Turn all journal rows of some sections or keys into the table's rows for them."""
 
     def reach(self, entry: DataFrame, sections: list, partitions: set[PartitionKey]) -> Reach:
-        return Reach(partitions, F.expr(self.section).isin(sections), F.col(_SECTION).isin(sections))
+        return Reach(partitions, F.expr(self.section).isin(sections), F.col(SECTION).isin(sections))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        summary = self.summarize(batch).withColumn(_SECTION, F.expr(self.section)).sortWithinPartitions(_SECTION)
-        summary, seen = observed(summary, sections=F.collect_set(_SECTION), partitions=partition_set(self.table))
-        summary.write.mode("overwrite").parquet(f"{self.folder}/journal/{batch_id}")
+        summary = self.summarize(batch).withColumn(SECTION, F.expr(self.section))
+        summary, seen = observed(summary, sections=F.collect_set(SECTION), partitions=partition_set(self.table))
+        journal = Journal(self.warehouse.spark, f"{self.folder}/journal", summary.schema)
+        journal.record(batch_id, summary)
         touched = seen.get
         if touched["sections"]:
-            journal = self.warehouse.spark.read.schema(summary.schema)
-            entry = journal.parquet(f"{self.folder}/journal/{batch_id}")
+            entry = journal.entry(batch_id)
             reach = self.reach(entry, touched["sections"], set(map(tuple, touched["partitions"])))
-            self._rebuild(reach, journal.parquet(f"{self.folder}/journal/*"), entry if batch_id else None)
+            self._rebuild(reach, journal.through(batch_id), entry if batch_id else None)
 
     def _rebuild(self, reach: Reach, journal: DataFrame, entry: DataFrame | None) -> None:
         """``entry`` is the batch's part of the journal, unless that is all of it."""

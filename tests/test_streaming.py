@@ -54,6 +54,13 @@ def test_a_batch_that_is_presented_again_counts_once(spark, awkward_dir, tmp_pat
     assert_same_rows(warehouse.read(job_type.table).drop("identity_hash"), run_sql(statement(name), awkward_dir))
 
 
+def test_history_is_kept_when_journal_entries_are_bound_into_volumes(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.journal.BATCHES_PER_VOLUME", 2)
+    for deliveries in range(1, 6):
+        queue = deliver(LatePostingStream(warehouse), POSTINGS, [("2018-01-09", 1, 2)])
+        assert plain(queue, "untimed") == [(deliveries,)]
+
+
 def test_late_postings_are_routed_apart(warehouse, deliver):
     arrivals = [None, "2018-01-08 10:00:00", "2018-01-09 23:59:59", "2018-01-10 00:00:00"]
     deliver(LatePostingStream(warehouse), POSTINGS, [("2018-01-09", 1, 2, 5, 5, arrival) for arrival in arrivals])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
-from tallyhouse.audit.runs import summarize_runs
+from tallyhouse.audit.queries import run_status
 from tallyhouse.schemas import PRODUCTS, SNAPSHOTS
 from tallyhouse.sources.scratch import Scratch, shared_folder
 from tallyhouse.sources.tables import read_table
@@ -70,6 +70,10 @@ def test_tables_are_found_again_by_a_new_catalog(spark, tmp_path):
     assert plain(reopened.read(SNAPSHOTS)) == plain(read_table(spark, root, SNAPSHOTS)) == THREE_DAYS
     assert spark.table("second_ds.ft_balance_f").count() == 3
 
+    assert plain(Warehouse(spark, root, prefix="second_").read(SNAPSHOTS)) == THREE_DAYS
+    with pytest.raises(ValueError, match="prefix"):
+        Warehouse(spark, str(tmp_path / "another bank"), prefix="second_").read(SNAPSHOTS)
+
 
 def test_a_failure_is_logged_with_its_duration_and_raised(warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.audit.run("some_mart", "Fill"):
@@ -77,7 +81,7 @@ def test_a_failure_is_logged_with_its_duration_and_raised(warehouse):
 
     started, failed = plain(warehouse.audit.events(), "log_id", "status", "duration")
     assert started[1:] == ("STARTED", None) and failed[2] > timedelta(0)
-    runs = summarize_runs(warehouse.audit.events())
+    runs = run_status(warehouse.spark, warehouse.root)
     assert plain(runs, "status", "message", "events") == [("FAILED", "Fill; ZeroDivisionError: no rate", 2)]
 
 
