@@ -24,6 +24,7 @@ from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.landing import read_landing_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ledger, loads, monitors
+from tallyhouse.streaming.replay import replay
 
 _QUERY_PACKAGES = "plans marts reports controls loans audit streaming network estimates models".split()
 _INQUIRY_MODULES = "listings matching sums cleansing maintenance job_log".split()
@@ -107,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("stream", "process the deliveries in an inbox", _stream)
     argument("name", choices=STREAMS)
     argument("inbox")
+    argument("--replay", action="store_true", help="first deliver the stored input tables; for a job's first start")
     argument("--follow", action="store_true", help="keep running and wait for more")
     command("runs", "show the audit log, one row per run", _runs)
     argument = command("query", "run a named query on the base folder or else the warehouse", _query)
@@ -128,63 +130,63 @@ def _period(args: argparse.Namespace) -> Period:
     return Period(args.first, args.last or args.first)
 
 
-def _init(warehouse, _):
+def _init(warehouse: Warehouse, _: argparse.Namespace) -> None:
     for table in (*schemas.CORE_TABLES, *schemas.LOAN_TABLES, *schemas.MART_TABLES):
         warehouse.declare(table)
         warehouse.clone(table)
 
 
-def _quarantine(warehouse, args):
+def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return quarantine_extracts(warehouse, _lines(warehouse, args, CORE_EXTRACTS))
 
 
-def _load(warehouse, args):
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     tables = args.tables or CORE_EXTRACTS
     return core_load.load_core_tables(warehouse, _lines(warehouse, args, tables), tables)
 
 
-def _opening(warehouse, args):
+def _opening(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ledger_marts.fill_opening_balances(warehouse, args.day)
 
 
-def _turnover(warehouse, args):
+def _turnover(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ledger_marts.fill_turnover(warehouse, _period(args))
 
 
-def _balances(warehouse, args):
+def _balances(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ledger_marts.fill_balances(warehouse, _period(args), args.rate_date)
 
 
-def _backfill(warehouse, args):
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ledger_marts.resume_balances(warehouse, _period(args))
 
 
-def _report(warehouse, args):
+def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ledger_marts.fill_report(warehouse, args.report_date)
 
 
-def _export(warehouse, args):
+def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     report_files.export_report(warehouse, args.path)
 
 
-def _import(warehouse, args):
+def _import(warehouse: Warehouse, args: argparse.Namespace) -> None:
     report_files.import_report(warehouse, args.path)
 
 
-def _close(warehouse, args):
+def _close(warehouse: Warehouse, args: argparse.Namespace) -> None:
     lines = _lines(warehouse, args, CORE_EXTRACTS)
     month_end.close_month(warehouse, lines, args.report_date, args.report_path, args.revision)
 
 
-def _loans(warehouse, args):
+def _loans(warehouse: Warehouse, args: argparse.Namespace) -> None:
     loan_chain.run_loan_chain(warehouse, _lines(warehouse, args, LOAN_EXTRACTS))
 
 
-def _copy_deals(warehouse, args):
+def _copy_deals(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return bulk_copy.copy_landing_files(warehouse, read_landing_folder(warehouse.spark, args.path), schemas.DEALS)
 
 
-def _sync(warehouse, args):
+def _sync(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     tables = args.tables or CORE_EXTRACTS
     login = {name: value for name in ("user", "password") if (value := os.environ.get(f"DATABASE_{name.upper()}"))}
     database = Database(warehouse.spark, args.url, login)
@@ -192,17 +194,19 @@ def _sync(warehouse, args):
     return sync_with_database(warehouse, database, _lines(warehouse, args, tables), specs)
 
 
-def _stream(warehouse, args):
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     job = STREAMS[args.name](warehouse)
+    if args.replay:
+        replay(job, args.inbox)
     if args.follow:
         job.start(args.inbox).awaitTermination()
     else:
         job.drain(args.inbox)
 
 
-def _runs(warehouse, _):
+def _runs(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
     return summarize_runs(warehouse.audit.events()).orderBy("start_time", ascending=False)
 
 
-def _query(warehouse, args):
+def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.name](warehouse.spark, warehouse.base or warehouse.root)

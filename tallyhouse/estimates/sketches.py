@@ -37,7 +37,7 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Count, extremes and estimated quantiles of the debit amounts per ledger account and currency.
 
     Spark's sketch works on doubles, which cannot hold every amount. A second pass therefore replaces each estimate by
-    the amount from which it came.
+    the amount from which it came, or by the least of several that agree in their first 15 digits.
     """
     group = ["ledger_account", "currency_code"]
     debits = postings.select("debet_account_rk", "debet_amount").dropna(subset="debet_amount")
@@ -71,6 +71,7 @@ def dominant_pairs(postings: DataFrame, share: float) -> DataFrame:
     hashed = postings.select(*pair, F.xxhash64(*pair).alias("pair_hash"))
     candidates = hashed.freqItems(["pair_hash"], share / 2).select(F.explode("pair_hash_freqItems").alias("pair_hash"))
     total = postings.count()
-    counted = hashed.join(candidates, "pair_hash", "left_semi").groupBy(*pair).agg(F.count("*").alias("postings"))
+    of_candidates = lookup_join(hashed, candidates, ["pair_hash"], "left_semi")
+    counted = of_candidates.groupBy(*pair).agg(F.count("*").alias("postings"))
     is_dominant = F.col("postings") / max(total, 1) >= share
     return counted.where(is_dominant).withColumn("total_postings", F.lit(total).cast("bigint"))

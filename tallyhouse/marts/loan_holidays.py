@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.schemas import LOAN_MART
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
 
 
 def loan_holiday_rows(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
     """Match holidays and products that take effect on the very day on which the deal version does.
 
     Every deal row is kept and repeated matches multiply it. The effective dates in the result are the holiday's, so
-    they are null for a deal without one.
+    they are null for a deal without one; the deal's own is added as ``version_date``.
     """
     renamed = {"effective_from_date": "version_date", "deal_num": "deal_number"}
     versions = deals.withColumnsRenamed(renamed).drop("effective_to_date")
     dated_holidays = holidays.selectExpr("*", "effective_from_date AS version_date")
     names = products.selectExpr("product_rk", "effective_from_date AS version_date", "product_name")
 
-    rows = lookup_join(versions, dated_holidays, ["deal_rk", "version_date"], "left")
-    return LOAN_MART.conform(lookup_join(rows, names, ["product_rk", "version_date"], "left", keys_like=versions))
+    rows = many_to_many_join(versions, dated_holidays, ["deal_rk", "version_date"], "left")
+    return lookup_join(rows, names, ["product_rk", "version_date"], "left", keys_like=versions)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.marts.legs import CREDIT, DEBIT, posting_legs
 from tallyhouse.models.training import in_fixed_layout
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 FEATURES = ("log_debits", "log_credits", "log_partners", "log_amount")
@@ -29,8 +29,8 @@ def behaviour_features(postings: DataFrame) -> DataFrame:
 
 def segment_accounts(warehouse: Warehouse, postings: DataFrame, segments: int) -> DataFrame:
     """Cluster the standardised features with k-means. Sizes and mean features go to ``dm.segment_profiles``."""
-    with warehouse.audit.run("account_segments", f"Form {segments} segments"):
-        features = materialize(behaviour_features(postings))
+    with warehouse.audit.run("account_segments", f"Form {segments} segments"), Scratch(warehouse.spark) as scratch:
+        features = scratch.keep(behaviour_features(postings))
         spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
         size, *spreads = features.agg(F.count("*"), *spreads).first()
         scaled = [F.col(name) / float(f"{spread:.6g}") for name, spread in zip(FEATURES, spreads) if spread]

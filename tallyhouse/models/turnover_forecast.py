@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_array
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.marts.dimensions import latest_accounts
 from tallyhouse.periods import Period
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 # Levels are taken from this much of the end of the training period.
@@ -25,33 +25,36 @@ def forecast_turnover(
     the week that all ledger accounts share. Medians are used because a few huge postings dominate any mean. The total
     errors of forecast and mean go to ``logs.turnover_forecast_quality``.
     """
-    with warehouse.audit.run("turnover_forecast", f"Forecast {horizon} from {training}"):
-        series = materialize(_daily_series(turnover, accounts, Period(training.first, horizon.last)))
-        known = series.where(training.holds("on_date")).withColumn("value", F.col("actual_rub").cast("double"))
-        mean = F.sum("actual_rub").cast("double") / F.count("*")
-        baselines = known.groupBy("ledger_account").agg(mean.alias("baseline_rub"))
-
-        recent = known.where(F.col("on_date") > training.last - _RECENT)
-        kind = ["ledger_account", "at_weekend"]
-        relative = recent.withColumn("level", F.median("value").over(Window.partitionBy(*kind))).where("level > 0")
-        factor = F.percentile_approx(F.col("value") / F.col("level"), 0.5)
-        factors = relative.groupBy("weekday").agg(factor.alias("factor"))
-        levels = recent.groupBy(*kind).agg(F.median("value").alias("level"))
-
-        predicted = F.greatest(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
-        forecast = (
-            series.where(horizon.holds("on_date"))
-            .join(baselines, "ledger_account", "left")
-            .join(levels, kind, "left")
-            .join(factors, "weekday", "left")
-            .select("ledger_account", "on_date", "actual_rub", "baseline_rub", predicted.alias("forecast_rub"))
-        )
-        forecast = warehouse.publish("dm", "turnover_forecast", forecast)
+    purpose = f"Forecast {horizon} from {training}"
+    with warehouse.audit.run("turnover_forecast", purpose), Scratch(warehouse.spark) as scratch:
+        series = scratch.keep(_daily_series(turnover, accounts, Period(training.first, horizon.last)))
+        forecast = warehouse.publish("dm", "turnover_forecast", _predict(series, training, horizon))
         errors = (F.expr(f"sum(abs({name}_rub - actual_rub)) AS {name}_error") for name in ("forecast", "baseline"))
         warehouse.publish("logs", "turnover_forecast_quality", forecast.agg(*errors))
     return forecast
 
 
+def _predict(series: DataFrame, training: Period, horizon: Period) -> DataFrame:
+    known = series.where(training.holds("on_date")).withColumn("value", F.col("actual_rub").cast("double"))
+    mean = F.sum("actual_rub").cast("double") / F.count("*")
+    baselines = known.groupBy("ledger_account").agg(mean.alias("baseline_rub"))
+
+    kind = ["ledger_account", "at_weekend"]
+    recent = known.where(F.col("on_date") > training.last - _RECENT)
+    levels = recent.groupBy(*kind).agg(F.median("value").alias("level"))
+    factor = F.percentile_approx(F.col("value") / F.col("level"), 0.5)
+    factors = recent.join(levels.where("level > 0"), kind).groupBy("weekday").agg(factor.alias("factor"))
+
+    predicted = F.greatest(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
+    return (
+        series.where(horizon.holds("on_date"))
+        .join(baselines, "ledger_account", "left")
+        .join(levels, kind, "left")
+        .join(factors, "weekday", "left")
+        .select("ledger_account", "on_date", "actual_rub", "baseline_rub", predicted.alias("forecast_rub"))
+    )
+
+
 def _daily_series(turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Every ledger account's ruble debits on every day, 0 where it has none."""
     ledgers = latest_accounts(accounts, "ledger_account")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import valid_through
-from tallyhouse.operators.joins import lookup_join, sized
+from tallyhouse.operators.joins import lookup_join, many_to_many_join, sized
 from tallyhouse.operators.ordered import before, so_far
 
 
@@ -22,7 +22,7 @@ def mark_islands(intervals: DataFrame, keys: Sequence[str], first: str, last: st
 
 
 def covering_join(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str, first: str, last: str, how: str = "inner"
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], day: str, first: str, last: str
 ) -> DataFrame:
     """Join each point to all intervals of its key that cover its day. Both ends count, and a null end is open.
 
@@ -32,5 +32,5 @@ def covering_join(
     months = points.select(*keys, "_month").distinct()
     touches_month = (F.col(first) <= F.last_day("_month")) & (F.isnull(last) | (F.col(last) >= F.col("_month")))
     monthly = lookup_join(intervals, sized(months), keys, where=touches_month)
-    covers_day = valid_through(first, last, F.col(day))
-    return lookup_join(points, sized(monthly), [*keys, "_month"], how, where=covers_day).drop("_month")
+    same_month = many_to_many_join(points, sized(monthly), [*keys, "_month"])
+    return same_month.where(valid_through(first, last, F.col(day))).drop("_month")

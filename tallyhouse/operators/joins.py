@@ -1,4 +1,4 @@
-"""Joins of many rows to a lookup table that keep a busy key out of a single task."""
+"""Joins that keep a busy key out of a single task."""
 
 import math
 from collections import defaultdict
@@ -49,7 +49,7 @@ def lookup_join(
     """
     keys = list(on)
     if not fits_broadcast(lookup) and (busy := _busy_keys(rows if keys_like is None else keys_like, keys)):
-        rows, lookup = _salted(rows, lookup, keys, busy)
+        rows, lookup = _salted(rows, lookup, keys, busy, _SALT)
         keys.append(_SALT)
     twins = {key: f"_lookup_{key}" for key in keys}
     equal = [F.equal_null(key, twin) if null_safe else F.col(key) == F.col(twin) for key, twin in twins.items()]
@@ -57,6 +57,21 @@ def lookup_join(
     return joined.drop(_SALT, *twins.values())
 
 
+def many_to_many_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may be busy on either side.
+
+    The ``others`` of a busy key are cut into pieces, and each of the key's rows meets every piece.
+    """
+    keys = list(on)
+    others = others.dropna(subset=keys)
+    if fits_broadcast(others) or not (busy := _busy_keys(others, keys)):
+        return lookup_join(rows, others, keys, how)
+    others, rows = _salted(others.withColumn("_matched", F.lit(True)), rows, keys, busy, "_piece")
+    joined = lookup_join(rows, others, [*keys, "_piece"], how)
+    # A busy key certainly has matches, so a row that met one of its empty pieces is not an unmatched row.
+    return joined.where(F.col("_matched") | ~F.xxhash64(*keys).isin(*busy)).drop("_piece", "_matched")
+
+
 def _busy_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
     """The hashes of the keys that would fill half a task or more, at most two per task, with the tasks they fill."""
     tasks = shuffle_partitions(rows.sparkSession)
@@ -67,7 +82,9 @@ def _busy_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
     return {key: share for key, share in filled.items() if share >= 0.5}
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], busy: dict[int, float]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], busy: dict[int, float], name: str
+) -> tuple[DataFrame, DataFrame]:
     """Cut each busy key into pieces that are small beside a task. Keys with equally many share one set lookup."""
     by_pieces = defaultdict(list)
     for key, tasks in busy.items():
@@ -76,4 +93,4 @@ def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], busy: dict[int,
     pieces = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in by_pieces.items()), F.lit(1))
     # The input partition's number parts identical rows and, unlike a random number, is the same when a task is rerun.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    return rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.withColumn(name, salt), lookup.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -98,6 +98,9 @@ def fill_report(warehouse: Warehouse, report_date: date) -> None:
     with warehouse.audit.run(REPORT.name, f"Trial balance for {period}") as run:
         rows = trial_balance(*map(warehouse.read, (ACCOUNTS, CHART, BALANCES, TURNOVER)), period)
         run.wrote(warehouse.replace_partitions(REPORT, rows, [partition_key(period.first, period.last)]))
+        finished = finished_balances(warehouse)
+        if not (finished and finished.first <= period.eve and period.last <= finished.last):
+            run.note("the balance mart is not finished for the whole period")
 
 
 def restate_balances(warehouse: Warehouse, period: Period, late_postings: DataFrame) -> DataFrame:

@@ -95,11 +95,7 @@ class Warehouse:
 
     def replace(self, table: TableSpec, rows: DataFrame) -> int:
         """Make the table hold exactly these rows, keeping its declared schema, and return their number."""
-        reads_base = self._reads_base(table)
-        count = self._overwrite(table, rows, self.partitions(table))
-        if reads_base:
-            self.progress.record(f"copies/{table.name}")
-        return count
+        return self._overwrite(table, rows, self.partitions(table))
 
     def replace_partitions(self, table: TableSpec, rows: DataFrame, partitions: Iterable[PartitionKey] = ()) -> int:
         """Replace the partitions that the rows fall in, empty the rest of ``partitions`` and leave all others alone."""
@@ -124,12 +120,12 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
+    def _has_own(self, table: TableSpec) -> bool:
+        return self.progress.get(f"written/{table.name}") is not None
+
     def _reads_base(self, table: TableSpec) -> bool:
-        return (
-            self.base is not None
-            and Location(self.spark, flat_path(self.base, table)).exists()
-            and not self.progress.get(f"copies/{table.name}")
-        )
+        in_base = self.base is not None and Location(self.spark, flat_path(self.base, table)).exists()
+        return in_base and not self._has_own(table)
 
     def _create(self, table: TableSpec) -> None:
         name, folder = self.name_of(table), layered_path(self.root, table)
@@ -171,6 +167,8 @@ class Warehouse:
         stored.write.insertInto(self.name_of(table), overwrite=overwrite)
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name_of(table))
+        if not self._has_own(table):
+            self.progress.record(f"written/{table.name}")
         metrics = seen.get
         return metrics["rows"], set(map(tuple, metrics["partitions"]))
 

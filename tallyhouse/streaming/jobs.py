@@ -18,15 +18,13 @@ from tallyhouse.sources.warehouse import PartitionKey, Warehouse, partition_set
 from tallyhouse.streaming.journal import SECTION, Journal
 from tallyhouse.tablespec import TableSpec
 
-# Tables that are updated by account or deal are stored in this many hash partitions.
-SHARDS = 8
-
 
 class StreamJob(ABC):
     """Reads Parquet deliveries from ``<inbox>/<input table>/<any folder>/`` and keeps ``table`` current.
 
     A delivery should be moved into the inbox as a whole folder. With several inputs, a batch has one struct column per
-    input, named after it. ``scratch`` is the current batch's folder for intermediate results.
+    input, named after it. ``scratch`` is the current batch's folder for intermediate results. Other tables are
+    taken as static: restart a job after loading them.
     """
 
     inputs: tuple[TableSpec, ...]

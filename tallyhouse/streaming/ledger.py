@@ -14,7 +14,7 @@ from tallyhouse.operators.ordered import so_far
 from tallyhouse.periods import ONE_DAY, YEAR_TO_DATE
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.jobs import SHARDS, JournalledJob
+from tallyhouse.streaming.jobs import JournalledJob
 from tallyhouse.tablespec import Field, TableSpec, by_hash, by_month, by_value, fields_of
 
 
@@ -50,7 +50,7 @@ class BalanceStream(JournalledJob):
             Field("lowest_date", "date"),
         ),
         key=("account_rk",),
-        partitions=(by_hash("account_rk", SHARDS),),
+        partitions=(by_hash("account_rk", shards=8),),
     )
     section = table.partitions[0].expression
     keys = table.key

@@ -1,6 +1,6 @@
 """Loads and the loan mart, run continuously."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.audit.log import COMPLETED, FAILED
@@ -10,8 +10,8 @@ from tallyhouse.operators.versions import keep_first
 from tallyhouse.schemas import ACCOUNTS, DEALS, EXTRACT_LINES, HOLIDAYS, LOAN_MART, PRODUCTS
 from tallyhouse.sources.extracts import CORE_EXTRACTS, check_files
 from tallyhouse.sources.warehouse import Warehouse, touched_partitions
-from tallyhouse.streaming.jobs import SHARDS, JournalledJob, StreamJob
-from tallyhouse.tablespec import Field, TableSpec, by_hash, by_value, fields_of
+from tallyhouse.streaming.jobs import JournalledJob, StreamJob
+from tallyhouse.tablespec import Field, Partition, TableSpec, by_value, fields_of
 
 STREAMED_FILES = TableSpec(
     "logs",
@@ -58,17 +58,25 @@ class AccountExtractStream(StreamJob):
 class LoanMartStream(JournalledJob):
     """The loan-holiday mart, from deals and holidays that arrive separately and in any order.
 
-    A deal's rows are rebuilt whenever either stream has something for it, which also withdraws the row that stood for
-    a version without a holiday.
+    A deal version's rows are rebuilt whenever either stream has something for it, which also withdraws the row that
+    stood for it without a holiday. The table is stored by the versions' months, so old months are rarely rewritten.
     """
 
     inputs = (DEALS, HOLIDAYS)
-    table = TableSpec("dm", "live_loan_holiday_info", LOAN_MART.fields, partitions=(by_hash("deal_rk", SHARDS),))
-    section = table.partitions[0].expression
-    keys = ("deal_rk",)
+    section = "trunc(coalesce(version_date, DATE'1970-01-01'), 'month')"
+    keys = ("deal_rk", "version_date")
+    table = TableSpec(
+        "dm",
+        "live_loan_holiday_info",
+        (*LOAN_MART.fields, Field("version_date", "date")),
+        partitions=(Partition("storage_month", "date", section),),
+    )
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("deal_rk", F.coalesce(*(f"{source.name}.deal_rk" for source in self.inputs)))
+        def of_either(column: str) -> Column:
+            return F.coalesce(*(f"{source.name}.{column}" for source in self.inputs))
+
+        return batch.withColumns({"deal_rk": of_either("deal_rk"), "version_date": of_either("effective_from_date")})
 
     def finish(self, history: DataFrame) -> DataFrame:
         deals, holidays = (history.dropna(subset=source.name).select(f"{source.name}.*") for source in self.inputs)

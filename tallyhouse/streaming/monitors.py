@@ -53,7 +53,8 @@ class RepeatAlertStream(JournalledJob):
         )
         follows_closely = micros_between("previous", "received_at") <= self.within_seconds * MICROS_PER_SECOND
         alerts = expand_range(with_previous, F.when(follows_closely, 1).otherwise(2), F.col("copies"), "copy_no")
-        return alerts.withColumn("previous_received_at", F.expr("IF(copy_no = 1, previous, received_at)"))
+        predecessor = F.expr("IF(copy_no = 1, previous, received_at)")
+        return alerts.withColumn("previous_received_at", predecessor).hint("rebalance")
 
 
 class LedgerWindowStream(JournalledJob):

@@ -58,4 +58,4 @@ def stream_extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_loan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan-holiday mart, maintained from separate streams of deals and holidays."""
-    return _replayed(spark, data_dir, LoanMartStream)
+    return _replayed(spark, data_dir, LoanMartStream).drop("version_date")

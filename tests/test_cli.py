@@ -3,7 +3,11 @@ import uuid
 import pytest
 
 from tallyhouse.cli import main
-from tests.support import plain
+from tallyhouse.schemas import LOAN_MART, REPORT_COPY
+from tallyhouse.sources.tables import read_table
+from tallyhouse.statements import statement
+from tallyhouse.streaming.ledger import LatePostingStream
+from tests.support import assert_same_rows, plain, run_sql
 
 # A made-up delivery of extract files.
 EXTRACTS = {
@@ -45,6 +49,25 @@ def test_from_csv_files_to_the_exported_report(spark, tmp_path, run):
     assert ("month_end_close", "COMPLETED") in plain(spark.read.parquet(str(tmp_path / "runs")), "table_name", "status")
 
 
+def test_jobs_run_one_by_one_fill_the_same_tables(spark, tmp_path, run, awkward_dir):
+    january, report_file = ["2018-01-01", "2018-01-31"], tmp_path / "form.csv"
+    jobs = [
+        ["init"], ["opening", "2017-12-31"], ["turnover", *january], ["balances", "2018-01-01"], ["backfill", *january]
+    ]
+    jobs += [["report", "2018-02-01"], ["export", report_file], ["import", report_file], ["import", report_file]]
+    jobs += [["loans"], ["stream", "late-postings", tmp_path / "inbox", "--replay"]]
+    for job in jobs:
+        run("--base", awkward_dir, *job)
+
+    filled = {
+        REPORT_COPY: "import_form_101",
+        LOAN_MART: "loan_mart_from_extracts",
+        LatePostingStream.table: "stream_late_postings",
+    }
+    for table, name in filled.items():
+        assert_same_rows(read_table(spark, str(tmp_path / "warehouse"), table), run_sql(statement(name), awkward_dir))
+
+
 def test_a_folder_without_extracts_is_an_error(tmp_path, run):
     with pytest.raises(SystemExit, match="no extracts"):
         run("--extracts", tmp_path, "load")

@@ -7,8 +7,6 @@ from tallyhouse.estimates.sketches import QUANTILES
 from tallyhouse.statements import statement
 from tests.support import plain, run_sql, sample_dir
 
-LEGS = f"({statement('legs')}) LEFT JOIN ({statement('latest_accounts')}) USING (account_rk)"
-
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, awkward_dir, empty_dir):
@@ -16,23 +14,14 @@ def data_dir(request, awkward_dir, empty_dir):
 
 
 def test_active_accounts_are_within_five_percent(spark, data_dir):
-    exact = run_sql(
-        f"""SELECT grain, date_trunc(grain, oper_date)::DATE::VARCHAR, ledger_account,
-                   count(*), count(DISTINCT account_rk)
-            FROM {LEGS}, (VALUES ('day'), ('week'), ('month')) grains(grain) GROUP BY ALL""",
-        data_dir,
-    )
+    exact = run_sql(statement("exact_active_accounts"), data_dir)
     expected = {tuple(group): count for *group, count in map(dict.values, exact.to_pylist())}
     estimated = {tuple(group): count for *group, count in plain(queries.approx_active_accounts(spark, data_dir))}
     assert estimated == pytest.approx(expected, rel=0.05, abs=2)
 
 
 def test_quantiles_are_real_amounts_near_their_ranks(spark, data_dir):
-    exact = run_sql(
-        f"""SELECT ledger_account, currency_code, list(amount ORDER BY amount)
-            FROM {LEGS} WHERE side = 'debit' AND amount IS NOT NULL GROUP BY ALL""",
-        data_dir,
-    )
+    exact = run_sql(statement("sorted_debit_amounts"), data_dir)
     groups = {tuple(group): amounts for *group, amounts in map(dict.values, exact.to_pylist())}
     for ledger, currency, count, smallest, *estimates, largest in plain(
         queries.approx_amount_quantiles(spark, data_dir)

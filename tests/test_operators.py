@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintViolation, count_violations
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.operators.merge import missing_rows, table_diff, upsert
 from tallyhouse.operators.ordered import SLICE, expand_range, running_totals, slice_in_order, so_far
 from tallyhouse.operators.rules import Cast, RowValidator, RuleSet, TableValidator, apply_rules
@@ -60,6 +60,14 @@ def test_a_busy_key_is_spread_without_changing_the_join(spark, as_on_a_cluster,
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_busy_on_the_other_side_is_spread_too(spark, as_on_a_cluster, skewed, how):
+    few = spark.range(600).selectExpr("nullif(id, 599) AS key", "id AS label")
+    joined = many_to_many_join(few, skewed, ["key"], how)
+    assert_same_rows(joined, few.join(skewed, "key", how))
+    assert largest_share(joined) < 0.3
+
+
 def test_running_totals_equal_a_window_but_split_large_groups(as_on_a_cluster, skewed):
     in_order = so_far(Window.partitionBy("key").orderBy("amount"))
     expected = skewed.withColumns({"number": F.count("*").over(in_order), "total": F.sum("amount").over(in_order)})
