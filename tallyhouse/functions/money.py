@@ -34,9 +34,10 @@ def rate_or_par(rate: Column | str) -> Column:
     return F.coalesce(rate, F.lit(1)).cast(RATE)
 
 
-def in_rubles(amount: str, rate: Column | str, result_type: str = MONEY) -> Column:
-    """The exact product of an amount and its rate, rounded once, half away from zero."""
-    return (F.col(amount).cast(MONEY) * rate_or_par(rate)).cast(result_type)
+def in_rubles(amount: str, rate: str, result_type: str = MONEY) -> Column:
+    """The exact product of an amount and its rate, rounded once, half away from zero; without a rate, the amount."""
+    exact = F.col(amount).cast(MONEY)
+    return F.when(F.isnull(rate), exact.cast(result_type)).otherwise((exact * F.col(rate).cast(RATE)).cast(result_type))
 
 
 def in_thousands(amount: Column) -> Column:

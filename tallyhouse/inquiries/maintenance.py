@@ -14,9 +14,10 @@ from tallyhouse.plans.running import side_by_side
 from tallyhouse.schemas import CURRENCIES, DEALS, EXTRACT_LINES, MART_TABLES, POSTINGS, SNAPSHOTS, TURNOVER
 from tallyhouse.sources.csv_files import export_folder, read_csv
 from tallyhouse.sources.extracts import CORE_EXTRACTS, LOAN_EXTRACTS, accepted_rows
+from tallyhouse.sources.partitions import partition_key
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.warehouse import Warehouse, partition_key
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tablespec import TableSpec
 
 

@@ -34,7 +34,8 @@ def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Tied rows are parted by their input partition. The result is written out because Spark samples the slices' bounds
     anew each time that it runs a plan.
     """
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    slices = shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *order, "_origin")
     return materialize(spread.drop("_origin").withColumn(SLICE, F.spark_partition_id()))
 
 

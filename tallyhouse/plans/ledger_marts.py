@@ -14,8 +14,9 @@ from tallyhouse.marts.turnover import daily_turnover
 from tallyhouse.periods import ONE_DAY, Period, distinct_days
 from tallyhouse.plans.running import side_by_side
 from tallyhouse.schemas import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
+from tallyhouse.sources.partitions import partition_key
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Warehouse, partition_key
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tablespec import TableSpec
 
 _FINISHED_BALANCES = f"marts/{BALANCES.name}"

@@ -14,17 +14,19 @@ from tallyhouse.audit.progress import Progress
 from tallyhouse.operators.merge import upsert
 from tallyhouse.schemas import PROCESS_LOG
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.partitions import (
+    PartitionKey,
+    partition_clause,
+    partition_set,
+    regrouped,
+    sql_string,
+    stored_columns,
+    touched_partitions,
+)
 from tallyhouse.sources.scratch import Scratch, observed
 from tallyhouse.sources.tables import flat_path, layered_path, read_table
 from tallyhouse.tablespec import TableSpec
 
-# One partition of a table: the values of its partition columns, as text.
-PartitionKey = tuple[str, ...]
-
-
-def partition_key(*values: object) -> PartitionKey:
-    return tuple(str(value) for value in values)
-
 
 class Warehouse:
     """Parquet tables under one root folder, registered in Spark's catalog with one namespace per layer.
@@ -74,7 +76,7 @@ class Warehouse:
     def read_partitions(self, table: TableSpec, partitions: Iterable[PartitionKey]) -> DataFrame:
         self.clone(table)
         wanted = self.partitions(table).intersection(partitions)
-        condition = " OR ".join(f"({_matching(table, key, ' AND ')})" for key in sorted(wanted)) or "false"
+        condition = " OR ".join(f"({partition_clause(table, key, ' AND ')})" for key in sorted(wanted)) or "false"
         return self.spark.table(self.name_of(table)).where(condition).selectExpr(*table.columns)
 
     def partitions(self, table: TableSpec) -> set[PartitionKey]:
@@ -100,7 +102,8 @@ class Warehouse:
     def replace_partitions(self, table: TableSpec, rows: DataFrame, partitions: Iterable[PartitionKey] = ()) -> int:
         """Replace the partitions that the rows fall in, empty the rest of ``partitions`` and leave all others alone."""
         self.clone(table)
-        return self._overwrite(table, rows, self.partitions(table).intersection(partitions))
+        listed = set(partitions)
+        return self._overwrite(table, rows, self.partitions(table) & listed, len(listed))
 
     def upsert(self, table: TableSpec, batch: DataFrame, provided: Callable[[str], Column] | None = None) -> None:
         """Merge a batch with one row per key into the table, rewriting only the partitions that its keys fall in."""
@@ -131,14 +134,13 @@ class Warehouse:
         name, folder = self.name_of(table), layered_path(self.root, table)
         if self.spark.catalog.tableExists(name):
             self._check_location(name, folder)
-        columns = ", ".join(f"{column} {data_type}" for column, (data_type, _) in _stored_columns(table).items())
+        columns = ", ".join(f"{column} {data_type}" for column, (data_type, _) in stored_columns(table).items())
         layout = ", ".join(part.name for part in table.partitions)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {_quoted(f'{self.root}/{table.layer}')}"
-        )
+        layer_folder = sql_string(f"{self.root}/{table.layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {layer_folder}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({layout}) LOCATION {_quoted(folder)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({layout}) LOCATION {sql_string(folder)}"
         )
         if Location(self.spark, folder).exists():
             self.spark.catalog.recoverPartitions(name)
@@ -150,19 +152,21 @@ class Warehouse:
         if Location(self.spark, details["Location"]).absolute() != folder:
             raise ValueError(f"{name} already stands for {details['Location']}; give this warehouse a prefix")
 
-    def _overwrite(self, table: TableSpec, rows: DataFrame, outdated: set[PartitionKey]) -> int:
-        count, written = self._insert(table, rows, overwrite=True)
+    def _overwrite(
+        self, table: TableSpec, rows: DataFrame, outdated: set[PartitionKey], expected_partitions: int = 0
+    ) -> int:
+        count, written = self._insert(table, rows, overwrite=True, expected_partitions=expected_partitions)
         for partition in sorted(outdated - written):
             self._empty_partition(table, partition)
         return count
 
-    def _insert(self, table: TableSpec, rows: DataFrame, overwrite: bool) -> tuple[int, set[PartitionKey]]:
+    def _insert(
+        self, table: TableSpec, rows: DataFrame, overwrite: bool, expected_partitions: int = 0
+    ) -> tuple[int, set[PartitionKey]]:
         self.declare(table)
-        columns = _stored_columns(table).items()
+        columns = stored_columns(table).items()
         stored = rows.selectExpr(*(f"CAST({value} AS {data_type}) AS {name}" for name, (data_type, value) in columns))
-        if not all(part.coarse for part in table.partitions):
-            # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-            stored = stored.hint("rebalance", *(part.name for part in table.partitions))
+        stored = regrouped(stored, table, expected_partitions)
         stored, seen = observed(stored, rows=F.count("*"), partitions=partition_set(table))
         stored.write.insertInto(self.name_of(table), overwrite=overwrite)
         if rows.sparkSession is not self.spark:
@@ -174,32 +178,8 @@ class Warehouse:
 
     def _empty_partition(self, table: TableSpec, partition: PartitionKey) -> None:
         """A dynamic overwrite passes over a partition for which it has no rows; naming the partition empties it."""
-        name, clause = self.name_of(table), _matching(table, partition, ", ")
-        data_types = [data_type for data_type, _ in _stored_columns(table).values()][: -len(table.partitions)]
+        name, clause = self.name_of(table), partition_clause(table, partition, ", ")
+        data_types = [data_type for data_type, _ in stored_columns(table).values()][: -len(table.partitions)]
         nothing = ", ".join(f"CAST(NULL AS {data_type})" for data_type in data_types)
         self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({clause}) SELECT {nothing} WHERE false")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({clause})")
-
-
-def partition_set(table: TableSpec) -> Column:
-    """An aggregate that lists the partitions in which rows of a table fall."""
-    values = ", ".join(f"CAST({part.expression} AS STRING)" for part in table.partitions)
-    return F.expr(f"collect_set(array({values}))")
-
-
-def touched_partitions(table: TableSpec, rows: DataFrame) -> set[PartitionKey]:
-    return set(map(tuple, rows.agg(partition_set(table)).first()[0]))
-
-
-def _stored_columns(table: TableSpec) -> dict[str, tuple[str, str]]:
-    """Type and source expression of each stored column, with the partition columns last."""
-    partitions = {part.name: (part.type, part.expression) for part in table.partitions}
-    return {field.name: (field.type, field.name) for field in table.fields if field.name not in partitions} | partitions
-
-
-def _matching(table: TableSpec, partition: PartitionKey, joiner: str) -> str:
-    return joiner.join(f"{part.name} = {_quoted(value)}" for part, value in zip(table.partitions, partition))
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.operators.merge import union_all
+from tallyhouse.sources.partitions import PartitionKey, partition_set
 from tallyhouse.sources.scratch import Scratch, observed
-from tallyhouse.sources.warehouse import PartitionKey, Warehouse, partition_set
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.journal import SECTION, Journal
 from tallyhouse.tablespec import TableSpec
 

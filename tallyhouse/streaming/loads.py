@@ -9,7 +9,8 @@ from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.versions import keep_first
 from tallyhouse.schemas import ACCOUNTS, DEALS, EXTRACT_LINES, HOLIDAYS, LOAN_MART, PRODUCTS
 from tallyhouse.sources.extracts import CORE_EXTRACTS, check_files
-from tallyhouse.sources.warehouse import Warehouse, touched_partitions
+from tallyhouse.sources.partitions import touched_partitions
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import JournalledJob, StreamJob
 from tallyhouse.tablespec import Field, Partition, TableSpec, by_value, fields_of
 

@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import lookup_join, sized
 from tallyhouse.operators.ordered import expand_range, so_far
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, PROCESS_LOG
-from tallyhouse.sources.warehouse import PartitionKey, partition_key
+from tallyhouse.sources.partitions import PartitionKey, partition_key
 from tallyhouse.streaming.jobs import JournalledJob, Reach
 from tallyhouse.tablespec import Field, TableSpec, by_month, fields_of
 

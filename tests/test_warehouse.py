@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse import Warehouse
 from tallyhouse.audit.queries import run_status
 from tallyhouse.schemas import PRODUCTS, SNAPSHOTS
+from tallyhouse.sources.partitions import partition_key
 from tallyhouse.sources.scratch import Scratch, shared_folder
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.warehouse import partition_key
 from tests.support import data_files, frame, plain, write_tables
 
 THREE_DAYS = [("2018-01-01", 1, 1, 10), ("2018-01-02", 1, 1, 20), ("2018-01-03", 1, 1, 30)]
@@ -47,6 +47,13 @@ def test_a_failed_write_changes_nothing(spark, warehouse, table, rows):
     assert plain(warehouse.read(table)) == rows
 
 
+@pytest.mark.parametrize("listed", [[], [partition_key("2018-01-01")]])
+def test_one_large_day_is_written_by_many_tasks(spark, warehouse, as_on_a_cluster, listed):
+    rows = spark.range(5000).selectExpr("DATE'2018-01-01'", "id", "1", "0").toDF(*SNAPSHOTS.columns)
+    assert warehouse.replace_partitions(SNAPSHOTS, rows, listed) == 5000
+    assert len(data_files(warehouse, SNAPSHOTS)) >= 6
+
+
 def test_publishing_replaces_both_rows_and_schema(spark, warehouse):
     warehouse.publish("dm", "result", frame(spark, "key int", [(1,)]))
     assert plain(warehouse.publish("dm", "result", frame(spark, "name string, key int", [("a", 2)]))) == [("a", 2)]
