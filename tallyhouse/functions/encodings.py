@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 UTF_8, UTF_16LE, UTF_16BE, WINDOWS_1251 = "UTF-8", "UTF-16LE", "UTF-16BE", "windows-1251"
 BYTE_ORDER_MARKS = {UTF_8: codecs.BOM_UTF8, UTF_16LE: codecs.BOM_UTF16_LE, UTF_16BE: codecs.BOM_UTF16_BE}
-# An unmarked file is judged by this many leading bytes.
+# The encoding of an unmarked file is told from this many leading bytes.
 SNIFFED_BYTES = 10 * 1024
 
 # Whichever UTF-8 character is cut short, one of these endings completes it.

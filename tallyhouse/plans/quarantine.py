@@ -27,7 +27,7 @@ _FILE = ["table_name", "file_no"]
 def quarantine_extracts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Write and return ``stg.extract_quarantine``, with counts per file and reason in ``logs.extract_violations``."""
     with warehouse.audit.run("extract_quarantine", "Check extracts"), Scratch(warehouse.spark) as scratch:
-        checks = (partial(_lines_to_judge, lines, extract, scratch) for extract in CORE_EXTRACTS.values())
+        checks = (partial(_candidate_lines, lines, extract, scratch) for extract in CORE_EXTRACTS.values())
         checked = union_all(side_by_side(warehouse.spark, checks))
         findings = _header_findings(checked).unionByName(_line_findings(checked, scratch))
         rejects_file = (F.col("reason") != REPEATED_KEY).alias("rejects_file")
@@ -38,7 +38,7 @@ def quarantine_extracts(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return quarantined
 
 
-def _lines_to_judge(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> DataFrame:
+def _candidate_lines(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> DataFrame:
     """Lines with a fault or a key, in a shape that all tables share: the key as written and as converted."""
     key = F.array(*(F.col(name).cast("string") for name in extract.table.key)).cast("array<string>")
     has_key = F.lit(bool(extract.table.key)) & F.col("is_data") & F.isnull("fault")

@@ -117,7 +117,7 @@ def convert_lines(split: DataFrame, extract: ExtractFormat) -> DataFrame:
 
 
 def check_files(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> CheckedFiles:
-    """Judge each of the table's files. The result reads from ``scratch``.
+    """Accept or reject each of the table's files. The result reads from ``scratch``.
 
     Where the table has a key, only a file's first line per key, as written, is kept. Two spellings of one key both
     survive that and then reject the file.

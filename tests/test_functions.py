@@ -96,7 +96,7 @@ def test_damaged_bytes_decode_as_in_python(spark, encoding):
     assert results(spark, "binary", contents, lambda content: decode(content, F.lit(encoding))) == expected
 
 
-def test_encoding_is_judged_by_mark_and_leading_bytes(spark):
+def test_encoding_follows_from_mark_and_leading_bytes(spark):
     padding = b"a" * SNIFFED_BYTES
     files = {
         b"": "UTF-8",
