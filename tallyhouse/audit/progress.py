@@ -1,5 +1,7 @@
 """Durable notes of how far a job has come, from which a restarted job carries on."""
 
+import threading
+
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources.filesystem import Location
@@ -10,10 +12,13 @@ class Progress:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark, folder)
+        self._lock = threading.Lock()
 
     def get(self, name: str) -> str | None:
         note = self._folder / name
-        return (note.read_text() or None) if note.exists() else None
+        with self._lock:
+            return (note.read_text() or None) if note.exists() else None
 
     def record(self, name: str, value: object = "done") -> None:
-        (self._folder / name).write_text(str(value))
+        with self._lock:
+            (self._folder / name).write_text(str(value))

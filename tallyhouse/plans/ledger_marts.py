@@ -12,6 +12,7 @@ from tallyhouse.marts.balance import balance_stretches, changed_balances, daily_
 from tallyhouse.marts.trial_balance import trial_balance
 from tallyhouse.marts.turnover import daily_turnover
 from tallyhouse.periods import ONE_DAY, Period, distinct_days
+from tallyhouse.plans.finished_days import FinishedDays
 from tallyhouse.plans.running import side_by_side
 from tallyhouse.schemas import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
 from tallyhouse.sources.partitions import partition_key
@@ -19,13 +20,11 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tablespec import TableSpec
 
-_FINISHED_BALANCES = f"marts/{BALANCES.name}"
-
 
 def fill_turnover(warehouse: Warehouse, days: Period | Sequence[date], postings: DataFrame | None = None) -> None:
     """Compute the turnover of a period or of single days, from the stored postings unless others are given.
 
-    A day that comes out without rows is cleared.
+    A day that comes out without rows is cleared. Balances count as unfinished from the first of the days on.
     """
     if isinstance(days, Period):
         label, on_those_days, days = str(days), days.holds("oper_date"), days.days()
@@ -34,6 +33,7 @@ def fill_turnover(warehouse: Warehouse, days: Period | Sequence[date], postings:
     with warehouse.audit.run(TURNOVER.name, f"Turnover for {label}") as run:
         postings = warehouse.read(POSTINGS) if postings is None else postings
         rows = daily_turnover(postings.where(on_those_days), warehouse.read(SNAPSHOTS), warehouse.read(RATES))
+        FinishedDays(warehouse.progress).withdraw(days)
         run.wrote(warehouse.replace_partitions(TURNOVER, rows, map(partition_key, days)))
 
 
@@ -41,8 +41,10 @@ def fill_opening_balances(warehouse: Warehouse, day: date) -> None:
     """Start the balance mart from one day's snapshot."""
     with warehouse.audit.run(BALANCES.name, f"Opening balances for {day}") as run:
         rows = snapshot_balances(warehouse.read(SNAPSHOTS), warehouse.read(RATES), day)
-        _record_finished(warehouse, Period(day, day - ONE_DAY))
-        run.wrote(_store_balances(warehouse, rows, Period.of_day(day)))
+        finished = FinishedDays(warehouse.progress)
+        finished.clear()
+        run.wrote(warehouse.replace_partitions(BALANCES, rows, [partition_key(day)]))
+        finished.open_on(day)
 
 
 def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None = None) -> None:
@@ -56,51 +58,55 @@ def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None =
         rows = daily_balances(stretches, rates, period, rate_date)
         overlaps = overlapping_versions(accounts, rates, period)
         overlap_table = TableSpec.describing("logs", "overlapping_versions", overlaps)
-        steps = [partial(_store_balances, warehouse, rows, period), partial(warehouse.replace, overlap_table, overlaps)]
-        written, overlapping = side_by_side(warehouse.spark, steps)
+        writes = [
+            partial(warehouse.replace_partitions, BALANCES, rows, map(partition_key, period.days())),
+            partial(warehouse.replace, overlap_table, overlaps),
+        ]
+        finished = FinishedDays(warehouse.progress)
+        finished.withdraw(period.days())
+        written, overlapping = side_by_side(warehouse.spark, writes)
+        finished.extend(period)
         run.wrote(written)
         run.note(f"{overlapping} overlapping account and rate versions")
 
 
-def finished_balances(warehouse: Warehouse) -> Period | None:
-    """From the mart's opening day to the last day up to which all balances are complete and follow from each other."""
-    noted = warehouse.progress.get(_FINISHED_BALANCES)
-    return Period(*map(date.fromisoformat, noted.split())) if noted else None
-
-
-def resume_balances(warehouse: Warehouse, period: Period) -> None:
-    """Complete a backfill from its first unfinished day, leaving finished days untouched."""
-    finished = finished_balances(warehouse)
-    if finished and finished.first <= period.first <= finished.last:
-        period = Period(finished.last + ONE_DAY, period.last)
-    if period.days():
-        fill_daily_marts(warehouse, period)
-
-
 def fill_daily_marts(warehouse: Warehouse, period: Period, postings: DataFrame | None = None) -> None:
     """Turnover and then balances for a period.
 
     A mart that was opened before the period's eve is carried on, catching up on any unfinished days in between.
     Otherwise it is opened from the eve's snapshot.
     """
-    finished, steps = finished_balances(warehouse), []
-    if finished and finished.first < period.eve and finished.days():
+    finished_days = FinishedDays(warehouse.progress)
+    finished = finished_days.period()
+    if finished and finished.first < period.eve:
         period = Period(min(period.first, finished.last + ONE_DAY), period.last)
+        fill_turnover(warehouse, period, postings)
     else:
-        steps.append(partial(fill_opening_balances, warehouse, period.eve))
-    steps.append(partial(fill_turnover, warehouse, period, postings))
-    side_by_side(warehouse.spark, steps)
+        finished_days.clear()
+        opening = partial(fill_opening_balances, warehouse, period.eve)
+        side_by_side(warehouse.spark, [opening, partial(fill_turnover, warehouse, period, postings)])
     fill_balances(warehouse, period)
 
 
+def resume_balances(warehouse: Warehouse, period: Period) -> None:
+    """Complete a backfill of both daily marts from its first unfinished day, leaving finished days untouched."""
+    finished = FinishedDays(warehouse.progress)
+    if period.eve not in finished:
+        fill_daily_marts(warehouse, period)
+    elif period.last not in finished:
+        remaining = Period(finished.period().last + ONE_DAY, period.last)
+        fill_turnover(warehouse, remaining)
+        fill_balances(warehouse, remaining)
+
+
 def fill_report(warehouse: Warehouse, report_date: date) -> None:
     """Build the trial balance from the stored marts, replacing only a report for the identical period."""
     period = Period.of_report(report_date)
     with warehouse.audit.run(REPORT.name, f"Trial balance for {period}") as run:
         rows = trial_balance(*map(warehouse.read, (ACCOUNTS, CHART, BALANCES, TURNOVER)), period)
         run.wrote(warehouse.replace_partitions(REPORT, rows, [partition_key(period.first, period.last)]))
-        finished = finished_balances(warehouse)
-        if not (finished and finished.first <= period.eve and period.last <= finished.last):
+        finished = FinishedDays(warehouse.progress)
+        if period.eve not in finished or period.last not in finished:
             run.note("the balance mart is not finished for the whole period")
 
 
@@ -120,21 +126,3 @@ def restate_balances(warehouse: Warehouse, period: Period, late_postings: DataFr
         run.note(f"late postings on {len(days)} days")
         new = warehouse.read(BALANCES).where(affected.holds("on_date"))
         return warehouse.publish("dm", "balance_restatement", changed_balances(old, new))
-
-
-def _store_balances(warehouse: Warehouse, rows: DataFrame, period: Period) -> int:
-    """Write some days. They are unfinished while that lasts, and later days stay so, being built on the old values."""
-    if not period.days():
-        return 0
-    finished = finished_balances(warehouse)
-    if finished is None or period.first < finished.first:
-        finished = Period.of_day(period.eve)
-    _record_finished(warehouse, Period(finished.first, min(finished.last, period.eve)))
-    written = warehouse.replace_partitions(BALANCES, rows, map(partition_key, period.days()))
-    if period.eve <= finished.last:
-        _record_finished(warehouse, Period(finished.first, period.last))
-    return written
-
-
-def _record_finished(warehouse: Warehouse, finished: Period) -> None:
-    warehouse.progress.record(_FINISHED_BALANCES, f"{finished.first} {finished.last}")

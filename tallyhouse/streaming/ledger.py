@@ -19,7 +19,10 @@ from tallyhouse.tablespec import Field, TableSpec, by_hash, by_month, by_value,
 
 
 class TurnoverStream(JournalledJob):
-    """The turnover mart. Rubles are worked out from a day's whole sum, so they are rounded once, not per batch."""
+    """The turnover mart. Rubles are worked out from a day's whole sum, so they are rounded once, not per batch.
+
+    A day is rebuilt from streamed postings alone, so replay the stored postings before the first live delivery.
+    """
 
     inputs = (POSTINGS,)
     table = TURNOVER

@@ -39,9 +39,8 @@ def test_from_csv_files_to_the_exported_report(spark, tmp_path, run):
     run("--extracts", tmp_path, "close", "2018-02-01", "--report-path", tmp_path / "form.csv")
     header, line = (text.split(";") for text in (tmp_path / "form.csv").read_text(encoding="utf-8").splitlines())
     report = dict(zip(header, line))
-    assert (
-        report["ledger_account"], report["characteristic"], report["balance_out_rub"]
-    ) == ("30233", "А", "107.50000000")
+    assert (report["ledger_account"], report["characteristic"]) == ("30233", "А")
+    assert report["balance_out_rub"] == "107.50000000"
 
     run("--output", tmp_path / "statement", "query", "account_statement")
     assert plain(spark.read.parquet(str(tmp_path / "statement")), "running_balance") == [(107.5,)]

@@ -8,6 +8,7 @@ from tallyhouse.functions.accounts import ACTIVE, PASSIVE
 from tallyhouse.marts.queries import account_balance_fixed_rate
 from tallyhouse.periods import REPORT_DATE, REPORT_MONTH
 from tallyhouse.plans import ledger_marts, month_end
+from tallyhouse.plans.finished_days import FinishedDays
 from tallyhouse.schemas import (
     ACCOUNTS,
     BALANCES,
@@ -88,7 +89,7 @@ def test_days_computed_one_by_one_equal_the_range(spark, awkward_dir):
 
     ledger_marts.fill_daily_marts(warehouse, Period.of_day(day("2018-01-02")))
     assert_same_rows(warehouse.read(BALANCES), balances_through("2018-01-03", awkward_dir))
-    assert ledger_marts.finished_balances(warehouse) == days("2017-12-31", "2018-01-02")
+    assert FinishedDays(warehouse.progress).period() == days("2017-12-31", "2018-01-02")
 
     ledger_marts.fill_daily_marts(warehouse, Period.of_day(day("2018-01-10")))
     assert_same_rows(warehouse.read(BALANCES), balances_through("2018-01-10", awkward_dir))
@@ -107,11 +108,12 @@ def test_a_backfill_resumes_at_the_half_written_day(spark, awkward_dir):
     assert finished < complete == data_files(warehouse, BALANCES)
 
 
-def test_a_recomputed_day_without_postings_is_cleared(spark, tmp_path):
+def test_a_recomputed_day_without_postings_is_cleared_and_outdates_its_balances(spark, tmp_path):
     warehouse = Warehouse.temporary(spark, write_tables(tmp_path, SMALL_BANK))
-    ledger_marts.fill_turnover(warehouse, REPORT_MONTH)
+    ledger_marts.fill_daily_marts(warehouse, days("2018-01-01", "2018-01-04"))
     ledger_marts.fill_turnover(warehouse, [day("2018-01-02")], frame(spark, POSTINGS, []))
     assert plain(warehouse.read(TURNOVER), "on_date") == [("2018-01-03",)] * 3
+    assert FinishedDays(warehouse.progress).period() == days("2017-12-31", "2018-01-01")
 
 
 def test_a_close_that_is_stopped_after_every_stage_gives_the_report_once(spark, awkward_dir, tmp_path, monkeypatch):
