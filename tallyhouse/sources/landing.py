@@ -10,6 +10,8 @@ from tallyhouse.functions.delimited import field_at, split_fields, split_records
 from tallyhouse.functions.encodings import decode, detect_encoding
 from tallyhouse.tablespec import TableSpec
 
+LARGE_FILE_BYTES = 256 * 1024
+
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder or glob as rows; a file's id is a hash of its path."""
@@ -26,13 +28,12 @@ def with_encoding(files: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, columns: Sequence[str], separator: str = ",") -> DataFrame:
     """Every record after a file's header, with its fields as text by position and its own number of fields, ``width``.
 
-    Empty and missing fields are null.
+    Empty and missing fields are null. The records of a large file are shared out among the tasks before parsing.
     """
-    records = split_records(decode(F.col("file_bytes"), F.col("encoding")), separator)
-    numbered = with_encoding(files).select(
-        "file_id", "file_name", "encoding", F.posexplode(records).alias("record_no", "record")
-    )
-    return with_fields(numbered.where("record_no > 0"), split_fields(F.col("record"), separator)).select(
+    is_large = F.length("file_bytes") > LARGE_FILE_BYTES
+    small, large = (_numbered_records(files.where(size), separator) for size in (~is_large, is_large))
+    records = small.union(large.repartition("file_id", "record_no"))
+    return with_fields(records, split_fields(F.col("record"), separator)).select(
         "file_id",
         "file_name",
         F.col("record_no").cast("bigint"),
@@ -51,3 +52,9 @@ def read_typed_records(files: DataFrame, table: TableSpec, separator: str = ",")
         *(F.when(F.isnotnull(name) & value.isNull(), f"unreadable {name}") for name, value in values.items()),
     )
     return read_records(files, table.columns, separator).withColumns({**values, "problem": problem})
+
+
+def _numbered_records(files: DataFrame, separator: str) -> DataFrame:
+    records = split_records(decode(F.col("file_bytes"), F.col("encoding")), separator)
+    numbered = F.posexplode(records).alias("record_no", "record")
+    return with_encoding(files).select("file_id", "file_name", "encoding", numbered).where("record_no > 0")

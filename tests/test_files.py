@@ -15,7 +15,7 @@ from tallyhouse.plans.queries import copy_deal_files, mixed_encoding_scan
 from tallyhouse.plans.report_files import export_report, import_report
 from tallyhouse.schemas import DEALS, LANDING_FILES, PRODUCTS, REPORT, REPORT_COPY
 from tallyhouse.sources.csv_files import export_file, read_csv, read_extract_lines
-from tallyhouse.sources.landing import read_landing_folder
+from tallyhouse.sources.landing import LARGE_FILE_BYTES, read_landing_folder
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -61,9 +61,10 @@ def typed_in_python(text, data_type):
 def landing_dir(request, tmp_path):
     if request.param == "sample":
         return sample_dir("sf0.1")
-    # Made up for the test: one text in every encoding, then files that are empty, cut off or damaged.
+    # Made up for the test: one text in every encoding, then files that are empty, cut off, large or damaged.
     contents = [mark + DEAL_TEXT.encode(name) for name, mark in [*MARKS.items(), ("utf-8", b""), ("cp1251", b"")]]
     contents += [b"", b"header", contents[1][:-1], DEAL_TEXT.encode("cp1251").replace(b"N1", b"\x98")]
+    contents.append((DEAL_TEXT + DEAL_TEXT[10:] * (LARGE_FILE_BYTES // 50)).encode("cp1251"))
     damage = [("01-31", "02-31"), ("01-31", "1-31"), (",,\n", ",\n"), (",,\n", ",,,"), (",2,", ",NA,"), (",2,", ", ,")]
     contents += [(DEAL_TEXT + DEAL_TEXT[10:].replace(*change)).encode() for change in damage]
     return write_tables(

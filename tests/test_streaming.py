@@ -61,6 +61,20 @@ def test_history_is_kept_when_journal_entries_are_bound_into_volumes(warehouse,
         assert plain(queue, "untimed") == [(deliveries,)]
 
 
+def test_a_running_job_picks_up_deliveries_as_they_land(warehouse, tmp_path):
+    (tmp_path / "inbox" / POSTINGS.name).mkdir(parents=True)
+    query = LatePostingStream(warehouse).start(str(tmp_path / "inbox"))
+    try:
+        for deliveries in (1, 2):
+            (tmp_path / "next").mkdir()
+            pq.write_table(arrow_table(POSTINGS.ddl, [("2018-01-09", 1, 2)]), tmp_path / "next" / "rows.parquet")
+            (tmp_path / "next").rename(tmp_path / "inbox" / POSTINGS.name / str(deliveries))
+            query.processAllAvailable()
+            assert plain(warehouse.read(LatePostingStream.table), "untimed") == [(deliveries,)]
+    finally:
+        query.stop()
+
+
 def test_late_postings_are_routed_apart(warehouse, deliver):
     arrivals = [None, "2018-01-08 10:00:00", "2018-01-09 23:59:59", "2018-01-10 00:00:00"]
     deliver(LatePostingStream(warehouse), POSTINGS, [("2018-01-09", 1, 2, 5, 5, arrival) for arrival in arrivals])
