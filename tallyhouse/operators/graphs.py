@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = scratch.keep(links)
             if merges and not seen.get["links"]:
                 break
-            merges.append(scratch.keep(_lowest_neighbours(links, step)))
+            merges.append(sized(_lowest_neighbours(links, step), scratch))
             links = _relabel(_relabel(links, merges[-1], "source", links), merges[-1], "target", links)
 
         labels = merges.pop()
