@@ -23,8 +23,8 @@ _LINKS_PER_TASK = 10_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that has a link to another with an arbitrary node of its ``component``.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour with the lowest
-    hash. That removes a constant share of the nodes each time, so even a long chain takes logarithmically many steps.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): nodes are ranked by a hash, and each merges into a low
+    one nearby. That removes a constant share of them each time, so even a long chain takes logarithmically many steps.
     """
     with Scratch(links.sparkSession) as scratch:
         merges = []
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = scratch.keep(links)
             if merges and not seen.get["links"]:
                 break
-            merges.append(sized(_lowest_neighbours(links, step), scratch))
+            merges.append(scratch.keep(_merge_targets(links, step, scratch)))
             links = _relabel(_relabel(links, merges[-1], "source", links), merges[-1], "target", links)
 
         labels = merges.pop()
@@ -43,13 +43,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
-def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
+def _merge_targets(links: DataFrame, step: int, scratch: Scratch) -> DataFrame:
+    """For each node, its lowest-ranking neighbour or that one's own, whichever ranks lower.
+
+    Looking this second step ahead folds a whole star at once, whatever the rank of its hub.
+    """
+
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    lower = F.when(rank("source") < rank("target"), F.col("source")).otherwise(F.col("target"))
-    offers = links.select(F.explode(F.array("source", "target")).alias("node"), lower.alias("component"))
-    return offers.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
+    neighbours = links.selectExpr("stack(2, source, target, target, source) AS (node, near)")
+    lowest = sized(neighbours.groupBy("node").agg(F.min_by("near", rank("near")).alias("near")), scratch)
+    choice = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    return lookup_join(lowest, lowest.toDF("near", "far"), ["near"]).select("node", choice.alias("component"))
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str, keys_like: DataFrame) -> DataFrame:
