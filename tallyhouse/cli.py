@@ -74,9 +74,19 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
     parser.add_argument("--output", help="a new folder for the resulting rows, which are otherwise previewed")
     commands = parser.add_subparsers(required=True, metavar="job")
+    _add_jobs(commands.add_parser)
 
+    query = commands.add_parser("query", help="run a named query on the base folder or else the warehouse")
+    query.set_defaults(run=_query)
+    names = query.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in named_queries().items():
+        names.add_parser(name, help=inspect.getdoc(function))
+    return parser
+
+
+def _add_jobs(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     def command(name: str, purpose: str, run: Callable[[Warehouse, argparse.Namespace], object]) -> Callable:
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser = add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
@@ -111,9 +121,6 @@ def _parser() -> argparse.ArgumentParser:
     argument("--replay", action="store_true", help="first deliver the stored input tables; for a job's first start")
     argument("--follow", action="store_true", help="keep running and wait for more")
     command("runs", "show the audit log, one row per run", _runs)
-    argument = command("query", "run a named query on the base folder or else the warehouse", _query)
-    argument("name", choices=named_queries())
-    return parser
 
 
 def _lines(warehouse: Warehouse, args: argparse.Namespace, tables: Iterable[str]) -> DataFrame:

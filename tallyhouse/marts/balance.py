@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import side_sign
@@ -42,27 +42,14 @@ def balance_stretches(accounts: DataFrame, turnover: DataFrame, opening: DataFra
     )
     brought_forward = opening.where(F.col("on_date") == period.eve).select("account_rk", "on_date", "balance_out")
 
-    in_order = ["on_date", F.isnull("version")]
-    history = Window.partitionBy("account_rk").orderBy(*in_order)
-    covered_through = F.coalesce(F.max("version.valid_to").over(before(history)), F.lit(period.eve))
-    after_gap = F.datediff("on_date", covered_through) > 1
-    restarts = F.isnotnull("version") & (after_gap | (side_sign("version.char_type") == 0))
     # Stretches are later multiplied out into days, so Spark must not merge these tasks by the size of their input.
     tasks = shuffle_partitions(accounts.sparkSession)
-    by_account = union_all([versions, moves, brought_forward]).repartition(tasks, "account_rk")
-    events = by_account.withColumns(
-        {
-            "restarts": restarts,
-            "in_force": F.last("version", ignorenulls=True).over(so_far(history)),
-            "next_date": F.lead("on_date").over(history),
-        }
-    )
+    events = union_all([versions, moves, brought_forward]).repartition(tasks, "account_rk")
 
-    unbroken = so_far(Window.partitionBy("account_rk", "restarts").orderBy(*in_order))
+    unbroken = so_far(_in_event_order("account_rk", "restarts"))
     change = F.coalesce("balance_out", F.col("net_debit") * side_sign("in_force.char_type").cast("decimal(1,0)"))
     return (
-        events.withColumn("restarts", F.count_if("restarts").over(so_far(history)))
-        .where(F.col("on_date") <= F.coalesce("in_force.valid_to", F.lit(period.eve)))
+        _events_in_force(events, period)
         .select(
             "account_rk",
             F.col("on_date").alias("first_date"),
@@ -100,3 +87,29 @@ def changed_balances(old: DataFrame, new: DataFrame) -> DataFrame:
         .where("old_balance != new_balance")
         .select(*BALANCES.key, "old_balance", "new_balance", change, "old_balance_rub", "new_balance_rub")
     )
+
+
+def _in_event_order(*keys: str) -> WindowSpec:
+    """By day, and on one day a new version before the movements to which it applies."""
+    return Window.partitionBy(*keys).orderBy("on_date", F.isnull("version"))
+
+
+def _events_in_force(events: DataFrame, period: Period) -> DataFrame:
+    """Drop the movements that no version covers, and describe the other events.
+
+    Each gets the version ``in_force``, the ``next_date`` on which something happens to the account, and the number of
+    ``restarts`` from zero that its balance has had so far.
+    """
+    history = _in_event_order("account_rk")
+    covered_through = F.coalesce(F.max("version.valid_to").over(before(history)), F.lit(period.eve))
+    after_gap = F.datediff("on_date", covered_through) > 1
+    context = {
+        "is_restart": F.isnotnull("version") & (after_gap | (side_sign("version.char_type") == 0)),
+        "in_force": F.last("version", ignorenulls=True).over(so_far(history)),
+        "next_date": F.lead("on_date").over(history),
+    }
+    return (
+        events.withColumns(context)
+        .withColumn("restarts", F.count_if("is_restart").over(so_far(history)))
+        .where(F.col("on_date") <= F.coalesce("in_force.valid_to", F.lit(period.eve)))
+    )

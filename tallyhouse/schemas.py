@@ -1,8 +1,8 @@
 """The warehouse's tables.
 
 Layers: ``ds`` holds the detail tables, ``rd`` the loan sources, ``dm`` the marts, ``stg`` staged extracts and ``logs``
-the records of runs. Column names, lengths and keys are those of the bank's files: ``rk`` is a surrogate
-key, ``debet`` is debit and ``reduced_cource`` is rubles per unit of currency.
+the records of runs. Column names, lengths and keys are those of the bank's files: ``rk`` is a surrogate key,
+``debet`` is debit and ``reduced_cource`` is rubles per unit of currency.
 """
 
 from tallyhouse.functions.money import MONEY, RATE
