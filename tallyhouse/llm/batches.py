@@ -18,7 +18,7 @@ def pieces(batches: Iterable[pa.RecordBatch], texts: Sequence[str] = ("text",))
     """Cut batches between rows, so that a piece holds at most ``PIECE_BYTES`` of the texts besides its first row."""
     for batch in batches:
         if batch.num_rows:
-            sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in texts)
+            sizes = sum(_sizes(batch[name]) for name in texts)
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
@@ -69,3 +69,11 @@ def map_texts(
         return [*(piece[name] for name in kept), *compute(*(piece[name] for name in texts))]
 
     return map_pieces(rows.select(*dict.fromkeys([*kept, *texts])), extend, schema, texts)
+
+
+def _sizes(column: pa.Array) -> np.ndarray:
+    """The bytes of each text. Those of a list are estimated from its length."""
+    if not pa.types.is_list(column.type):
+        return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
+    lengths = column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    return lengths * (column.nbytes // max(lengths.sum(), 1))

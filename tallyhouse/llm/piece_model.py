@@ -65,8 +65,8 @@ class PieceModel:
         return model
 
     def encodes_word_by_word(self) -> bool:
-        """Whether a text's ids are those of its words in turn: each gets a marker, and no piece runs on into one."""
-        return self.dummy_prefix and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+        """Whether a text's ids are those of its words in turn: each gets a marker, and none changes its neighbour."""
+        return self.dummy_prefix and not self.character_map and self._pieces_stay_in_words()
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each id decodes to."""
@@ -83,16 +83,19 @@ class PieceModel:
         """Names of control and byte pieces that occur in a text are ordinary text to it, as to SentencePiece."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = self._normalizer()
-        if self.encodes_word_by_word():
+        if self._pieces_stay_in_words():
             tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+"), "merged_with_next")
         unmark = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*unmark, decoders.Strip(" ", int(self.dummy_prefix), 0)])
         return tokenizer
 
+    def _pieces_stay_in_words(self) -> bool:
+        return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+
     def _normalizer(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
-            steps.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))
+            steps.append(normalizers.Replace(Regex(rf"[ {MARKER}]+\z|\A +|(?<= ) +"), ""))
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(MARKER))
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.language_id import identify_languages, train_language_model
+from tallyhouse.llm.line_dedup import dedup_lines
+from tallyhouse.llm.minhash import Likeness, near_duplicate_classes
 from tallyhouse.llm.mixing import plan_mix
+from tallyhouse.llm.passages import dedup_passages
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.tokens import encode_texts
 from tallyhouse.llm.top_k import top_matches
@@ -31,6 +34,17 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, which are 80% alike in their two-word shingles."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir), Likeness(shingle_words=2))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are 80% alike an earlier line of the corpus."""
+    cut = dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    return cut.withColumn("n_removed", F.size("removed_lines"))
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a training stream as long as the corpus, in which the sources are evened out."""
     return plan_mix(read_corpus_table(spark, data_dir))
@@ -73,3 +87,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = read_archives(spark, folder).withColumns({"page_id": page("record_id"), "refers_to": page("refers_to")})
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "fault")
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one holds, exactly or 80% alike."""
+    return dedup_passages(read_corpus_table(spark, data_dir))

@@ -21,8 +21,8 @@ from tallyhouse.llm.words import Ragged
 
 # A Python worker remembers the ids of the first so many words of up to so many characters: about 100 MB.
 REMEMBERED_WORDS, _REMEMBERED_LENGTH = 500_000, 32
-# The first space after a word, unless it ends the text. Encoded alone, what follows gets it back as its marker.
-_WORD_BREAK = re.compile(f" (?<=[^ {MARKER}] )(?=.)", re.DOTALL)
+# The first space between two words. Encoded alone, what follows gets it back as its marker.
+_WORD_BREAK = re.compile(f" (?<=[^ {MARKER}] )(?=[ {MARKER}]*+.)", re.DOTALL)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -70,7 +70,7 @@ class _Codec:
     def __init__(self, engines: Broadcast, model: PieceModel):
         self._engines = engines
         self._word_by_word = model.encodes_word_by_word()
-        self._strips_prefix = model.dummy_prefix or model.squeeze_spaces
+        self._prefix = re.compile(b" *" if model.squeeze_spaces else b" ?" if model.dummy_prefix else b"")
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str) -> "_Codec":
@@ -105,7 +105,7 @@ class _Codec:
         surfaces = self._engines.value["surfaces"]
         ids = ids.where((ids.values >= 0) & (ids.values < len(surfaces)))
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets.astype(np.int32), surfaces.take(ids.values)), b"")
-        return [_as_text(raw.removeprefix(b" ") if self._strips_prefix else raw) for raw in joined.to_pylist()]
+        return [_as_text(raw[self._prefix.match(raw).end() :]) for raw in joined.to_pylist()]
 
     def _encode_words(self, words: list[str]) -> tuple[list[bytes], set[str]]:
         """Each word's packed ids, and the words on which SentencePiece differs."""

@@ -56,7 +56,7 @@ def write_archives(
     if target.exists() and target.names():
         raise FileExistsError(f"{folder} is not empty")
     target.make_folder()
-    uri = target.filesystem.makeQualified(target.path).toUri().toASCIIString()
+    uri = target.absolute()
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,8 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, _URI_PUNCTUATION)))
+    """Arrow's file system for a path as Hadoop writes it, which is without percent-encoding."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, "/:@")))
 
 
 def _write_file(folder_uri: str, name: str, records: Iterator[bytes]) -> int:
