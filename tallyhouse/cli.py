@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import os
+import pkgutil
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.audit.runs import summarize_runs
 from tallyhouse.operators.merge import union_all
+from tallyhouse.operators.rules import NO_RULES, TableRules
 from tallyhouse.periods import Period
 from tallyhouse.plans import bulk_copy, core_load, ledger_marts, loan_chain, month_end, report_files
 from tallyhouse.plans.database_sync import sync_with_database
 from tallyhouse.plans.quarantine import quarantine_extracts
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_files import read_extract_lines
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.extract_files import read_extract_lines
 from tallyhouse.sources.extracts import CORE_EXTRACTS, LOAN_EXTRACTS
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.landing import read_landing_folder
@@ -70,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     parser.add_argument("--base", help="a folder of <table>.parquet to start from; it is never written")
     parser.add_argument("--extracts", help="a folder with <table>.csv, or with a subfolder of CSV files per table")
+    parser.add_argument("--encoding", help="the extracts' character set, such as KOI8-R, if it cannot be detected")
+    parser.add_argument("--rules", help="module:function that returns the loads' rule sets by table name")
     parser.add_argument("--prefix", default="", help="put before the catalog's namespaces")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
     parser.add_argument("--output", help="a new folder for the resulting rows, which are otherwise previewed")
@@ -102,7 +106,7 @@ def _add_jobs(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     command("opening", "start the balance mart from a snapshot", _opening)("day", type=date.fromisoformat)
     over_days("turnover", "fill the turnover mart", _turnover)
     over_days("balances", "fill the balance mart", _balances)("--rate-date", type=date.fromisoformat)
-    over_days("backfill", "fill both daily marts from the first unfinished day", _backfill)
+    over_days("backfill", "fill the missing and outdated days of both daily marts", _backfill)
     command("report", "build the trial balance", _report)("report_date", type=date.fromisoformat)
     command("export", "write the trial balance to a file", _export)("path")
     command("import", "append a trial balance file to the copy table", _import)("path")
@@ -110,6 +114,8 @@ def _add_jobs(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     argument("report_date", type=date.fromisoformat)
     argument("--report-path")
     argument("--revision", type=int, default=1, help="raise it to close the same month afresh")
+    argument = command("refresh", "load new extracts and bring the marts and a report up to date", _refresh)
+    argument("report_date", type=date.fromisoformat)
     command("loans", "repair the loan sources from extracts and rebuild their mart", _loans)
     command("copy-deals", "append branch offices' deal files, each whole or not at all", _copy_deals)("path")
     argument = command("sync", "load tables that live in a database; see DATABASE_USER and DATABASE_PASSWORD", _sync)
@@ -130,7 +136,15 @@ def _lines(warehouse: Warehouse, args: argparse.Namespace, tables: Iterable[str]
     found = {path: table for path, table in paths.items() if Location(warehouse.spark, path).exists()}
     if not found:
         raise SystemExit(f"no extracts found in {args.extracts}")
-    return union_all(read_extract_lines(warehouse.spark, path, table) for path, table in found.items())
+    formats = CORE_EXTRACTS | LOAN_EXTRACTS
+    return union_all(
+        read_extract_lines(warehouse.spark, path, table, formats[table].separator, args.encoding)
+        for path, table in found.items()
+    )
+
+
+def _rules(args: argparse.Namespace) -> TableRules:
+    return pkgutil.resolve_name(args.rules)() if args.rules else NO_RULES
 
 
 def _period(args: argparse.Namespace) -> Period:
@@ -149,7 +163,7 @@ def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     tables = args.tables or CORE_EXTRACTS
-    return core_load.load_core_tables(warehouse, _lines(warehouse, args, tables), tables)
+    return core_load.load_core_tables(warehouse, _lines(warehouse, args, tables), tables, _rules(args))
 
 
 def _opening(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -182,11 +196,15 @@ def _import(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _close(warehouse: Warehouse, args: argparse.Namespace) -> None:
     lines = _lines(warehouse, args, CORE_EXTRACTS)
-    month_end.close_month(warehouse, lines, args.report_date, args.report_path, args.revision)
+    month_end.close_month(warehouse, lines, args.report_date, args.report_path, args.revision, _rules(args))
+
+
+def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    month_end.refresh_warehouse(warehouse, _lines(warehouse, args, CORE_EXTRACTS), args.report_date, _rules(args))
 
 
 def _loans(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    loan_chain.run_loan_chain(warehouse, _lines(warehouse, args, LOAN_EXTRACTS))
+    loan_chain.run_loan_chain(warehouse, _lines(warehouse, args, LOAN_EXTRACTS), _rules(args))
 
 
 def _copy_deals(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

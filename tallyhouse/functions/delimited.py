@@ -26,6 +26,13 @@ def split_records(text: Column, separator: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++'), 0)
 
 
+def ends_inside_quotes(text: Column, separator: str) -> Column:
+    """Whether the last field of a text opens a quote and does not close it. A quote within a field opens none."""
+    mark = re.escape(separator)
+    whole_field = rf'(?:{_QUOTED}|(?!"))[^{mark}]*+{mark}'
+    return text.contains('"') & text.rlike(rf'\A(?:{whole_field})*+"(?:[^"]++|"")*+\z')
+
+
 def split_fields(record: Column, separator: str) -> Column:
     """The fields of a record, unquoted and otherwise verbatim."""
     mark = re.escape(separator)

@@ -1,6 +1,7 @@
 """Recognise and decode the character sets in which branch offices write their files."""
 
 import codecs
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 UTF_8, UTF_16LE, UTF_16BE, WINDOWS_1251 = "UTF-8", "UTF-16LE", "UTF-16BE", "windows-1251"
 BYTE_ORDER_MARKS = {UTF_8: codecs.BOM_UTF8, UTF_16LE: codecs.BOM_UTF16_LE, UTF_16BE: codecs.BOM_UTF16_BE}
+DETECTABLE = (UTF_8, WINDOWS_1251, UTF_16LE, UTF_16BE)
 # The encoding of an unmarked file is told from this many leading bytes.
 SNIFFED_BYTES = 10 * 1024
 
@@ -32,17 +34,39 @@ def detect_encoding(content: Column) -> Column:
     return F.coalesce(marked_encoding(content), F.when(is_utf8, UTF_8).otherwise(WINDOWS_1251))
 
 
-def decode(content: Column, encoding: Column) -> Column:
+def unicode_form(charset: str) -> str | None:
+    """Which of UTF-8, UTF-16LE and UTF-16BE a name stands for; None for a single-byte extension of ASCII.
+
+    Any other character set raises ``ValueError``.
+    """
+    try:
+        codec = codecs.lookup(charset)
+    except LookupError as error:
+        raise ValueError(f"{charset} is no known character set") from error
+    if form := next((name for name in BYTE_ORDER_MARKS if codecs.lookup(name).name == codec.name), None):
+        return form
+    letters = [codec.incrementaldecoder("replace").decode(bytes([byte])) for byte in range(0x100)]
+    if letters[:0x80] != list(map(chr, range(0x80))) or any(len(letter) != 1 for letter in letters):
+        raise ValueError(f"{charset} is neither UTF-8, UTF-16LE, UTF-16BE nor a single-byte extension of ASCII")
+    return None
+
+
+def decode(content: Column, encoding: Column, charsets: Iterable[str] = DETECTABLE) -> Column:
     """All of the bytes as text, without a byte-order mark. Undecodable bytes become U+FFFD.
 
-    Spark's ``decode`` fails on a bad byte and refuses Windows-1251 unless session-wide legacy switches are set.
+    ``encoding`` is one of ``charsets`` in each row. Spark's ``decode`` fails on a bad byte and refuses Windows-1251
+    unless session-wide legacy switches are set.
     """
-    text = (
-        F.when(encoding == UTF_8, F.make_valid_utf8(content.cast("string")))
-        .when(encoding == WINDOWS_1251, _decode_single_byte(content, WINDOWS_1251))
-        .when(encoding == UTF_16LE, _decode_utf16(content, UTF_16LE, word="$2$1 "))
-        .when(encoding == UTF_16BE, _decode_utf16(content, UTF_16BE, word="$1$2 "))
-    )
+
+    def as_charset(charset: str) -> Column:
+        form = unicode_form(charset)
+        if form == UTF_8:
+            return F.make_valid_utf8(content.cast("string"))
+        if form:
+            return _decode_utf16(content, form, word="$2$1 " if form == UTF_16LE else "$1$2 ")
+        return _decode_single_byte(content, charset)
+
+    text = F.coalesce(*(F.when(encoding == charset, as_charset(charset)) for charset in charsets))
     return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
 

@@ -1,4 +1,7 @@
-"""What single cleansing rules make of the data, for trying them out before a load."""
+"""What single cleansing rules make of the data, for trying them out before a load.
+
+A line whose fields cannot be told apart, for surplus ones or for its file's header, has no values but a ``fault``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ def extract_debit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of each balance file for every key as written."""
-    lines = _data_lines(spark, data_dir, SNAPSHOTS).select(*_LINE, *SNAPSHOTS.columns)
+    lines = _data_lines(spark, data_dir, SNAPSHOTS).where("fault IS NULL").select(*_LINE, *SNAPSHOTS.columns)
     return keep_first(lines, ["file_no", *SNAPSHOTS.key], ["line_no"])
 
 
@@ -42,14 +45,17 @@ def cleansed_snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance files' lines after a whole rule set, whether or not a load would accept their files."""
     patterns = {"date": CORE_EXTRACTS[SNAPSHOTS.name].date_pattern}
     casts = [Cast(field.name, field.type, patterns.get(field.type)) for field in SNAPSHOTS.fields]
-    lines = _data_lines(spark, data_dir, SNAPSHOTS).select(*_LINE, *SNAPSHOTS.columns)
-    return apply_rules(lines, RuleSet(keys=["file_no", *SNAPSHOTS.key], order=["line_no"], casts=casts))
+    # A faulty line has no key, and so repeats no other.
+    faulty_line = F.when(F.isnotnull("fault"), F.col("line_no")).alias("faulty_line")
+    lines = _data_lines(spark, data_dir, SNAPSHOTS).select(*_LINE, "fault", *SNAPSHOTS.columns, faulty_line)
+    rules = RuleSet(keys=["file_no", "faulty_line", *SNAPSHOTS.key], order=["line_no"], casts=casts)
+    return apply_rules(lines, rules).drop("faulty_line")
 
 
 def account_extract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines would break each constraint if all account files were inserted as they are."""
-    typed = convert_lines(_data_lines(spark, data_dir, ACCOUNTS), CORE_EXTRACTS[ACCOUNTS.name])
-    return count_violations(typed, ACCOUNTS)
+    lines = _data_lines(spark, data_dir, ACCOUNTS).where("fault IS NULL")
+    return count_violations(convert_lines(lines, CORE_EXTRACTS[ACCOUNTS.name]), ACCOUNTS)
 
 
 def normalized_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +95,9 @@ def invalid_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _data_lines(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     split = split_lines(read_table(spark, data_dir, EXTRACT_LINES), CORE_EXTRACTS[table.name])
-    return split.where("is_data AND fault IS NULL")
+    return split.where("is_data")
 
 
 def _converted(spark: SparkSession, data_dir: str, cast: Cast) -> DataFrame:
-    return apply_rules(_data_lines(spark, data_dir, POSTINGS).select(*_LINE, cast.column), RuleSet(casts=[cast]))
+    lines = _data_lines(spark, data_dir, POSTINGS).select(*_LINE, "fault", cast.column)
+    return apply_rules(lines, RuleSet(casts=[cast]))

@@ -1,17 +1,20 @@
 """The loan reports, run on a folder of tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.loans.holidays import client_episodes, match_by_overlap, movements_during_holidays
 from tallyhouse.loans.portfolio import portfolio_at, vintage_curves
 from tallyhouse.loans.reconciliation import field_changes, mart_damage
-from tallyhouse.operators.merge import table_diff
+from tallyhouse.operators.merge import table_diff, union_all
 from tallyhouse.periods import YEAR_TO_DATE, Period
+from tallyhouse.plans.running import side_by_side
 from tallyhouse.schemas import DEALS, EXTRACT_LINES, HOLIDAYS, POSTINGS, PRODUCTS
-from tallyhouse.sources.extracts import LOAN_EXTRACTS, accepted_rows
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.extracts import LOAN_EXTRACTS, ExtractFormat, accepted_rows
+from tallyhouse.sources.tables import read_table, read_tables
 
 LOAN_HISTORY = Period(date(2017, 1, 1), YEAR_TO_DATE.last)
 
@@ -22,6 +25,18 @@ def deal_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_diff(accepted_rows(lines, LOAN_EXTRACTS[DEALS.name]), deals)
 
 
+def loan_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal, product and currency rows that only the extract or only the table has; a preview of a repair."""
+    lines = read_table(spark, data_dir, EXTRACT_LINES)
+
+    def differences(extract: ExtractFormat) -> DataFrame:
+        differing = table_diff(accepted_rows(lines, extract), read_table(spark, data_dir, extract.table))
+        return differing.select(F.lit(extract.table.name).alias("table_name"), "*")
+
+    rows = union_all(side_by_side(spark, (partial(differences, extract) for extract in LOAN_EXTRACTS.values())))
+    return rows.select(sorted(rows.columns, key=lambda name: name.startswith("effective_")))
+
+
 def deal_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, how the extract would change deal versions that the table already holds."""
     lines, deals = read_tables(spark, data_dir, EXTRACT_LINES, DEALS)

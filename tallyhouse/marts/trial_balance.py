@@ -27,6 +27,22 @@ def account_measures(balances: DataFrame, turnover: DataFrame, period: Period) -
     return facts.groupBy("account_rk").agg(*(F.sum(name).alias(name) for name in REPORT_MEASURES))
 
 
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two reports for one period side by side. Each line is ``added``, ``removed``, ``changed`` or ``unchanged``."""
+    line = ["ledger_account", "characteristic"]
+    old = old.select(*line, F.struct(*REPORT.columns).alias("old"))
+    new = new.select(*line, F.struct(*REPORT.columns).alias("new"))
+    outcome = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("changed")
+    )
+    shown = {"chapter": "chapter"} | {measure: f"{measure}_total" for measure in REPORT_MEASURES}
+    values = (F.col(age)[column].alias(f"{age}_{name}") for name, column in shown.items() for age in ("old", "new"))
+    return old.join(new, line, "full").select(*line, outcome.alias("outcome"), *values)
+
+
 def trial_balance(
     accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnover: DataFrame, period: Period
 ) -> DataFrame:

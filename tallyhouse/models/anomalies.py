@@ -7,13 +7,13 @@ from tallyhouse.functions.dates import time_slot, utc_date
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.marts.rates import value_postings
 from tallyhouse.operators.joins import lookup_join, sized
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, observed
 
 REASONS = ("size", "timing", "counterparty")
-# An account with fewer other postings than this has no habits to depart from.
-_FEWEST_OTHERS = 5
-# An account's variance of log sizes is blended with this many postings' worth of a typical variance.
-_PRIOR_POSTINGS, _PRIOR_VARIANCE = 4, 2.0
+# An account's figures are blended with so many postings' worth of the whole bank's: its mean size, and all the others.
+_PRIOR_FOR_MEAN, _PRIOR_POSTINGS = 1, 4
+# The least variance of log sizes that is assumed of the bank.
+_LEAST_VARIANCE = 2.0
 _OFFICE_HOURS = (6, 19)
 _TIMING_KINDS = 8
 
@@ -21,7 +21,8 @@ _TIMING_KINDS = 8
 def unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame, threshold: float) -> DataFrame:
     """The postings that reach a threshold in any of three scores, for either of their accounts.
 
-    All scores read like standard deviations, and a posting never counts towards its own yardstick.
+    All scores read like standard deviations, and a posting never counts towards its own account's yardstick. The
+    fewer postings an account has, the more it is measured by the whole bank, and a new account by that alone.
 
     - ``size``: how far its log ruble value is from the account's mean on that leg.
     - ``timing``: how rare for the account its mix of weekend, out-of-hours arrival and arrival on another day is.
@@ -30,12 +31,13 @@ def unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     described = materialize(_describe(value_postings(postings, accounts, rates, "debet")))
     pair = ["debet_account_rk", "credit_account_rk"]
     one_offs = described.groupBy(*pair).count().where("count = 1").select(*pair, F.lit(True).alias("one_off"))
-    marked = materialize(lookup_join(described, one_offs, pair, "left"))
+    marked, bank = observed(lookup_join(described, one_offs, pair, "left"), **_habits())
+    marked = materialize(marked)
 
     scored = marked.withColumns({f"{reason}_score": F.lit(0.0) for reason in REASONS})
     for account in pair:
-        habits = sized(_habits(marked, account))
-        scores = {name: F.greatest(name, F.round(score, 3)) for name, score in _scores().items()}
+        habits = sized(marked.groupBy(account).agg(*(habit.alias(name) for name, habit in _habits().items())))
+        scores = {name: F.greatest(name, F.round(score, 3)) for name, score in _scores(bank.get).items()}
         with_habits = lookup_join(scored, habits, [account], "left", keys_like=marked)
         scored = with_habits.withColumns(scores).select(*scored.columns)
 
@@ -55,29 +57,33 @@ def _describe(valued: DataFrame) -> DataFrame:
     return valued.drop("debet_number").withColumns({"size": F.log1p(F.abs("debet_rub")), "timing": timing})
 
 
-def _habits(marked: DataFrame, account: str) -> DataFrame:
-    habits = marked.groupBy(account).agg(
-        F.count("*").alias("postings"),
-        F.count("size").alias("sizes"),
-        F.avg("size").alias("mean"),
-        F.var_pop("size").alias("variance"),
-        F.count("one_off").alias("one_offs"),
-        F.array(*(F.count_if(F.col("timing") == kind) for kind in range(_TIMING_KINDS))).alias("timings"),
-    )
-    return habits.where(F.col("postings") > _FEWEST_OTHERS)
+def _habits() -> dict[str, Column]:
+    return {
+        "postings": F.count("*"),
+        "sizes": F.count("size"),
+        "mean": F.avg("size"),
+        "variance": F.var_pop("size"),
+        "one_offs": F.count("one_off"),
+        "timings": F.array(*(F.count_if(F.col("timing") == kind) for kind in range(_TIMING_KINDS))),
+    }
 
 
-def _scores() -> dict[str, Column]:
-    def rarity(alike: Column) -> Column:
+def _scores(bank: dict) -> dict[str, Column]:
+    def rarity(alike: Column, in_bank: Column) -> Column:
         """The number of standard deviations that is about as rare as so many alike postings, this one included."""
-        return F.sqrt(-2 * F.log((alike - 0.5) / F.col("postings")))
-
-    sizes = F.col("sizes")
-    own_part = F.pow(F.col("size") - F.col("mean"), 2) * F.try_divide(sizes, sizes - 1)
+        prior = _PRIOR_POSTINGS * in_bank.cast("double") / max(bank["postings"], 1)
+        return F.sqrt(-2 * F.log((alike - 1 + prior) / (F.col("postings") - 1 + _PRIOR_POSTINGS)))
+
+    # Rounding hides the order in which the bank's floating-point values were added.
+    bank_mean, bank_variance = round(bank["mean"] or 0.0, 6), max(round(bank["variance"] or 0.0, 6), _LEAST_VARIANCE)
+    size, mean, sizes, others = F.col("size"), F.col("mean"), F.col("sizes"), F.greatest(F.col("sizes") - 1, F.lit(0))
+    expected = (mean * sizes - size + _PRIOR_FOR_MEAN * bank_mean) / (others + _PRIOR_FOR_MEAN)
+    own_part = F.pow(size - mean, 2) * F.try_divide(sizes, others)
     squares_of_others = F.greatest(F.col("variance") * sizes - own_part, F.lit(0.0))
-    variance = (squares_of_others + _PRIOR_POSTINGS * _PRIOR_VARIANCE) / (sizes - 2 + _PRIOR_POSTINGS)
+    freedom = F.greatest(others - 1, F.lit(0)) + _PRIOR_POSTINGS
+    variance = (squares_of_others + _PRIOR_POSTINGS * bank_variance) / freedom
     return {
-        "size_score": F.when(sizes > _FEWEST_OTHERS, F.sqrt(own_part / variance)),
-        "timing_score": rarity(F.get("timings", "timing")),
-        "counterparty_score": F.when(F.col("one_off"), rarity(F.col("one_offs"))),
+        "size_score": F.abs(size - expected) / F.sqrt(variance),
+        "timing_score": rarity(F.get("timings", "timing"), F.get(F.lit(list(bank["timings"])), "timing")),
+        "counterparty_score": F.when(F.col("one_off"), rarity(F.col("one_offs"), F.lit(bank["one_offs"]))),
     }

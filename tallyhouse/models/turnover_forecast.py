@@ -1,7 +1,5 @@
 """Forecast each ledger account's daily debit turnover."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +10,16 @@ from tallyhouse.periods import Period
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
-# Levels are taken from this much of the end of the training period.
-_RECENT = timedelta(weeks=5)
-
 
 def forecast_turnover(
     warehouse: Warehouse, turnover: DataFrame, accounts: DataFrame, training: Period, horizon: Period
 ) -> DataFrame:
     """A forecast for every ledger account and day of the horizon, beside the actual value and the training mean.
 
-    The forecast is the ledger account's recent median on working days or at weekends, times a factor for the day of
-    the week that all ledger accounts share. Medians are used because a few huge postings dominate any mean. The total
-    errors of forecast and mean go to ``logs.turnover_forecast_quality``.
+    The forecast is the ledger account's median over all training days that are working days, or weekend days, times a
+    factor for the day of the week that all ledger accounts share. A day of the nth week counts n times. Medians are
+    used because a few huge postings dominate any mean. The total errors of forecast and mean go to
+    ``logs.turnover_forecast_quality``.
     """
     purpose = f"Forecast {horizon} from {training}"
     with warehouse.audit.run("turnover_forecast", purpose), Scratch(warehouse.spark) as scratch:
@@ -40,10 +36,10 @@ def _predict(series: DataFrame, training: Period, horizon: Period) -> DataFrame:
     baselines = known.groupBy("ledger_account").agg(mean.alias("baseline_rub"))
 
     kind = ["ledger_account", "at_weekend"]
-    recent = known.where(F.col("on_date") > training.last - _RECENT)
-    levels = recent.groupBy(*kind).agg(F.median("value").alias("level"))
+    week = F.floor(F.datediff("on_date", F.lit(training.first)) / 7) + 1
+    levels = known.groupBy(*kind).agg(F.percentile("value", 0.5, week).alias("level"))
     factor = F.percentile_approx(F.col("value") / F.col("level"), 0.5)
-    factors = recent.join(levels.where("level > 0"), kind).groupBy("weekday").agg(factor.alias("factor"))
+    factors = known.join(levels.where("level > 0"), kind).groupBy("weekday").agg(factor.alias("factor"))
 
     predicted = F.greatest(F.col("level") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
     return (

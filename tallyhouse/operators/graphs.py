@@ -99,24 +99,34 @@ def earliest_arrivals(origins: DataFrame, links: DataFrame) -> DataFrame:
     shards = sized(links.groupBy("source").agg(_shard_count().alias("shards")))
     onward = shards.selectExpr("source AS target", "shards AS target_shards")
     counted = lookup_join(lookup_join(links, shards, ["source"]), onward, ["target"], "left", keys_like=links)
-    reached = origins.join(shards.withColumnRenamed("source", "node"), "node", "left").selectExpr(
-        "node", "shards", "DATE'0001-01-01' AS first_reached", "0 AS fewest_hops", "true AS improved"
+    frontier = origins.join(shards.withColumnRenamed("source", "node"), "node", "left").selectExpr(
+        "node", "shards", "DATE'0001-01-01' AS first_reached", "CAST(NULL AS DATE) AS previously", "0 AS hops"
     )
-    with _sharded(counted, links.count()) as placed:
-        for hops in count(1):
-            offers = _follow(reached.where("improved"), placed).where("day >= first_reached")
-            offers = offers.selectExpr("target AS node", "target_shards AS shards", "day AS offered")
-            known, offered = F.min("first_reached"), F.min("offered")
-            reached = union_all([reached, offers]).groupBy("node").agg(
-                F.max("shards").alias("shards"),
-                F.least(known, offered).alias("first_reached"),
-                F.coalesce(F.min("fewest_hops"), F.lit(hops)).alias("fewest_hops"),
-                (known.isNull() | (offered < known)).alias("improved"),
-            )
-            reached, seen = observed(reached, improved=F.count_if("improved"))
-            reached = checkpoint(reached)
-            if not seen.get["improved"]:
-                return reached.where("fewest_hops > 0").select("node", "first_reached", "fewest_hops")
+    with Scratch(links.sparkSession) as scratch, _sharded(counted, links.count()) as placed:
+        reader = links.sparkSession.read.schema(frontier.schema)
+        for hops in count():
+            frontier, seen = observed(frontier, nodes=F.count("*"))
+            frontier.write.parquet(scratch.path("arrivals"), mode="append")
+            arrivals = reader.parquet(scratch.path("arrivals"))
+            if not seen.get["nodes"]:
+                break
+            frontier = _improved(arrivals, hops, placed, scratch)
+        best = [F.min("first_reached").alias("first_reached"), F.min("hops").alias("fewest_hops")]
+        return materialize(arrivals.where("hops > 0").groupBy("node").agg(*best))
+
+
+def _improved(arrivals: DataFrame, hops: int, placed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes that one more link reaches earlier than before. Only their own earlier arrivals are shuffled.
+
+    A node's links from the day on which it was ``previously`` reached have been followed already.
+    """
+    followed = _follow(arrivals.where(F.col("hops") == hops), placed)
+    offers = followed.where("day >= first_reached AND (previously IS NULL OR day < previously)")
+    best = [F.max("target_shards").alias("shards"), F.min("day").alias("first_reached")]
+    offers = scratch.keep(offers.groupBy(F.col("target").alias("node")).agg(*best))
+    known = arrivals.join(offers, "node", "left_semi").groupBy("node").agg(F.min("first_reached").alias("previously"))
+    improved = offers.join(known, "node", "left").where("previously IS NULL OR first_reached < previously")
+    return improved.withColumn("hops", F.lit(hops + 1))
 
 
 def _shard_count() -> Column:
@@ -161,7 +171,8 @@ def directed_triangles(links: DataFrame, within: str) -> DataFrame:
     leaving = ranked.where("rises").selectExpr(within, "source AS a", "target AS b", "weight AS a_weight")
     entering = ranked.where("NOT rises").selectExpr(within, "source AS c", "target AS a", "weight AS c_weight")
     closing = ranked.selectExpr(within, "source AS b", "target AS c", "weight AS b_weight")
-    cycles = lookup_join(leaving.join(entering, [within, "a"]).where("b != c"), closing, [within, "b", "c"])
+    paths = materialize(leaving.join(entering, [within, "a"]).where("b != c"))
+    cycles = lookup_join(paths, closing, [within, "b", "c"])
 
     def starting_at(*names: str) -> Column:
         return F.array(*(F.expr(f"struct({name} AS node, {name}_weight AS weight)") for name in names))

@@ -1,7 +1,8 @@
 """Caller-defined cleansing: deduplicate, transform, cast and validate, always in that order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,17 @@ class RowValidator:
     passes: Column
 
 
+@dataclass(frozen=True)
+class FileValidator:
+    """An aggregate that must be true of each file's rows, or of all rows where they come from no files."""
+
+    name: str
+    passes: Column
+
+
 @dataclass(frozen=True)
 class TableValidator:
-    """A test of the rows as a whole."""
+    """A test of the rows as a whole. In a load of several files it accepts or rejects them all."""
 
     name: str
     passes: Callable[[DataFrame], bool]
@@ -65,19 +74,28 @@ class TableValidator:
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Of rows equal in ``keys``, the first by ``order`` is kept. An empty rule set changes nothing."""
+    """Of rows equal in ``keys``, the first by ``order`` is kept. An empty rule set changes nothing.
+
+    A load of files adds up ``control_amount`` over each file, for checking against the sender's own total.
+    """
 
     keys: Sequence[str] = ()
     order: Sequence[Column | str] = ()
     transforms: Sequence[Callable[[DataFrame], DataFrame]] = ()
     casts: Sequence[Cast] = ()
-    validators: Sequence[RowValidator | TableValidator] = ()
+    validators: Sequence[RowValidator | FileValidator | TableValidator] = ()
+    control_amount: Column | None = None
 
     @property
     def row_validators(self) -> list[RowValidator]:
         return [validator for validator in self.validators if isinstance(validator, RowValidator)]
 
 
+# Rule sets by the name of the table that they are for.
+TableRules = Mapping[str, RuleSet]
+NO_RULES: TableRules = MappingProxyType({})
+
+
 def lowercase_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
@@ -99,11 +117,21 @@ def failed_rule(rules: RuleSet) -> Column:
     return F.coalesce(*failures, F.lit(None).cast("string"))
 
 
+def first_failure(rows: DataFrame, rules: RuleSet) -> Column:
+    """An aggregate that names the first validator which a group of the rows fails, or is null.
+
+    Row and file validators share its one pass. Table validators are run here, on all the rows.
+    """
+
+    def passes(validator: RowValidator | FileValidator | TableValidator) -> Column:
+        if isinstance(validator, RowValidator):
+            return F.count_if(validator.passes) == F.count("*")
+        return validator.passes if isinstance(validator, FileValidator) else F.lit(validator.passes(rows))
+
+    failures = (F.when(passes(validator), None).otherwise(validator.name) for validator in rules.validators)
+    return F.coalesce(*failures, F.lit(None).cast("string"))
+
+
 def first_failed_validator(rows: DataFrame, rules: RuleSet) -> str | None:
-    """The name of the first validator that fails. All row validators share one pass over the rows."""
-    failed = rows.agg(F.collect_set(failed_rule(rules))).first()[0] if rules.row_validators else []
-    for validator in rules.validators:
-        passed = validator.name not in failed if isinstance(validator, RowValidator) else validator.passes(rows)
-        if not passed:
-            return validator.name
-    return None
+    """The name of the first validator that the rows, taken together, fail."""
+    return rows.agg(first_failure(rows, rules)).first()[0] if rules.validators else None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.landing import read_typed_records
+from tallyhouse.sources.landing import read_typed_records, split_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tablespec import TableSpec
@@ -14,7 +14,7 @@ from tallyhouse.tablespec import TableSpec
 def copy_landing_files(warehouse: Warehouse, files: DataFrame, table: TableSpec) -> DataFrame:
     """Append each file whole or not at all; store and return the refused ones with their first bad record."""
     with warehouse.audit.run(table.name, "Copy landing files") as run, Scratch(warehouse.spark) as scratch:
-        records = scratch.keep(read_typed_records(files, table))
+        records = scratch.keep(read_typed_records(split_files(files, scratch), table))
         reason = F.min_by(F.format_string("record %d: %s", "record_no", "problem"), "record_no").alias("reason")
         refusals = records.where(F.isnotnull("problem")).groupBy("file_id", "file_name").agg(reason)
         refused = warehouse.publish("logs", f"{table.name}_refused_files", refusals)

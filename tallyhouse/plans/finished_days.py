@@ -1,47 +1,73 @@
-"""How far the balance mart can be trusted."""
+"""How far the daily marts can be trusted."""
 
+import threading
+from collections.abc import Iterable
 from datetime import date
 
 from tallyhouse.audit.progress import Progress
 from tallyhouse.periods import ONE_DAY, Period
-from tallyhouse.schemas import BALANCES
+from tallyhouse.schemas import BALANCES, TURNOVER
 
-_NOTE = f"marts/{BALANCES.name}"
+_BALANCES_NOTE, _TURNOVER_NOTE = f"marts/{BALANCES.name}", f"marts/{TURNOVER.name}"
+
+
+class UnfinishedMarts(RuntimeError):
+    """A job needs days of the marts that are missing or out of date."""
 
 
 class FinishedDays:
-    """The unbroken run of days, from the mart's opening day on, whose balances are complete and up to date.
+    """The days on which the marts are complete and up to date.
 
-    Each balance is built on the one before, so whatever changes a day also makes all later days unfinished.
+    Any day's turnover stands alone. Each balance is built on the one before, so finished balances are an unbroken run
+    from the mart's opening day, and whatever changes a day makes all later ones unfinished too.
     """
 
+    # Loads that run side by side outdate the same notes.
+    _lock = threading.RLock()
+
     def __init__(self, progress: Progress):
         self._progress = progress
 
     def period(self) -> Period | None:
-        noted = self._progress.get(_NOTE)
+        """The finished balances; an empty period from the opening day if even that day is outdated."""
+        noted = self._progress.get(_BALANCES_NOTE)
         return Period(*map(date.fromisoformat, noted.split())) if noted else None
 
     def __contains__(self, day: date) -> bool:
         finished = self.period()
         return finished is not None and finished.first <= day <= finished.last
 
-    def clear(self) -> None:
-        self._progress.record(_NOTE, "")
+    def reopen_on(self, day: date) -> None:
+        """Note that the mart is about to be started from this day's snapshot."""
+        self._record(day, day - ONE_DAY)
+
+    def extend(self, computed: Period) -> None:
+        """Note newly computed balances, which count only if they follow on the finished ones."""
+        with self._lock:
+            finished = self.period()
+            if finished and computed.days() and computed.eve == finished.last:
+                self._record(finished.first, computed.last)
 
-    def open_on(self, day: date) -> None:
-        self._record(day, day)
+    def withdraw(self, days: Iterable[date]) -> None:
+        """Note that these days' balances are about to change. The opening day rests on the snapshot alone."""
+        with self._lock:
+            finished = self.period()
+            if finished and (changing := [day for day in days if finished.first < day <= finished.last]):
+                self._record(finished.first, min(changing) - ONE_DAY)
 
-    def withdraw(self, days: list[date]) -> None:
-        """Note that these days are about to change. The opening day and earlier ones rest on the snapshot alone."""
-        finished = self.period()
-        if finished and (changing := [day for day in days if finished.first < day <= finished.last]):
-            self._record(finished.first, min(changing) - ONE_DAY)
+    def outdate_from(self, day: date, *, turnover: bool) -> None:
+        """Note that the sources of all balances from a day on, and perhaps of the turnover, are about to change."""
+        with self._lock:
+            if (finished := self.period()) and day <= finished.last:
+                self._record(finished.first, max(day, finished.first) - ONE_DAY)
+            if turnover and (days := self.turnover_days()):
+                self.note_turnover({earlier for earlier in days if earlier < day})
 
-    def extend(self, computed: Period) -> None:
-        """Note newly computed days, which count only if they follow on finished ones."""
-        if computed.days() and computed.eve in self:
-            self._record(self.period().first, computed.last)
+    def turnover_days(self) -> set[date]:
+        return set(map(date.fromisoformat, (self._progress.get(_TURNOVER_NOTE) or "").split()))
+
+    def note_turnover(self, days: set[date]) -> None:
+        self._progress.record(_TURNOVER_NOTE, " ".join(map(str, sorted(days))))
 
     def _record(self, first: date, last: date) -> None:
-        self._progress.record(_NOTE, f"{first} {last}")
+        self._progress.record(_BALANCES_NOTE, f"{first} {last}")

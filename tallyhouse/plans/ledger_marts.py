@@ -12,7 +12,7 @@ from tallyhouse.marts.balance import balance_stretches, changed_balances, daily_
 from tallyhouse.marts.trial_balance import trial_balance
 from tallyhouse.marts.turnover import daily_turnover
 from tallyhouse.periods import ONE_DAY, Period, distinct_days
-from tallyhouse.plans.finished_days import FinishedDays
+from tallyhouse.plans.finished_days import FinishedDays, UnfinishedMarts
 from tallyhouse.plans.running import side_by_side
 from tallyhouse.schemas import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
 from tallyhouse.sources.partitions import partition_key
@@ -33,8 +33,11 @@ def fill_turnover(warehouse: Warehouse, days: Period | Sequence[date], postings:
     with warehouse.audit.run(TURNOVER.name, f"Turnover for {label}") as run:
         postings = warehouse.read(POSTINGS) if postings is None else postings
         rows = daily_turnover(postings.where(on_those_days), warehouse.read(SNAPSHOTS), warehouse.read(RATES))
-        FinishedDays(warehouse.progress).withdraw(days)
+        finished = FinishedDays(warehouse.progress)
+        finished.withdraw(days)
+        finished.note_turnover(finished.turnover_days().difference(days))
         run.wrote(warehouse.replace_partitions(TURNOVER, rows, map(partition_key, days)))
+        finished.note_turnover(finished.turnover_days().union(days))
 
 
 def fill_opening_balances(warehouse: Warehouse, day: date) -> None:
@@ -42,9 +45,9 @@ def fill_opening_balances(warehouse: Warehouse, day: date) -> None:
     with warehouse.audit.run(BALANCES.name, f"Opening balances for {day}") as run:
         rows = snapshot_balances(warehouse.read(SNAPSHOTS), warehouse.read(RATES), day)
         finished = FinishedDays(warehouse.progress)
-        finished.clear()
+        finished.reopen_on(day)
         run.wrote(warehouse.replace_partitions(BALANCES, rows, [partition_key(day)]))
-        finished.open_on(day)
+        finished.extend(Period.of_day(day))
 
 
 def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None = None) -> None:
@@ -65,49 +68,55 @@ def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None =
         finished = FinishedDays(warehouse.progress)
         finished.withdraw(period.days())
         written, overlapping = side_by_side(warehouse.spark, writes)
-        finished.extend(period)
+        if period.eve in finished:
+            finished.extend(period)
         run.wrote(written)
         run.note(f"{overlapping} overlapping account and rate versions")
 
 
 def fill_daily_marts(warehouse: Warehouse, period: Period, postings: DataFrame | None = None) -> None:
-    """Turnover and then balances for a period.
+    """Compute turnover and then balances for a period, whether or not they are finished.
 
     A mart that was opened before the period's eve is carried on, catching up on any unfinished days in between.
     Otherwise it is opened from the eve's snapshot.
     """
-    finished_days = FinishedDays(warehouse.progress)
-    finished = finished_days.period()
-    if finished and finished.first < period.eve:
-        period = Period(min(period.first, finished.last + ONE_DAY), period.last)
-        fill_turnover(warehouse, period, postings)
-    else:
-        finished_days.clear()
-        opening = partial(fill_opening_balances, warehouse, period.eve)
-        side_by_side(warehouse.spark, [opening, partial(fill_turnover, warehouse, period, postings)])
-    fill_balances(warehouse, period)
+    finished = FinishedDays(warehouse.progress)
+    if not (opened := finished.period()) or opened.first >= period.eve:
+        finished.reopen_on(period.eve)
+    finished.withdraw(period.days())
+    finished.note_turnover(finished.turnover_days().difference(period.days()))
+    resume_balances(warehouse, period, postings)
 
 
-def resume_balances(warehouse: Warehouse, period: Period) -> None:
-    """Complete a backfill of both daily marts from its first unfinished day, leaving finished days untouched."""
+def resume_balances(warehouse: Warehouse, period: Period, postings: DataFrame | None = None) -> None:
+    """Compute what both daily marts lack through a period's end, or a load has outdated, and leave the rest alone."""
     finished = FinishedDays(warehouse.progress)
-    if period.eve not in finished:
-        fill_daily_marts(warehouse, period)
-    elif period.last not in finished:
-        remaining = Period(finished.period().last + ONE_DAY, period.last)
-        fill_turnover(warehouse, remaining)
+    if not (opened := finished.period()) or opened.first > period.eve:
+        finished.reopen_on(period.eve)
+    done = finished.period()
+    remaining = Period(max(done.first, done.last) + ONE_DAY, period.last)
+
+    sources = [] if done.days() else [partial(fill_opening_balances, warehouse, done.first)]
+    if lacking := sorted(set(remaining.days()) - finished.turnover_days()):
+        days = remaining if lacking == remaining.days() else lacking
+        sources.append(partial(fill_turnover, warehouse, days, postings))
+    side_by_side(warehouse.spark, sources)
+    if remaining.days():
         fill_balances(warehouse, remaining)
 
 
 def fill_report(warehouse: Warehouse, report_date: date) -> None:
-    """Build the trial balance from the stored marts, replacing only a report for the identical period."""
+    """Build the trial balance from the stored marts, replacing only a report for the identical period.
+
+    Unless the marts are finished for the whole period, ``UnfinishedMarts`` is raised and any stored report stays.
+    """
     period = Period.of_report(report_date)
     with warehouse.audit.run(REPORT.name, f"Trial balance for {period}") as run:
-        rows = trial_balance(*map(warehouse.read, (ACCOUNTS, CHART, BALANCES, TURNOVER)), period)
-        run.wrote(warehouse.replace_partitions(REPORT, rows, [partition_key(period.first, period.last)]))
         finished = FinishedDays(warehouse.progress)
         if period.eve not in finished or period.last not in finished:
-            run.note("the balance mart is not finished for the whole period")
+            raise UnfinishedMarts(f"balances from {period.eve} to {period.last} are missing or outdated; backfill them")
+        rows = trial_balance(*map(warehouse.read, (ACCOUNTS, CHART, BALANCES, TURNOVER)), period)
+        run.wrote(warehouse.replace_partitions(REPORT, rows, [partition_key(period.first, period.last)]))
 
 
 def restate_balances(warehouse: Warehouse, period: Period, late_postings: DataFrame) -> DataFrame:

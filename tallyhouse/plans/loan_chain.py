@@ -3,14 +3,17 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.marts.loan_holidays import loan_holiday_rows
-from tallyhouse.operators.merge import table_diff, union_all
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.merge import count_on_both_sides, one_sided, union_all
+from tallyhouse.operators.rules import NO_RULES, RuleSet, TableRules
 from tallyhouse.plans.running import side_by_side, with_retries
 from tallyhouse.schemas import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
-from tallyhouse.sources.extracts import LOAN_EXTRACTS, ExtractFormat, check_files
+from tallyhouse.sources.extracts import LOAN_EXTRACTS, ExtractFormat, check_files, header_lines
+from tallyhouse.sources.landing import as_extract_lines, file_encodings, split_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tablespec import Field, TableSpec
@@ -19,49 +22,49 @@ REPAIRED_TABLES = tuple(extract.table for extract in LOAN_EXTRACTS.values())
 
 
 def staging_table(table: TableSpec) -> TableSpec:
-    return table.renamed("stg", f"{table.name}_extract")
+    return table.renamed("stg", f"{table.name}_extract", Field("file_no", "bigint"))
 
 
 def differences_table(table: TableSpec) -> TableSpec:
     return table.renamed("stg", f"{table.name}_differences", Field("side", "string"))
 
 
-def stage_extracts(warehouse: Warehouse, lines: DataFrame, tables: Iterable[str] = LOAN_EXTRACTS) -> None:
+def stage_extracts(
+    warehouse: Warehouse, lines: DataFrame, tables: Iterable[str] = LOAN_EXTRACTS, rules: TableRules = NO_RULES
+) -> None:
     """Replace each table's staging table with all lines of its accepted files, repeats included."""
-    stagings = (partial(_stage, warehouse, lines, LOAN_EXTRACTS[name]) for name in tables)
-    side_by_side(warehouse.spark, (partial(with_retries, staging) for staging in stagings))
-
+    with Scratch(warehouse.spark) as scratch:
+        headers = scratch.keep(header_lines(lines))
+        stagings = (partial(_stage, warehouse, lines, headers, LOAN_EXTRACTS[name], rules.get(name)) for name in tables)
+        side_by_side(warehouse.spark, (partial(with_retries, staging) for staging in stagings))
 
-def repair_sources(warehouse: Warehouse) -> None:
-    """Add to each source table the staged rows that it lacks, keeping both sides' differences for inspection.
 
-    A changed row is added beside the old one. Repairing again adds nothing.
-    """
-    side_by_side(warehouse.spark, (partial(_repair, warehouse, table) for table in REPAIRED_TABLES))
+def stage_landing_files(warehouse: Warehouse, files: DataFrame, table: TableSpec = DEALS) -> DataFrame:
+    """Stage files held as bytes, each in its ``charset`` if it names one; return the rows with file and encoding."""
+    with Scratch(warehouse.spark) as scratch:
+        records = split_files(files, scratch, LOAN_EXTRACTS[table.name].separator)
+        encodings = log_encodings(warehouse, records).drop("file_name")
+        stage_extracts(warehouse, as_extract_lines(records, table), [table.name])
+    staged = warehouse.read(staging_table(table)).withColumnRenamed("file_no", "file_id")
+    return lookup_join(staged, encodings, ["file_id"]).select(*encodings.columns, *table.columns)
 
 
-def repair_and_summarize(warehouse: Warehouse) -> DataFrame:
-    """Repair the sources, and store and return their row counts per effective date before and after."""
+def log_encodings(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Store the character set of each split landing file as ``logs.landing_encodings``."""
+    return warehouse.publish("logs", "landing_encodings", file_encodings(records))
 
-    def counts(table: TableSpec, rows: DataFrame, **counted: Column) -> DataFrame:
-        flags = (condition.alias(name) for name, condition in counted.items())
-        return rows.select(F.lit(table.name).alias("table_name"), "effective_from_date", *flags)
 
-    def per_date(parts: Iterable[DataFrame]) -> DataFrame:
-        rows = union_all(parts)
-        sums = (F.coalesce(F.sum(F.col(name).cast("bigint")), F.lit(0)).alias(name) for name in rows.columns[2:])
-        return rows.groupBy("table_name", "effective_from_date").agg(*sums)
+def repair_sources(warehouse: Warehouse) -> DataFrame:
+    """Add to each source table the staged rows that it lacks, keeping both sides' differences for inspection.
 
+    A changed row is added beside the old one. Repairing again adds nothing. The tables' row counts per effective date,
+    before and after, are stored as ``logs.loan_repair_summary`` and returned.
+    """
     with Scratch(warehouse.spark) as scratch:
-        stored = (counts(table, warehouse.read(table), rows_before=F.lit(1)) for table in REPAIRED_TABLES)
-        parts = [scratch.keep(per_date(stored))]
-        repair_sources(warehouse)
-        added = F.col("side") == "extract"
-        for table in REPAIRED_TABLES:
-            differences = warehouse.read(differences_table(table))
-            parts.append(counts(table, differences, rows_added=added, rows_only_stored=~added))
-            parts.append(counts(table, warehouse.read(table), rows_after=F.lit(1)))
-        return warehouse.publish("logs", "loan_repair_summary", per_date(parts))
+        repairs = (partial(_repair, warehouse, table, scratch) for table in REPAIRED_TABLES)
+        counts = union_all(side_by_side(warehouse.spark, repairs))
+        sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns[2:])
+        return warehouse.publish("logs", "loan_repair_summary", counts.groupBy(*counts.columns[:2]).agg(*sums))
 
 
 def refresh_loan_mart(warehouse: Warehouse) -> None:
@@ -71,24 +74,36 @@ def refresh_loan_mart(warehouse: Warehouse) -> None:
         run.wrote(warehouse.replace(LOAN_MART, rows))
 
 
-def run_loan_chain(warehouse: Warehouse, lines: DataFrame) -> None:
+def run_loan_chain(warehouse: Warehouse, lines: DataFrame, rules: TableRules = NO_RULES) -> None:
     """All three stages. Each is safe to repeat, so a chain that was stopped is just started again."""
-    stage_extracts(warehouse, lines)
+    stage_extracts(warehouse, lines, rules=rules)
     repair_sources(warehouse)
     refresh_loan_mart(warehouse)
 
 
-def _stage(warehouse: Warehouse, lines: DataFrame, extract: ExtractFormat) -> None:
+def _stage(
+    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, extract: ExtractFormat, rules: RuleSet | None
+) -> None:
     staging = staging_table(extract.table)
     with warehouse.audit.run(staging.name, "Stage extracts") as run, Scratch(warehouse.spark) as scratch:
-        files = check_files(lines, extract, scratch)
+        files = check_files(lines, extract, scratch, rules, headers)
         run.wrote(warehouse.replace(staging, files.rows))
         run.note(str(files))
+        run.status = files.status
 
 
-def _repair(warehouse: Warehouse, table: TableSpec) -> None:
+def _repair(warehouse: Warehouse, table: TableSpec, scratch: Scratch) -> DataFrame:
+    """Repair one table, and return rows whose sums are its counts. One comparison serves both."""
     with warehouse.audit.run(table.name, "Add missing rows") as run:
-        warehouse.clone(table)
-        differences = differences_table(table)
-        warehouse.replace(differences, table_diff(warehouse.read(staging_table(table)), warehouse.read(table)))
-        run.wrote(warehouse.append(table, warehouse.read(differences).where(F.col("side") == "extract")))
+        compared = count_on_both_sides(warehouse.read(staging_table(table)), warehouse.read(table))
+        counted, _ = side_by_side(warehouse.spark, [partial(scratch.keep, compared), partial(warehouse.clone, table)])
+        differences = one_sided(counted)
+        writes = [
+            partial(warehouse.append, table, differences.where(F.col("side") == "extract")),
+            partial(warehouse.replace, differences_table(table), differences),
+        ]
+        run.wrote(side_by_side(warehouse.spark, writes)[0])
+    labels = [f"'{table.name}' AS table_name", "effective_from_date"]
+    before = ["in_table AS rows_before", "int(in_table = 0) AS rows_added", "int(in_extract = 0) AS rows_only_stored"]
+    after = warehouse.read(table).selectExpr(*labels, "1 AS rows_after")
+    return union_all([counted.selectExpr(*labels, *before), after])

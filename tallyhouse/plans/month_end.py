@@ -1,20 +1,26 @@
-"""The month-end close, from extracts to the exported and re-imported trial balance."""
+"""The month-end close, from extracts to the exported trial balance, and its refresh when more extracts arrive."""
 
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.rules import NO_RULES, TableRules
 from tallyhouse.periods import Period
 from tallyhouse.plans.core_load import load_core_tables
-from tallyhouse.plans.ledger_marts import fill_daily_marts, fill_report
+from tallyhouse.plans.ledger_marts import fill_daily_marts, fill_report, resume_balances
 from tallyhouse.plans.report_files import default_report_path, export_report, import_report
 from tallyhouse.schemas import BALANCES, CORE_TABLES, REPORT, REPORT_COPY, TURNOVER
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def close_month(
-    warehouse: Warehouse, lines: DataFrame, report_date: date, report_path: str | None = None, revision: int = 1
+    warehouse: Warehouse,
+    lines: DataFrame,
+    report_date: date,
+    report_path: str | None = None,
+    revision: int = 1,
+    rules: TableRules = NO_RULES,
 ) -> None:
     """Run the stages that this close has not finished yet. To close a month afresh, raise ``revision``.
 
@@ -27,7 +33,7 @@ def close_month(
             import_report(warehouse, path, replace_periods=True)
 
     stages: dict[str, Callable[[], object]] = {
-        "core_tables": lambda: load_core_tables(warehouse, lines),
+        "core_tables": lambda: load_core_tables(warehouse, lines, rules=rules),
         "daily_marts": lambda: fill_daily_marts(warehouse, Period.of_report(report_date)),
         "report": lambda: fill_report(warehouse, report_date),
         "report_file": send_report,
@@ -41,3 +47,14 @@ def close_month(
             else:
                 stage()
                 warehouse.progress.record(note)
+
+
+def refresh_warehouse(warehouse: Warehouse, lines: DataFrame, report_date: date, rules: TableRules = NO_RULES) -> None:
+    """Load whichever files are new or changed, recompute the mart days that they outdate, and replace the report.
+
+    However the files were spread over earlier calls, the result is that of closing the month once on all of them.
+    """
+    with warehouse.audit.run("warehouse_refresh", f"Refresh for {report_date}"):
+        load_core_tables(warehouse, lines, rules=rules)
+        resume_balances(warehouse, Period.of_report(report_date))
+        fill_report(warehouse, report_date)

@@ -14,13 +14,15 @@ from tallyhouse.operators.rules import Cast, RowValidator, RuleSet, apply_rules,
 from tallyhouse.periods import ONE_DAY, REPORT_DATE, REPORT_MONTH, Period
 from tallyhouse.plans import ledger_marts, loan_chain
 from tallyhouse.plans.bulk_copy import copy_landing_files
-from tallyhouse.plans.core_load import load_core_tables
+from tallyhouse.plans.core_load import FILE_OUTCOMES, load_core_tables
 from tallyhouse.plans.custom_load import ValidationFailed, load_with_rules
+from tallyhouse.plans.house_rules import house_rules
 from tallyhouse.plans.month_end import close_month
 from tallyhouse.plans.quarantine import quarantine_extracts
 from tallyhouse.plans.report_files import default_report_path, export_report, import_report
 from tallyhouse.sources.csv_files import read_file_records
-from tallyhouse.sources.landing import read_records, with_encoding
+from tallyhouse.sources.landing import read_records, split_files
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.tablespec import TableSpec
 
@@ -70,6 +72,14 @@ def load_core_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_core_tables(warehouse, warehouse.read(schemas.EXTRACT_LINES))
 
 
+def load_under_house_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all six detail tables under ``house_rules``: each file's verdict, failed validator and control total."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    load_core_tables(warehouse, warehouse.read(schemas.EXTRACT_LINES), rules=house_rules())
+    counts = ["rows_inserted + rows_updated AS rows_loaded", "rows_transformed", "control_total AS amount_total"]
+    return warehouse.read(FILE_OUTCOMES).selectExpr(*FILE_OUTCOMES.key, "status", "failed_rule", *counts)
+
+
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extract line that would be dropped as a repeat or would reject its file, with the reason."""
     warehouse = Warehouse.temporary(spark, data_dir)
@@ -160,14 +170,14 @@ def stage_loan_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, data_dir)
     tables = [schemas.DEALS.name, schemas.PRODUCTS.name]
     loan_chain.stage_extracts(warehouse, warehouse.read(schemas.EXTRACT_LINES), tables)
-    return warehouse.read(loan_chain.staging_table(schemas.DEALS))
+    return warehouse.read(loan_chain.staging_table(schemas.DEALS)).drop("file_no")
 
 
 def repair_loan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the extract rows that deals, products and currency names lack, and count the rows before and after."""
     warehouse = Warehouse.temporary(spark, data_dir)
     loan_chain.stage_extracts(warehouse, warehouse.read(schemas.EXTRACT_LINES))
-    return loan_chain.repair_and_summarize(warehouse)
+    return loan_chain.repair_sources(warehouse)
 
 
 def loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +197,9 @@ def loan_mart_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_encoding_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch offices' deal records as text, whatever their files' character sets, which are logged per file."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    files = warehouse.read(schemas.LANDING_FILES)
-    warehouse.publish("logs", "landing_encodings", with_encoding(files).drop("file_bytes"))
-    return read_records(files, schemas.DEALS.columns).drop("file_name", "width")
+    records = split_files(warehouse.read(schemas.LANDING_FILES), Scratch(spark))
+    loan_chain.log_encodings(warehouse, records)
+    return read_records(records, schemas.DEALS.columns).drop("file_name", "width")
 
 
 def copy_deal_files(spark: SparkSession, data_dir: str) -> DataFrame:

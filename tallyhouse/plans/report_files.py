@@ -31,6 +31,11 @@ def import_report(warehouse: Warehouse, path: str, *, replace_periods: bool = Fa
         if not Location(warehouse.spark, path).exists():
             run.status = NO_DATA
             return
-        rows = read_csv(warehouse.spark, path, quoted_line_breaks=True)
+        header = [name.lower() for name in read_csv(warehouse.spark, path).columns]
+        if sorted(header) != sorted(REPORT.columns):
+            raise ValueError(f"the header of {path} does not name the report's columns")
+        types = {field.name: field.type for field in REPORT.fields}
+        schema = ", ".join(f"{name} {types[name]}" for name in header)
+        rows = read_csv(warehouse.spark, path, schema=schema, quoted_line_breaks=True)
         write = warehouse.replace_partitions if replace_periods else warehouse.append
         run.wrote(write(REPORT_COPY, rows))

@@ -1,20 +1,15 @@
 """Read and write CSV files on a file system."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversions import as_text
 from tallyhouse.functions.delimited import join_fields, split_records
-from tallyhouse.functions.encodings import UTF_8, UTF_16BE, UTF_16LE, WINDOWS_1251, decode, marked_encoding
-from tallyhouse.operators.joins import lookup_join, sized
+from tallyhouse.functions.encodings import UTF_8, UTF_16BE, UTF_16LE, decode, unicode_form
 from tallyhouse.operators.merge import union_all
-from tallyhouse.operators.ordered import before
-from tallyhouse.schemas import EXTRACT_LINES
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.scratch import Scratch, materialize, observed
+from tallyhouse.sources.scratch import Scratch, observed
 
-# One task writes a single file, so that form is for reports; larger tables are exported as a folder of parts.
-SINGLE_FILE_MAX_ROWS = 5_000_000
 _LATIN_1 = "ISO-8859-1"
 
 
@@ -33,74 +28,24 @@ def read_csv(
     ``schema`` applies by position. Without it columns are text, unless ``infer_types`` is set; inference drops the
     leading zeros of codes. With ``quoted_line_breaks`` a file cannot be split among tasks.
     """
-    as_bytes = encoding == WINDOWS_1251
+    form = unicode_form(encoding)
     rows = spark.read.csv(
         path,
         schema=schema,
         sep=separator,
-        encoding=_LATIN_1 if as_bytes else encoding,
+        encoding=form or _LATIN_1,
         header=True,
         escape='"',
         mode="FAILFAST",
         inferSchema=infer_types,
-        multiLine=quoted_line_breaks or encoding in (UTF_16LE, UTF_16BE),
+        multiLine=quoted_line_breaks or form in (UTF_16LE, UTF_16BE),
     )
-    if not as_bytes:
+    if form:
         return rows
     if schema is None:
         rows = rows.toDF(*(name.encode(_LATIN_1).decode(encoding, errors="replace") for name in rows.columns))
-    texts = (name for name, data_type in rows.dtypes if data_type == "string")
-    return rows.withColumns({name: decode(F.encode(f"`{name}`", _LATIN_1), F.lit(encoding)) for name in texts})
-
-
-def read_extract_lines(spark: SparkSession, path: str, table_name: str) -> DataFrame:
-    """A table's extract files, of any size, as the numbered lines that the loads take. No record may span lines.
-
-    Files are numbered by modification time, so a file that is replaced counts as a new delivery. A file is UTF-16 if it
-    has that byte-order mark, UTF-8 if all of it is valid as such, and Windows-1251 otherwise.
-    """
-    files = materialize(_describe_files(_raw_lines(spark, path, UTF_8)))
-    encodings = files.agg(F.collect_set("encoding")).first()[0]
-    scans = {UTF_8: [UTF_8, WINDOWS_1251]} | {name: [name] for name in (UTF_16LE, UTF_16BE) if name in encodings}
-    raw = union_all(
-        lookup_join(_raw_lines(spark, path, line_ends), files.where(F.col("encoding").isin(served)), ["file_path"])
-        for line_ends, served in scans.items()
-    )
-    text = F.regexp_replace(decode(F.col("content"), F.col("encoding")), r"\r\z", "")
-    lines = _number_lines(materialize(raw.select("file_no", "block", "ordinal", text.alias("line_text"))))
-    return EXTRACT_LINES.conform(lines.withColumn("table_name", F.lit(table_name)))
-
-
-def _raw_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    return (
-        spark.read.option("encoding", encoding)
-        .text(path, lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS ordinal",
-            "CAST(value AS BINARY) AS content",
-        )
-    )
-
-
-def _describe_files(raw: DataFrame) -> DataFrame:
-    mark = F.min_by(marked_encoding(F.col("content")), F.when(F.col("block") == 0, F.col("ordinal")))
-    is_utf8 = F.bool_and(F.is_valid_utf8(F.col("content").cast("string")))
-    encoding = F.coalesce(mark, F.when(is_utf8, UTF_8).otherwise(WINDOWS_1251)).alias("encoding")
-    tie_break = F.row_number().over(Window.partitionBy("modified_at").orderBy("file_path"))
-    file_no = (F.unix_millis("modified_at") * 1_000_000 + tie_break).alias("file_no")
-    return raw.groupBy("file_path", "modified_at").agg(encoding).select("file_path", "encoding", file_no)
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Ordinals rise by one within a block of a file, so only the blocks' sizes are shuffled, not their lines."""
-    earlier_lines = F.sum("lines").over(before(Window.partitionBy("file_no").orderBy("block")))
-    shift = (F.coalesce(earlier_lines, F.lit(0)) - F.col("first_ordinal") + 1).alias("shift")
-    blocks = lines.groupBy("file_no", "block").agg(F.count("*").alias("lines"), F.min("ordinal").alias("first_ordinal"))
-    shifted = lookup_join(lines, sized(blocks.select("file_no", "block", shift)), ["file_no", "block"])
-    return shifted.withColumn("line_no", F.col("ordinal") + F.col("shift"))
+    texts = {name: F.encode(f"`{name}`", _LATIN_1) for name, data_type in rows.dtypes if data_type == "string"}
+    return rows.withColumns({name: decode(raw, F.lit(encoding), [encoding]) for name, raw in texts.items()})
 
 
 def export_folder(rows: DataFrame, path: str, separator: str = ";") -> int:
@@ -116,18 +61,17 @@ def export_folder(rows: DataFrame, path: str, separator: str = ";") -> int:
     return seen.get["rows"]
 
 
-def export_file(rows: DataFrame, path: str, separator: str = ";", max_rows: int = SINGLE_FILE_MAX_ROWS) -> int:
+def export_file(rows: DataFrame, path: str, separator: str = ";") -> int:
     """Write one UTF-8 file with a header over any older one, and return the number of rows.
 
-    Without rows nothing is written and an older file stays.
+    Without rows nothing is written and an older file stays. All tasks format the lines, but one writes them, so this
+    suits reports; ``export_folder`` is faster for large tables.
     """
     spark = rows.sparkSession
     with Scratch(spark) as scratch:
         lines, seen = observed(rows.select(join_fields(_as_texts(rows), separator).alias("line")), rows=F.count("*"))
         lines = scratch.keep(lines)
         count = seen.get["rows"]
-        if count > max_rows:
-            raise ValueError(f"{count} rows are too many for one file; export them as a folder")
         if count:
             header = spark.range(1, numPartitions=1).select(F.lit(separator.join(rows.columns)).alias("line"), "id")
             in_order = union_all([header, lines]).coalesce(1).sortWithinPartitions(F.asc_nulls_last("id"))

@@ -5,7 +5,7 @@ wherever they lie and only one verdict per file is gathered. A single huge file
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.audit.log import COMPLETED, FAILED, NO_DATA
 from tallyhouse.functions.conversions import normalize_code, parse_as
 from tallyhouse.functions.delimited import NULL_TOKENS, field_at, has_content, split_fields, with_fields
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.constraints import KEY_CLASH, NULL_REQUIRED, TOO_LONG, length_violations, null_violations
 from tallyhouse.operators.joins import lookup_join, sized
+from tallyhouse.operators.merge import union_all
+from tallyhouse.operators.rules import RuleSet, apply_rules, first_failure
 from tallyhouse.sources.scratch import Scratch, observed
 from tallyhouse.tablespec import TableSpec
 
@@ -66,26 +70,45 @@ LOAN_EXTRACTS = _by_table(
 class CheckedFiles:
     """A verdict per file, and the typed rows of the accepted files with their ``file_no``.
 
-    A verdict has ``lines_read``, ``rows_kept`` and ``problem``, which is null for an accepted file.
+    A verdict has the file's ``digest``, ``lines_read``, ``rows_kept`` and ``problem``, which is null for an accepted
+    file. ``failed_rule``, ``rows_transformed`` and ``control_total`` tell what the caller's rules made of it.
     """
 
     verdicts: DataFrame
     rows: DataFrame
     accepted: int
     rejected: int
+    failed_rules: list[str]
+
+    @property
+    def status(self) -> str:
+        return COMPLETED if self.accepted else FAILED if self.rejected else NO_DATA
 
     def __str__(self) -> str:
-        return f"{self.accepted} files accepted, {self.rejected} rejected"
+        failures = (f"validator {name} failed" for name in self.failed_rules)
+        return ", ".join([f"{self.accepted} files accepted, {self.rejected} rejected", *failures])
+
+
+def line_digest() -> Column:
+    """A hash of a line in its place. The exclusive or of a file's tells it from any other version of that file."""
+    return F.xxhash64("line_no", "line_text")
+
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == HEADER_LINE)
 
-def split_lines(lines: DataFrame, extract: ExtractFormat, scratch: Scratch | None = None) -> DataFrame:
+
+def split_lines(
+    lines: DataFrame, extract: ExtractFormat, scratch: Scratch | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """Every line of the table's files, with the table's columns as text.
 
     ``is_data`` is false for headers and blank lines. ``fault`` marks a file without a sound header and a line with
-    surplus fields. Only data lines without a fault have values.
+    surplus fields. Only data lines without a fault have values. ``headers`` saves looking for the header lines anew.
     """
     own = extract.lines_of(lines)
-    with_header = lookup_join(own, sized(_sound_headers(own, extract), scratch), ["file_no"], "left")
+    headers = header_lines(own) if headers is None else extract.lines_of(headers)
+    with_header = lookup_join(own, sized(_sound_headers(headers, extract), scratch), ["file_no"], "left")
     is_data = (F.col("line_no") != HEADER_LINE) & has_content("line_text")
     fields = F.when(F.col("is_data"), split_fields(F.col("line_text"), extract.separator))
     fault = F.when(F.isnull("width"), HEADER).when(F.array_size("fields") > F.col("width"), SURPLUS_FIELDS)
@@ -99,13 +122,14 @@ def split_lines(lines: DataFrame, extract: ExtractFormat, scratch: Scratch | Non
 
 def convert_lines(split: DataFrame, extract: ExtractFormat) -> DataFrame:
     """Give split lines the table's types, and set ``fault`` where a value breaks a constraint."""
-    table = extract.table
+    table, types = extract.table, dict(split.dtypes)
     values = {
         field.name: parse_as(F.col(field.name), field.type, extract.date_pattern)
+        if types[field.name] == "string"
+        else F.col(field.name).try_cast(field.type)
         for field in table.fields
-        if field.type != "string"
     }
-    codes = {name: normalize_code(F.col(name)) for name in extract.code_columns}
+    codes = {name: normalize_code(values[name]) for name in extract.code_columns}
     bad_code = _any(F.isnotnull(name) & code.isNull() for name, code in codes.items())
     broken = (
         F.when(_any(null_violations(table).values()), NULL_REQUIRED)
@@ -116,16 +140,29 @@ def convert_lines(split: DataFrame, extract: ExtractFormat) -> DataFrame:
     return typed.withColumn("fault", F.coalesce("fault", F.when(F.col("is_data"), broken))).drop("has_bad_code")
 
 
-def check_files(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> CheckedFiles:
+def check_files(
+    lines: DataFrame,
+    extract: ExtractFormat,
+    scratch: Scratch,
+    rules: RuleSet | None = None,
+    headers: DataFrame | None = None,
+) -> CheckedFiles:
     """Accept or reject each of the table's files. The result reads from ``scratch``.
 
     Where the table has a key, only a file's first line per key, as written, is kept. Two spellings of one key both
-    survive that and then reject the file.
+    survive that and then reject the file. The transforms of ``rules`` see the kept lines as text, beside columns of the
+    load's own that they must pass on; its validators see them converted.
     """
-    split = split_lines(lines, extract, scratch)
-    kept = scratch.keep(convert_lines(_first_line_per_key(split, extract.table), extract))
-
-    verdicts, seen = observed(_verdicts(kept, extract.table), files=F.count("*"), rejected=F.count("problem"))
+    texts = _first_line_per_key(split_lines(lines, extract, scratch, headers), extract.table)
+    if rules:
+        texts = _under_rules(scratch.keep(texts), extract.table, rules)
+    kept = scratch.keep(convert_lines(texts, extract))
+
+    verdicts = _verdicts(kept, extract.table)
+    if rules:
+        verdicts = _with_findings(verdicts, kept.where("is_data"), rules)
+    failures = F.sort_array(F.collect_set("failed_rule"))
+    verdicts, seen = observed(verdicts, files=F.count("*"), rejected=F.count("problem"), failures=failures)
     verdicts = scratch.keep(verdicts)
     files, rejected = seen.get["files"], seen.get["rejected"]
 
@@ -133,7 +170,7 @@ def check_files(lines: DataFrame, extract: ExtractFormat, scratch: Scratch) -> C
     if rejected:
         refused = verdicts.where(F.isnotnull("problem")).select("file_no")
         rows = lookup_join(rows, refused, ["file_no"], "left_anti")
-    return CheckedFiles(verdicts, rows, files - rejected, rejected)
+    return CheckedFiles(verdicts, rows, files - rejected, rejected, seen.get["failures"])
 
 
 def accepted_rows(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
@@ -141,38 +178,86 @@ def accepted_rows(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
     return extract.table.conform(check_files(lines, extract, Scratch(lines.sparkSession)).rows)
 
 
-def _sound_headers(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
+def _sound_headers(headers: DataFrame, extract: ExtractFormat) -> DataFrame:
     """Files whose header names only the table's columns, each once, with the position of every column or -1."""
     known = F.split(F.lit(" ".join(extract.table.columns)), " ")
     names = F.transform(split_fields(F.col("line_text"), extract.separator), lambda name: F.lower(F.trim(name)))
     positions = F.transform(known, lambda name: (F.array_position("fields", name) - 1).cast("int"))
     return (
-        with_fields(lines.where(F.col("line_no") == HEADER_LINE), names)
+        with_fields(headers, names)
         .where(F.array_size(F.array_intersect("fields", known)) == F.array_size("fields"))
         .select("file_no", F.array_size("fields").alias("width"), positions.alias("positions"))
     )
 
 
 def _first_line_per_key(split: DataFrame, table: TableSpec) -> DataFrame:
+    split = split.withColumn("digest", line_digest())
     if not table.key:
         return split.drop("table_name", "line_text").withColumn("lines_read", F.col("is_data").cast("bigint"))
     first = F.min_by(F.struct("line_no", "positions", *table.value_columns), "line_no").alias("first")
     groups = ["file_no", "is_data", "fault", *table.key]
-    reduced = split.groupBy(*groups).agg(first, F.count_if("is_data").alias("lines_read"))
-    return reduced.select(*groups, "lines_read", "first.*")
+    tallies = [F.count_if("is_data").alias("lines_read"), F.bit_xor("digest").alias("digest")]
+    return split.groupBy(*groups).agg(first, *tallies).select(*groups, "lines_read", "digest", "first.*")
+
+
+def _under_rules(texts: DataFrame, table: TableSpec, rules: RuleSet) -> DataFrame:
+    """Pass the sound data lines through the rules. What describes a file as delivered is tallied apart from them."""
+    values = F.struct(*table.columns)
+
+    def mark_changes(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("transformed", F.to_json(values) != F.col("written")).drop("written")
+
+    per_file = replace(
+        rules,
+        keys=["file_no", *rules.keys] if rules.keys else (),
+        order=[*rules.order, "line_no"],
+        transforms=[*rules.transforms, mark_changes],
+    )
+    data = texts.where("is_data AND fault IS NULL").drop("lines_read", "digest")
+    ruled = apply_rules(data.withColumn("written", F.to_json(values)), per_file)
+    tallies = texts.groupBy("file_no", "fault").agg(*_tallies(), F.min("line_no").alias("line_no"))
+    return union_all([ruled, tallies.withColumn("is_data", F.lit(False))])
+
+
+def _with_findings(verdicts: DataFrame, rows: DataFrame, rules: RuleSet) -> DataFrame:
+    """A file that cannot be parsed fails as such. Otherwise the validators speak before the table's constraints."""
+    failure = first_failure(rows, rules)
+    amount = F.lit(None) if rules.control_amount is None else rules.control_amount
+    found = F.struct(
+        failure.alias("failed_rule"),
+        F.count_if("transformed").alias("rows_transformed"),
+        F.sum(amount.cast(TOTAL)).alias("control_total"),
+    )
+    without_rows = F.lit(rows.limit(0).agg(failure).first()[0])
+    failed_rule = F.when(F.isnull("found"), without_rows).otherwise(F.col("found.failed_rule"))
+    findings = {name: F.col(f"found.{name}") for name in ("rows_transformed", "control_total")}
+    return (
+        verdicts.join(rows.groupBy("file_no").agg(found.alias("found")), "file_no", "left")
+        .withColumns({"failed_rule": F.when(F.col("is_parsed"), failed_rule), **findings})
+        .withColumn("problem", F.expr("coalesce('validator ' || failed_rule || ' failed', problem)"))
+        .drop("found")
+    )
+
+
+def _tallies() -> list[Column]:
+    return [F.sum("lines_read").alias("lines_read"), F.bit_xor("digest").alias("digest")]
 
 
 def _verdicts(kept: DataFrame, table: TableSpec) -> DataFrame:
     per_key = kept.groupBy("file_no", "fault", *table.key).agg(
-        F.sum("lines_read").alias("lines_read"),
-        F.count_if("is_data").alias("rows_kept"),
-        F.min("line_no").alias("line_no"),
+        *_tallies(), F.count_if("is_data").alias("rows_kept"), F.min("line_no").alias("line_no")
     )
     fault = F.coalesce("fault", F.when(F.lit(bool(table.key)) & (F.col("rows_kept") > 1), KEY_CLASH))
     problem = F.format_string("%s at line %d", fault, "line_no")
     first_problem = F.min_by(problem, F.when(fault.isNotNull(), F.col("line_no")))
     return per_key.groupBy("file_no").agg(
-        F.sum("lines_read").alias("lines_read"), F.sum("rows_kept").alias("rows_kept"), first_problem.alias("problem")
+        *_tallies(),
+        F.sum("rows_kept").alias("rows_kept"),
+        first_problem.alias("problem"),
+        (F.count_if(F.col("fault").isin(HEADER, SURPLUS_FIELDS)) == 0).alias("is_parsed"),
+        F.lit(None).cast("string").alias("failed_rule"),
+        F.lit(None).cast("bigint").alias("rows_transformed"),
+        F.lit(None).cast(TOTAL).alias("control_total"),
     )
 
 

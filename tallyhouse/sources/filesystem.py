@@ -24,6 +24,9 @@ class Location:
     def make_folder(self) -> None:
         self.filesystem.mkdirs(self.path)
 
+    def has_entries(self) -> bool:
+        return self.filesystem.listStatusIterator(self.path).hasNext()
+
     def names(self) -> list[str]:
         """What a folder holds, in order, without the hidden entries that Spark ignores too."""
         entries = (status.getPath().getName() for status in self.filesystem.listStatus(self.path))

@@ -1,4 +1,4 @@
-"""Read many small CSV files of undeclared character sets, each held as one row of bytes."""
+"""Read many small CSV files of differing character sets, each held as one row of bytes."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversions import parse_as
 from tallyhouse.functions.delimited import field_at, split_fields, split_records, with_fields
-from tallyhouse.functions.encodings import decode, detect_encoding
+from tallyhouse.functions.encodings import DETECTABLE, decode, detect_encoding
+from tallyhouse.schemas import EXTRACT_LINES
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.tablespec import TableSpec
 
-LARGE_FILE_BYTES = 256 * 1024
-
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder or glob as rows; a file's id is a hash of its path."""
@@ -21,19 +21,37 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_encoding(files: DataFrame) -> DataFrame:
-    return files.withColumn("encoding", detect_encoding(F.col("file_bytes")))
+def split_files(files: DataFrame, scratch: Scratch, separator: str = ",") -> DataFrame:
+    """Every ``record`` of the files, numbered from 0 for the header. An empty file has one row without a record.
+
+    A column ``charset`` names a file's ``encoding``; where it is absent or null, that is detected. The bytes are read
+    once and the records written to ``scratch``, from where many tasks share the parsing of a large file.
+    """
+    encoding, charsets = detect_encoding(F.col("file_bytes")), set(DETECTABLE)
+    if "charset" in files.columns:
+        encoding = F.coalesce("charset", encoding)
+        charsets.update(files.agg(F.collect_set("charset")).first()[0])
+    records = split_records(decode(F.col("file_bytes"), F.col("encoding"), sorted(charsets)), separator)
+    numbered = F.posexplode_outer(records).alias("record_no", "record")
+    return scratch.keep(files.withColumn("encoding", encoding).select("file_id", "file_name", "encoding", numbered))
+
+
+def file_encodings(records: DataFrame) -> DataFrame:
+    return records.where("record_no IS NULL OR record_no = 0").select("file_id", "file_name", "encoding")
 
 
-def read_records(files: DataFrame, columns: Sequence[str], separator: str = ",") -> DataFrame:
+def as_extract_lines(records: DataFrame, table: TableSpec) -> DataFrame:
+    """The records in the form that the loads take, with each file's id for its number."""
+    lines = records.dropna(subset="record").selectExpr("file_id AS file_no", "record_no + 1 AS line_no", "record")
+    return EXTRACT_LINES.conform(lines.withColumns({"table_name": F.lit(table.name), "line_text": F.col("record")}))
+
+
+def read_records(records: DataFrame, columns: Sequence[str], separator: str = ",") -> DataFrame:
     """Every record after a file's header, with its fields as text by position and its own number of fields, ``width``.
 
-    Empty and missing fields are null. The records of a large file are shared out among the tasks before parsing.
+    Empty and missing fields are null.
     """
-    is_large = F.length("file_bytes") > LARGE_FILE_BYTES
-    small, large = (_numbered_records(files.where(size), separator) for size in (~is_large, is_large))
-    records = small.union(large.repartition("file_id", "record_no"))
-    return with_fields(records, split_fields(F.col("record"), separator)).select(
+    return with_fields(records.where("record_no > 0"), split_fields(F.col("record"), separator)).select(
         "file_id",
         "file_name",
         F.col("record_no").cast("bigint"),
@@ -43,7 +61,7 @@ def read_records(files: DataFrame, columns: Sequence[str], separator: str = ",")
     )
 
 
-def read_typed_records(files: DataFrame, table: TableSpec, separator: str = ",") -> DataFrame:
+def read_typed_records(records: DataFrame, table: TableSpec, separator: str = ",") -> DataFrame:
     """Records in a table's types. ``problem`` says why one does not fit: its number of fields, or a bad value."""
     values = {field.name: parse_as(F.col(field.name), field.type) for field in table.fields if field.type != "string"}
     expected = len(table.fields)
@@ -51,10 +69,4 @@ def read_typed_records(files: DataFrame, table: TableSpec, separator: str = ",")
         F.when(F.col("width") != expected, F.format_string(f"%d fields instead of {expected}", "width")),
         *(F.when(F.isnotnull(name) & value.isNull(), f"unreadable {name}") for name, value in values.items()),
     )
-    return read_records(files, table.columns, separator).withColumns({**values, "problem": problem})
-
-
-def _numbered_records(files: DataFrame, separator: str) -> DataFrame:
-    records = split_records(decode(F.col("file_bytes"), F.col("encoding")), separator)
-    numbered = F.posexplode(records).alias("record_no", "record")
-    return with_encoding(files).select("file_id", "file_name", "encoding", numbered).where("record_no > 0")
+    return read_records(records, table.columns, separator).withColumns({**values, "problem": problem})

@@ -1,6 +1,7 @@
 """How a table's rows map to its stored partitions."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,21 @@ def stored_columns(table: TableSpec) -> dict[str, tuple[str, str]]:
     return {field.name: (field.type, field.name) for field in table.fields if field.name not in partitions} | partitions
 
 
-def partition_clause(table: TableSpec, partition: PartitionKey, joiner: str) -> str:
-    return joiner.join(f"{part.name} = {sql_string(value)}" for part, value in zip(table.partitions, partition))
+def in_partitions(table: TableSpec, partitions: Iterable[PartitionKey]) -> str:
+    """A condition on a stored table's partition columns, by which Spark skips all other partitions."""
+
+    def row(values: Iterable[str]) -> str:
+        return f"({', '.join(values)})"
+
+    def typed(key: PartitionKey) -> str:
+        return row(f"CAST({sql_string(value)} AS {part.type})" for part, value in zip(table.partitions, key))
+
+    wanted = [typed(key) for key in sorted(partitions)]
+    return f"{row(part.name for part in table.partitions)} IN {row(wanted)}" if wanted else "false"
+
+
+def partition_clause(table: TableSpec, partition: PartitionKey) -> str:
+    return ", ".join(f"{part.name} = {sql_string(value)}" for part, value in zip(table.partitions, partition))
 
 
 def sql_string(text: str) -> str:

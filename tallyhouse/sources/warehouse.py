@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
@@ -16,6 +17,7 @@ from tallyhouse.schemas import PROCESS_LOG
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.partitions import (
     PartitionKey,
+    in_partitions,
     partition_clause,
     partition_set,
     regrouped,
@@ -33,7 +35,7 @@ class Warehouse:
 
     Tables are written by dynamic partition overwrite: Spark stages the new files and swaps them in only
     when every task has succeeded, so a failed write changes nothing and a job may read the table that it replaces.
-    A table must have one writer at a time.
+    A table must have one writer at a time. The catalog manages the tables: dropping one drops its rows.
 
     ``base`` names a folder of existing tables. Such a table is read in place until a job first changes it; from then
     on the warehouse has its own copy. The base folder is never written. ``prefix`` goes before the namespaces' names
@@ -48,6 +50,7 @@ class Warehouse:
         self.audit = AuditLog(spark, layered_path(self.root, PROCESS_LOG))
         self.progress = Progress(spark, f"{self.root}/logs/progress")
         self._declared: set[str] = set()
+        self._declaring = threading.Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession, base: str | None = None) -> Warehouse:
@@ -61,9 +64,10 @@ class Warehouse:
     def declare(self, *tables: TableSpec) -> None:
         """Create namespaces and typed tables if they are absent, picking up any files from earlier sessions."""
         for table in tables:
-            if self.name_of(table) not in self._declared:
-                self._create(table)
-                self._declared.add(self.name_of(table))
+            with self._declaring:
+                if self.name_of(table) not in self._declared:
+                    self._create(table)
+                    self._declared.add(self.name_of(table))
 
     def read(self, table: TableSpec) -> DataFrame:
         if self._reads_base(table):
@@ -74,10 +78,14 @@ class Warehouse:
         return self.spark.table(self.name_of(table)).selectExpr(*table.columns)
 
     def read_partitions(self, table: TableSpec, partitions: Iterable[PartitionKey]) -> DataFrame:
-        self.clone(table)
-        wanted = self.partitions(table).intersection(partitions)
-        condition = " OR ".join(f"({partition_clause(table, key, ' AND ')})" for key in sorted(wanted)) or "false"
-        return self.spark.table(self.name_of(table)).where(condition).selectExpr(*table.columns)
+        if self._reads_base(table):
+            stored = self.read(table).withColumns({part.name: F.expr(part.expression) for part in table.partitions})
+        else:
+            self.declare(table)
+            stored = self.spark.table(self.name_of(table))
+            # Told that a table is empty, Spark leaves out every join with it.
+            partitions = partitions if Location(self.spark, layered_path(self.root, table)).has_entries() else ()
+        return stored.where(in_partitions(table, partitions)).selectExpr(*table.columns)
 
     def partitions(self, table: TableSpec) -> set[PartitionKey]:
         """The partitions that the warehouse's own copy of a table has."""
@@ -103,15 +111,30 @@ class Warehouse:
         """Replace the partitions that the rows fall in, empty the rest of ``partitions`` and leave all others alone."""
         self.clone(table)
         listed = set(partitions)
-        return self._overwrite(table, rows, self.partitions(table) & listed, len(listed))
-
-    def upsert(self, table: TableSpec, batch: DataFrame, provided: Callable[[str], Column] | None = None) -> None:
-        """Merge a batch with one row per key into the table, rewriting only the partitions that its keys fall in."""
+        return self._overwrite(table, rows, listed, len(listed))
+
+    def drop_partitions(self, table: TableSpec, partitions: Iterable[PartitionKey]) -> None:
+        """Empty any number of partitions with one statement and no Spark job."""
+        if clauses := ", ".join(f"PARTITION ({partition_clause(table, key)})" for key in sorted(partitions)):
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {clauses}")
+
+    def upsert(
+        self,
+        table: TableSpec,
+        batch: DataFrame,
+        provided: Callable[[str], Column] | None = None,
+        touched: set[PartitionKey] | None = None,
+    ) -> None:
+        """Merge a batch with one row per key into the table, rewriting only the partitions that its keys fall in.
+
+        A caller who knows these ``touched`` partitions saves a pass over the batch.
+        """
         if self._reads_base(table):
             self.replace(table, upsert(self.read(table), batch, table.key, provided))
         else:
-            stored = self.read_partitions(table, touched_partitions(table, batch))
-            self.replace_partitions(table, upsert(stored, batch, table.key, provided))
+            touched = touched_partitions(table, batch) if touched is None else touched
+            merged = upsert(self.read_partitions(table, touched), batch, table.key, provided)
+            self.replace_partitions(table, merged, touched)
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as a table with the result's own columns, and return it as read back."""
@@ -131,33 +154,33 @@ class Warehouse:
         return in_base and not self._has_own(table)
 
     def _create(self, table: TableSpec) -> None:
-        name, folder = self.name_of(table), layered_path(self.root, table)
+        """Spark will not create a managed table over existing files, so it is created aside and then pointed there."""
+        name, folder, aside = self.name_of(table), layered_path(self.root, table), f"{self.root}/_new/{table.layer}"
         if self.spark.catalog.tableExists(name):
-            self._check_location(name, folder)
+            self._check_location(name, folder, f"{aside}/{table.name}")
         columns = ", ".join(f"{column} {data_type}" for column, (data_type, _) in stored_columns(table).items())
         layout = ", ".join(part.name for part in table.partitions)
-        layer_folder = sql_string(f"{self.root}/{table.layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {layer_folder}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION {sql_string(aside)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({layout}) LOCATION {sql_string(folder)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({layout})"
         )
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(folder)}")
         if Location(self.spark, folder).exists():
             self.spark.catalog.recoverPartitions(name)
         else:
             Location(self.spark, folder).make_folder()
 
-    def _check_location(self, name: str, folder: str) -> None:
+    def _check_location(self, name: str, *folders: str) -> None:
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-        if Location(self.spark, details["Location"]).absolute() != folder:
+        if Location(self.spark, details["Location"]).absolute() not in folders:
             raise ValueError(f"{name} already stands for {details['Location']}; give this warehouse a prefix")
 
     def _overwrite(
         self, table: TableSpec, rows: DataFrame, outdated: set[PartitionKey], expected_partitions: int = 0
     ) -> int:
         count, written = self._insert(table, rows, overwrite=True, expected_partitions=expected_partitions)
-        for partition in sorted(outdated - written):
-            self._empty_partition(table, partition)
+        self.drop_partitions(table, outdated - written)
         return count
 
     def _insert(
@@ -175,11 +198,3 @@ class Warehouse:
             self.progress.record(f"written/{table.name}")
         metrics = seen.get
         return metrics["rows"], set(map(tuple, metrics["partitions"]))
-
-    def _empty_partition(self, table: TableSpec, partition: PartitionKey) -> None:
-        """A dynamic overwrite passes over a partition for which it has no rows; naming the partition empties it."""
-        name, clause = self.name_of(table), partition_clause(table, partition, ", ")
-        data_types = [data_type for data_type, _ in stored_columns(table).values()][: -len(table.partitions)]
-        nothing = ", ".join(f"CAST(NULL AS {data_type})" for data_type in data_types)
-        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({clause}) SELECT {nothing} WHERE false")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({clause})")

@@ -5,19 +5,22 @@ keep their history in Parquet instead, where it can grow without bound and only
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import union_all
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.partitions import PartitionKey, partition_set
-from tallyhouse.sources.scratch import Scratch, observed
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.journal import SECTION, Journal
-from tallyhouse.tablespec import TableSpec
+from tallyhouse.streaming.journal import ENTRY, journal_table, record_batch
+from tallyhouse.tablespec import WHOLE, TableSpec, by_day
+
+SECTION = "journal_section"
 
 
 class StreamJob(ABC):
@@ -40,6 +43,11 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. After a stop Spark presents the last batch again, which must then change nothing."""
 
+    def check_replay(self) -> None:
+        """Raise if delivering the stored input tables would count their rows a second time."""
+        if Location(self.warehouse.spark, f"{self.folder}/checkpoint/offsets/0").exists():
+            raise ValueError(f"the stream of {self.table.name} has already been started")
+
     def start(self, inbox: str, **trigger: object) -> StreamingQuery:
         """Run until stopped, resuming from the checkpoint; ``trigger`` is passed on to the stream's writer."""
         reader = self.warehouse.spark.readStream
@@ -60,6 +68,30 @@ class StreamJob(ABC):
                 self.process(batch, batch_id)
 
 
+class MergingJob(StreamJob):
+    """Adds each batch to the rows of a keyed ``state`` table, and so needs no history.
+
+    The changed rows are stored before any is applied. A batch that is presented again applies the same rows once more
+    instead of being added a second time.
+    """
+
+    state: TableSpec
+
+    @abstractmethod
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The rows of the state that the batch adds or alters, with their new values."""
+
+    def apply(self, changes: DataFrame) -> None:
+        self.warehouse.upsert(self.state, changes)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        prepared = replace(self.state.renamed("stg", f"{self.state.name}_changes"), partitions=(WHOLE,))
+        if self.warehouse.progress.get(f"streams/{prepared.name}") != str(batch_id):
+            self.warehouse.replace(prepared, self.changes(batch))
+            self.warehouse.progress.record(f"streams/{prepared.name}", batch_id)
+        self.apply(self.warehouse.read(prepared))
+
+
 @dataclass(frozen=True)
 class Reach:
     """What a batch can change: ``rows`` of the table, which lie in ``partitions`` and come from ``journal`` rows."""
@@ -72,9 +104,8 @@ class Reach:
 class JournalledJob(StreamJob):
     """Adds a summary of each batch to a journal, then rebuilds from it those rows of the table that the batch affects.
 
-    ``section`` is an SQL expression, such as the business day, that journal and table share and that decides a row's
-    partition. Only the sections that a batch touches are read. Within them only the batch's ``keys`` are rebuilt, as
-    long as these are few enough to broadcast; shuffling the sections just to filter them would save nothing.
+    ``section`` is an SQL expression for a date, such as the business day, that journal and table share and that decides
+    a row's partition. Only the sections that a batch touches are read, and within them only its ``keys`` are rebuilt.
     """
 
     section: str
@@ -93,20 +124,19 @@ class JournalledJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         summary = self.summarize(batch).withColumn(SECTION, F.expr(self.section))
-        summary, seen = observed(summary, sections=F.collect_set(SECTION), partitions=partition_set(self.table))
-        journal = Journal(self.warehouse.spark, f"{self.folder}/journal", summary.schema)
-        journal.record(batch_id, summary)
-        touched = seen.get
-        if touched["sections"]:
-            entry = journal.entry(batch_id)
-            reach = self.reach(entry, touched["sections"], set(map(tuple, touched["partitions"])))
-            self._rebuild(reach, journal.through(batch_id), entry if batch_id else None)
-
-    def _rebuild(self, reach: Reach, journal: DataFrame, entry: DataFrame | None) -> None:
-        """``entry`` is the batch's part of the journal, unless that is all of it."""
+        journal = journal_table(TableSpec.describing("stg", f"{self.table.name}_journal", summary), by_day(SECTION))
+        record_batch(self.warehouse, journal, batch_id, summary)
+        entry = self.warehouse.read(journal).where(F.col(ENTRY) == batch_id)
+        sections, partitions = entry.agg(F.collect_set(SECTION), partition_set(self.table)).first()
+        if sections:
+            reach = self.reach(entry, sections, set(map(tuple, partitions)))
+            self._rebuild(reach, self.warehouse.read(journal).drop(ENTRY), entry)
+
+    def _rebuild(self, reach: Reach, journal: DataFrame, entry: DataFrame) -> None:
         history = journal.where(reach.journal)
         stored = self.warehouse.read_partitions(self.table, reach.partitions)
-        if self.keys and entry is not None and fits_broadcast(keys := entry.select(*self.keys).distinct()):
+        if self.keys:
+            keys = entry.select(*self.keys).distinct()
             history = lookup_join(history, keys, self.keys, "left_semi", null_safe=True)
             unchanged = lookup_join(stored, keys, self.keys, "left_anti", where=reach.rows, null_safe=True)
         else:

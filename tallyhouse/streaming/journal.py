@@ -1,52 +1,40 @@
-"""A streaming job's history: what each batch contributed, kept as Parquet."""
+"""A streaming job's history: what each batch contributed, kept as a table."""
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SECTION = "_section"
-BATCHES_PER_VOLUME = 200
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.tablespec import Field, Partition, TableSpec, by_value
 
+ENTRY = "journal_entry"
+ENTRIES_PER_SECTION = 16
 
-@dataclass(frozen=True)
-class Journal:
-    """One entry per batch, so a batch that is presented again replaces its own entry and counts once.
 
-    Every so many entries are bound into a volume that is read in their place, which keeps a long-running job from
-    opening ever more small files. Rows are sorted by section, so a read of a few sections skips the rest.
-    """
-
-    spark: SparkSession
-    folder: str
-    schema: StructType
-
-    def record(self, batch_id: int, rows: DataFrame) -> None:
-        self._write(rows, self._entry_path(batch_id))
-        volume, place = divmod(batch_id, BATCHES_PER_VOLUME)
-        if place == BATCHES_PER_VOLUME - 1:
-            self._write(self._read(self._loose_paths(batch_id)).hint("rebalance", SECTION), self._volume_path(volume))
-
-    def entry(self, batch_id: int) -> DataFrame:
-        return self._read([self._entry_path(batch_id)])
+def journal_table(table: TableSpec, section: Partition) -> TableSpec:
+    """A table that is partitioned by section, such as the business day, and within that by entry."""
+    entry = Field(ENTRY, "bigint")
+    return replace(table, fields=(*table.fields, entry), partitions=(section, by_value(entry.name, entry.type)))
 
-    def through(self, batch_id: int) -> DataFrame:
-        """The rows of a batch and of all before it."""
-        volumes = [self._volume_path(volume) for volume in range(batch_id // BATCHES_PER_VOLUME)]
-        return self._read(volumes + self._loose_paths(batch_id))
 
-    def _loose_paths(self, batch_id: int) -> list[str]:
-        return [self._entry_path(earlier) for earlier in range(batch_id - batch_id % BATCHES_PER_VOLUME, batch_id + 1)]
+def record_batch(warehouse: Warehouse, journal: TableSpec, batch_id: int, rows: DataFrame) -> None:
+    """Write a batch as an entry of its own, which it replaces if it is presented again, and so counts once.
 
-    def _entry_path(self, batch_id: int) -> str:
-        return f"{self.folder}/entry-{batch_id}"
-
-    def _volume_path(self, volume: int) -> str:
-        return f"{self.folder}/volume-{volume}"
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str) -> None:
-        rows.sortWithinPartitions(SECTION).write.mode("overwrite").parquet(path)
+    Once a section has many earlier entries they are bound into one, numbered minus the current batch. Partitions and
+    files thus grow with the sections and not with the batches.
+    """
+    warehouse.replace_partitions(journal, rows.withColumn(ENTRY, F.lit(batch_id)))
+    if batch_id < ENTRIES_PER_SECTION:
+        return
+    stored = warehouse.partitions(journal)
+    earlier = {(section, entry) for section, entry in stored if abs(int(entry)) != batch_id}
+    # These were bound by this very batch just before it was stopped.
+    already_bound = {(section, entry) for section, entry in earlier if (section, str(-batch_id)) in stored}
+    warehouse.drop_partitions(journal, already_bound)
+
+    entries = Counter(section for section, _ in earlier - already_bound)
+    if crowded := {(section, entry) for section, entry in earlier if entries[section] >= ENTRIES_PER_SECTION}:
+        bound = warehouse.read_partitions(journal, crowded).withColumn(ENTRY, F.lit(-batch_id))
+        warehouse.replace_partitions(journal, bound, crowded)

@@ -2,43 +2,65 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.money import SUBTOTAL, TOTAL, subtotal
+from tallyhouse.functions.money import SUBTOTAL, TOTAL, or_zero, subtotal
 from tallyhouse.marts.dimensions import sided_accounts
 from tallyhouse.marts.legs import daily_movements
 from tallyhouse.marts.turnover import value_movements
-from tallyhouse.operators.ordered import so_far
-from tallyhouse.periods import ONE_DAY, YEAR_TO_DATE
+from tallyhouse.operators.merge import union_all
+from tallyhouse.operators.ordered import before, so_far
+from tallyhouse.periods import ONE_DAY, YEAR_TO_DATE, distinct_days
+from tallyhouse.plans.finished_days import FinishedDays
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, RATES, SNAPSHOTS, TURNOVER
+from tallyhouse.sources.partitions import touched_partitions
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.jobs import JournalledJob
-from tallyhouse.tablespec import Field, TableSpec, by_hash, by_month, by_value, fields_of
+from tallyhouse.streaming.jobs import JournalledJob, MergingJob
+from tallyhouse.streaming.journal import journal_table, record_batch
+from tallyhouse.tablespec import Field, Partition, TableSpec, by_day, by_hash, by_month, fields_of
 
+_ACCOUNT_SHARD = by_hash("account_rk", shards=16)
+# Every account has a row on this last of all days, so that its summary of the earlier ones covers all its postings.
+_END_OF_TIME = f"DATE'{date.max}'"
+_EXTREME = f"struct<change:{SUBTOTAL},on_date:date>"
 
-class TurnoverStream(JournalledJob):
-    """The turnover mart. Rubles are worked out from a day's whole sum, so they are rounded once, not per batch.
 
-    A day is rebuilt from streamed postings alone, so replay the stored postings before the first live delivery.
+class TurnoverStream(MergingJob):
+    """The turnover mart, as filled so far, plus the arriving postings.
+
+    Rubles are worked out from a day's whole sum, so they are rounded once, not per batch. Balances count as unfinished
+    from a batch's first day on. Recomputing a day from the posting table replaces what the stream has added to it.
     """
 
     inputs = (POSTINGS,)
-    table = TURNOVER
-    section = "on_date"
+    table = state = TURNOVER
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return daily_movements(batch).drop("credit_legs", "debit_legs")
+    def check_replay(self) -> None:
+        super().check_replay()
+        if not self.warehouse.read(TURNOVER).isEmpty():
+            raise ValueError("the turnover mart already holds stored postings; start its stream without a replay")
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        amounts = ["credit_amount", "debet_amount"]
+        moves = self.scratch.keep(daily_movements(batch))
+        stored = self.warehouse.read_partitions(TURNOVER, touched_partitions(TURNOVER, moves))
+        both = moves.join(stored.select(*TURNOVER.key, F.struct(*amounts).alias("stored")), list(TURNOVER.key), "left")
+        sums = both.withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in amounts})
+        return value_movements(sums, self.warehouse.read(SNAPSHOTS), self.warehouse.read(RATES))
+
+    def apply(self, changes: DataFrame) -> None:
+        FinishedDays(self.warehouse.progress).withdraw(distinct_days(changes, "on_date"))
+        super().apply(changes)
 
-    def finish(self, history: DataFrame) -> DataFrame:
-        sums = (subtotal(name).alias(name) for name in ("credit_amount", "debet_amount"))
-        movements = history.groupBy(*TURNOVER.key).agg(*sums)
-        return value_movements(movements, self.warehouse.read(SNAPSHOTS), self.warehouse.read(RATES))
 
+class BalanceStream(MergingJob):
+    """Each active or passive account's current balance, and its lowest at the end of a day with postings.
 
-class BalanceStream(JournalledJob):
-    """Each active or passive account's current balance, and its lowest at the end of a day with postings."""
+    The state has a row per account and day with postings, which also sums up all ``earlier`` days. A batch therefore
+    reads only the days from its own first one on, and only the shards of its accounts, however long the history is.
+    """
 
     inputs = (POSTINGS,)
     table = TableSpec(
@@ -53,44 +75,83 @@ class BalanceStream(JournalledJob):
             Field("lowest_date", "date"),
         ),
         key=("account_rk",),
-        partitions=(by_hash("account_rk", shards=8),),
+        partitions=(_ACCOUNT_SHARD,),
+    )
+    state = TableSpec(
+        "stg",
+        "account_days",
+        (
+            *fields_of("bigint", "account_rk", "legs"),
+            Field("on_date", "date"),
+            Field("net_debit", SUBTOTAL),
+            Field(
+                "earlier",
+                f"struct<legs:bigint,net_debit:{SUBTOTAL},last_day:date,if_active:{_EXTREME},if_passive:{_EXTREME}>",
+            ),
+        ),
+        key=("account_rk", "on_date"),
+        partitions=(
+            by_day("on_date"),
+            Partition(_ACCOUNT_SHARD.name, "int", f"IF(on_date = {_END_OF_TIME}, {_ACCOUNT_SHARD.expression}, 0)"),
+        ),
     )
-    section = table.partitions[0].expression
-    keys = table.key
 
     def __init__(self, warehouse: Warehouse, since: date = YEAR_TO_DATE.first):
         super().__init__(warehouse)
         self.since = since
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return daily_movements(batch.where(F.col("oper_date") >= self.since)).selectExpr(
-            "account_rk", "on_date", "credit_legs + debit_legs AS legs", "debet_amount - credit_amount AS net_debit"
+    def changes(self, batch: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("account_rk").orderBy("on_date")
+        all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        close = or_zero("unread.net_debit") + F.sum("net_debit").over(so_far(in_order)).cast(SUBTOTAL)
+
+        def lowest(side: str, change: Column) -> Column:
+            return F.least(f"unread.{side}", F.min(F.struct(change, "on_date").cast(_EXTREME)).over(before(in_order)))
+
+        earlier = F.struct(
+            or_zero("unread.legs") + or_zero(F.sum("legs").over(before(in_order))),
+            F.col("close") - F.col("net_debit"),
+            F.coalesce(F.lag("on_date").over(in_order), "unread.last_day"),
+            lowest("if_active", F.col("close")),
+            lowest("if_passive", -F.col("close")),
         )
+        days = self._affected_days(batch).withColumn("unread", F.first("earlier", ignorenulls=True).over(all_days))
+        return days.withColumn("close", close).withColumn("earlier", earlier)
 
-    def finish(self, history: DataFrame) -> DataFrame:
+    def apply(self, changes: DataFrame) -> None:
+        super().apply(changes)
         accounts = sided_accounts(self.warehouse.read(ACCOUNTS), self.warehouse.read(SNAPSHOTS), self.since - ONE_DAY)
-        net_debit = F.sum("net_debit").over(so_far(Window.partitionBy("account_rk").orderBy("on_date"))).cast(SUBTOTAL)
-        lowest = F.min(F.struct("close", "on_date"))
-        return (
-            history.groupBy("account_rk", "on_date")
-            .agg(F.sum("legs").alias("legs"), F.sum("net_debit").alias("net_debit"))
-            .withColumn("net_debit", net_debit)
-            .join(accounts, "account_rk")
-            .withColumn("close", F.expr("opening + IF(sign > 0, net_debit, -net_debit)"))
-            .groupBy("account_rk")
-            .agg(
-                F.max_by("close", "on_date").alias("balance"),
-                F.sum("legs").alias("legs"),
-                F.max("on_date").alias("last_oper_date"),
-                lowest["close"].alias("lowest_close"),
-                lowest["on_date"].alias("lowest_date"),
-            )
+        totals = changes.where(f"on_date = {_END_OF_TIME}").select("account_rk", "earlier.*")
+        sided = totals.join(accounts, "account_rk").withColumn("lowest", F.expr("IF(sign > 0, if_active, if_passive)"))
+        balances = sided.selectExpr(
+            "account_rk",
+            "opening + IF(sign > 0, net_debit, -net_debit) AS balance",
+            "legs",
+            "last_day AS last_oper_date",
+            "opening + lowest.change AS lowest_close",
+            "lowest.on_date AS lowest_date",
+        )
+        self.warehouse.upsert(self.table, self.scratch.keep(self.table.conform(balances)))
+
+    def _affected_days(self, batch: DataFrame) -> DataFrame:
+        """The new totals of the batch's accounts on all days from its first one on, with the old summaries."""
+        moves = daily_movements(batch.where(F.col("oper_date") >= self.since)).selectExpr(
+            "account_rk", "on_date", "credit_legs + debit_legs AS legs", "debet_amount - credit_amount AS net_debit"
+        )
+        moves = self.scratch.keep(moves)
+        ends = moves.selectExpr("account_rk", f"{_END_OF_TIME} AS on_date", "0L AS legs")
+        touched = touched_partitions(self.state, union_all([moves, ends]))
+        first_day = min((day for day, _ in touched), default=str(date.max))
+        later = {key for key in self.warehouse.partitions(self.state) if first_day <= key[0] < str(date.max)}
+        stored = self.warehouse.read_partitions(self.state, touched | later).join(moves, "account_rk", "left_semi")
+        days = union_all([stored, moves, ends]).repartition("account_rk").groupBy(*self.state.key)
+        return days.agg(
+            F.sum("legs").alias("legs"), subtotal("net_debit").alias("net_debit"), F.max("earlier").alias("earlier")
         )
 
 
 def _route(name: str) -> TableSpec:
-    fields = (*POSTINGS.fields, Field("batch_id", "bigint"))
-    return TableSpec("stg", name, fields, partitions=(by_value("batch_id", "bigint"),))
+    return journal_table(POSTINGS.renamed("stg", name, Field("batch_id", "bigint")), by_day("oper_date"))
 
 
 LATE_POSTINGS, OTHER_POSTINGS = _route("late_postings"), _route("other_postings")
@@ -119,8 +180,8 @@ class LatePostingStream(JournalledJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = F.datediff(utc_date("received_at"), "oper_date")
         timed = batch.withColumns({"delay": delay, "batch_id": F.lit(batch_id)})
-        self.warehouse.replace_partitions(LATE_POSTINGS, timed.where("delay > 0"))
-        self.warehouse.replace_partitions(OTHER_POSTINGS, timed.where("delay <= 0 OR delay IS NULL"))
+        record_batch(self.warehouse, LATE_POSTINGS, batch_id, timed.where("delay > 0"))
+        record_batch(self.warehouse, OTHER_POSTINGS, batch_id, timed.where("delay <= 0 OR delay IS NULL"))
         super().process(timed, batch_id)
 
     def summarize(self, batch: DataFrame) -> DataFrame:

@@ -12,18 +12,14 @@ from tallyhouse.sources.extracts import CORE_EXTRACTS, check_files
 from tallyhouse.sources.partitions import touched_partitions
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import JournalledJob, StreamJob
-from tallyhouse.tablespec import Field, Partition, TableSpec, by_value, fields_of
-
-STREAMED_FILES = TableSpec(
-    "logs",
-    "streamed_account_files",
-    (
-        *fields_of("bigint", "file_no", "lines_read", "rows_kept"),
-        *fields_of("string", "status", "problem"),
-        Field("batch_id", "bigint"),
-    ),
-    partitions=(by_value("batch_id", "bigint"),),
+from tallyhouse.streaming.journal import journal_table, record_batch
+from tallyhouse.tablespec import WHOLE, Field, Partition, TableSpec, fields_of
+
+_VERDICT = (
+    *fields_of("bigint", "batch_id", "file_no", "lines_read", "rows_kept"),
+    *fields_of("string", "status", "problem"),
 )
+STREAMED_FILES = journal_table(TableSpec("logs", "streamed_account_files", _VERDICT), WHOLE)
 
 
 class AccountExtractStream(StreamJob):
@@ -53,7 +49,7 @@ class AccountExtractStream(StreamJob):
             self.warehouse.replace_partitions(self.table, newest)
         status = F.when(F.isnull("problem"), COMPLETED).otherwise(FAILED)
         verdicts = files.verdicts.withColumns({"status": status, "batch_id": F.lit(batch_id)})
-        self.warehouse.replace_partitions(STREAMED_FILES, verdicts)
+        record_batch(self.warehouse, STREAMED_FILES, batch_id, verdicts)
 
 
 class LoanMartStream(JournalledJob):

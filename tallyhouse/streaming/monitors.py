@@ -16,8 +16,8 @@ from tallyhouse.operators.ordered import expand_range, so_far
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, PROCESS_LOG
 from tallyhouse.sources.partitions import PartitionKey, partition_key
-from tallyhouse.streaming.jobs import JournalledJob, Reach
-from tallyhouse.tablespec import Field, TableSpec, by_month, fields_of
+from tallyhouse.streaming.jobs import SECTION, JournalledJob, Reach
+from tallyhouse.tablespec import Field, TableSpec, by_day, by_month, fields_of
 
 
 class RepeatAlertStream(JournalledJob):
@@ -28,7 +28,7 @@ class RepeatAlertStream(JournalledJob):
         "dm",
         "repeat_alerts",
         (*POSTINGS.fields, Field("previous_received_at", "timestamp"), Field("identity_hash", "bigint")),
-        partitions=(by_month("oper_date"),),
+        partitions=(by_day("oper_date"),),
     )
     section = "oper_date"
     keys = ("identity_hash",)
@@ -141,8 +141,8 @@ class SessionStream(JournalledJob):
         months = {month for month in self.warehouse.partitions(self.table) if month >= partition_key(first_month)}
         stored_start = self.warehouse.read_partitions(self.table, months).where(still_open).agg(earliest).first()[0]
         # A session with too few postings to be stored cannot have begun long before it ended.
-        start = min(stored_start or open_since, open_since - self.min_postings * gap)
-        return Reach(months, still_open, F.col("last_received_at") >= F.timestamp_micros(F.lit(start)))
+        start = f"timestamp_micros({min(stored_start or open_since, open_since - self.min_postings * gap)})"
+        return Reach(months, still_open, F.expr(f"{SECTION} >= {utc_date_sql(start)} AND last_received_at >= {start}"))
 
     def finish(self, history: DataFrame) -> DataFrame:
         totals = [

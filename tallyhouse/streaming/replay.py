@@ -9,6 +9,7 @@ from tallyhouse.tablespec import TableSpec
 
 def replay(job: StreamJob, inbox: str, deliveries: int = 3) -> None:
     """Deliver every row of the job's input tables once, in no particular order, draining after each delivery."""
+    job.check_replay()
     spark = job.warehouse.spark
     for source in job.inputs:
         rows = job.warehouse.read(source)

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
@@ -33,6 +34,8 @@ AS_ON_A_CLUSTER = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -103,8 +106,17 @@ def audit_trail(warehouse, table_name: str) -> list[tuple[str, str]]:
     return [(status, message) for _, name, status, message in events if name == table_name]
 
 
+def published(warehouse, name: str) -> DataFrame:
+    """A table that a job has stored beside its result, by layer and name."""
+    return warehouse.spark.table(f"{warehouse.prefix}{name}").drop("storage_part")
+
+
+def table_folder(warehouse, table: TableSpec) -> Path:
+    return Path(urlparse(warehouse.root).path, table.layer, table.name)
+
+
 def data_files(warehouse, table: TableSpec) -> set[str]:
-    folder = Path(urlparse(warehouse.root).path, table.layer, table.name)
+    folder = table_folder(warehouse, table)
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
 
 

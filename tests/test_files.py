@@ -2,6 +2,7 @@ import codecs
 import csv
 import io
 import os
+import random
 import re
 from collections import defaultdict
 from contextlib import suppress
@@ -11,17 +12,20 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tallyhouse.plans.bulk_copy import copy_csv, copy_landing_files
+from tallyhouse.plans.loan_chain import stage_landing_files
 from tallyhouse.plans.queries import copy_deal_files, mixed_encoding_scan
 from tallyhouse.plans.report_files import export_report, import_report
 from tallyhouse.schemas import DEALS, LANDING_FILES, PRODUCTS, REPORT, REPORT_COPY
-from tallyhouse.sources.csv_files import export_file, read_csv, read_extract_lines
-from tallyhouse.sources.landing import LARGE_FILE_BYTES, read_landing_folder
+from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.extract_files import read_extract_lines
+from tallyhouse.sources.landing import read_landing_folder
 from tests.support import (
     arrow_table,
     assert_same_rows,
     audit_trail,
     frame,
     plain,
+    published,
     sample_dir,
     session_settings,
     stored_rows,
@@ -64,7 +68,7 @@ def landing_dir(request, tmp_path):
     # Made up for the test: one text in every encoding, then files that are empty, cut off, large or damaged.
     contents = [mark + DEAL_TEXT.encode(name) for name, mark in [*MARKS.items(), ("utf-8", b""), ("cp1251", b"")]]
     contents += [b"", b"header", contents[1][:-1], DEAL_TEXT.encode("cp1251").replace(b"N1", b"\x98")]
-    contents.append((DEAL_TEXT + DEAL_TEXT[10:] * (LARGE_FILE_BYTES // 50)).encode("cp1251"))
+    contents.append((DEAL_TEXT + DEAL_TEXT[10:] * 5000).encode("cp1251"))
     damage = [("01-31", "02-31"), ("01-31", "1-31"), (",,\n", ",\n"), (",,\n", ",,,"), (",2,", ",NA,"), (",2,", ", ,")]
     contents += [(DEAL_TEXT + DEAL_TEXT[10:].replace(*change)).encode() for change in damage]
     return write_tables(
@@ -115,7 +119,7 @@ def test_extract_lines_keep_their_order_across_splits_and_encodings(spark, tmp_p
     ]
 
 
-@pytest.mark.parametrize("encoding", ["UTF-8", "windows-1251", "UTF-16LE"])
+@pytest.mark.parametrize("encoding", ["UTF-8", "windows-1251", "KOI8-R", "UTF-16LE"])
 def test_csv_is_read_in_a_declared_encoding(spark, tmp_path, encoding):
     (tmp_path / "codes.csv").write_bytes('код;name\n036;"Доллар; ""А"""\n'.encode(encoding))
     rows = read_csv(spark, str(tmp_path), encoding=encoding)
@@ -149,6 +153,49 @@ def test_a_report_survives_export_and_import(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.read(REPORT_COPY), rows.union(rows.replace("00417", "00418")))
 
 
-def test_a_large_table_is_not_exported_as_one_file(spark, tmp_path):
-    with pytest.raises(ValueError, match="too many"):
-        export_file(spark.range(11), str(tmp_path / "numbers.csv"), max_rows=10)
+def test_a_report_is_imported_by_column_name_and_refused_without_one(warehouse, tmp_path):
+    path, values = tmp_path / "report.csv", ["2018-01-01", "2018-01-31", "А", "00417", "П", *map(str, range(24))]
+    path.write_text(f"{';'.join(REPORT.columns[::-1]).upper()}\n{';'.join(values[::-1])}\n")
+    import_report(warehouse, str(path))
+    path.write_text(f"{';'.join(REPORT.columns[:-1])}\n{';'.join(values[:-1])}\n")
+    with pytest.raises(ValueError, match="header"):
+        import_report(warehouse, str(path))
+    assert plain(warehouse.read(REPORT_COPY)) == [(*values[:5], *range(24))]
+
+
+def test_quoted_line_breaks_survive_across_splits(spark, tmp_path):
+    generator = random.Random(0)
+    fields = ["a", "", '5" disk', '"b,c"', '"one\r\ntwo"', '"\n\n"', '"""\n,"""', '"' + "Заём\n" * 200 + '"']
+    records = [",".join(generator.choices(fields, weights=[9, 9, 9, 9, 9, 9, 9, 1], k=3)) for _ in range(200)]
+    (tmp_path / "deals.csv").write_bytes("\r\n".join(records).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        read = plain(read_extract_lines(spark, str(tmp_path), "some_table", ","), "line_no", "line_text")
+    assert [text for _, text in read] == records
+
+
+def test_only_a_bad_byte_in_the_first_ten_kibibytes_changes_the_encoding(spark, tmp_path):
+    # Made up for the test: UTF-8 files with one bad byte, which is the last one sniffed or the first beyond.
+    sound = ("Счёт\n" * 1137).encode() + b"123456"
+    for age, filler in enumerate([b"", b"7"]):
+        (path := tmp_path / f"{age}.csv").write_bytes(sound + filler + b"\xff\n")
+        os.utime(path, (age + 1, age + 1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        lines = read_extract_lines(spark, str(tmp_path), "some_table").where("line_no > 1136")
+    expected = ["Счёт".encode().decode("cp1251"), "123456я", "Счёт", "1234567\ufffd"]
+    assert len(sound) == 10_239 and [row[-1] for row in plain(lines)] == expected
+
+
+def test_a_named_character_set_overrides_detection(spark, warehouse, tmp_path):
+    text = 'deal_name,DEAL_RK\r\n"Заём\r\nвторой",1\r\n'
+    (tmp_path / "deals.csv").write_bytes(text.encode("koi8-r"))
+    lines = read_extract_lines(spark, str(tmp_path), DEALS.name, ",", encoding="koi8-r")
+    assert plain(lines, "line_no", "line_text")[1] == (2, '"Заём\r\nвторой",1')
+    with pytest.raises(ValueError, match="single-byte"):
+        read_csv(spark, str(tmp_path), encoding="shift_jis")
+
+    files = [(1, "a", text.encode("cp866"), "IBM866"), (2, "b", text.encode("utf-16-le"), "UTF-16LE")]
+    files += [(3, "c", text.encode("cp1251"), None), (4, "d", b"", None), (5, "e", b"unknown\n1", "KOI8-R")]
+    staged = stage_landing_files(warehouse, frame(spark, f"{LANDING_FILES.ddl}, charset string", files))
+    encodings = list(enumerate(["IBM866", "UTF-16LE", "windows-1251", "UTF-8", "KOI8-R"], start=1))
+    assert plain(staged, "file_id", "encoding", "deal_name") == [(*file, "Заём\r\nвторой") for file in encodings[:3]]
+    assert plain(published(warehouse, "logs.landing_encodings"), "file_id", "encoding") == encodings

@@ -1,12 +1,32 @@
+import os
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
+from tallyhouse.functions.accounts import ACTIVE, PASSIVE
+from tallyhouse.operators.rules import Cast, RowValidator, RuleSet, TableValidator
 from tallyhouse.plans import loan_chain
 from tallyhouse.plans.core_load import load_core_tables
 from tallyhouse.plans.quarantine import quarantine_extracts
-from tallyhouse.schemas import CURRENCIES, EXTRACT_LINES, LOAN_MART, POSTINGS, SNAPSHOTS
+from tallyhouse.plans.queries import load_under_house_rules
+from tallyhouse.schemas import ACCOUNTS, CURRENCIES, EXTRACT_LINES, LOAN_MART, POSTINGS, PRODUCTS, SNAPSHOTS
+from tallyhouse.sources.extract_files import read_extract_lines
 from tallyhouse.statements import statement
-from tests.support import Stopped, assert_same_rows, audit_trail, data_files, file_lines, frame, plain, run_sql, stop
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    audit_trail,
+    data_files,
+    file_lines,
+    frame,
+    plain,
+    published,
+    run_sql,
+    stop,
+    write_tables,
+)
 
 HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
 # Files 3 to 6 are damaged on purpose.
@@ -99,6 +119,9 @@ def test_quarantine_names_the_lines_and_loads_nothing(spark, warehouse):
         (5, 2, "surplus_fields", True),
         (6, 1, "header", True),
     ]
+    assert plain(published(warehouse, "logs.extract_violations"), "file_no", "reason", "lines") == [
+        (1, "repeated_key", 1), (3, "key_clash", 2), (4, "null_required", 1), (5, "surplus_fields", 1), (6, "header", 1)
+    ]
     assert warehouse.read(SNAPSHOTS).isEmpty()
 
 
@@ -112,3 +135,70 @@ def test_the_loan_chain_adds_no_row_twice_when_restarted(spark, awkward_dir, mon
     loan_chain.run_loan_chain(warehouse, warehouse.read(EXTRACT_LINES))
     assert audit_trail(warehouse, "deal_info")[-1] == ("COMPLETED", "Add missing rows; 0 rows written")
     assert_same_rows(warehouse.read(LOAN_MART), run_sql(statement("loan_mart_from_extracts"), awkward_dir))
+
+
+def test_a_late_file_changes_only_what_no_later_file_has_set(warehouse):
+    for file_no in (2, 1):
+        load(warehouse, [line for line in BALANCE_FILES if line[1] == file_no], SNAPSHOTS)
+    assert plain(warehouse.read(SNAPSHOTS)) == LOADED
+
+
+def test_files_are_told_apart_by_content_whatever_their_modification_time(spark, warehouse, tmp_path):
+    def balances_after(name, *lines):
+        (tmp_path / name).write_text("\n".join([HEADER, *(f"31.12.2017;{line}" for line in lines)]))
+        os.utime(tmp_path / name, (1000, 1000))
+        load_core_tables(warehouse, read_extract_lines(spark, str(tmp_path), SNAPSHOTS.name), [SNAPSHOTS.name])
+        return plain(warehouse.read(SNAPSHOTS), "account_rk", "balance_out")
+
+    assert balances_after("b.csv", "1;7;22") == [(1, 22)]
+    assert balances_after("a.csv", "1;7;11", "2;7;11") == [(1, 22), (2, 11)]
+    assert balances_after("b.csv", "1;7;33") == [(1, 33), (2, 11)]
+
+
+def test_house_rules_mend_files_and_name_the_validator_that_rejects_one(spark, tmp_path):
+    def account(side):
+        return f"2018-01-01;2018-01-31;{ord(side)};40101;{side};1;810"
+
+    def with_one_gap(lines):
+        return [f"1.1.2018;{number};7;{2 if number else ''}" for number in range(lines)]
+
+    lines = [
+        *file_lines(SNAPSHOTS, 1, HEADER, "1.1.2018;1;7;1 234,5", "1.1.2018;1;7;x", "1.1.2018;2;7;1"),
+        *file_lines(SNAPSHOTS, 2, HEADER),
+        *file_lines(SNAPSHOTS, 3, HEADER, *with_one_gap(100)),
+        *file_lines(SNAPSHOTS, 4, HEADER, *with_one_gap(98), "no day;1;7;1"),
+        *file_lines(SNAPSHOTS, 5, HEADER, "no day;1;7;1,0"),
+        *file_lines(SNAPSHOTS, 6, HEADER, "1.1.2018;1;7;;surplus"),
+        *file_lines(ACCOUNTS, 1, ";".join(ACCOUNTS.columns), account("A"), account(ACTIVE), account(PASSIVE)),
+        *file_lines(ACCOUNTS, 2, ";".join(ACCOUNTS.columns), account("a")),
+    ]
+    outcomes = load_under_house_rules(spark, write_tables(tmp_path, {EXTRACT_LINES: lines}))
+    assert [row[1:] for row in plain(outcomes)] == [
+        (1, "COMPLETED", None, 2, 1, Decimal("1235.5")),
+        (2, "FAILED", "not_empty", 0, 0, 0),
+        (3, "COMPLETED", None, 100, 0, 198),
+        (4, "FAILED", "amounts_present", 0, 0, 0),
+        (5, "FAILED", None, 0, 0, 0),
+        (6, "FAILED", None, 0, 0, 0),
+        (1, "COMPLETED", None, 3, 1, 0),
+        (2, "FAILED", "known_side", 0, 0, 0),
+    ]
+
+
+def test_staging_follows_the_callers_rules_and_fails_if_they_reject_every_file(spark, warehouse):
+    header, staging = "product_rk,product_name,effective_from_date", loan_chain.staging_table(PRODUCTS)
+    lines = file_lines(PRODUCTS, 1, header, "1,Card,31/01/2018", "1,Again,", "2,Test,")
+    lines = frame(spark, EXTRACT_LINES, lines + file_lines(PRODUCTS, 2, header, "1,Undated,"))
+    rules = RuleSet(
+        keys=["product_rk"],
+        transforms=[lambda rows: rows.where("product_name != 'Test'")],
+        casts=[Cast("effective_from_date", "date", "dd/MM/yyyy")],
+        validators=[RowValidator("dated", F.isnotnull("effective_from_date"))],
+    )
+    loan_chain.stage_extracts(warehouse, lines, [PRODUCTS.name], {PRODUCTS.name: rules})
+    assert plain(warehouse.read(staging)) == [(1, "Card", "2018-01-31", None, 1)]
+
+    strict = RuleSet(validators=[TableValidator("large_enough", lambda rows: rows.count() > 10)])
+    loan_chain.stage_extracts(warehouse, lines, [PRODUCTS.name], {PRODUCTS.name: strict})
+    status, message = audit_trail(warehouse, staging.name)[-1]
+    assert status == "FAILED" and message.endswith("2 rejected, validator large_enough failed")

@@ -4,11 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Period, Warehouse
-from tallyhouse.functions.accounts import ACTIVE, PASSIVE
+from tallyhouse.functions.accounts import PASSIVE
 from tallyhouse.marts.queries import account_balance_fixed_rate
 from tallyhouse.periods import REPORT_DATE, REPORT_MONTH
 from tallyhouse.plans import ledger_marts, month_end
-from tallyhouse.plans.finished_days import FinishedDays
+from tallyhouse.plans.core_load import load_core_tables
+from tallyhouse.plans.finished_days import FinishedDays, UnfinishedMarts
 from tallyhouse.schemas import (
     ACCOUNTS,
     BALANCES,
@@ -23,26 +24,19 @@ from tallyhouse.schemas import (
     TURNOVER,
 )
 from tallyhouse.statements import statement
-from tests.support import Stopped, assert_same_rows, audit_trail, data_files, day, frame, plain, run_sql, write_tables
-
-JANUARY = ("2018-01-01", "2018-01-31")
-# Three made-up accounts whose figures can be followed by hand. Account 9 is unknown.
-SMALL_BANK = {
-    ACCOUNTS: [
-        (*JANUARY, 1, "40101810000000000001", ACTIVE, 1, "810"),
-        (*JANUARY, 2, "40101840000000000002", ACTIVE, 2, "840"),
-        (*JANUARY, 3, "40202810000000000003", PASSIVE, 1, "643"),
-    ],
-    SNAPSHOTS: [("2017-12-31", 1, 1, 1000), ("2017-12-31", 2, 2, 10), ("2017-12-31", 3, 1, 500)],
-    RATES: [("2017-12-31", "2018-01-02", 2, 50), ("2018-01-02", None, 2, 60)],
-    CHART: [tuple(map({"chapter": "А", "ledger_account": 40101, "start_date": "2010-01-01"}.get, CHART.columns))],
-    POSTINGS: [
-        ("2018-01-02", 3, 1, 200, 200),
-        ("2018-01-02", 3, 2, 300, 5),
-        ("2018-01-03", 2, 3, 2, 120),
-        ("2018-01-03", 9, 1, 7, 7),
-    ],
-}
+from tests.small_bank import SMALL_BANK
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    audit_trail,
+    data_files,
+    day,
+    file_lines,
+    frame,
+    plain,
+    run_sql,
+    write_tables,
+)
 
 
 def days(first, last):
@@ -143,3 +137,30 @@ def test_a_close_that_is_stopped_after_every_stage_gives_the_report_once(spark,
     assert_same_rows(warehouse.read(REPORT_COPY), expected)
     for table in (POSTINGS, TURNOVER, REPORT):
         assert [status for status, _ in audit_trail(warehouse, table.name)] == ["STARTED", "COMPLETED"]
+
+
+def test_a_load_outdates_the_days_that_rest_on_it_and_a_refresh_equals_a_fresh_close(spark, tmp_path):
+    data_dir = write_tables(tmp_path, SMALL_BANK)
+    used, fresh = Warehouse.temporary(spark, data_dir), Warehouse.temporary(spark, data_dir)
+    ledger_marts.fill_daily_marts(used, REPORT_MONTH)
+    ledger_marts.fill_report(used, REPORT_DATE)
+    filed, finished, delivered = plain(used.read(REPORT)), FinishedDays(used.progress), []
+
+    def finished_after(table, line):
+        delivered.extend(file_lines(table, 1, ";".join(table.columns), line))
+        load_core_tables(used, frame(spark, EXTRACT_LINES, delivered), [table.name])
+        return len(finished.period().days()), len(finished.turnover_days())
+
+    assert finished_after(ACCOUNTS, f"2018-01-20;2018-01-31;1;40202810000000000001;{PASSIVE};1;810") == (20, 31)
+    assert finished_after(RATES, "2018-01-03;;2;70") == (3, 2)
+    assert finished_after(POSTINGS, "09-01-2018;3;2;70;1") == (0, 0)
+    with pytest.raises(UnfinishedMarts):
+        ledger_marts.fill_report(used, REPORT_DATE)
+    assert plain(used.read(REPORT)) == filed and audit_trail(used, REPORT.name)[-1][0] == "FAILED"
+
+    delivered += file_lines(SNAPSHOTS, 1, "on_date;account_rk;balance_out", "31.12.2017;2;20")
+    month_end.refresh_warehouse(used, frame(spark, EXTRACT_LINES, delivered), REPORT_DATE)
+    month_end.close_month(fresh, frame(spark, EXTRACT_LINES, delivered), REPORT_DATE)
+    for table in (TURNOVER, BALANCES, REPORT):
+        assert_same_rows(used.read(table), fresh.read(table))
+    assert plain(used.read(REPORT), "ledger_account", "balance_out_total") == [("40101", 21 * 70), ("40202", 1570)]

@@ -6,12 +6,14 @@ from tallyhouse.audit.failures import group_failures
 from tallyhouse.audit.runs import summarize_runs
 from tallyhouse.marts.ledger import Ledger
 from tallyhouse.models import queries
+from tallyhouse.models.account_sections import suggest_sections
 from tallyhouse.models.holiday_uptake import score_holiday_uptake
 from tallyhouse.models.segments import FEATURES, behaviour_features, segment_accounts
 from tallyhouse.models.turnover_forecast import forecast_turnover
-from tallyhouse.schemas import ACCOUNTS, DEALS, HOLIDAYS, POSTINGS, PROCESS_LOG
+from tallyhouse.periods import Period
+from tallyhouse.schemas import ACCOUNTS, CHART, DEALS, HOLIDAYS, POSTINGS, PROCESS_LOG, TURNOVER
 from tallyhouse.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, frame, plain, sample_dir, write_tables
+from tests.support import assert_same_rows, frame, plain, published, sample_dir, write_tables
 
 
 def columns(rows):
@@ -19,7 +21,7 @@ def columns(rows):
 
 
 def reported(warehouse, name):
-    return warehouse.spark.table(f"{warehouse.prefix}logs.{name}").first()
+    return published(warehouse, f"logs.{name}").first()
 
 
 def test_uptake_model_beats_product_rates_without_seeing_held_out_labels(spark, warehouse):
@@ -34,11 +36,14 @@ def test_uptake_model_beats_product_rates_without_seeing_held_out_labels(spark,
     assert blind["probability"] == pytest.approx(probability, abs=1e-6)
 
 
-def test_section_model_beats_the_commonest_section(spark):
-    known = columns(queries.account_section_model(spark, sample_dir("sf0.01")).dropna(subset="known_section"))
+def test_section_model_beats_the_commonest_section(spark, warehouse):
+    tables = read_tables(spark, sample_dir("sf0.01"), POSTINGS, ACCOUNTS, CHART)
+    known = columns(suggest_sections(warehouse, *tables).dropna(subset="known_section"))
     held_out, section = known["held_out"], known["known_section"]
     baseline = np.mean(section[held_out] == np.bincount(section[~held_out]).argmax())
-    assert np.mean(known["predicted_section"][held_out] == section[held_out]) >= baseline + 0.1
+    accuracy = np.mean(known["predicted_section"][held_out] == section[held_out])
+    assert accuracy >= baseline + 0.1
+    assert list(reported(warehouse, "account_section_quality")) == pytest.approx([held_out.sum(), accuracy, baseline])
     assert set(known["predicted_section"]) <= set(section[~held_out])
     assert 0 < known["confidence"].min() and known["confidence"].max() <= 1
 
@@ -65,6 +70,9 @@ def test_segments_are_tight_and_repeatable(spark, warehouse):
 
     reshuffled = read_table(spark, sample_dir("sf0.01"), POSTINGS).repartition(3)
     assert_same_rows(segment_accounts(warehouse, reshuffled, 8), segmented)
+    members = [accounts["segment"] == segment for segment in range(8)]
+    profiles = [(n, own.sum(), *(accounts[name][own].mean() for name in FEATURES)) for n, own in enumerate(members)]
+    assert np.array(plain(published(warehouse, "dm.segment_profiles"))) == pytest.approx(np.array(profiles))
 
 
 def test_forecast_beats_the_mean_without_seeing_the_future(spark, warehouse):
@@ -81,18 +89,29 @@ def test_forecast_beats_the_mean_without_seeing_the_future(spark, warehouse):
     assert columns(blind.orderBy(order))["forecast_rub"] == pytest.approx(forecast["forecast_rub"])
 
 
+def test_every_training_day_counts_towards_the_forecast_and_its_errors_are_logged(spark, warehouse):
+    training, tomorrow = queries.FORECAST_TRAINING, queries.FORECAST_HORIZON.first
+    debits = [(str(on_date), 1, 0, 0, number, number) for number, on_date in enumerate([*training.days(), tomorrow])]
+    accounts = frame(spark, ACCOUNTS, [("2018-01-01", "2018-12-31", 1, "40101")])
+    forecast = forecast_turnover(warehouse, frame(spark, TURNOVER, debits), accounts, training, Period.of_day(tomorrow))
+    # The day is a Thursday. The six earlier ones had 3, 10, 17, 24, 31 and 38, and the mean of all days is 22.
+    assert plain(forecast)[0][2:] == (45, 22, pytest.approx(17))
+    assert list(reported(warehouse, "turnover_forecast_quality")) == pytest.approx([28, 23])
+
+
 def test_planted_anomalies_are_found_for_the_right_reason(spark, tmp_path):
     usual = [("2018-01-09", 2, 1, 100 + number, 100 + number, "2018-01-09 12:00:00") for number in range(150)]
-    planted = {
-        "counterparty": ("2018-01-09", 3, 1, 120, 120, "2018-01-09 12:00:00"),
-        "size": ("2018-01-09", 2, 1, 9_000_000, 9_000_000, "2018-01-09 12:00:00"),
-        "timing": ("2018-01-13", 2, 1, 120, 120, "2018-01-13 03:00:00"),
-    }
-    unremarkable = [("2018-01-09", 2, 1), ("2018-01-14", 8, 9, 5_000_000, 5_000_000)]
-    found = queries.posting_anomalies(
-        spark, write_tables(tmp_path, {POSTINGS: [*usual, *planted.values(), *unremarkable]})
-    )
-    assert plain(found, "reason", *POSTINGS.columns) == [(reason, *row) for reason, row in planted.items()]
+    between_new_accounts = ("2018-01-14", 8, 9, 5_000_000, 5_000_000, None)
+    planted = [
+        ("counterparty", "2018-01-09", 3, 1, 120, 120, "2018-01-09 12:00:00"),
+        ("size", "2018-01-09", 2, 1, 9_000_000, 9_000_000, "2018-01-09 12:00:00"),
+        ("size", *between_new_accounts),
+        ("timing", "2018-01-13", 2, 1, 120, 120, "2018-01-13 03:00:00"),
+    ]
+    unremarkable = [("2018-01-09", 2, 1), *[("2018-01-09", 6, 7, 150, 150)] * 2]
+    postings = [*usual, *(row[1:] for row in planted), *unremarkable]
+    found = queries.posting_anomalies(spark, write_tables(tmp_path, {POSTINGS: postings}))
+    assert plain(found, "reason", *POSTINGS.columns) == planted
 
 
 def test_failure_messages_group_by_cause(spark):

@@ -4,13 +4,34 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import Warehouse
-from tallyhouse.schemas import ACCOUNTS, DEALS, EXTRACT_LINES, HOLIDAYS, POSTINGS, PROCESS_LOG
+from tallyhouse import Period, Warehouse
+from tallyhouse.plans.finished_days import FinishedDays
+from tallyhouse.plans.ledger_marts import fill_daily_marts, resume_balances
+from tallyhouse.schemas import ACCOUNTS, BALANCES, DEALS, EXTRACT_LINES, HOLIDAYS, POSTINGS, PROCESS_LOG, PRODUCTS
 from tallyhouse.statements import statement
+from tallyhouse.streaming.journal import journal_table, record_batch
 from tallyhouse.streaming.ledger import LATE_POSTINGS, OTHER_POSTINGS, BalanceStream, LatePostingStream, TurnoverStream
 from tallyhouse.streaming.loads import STREAMED_FILES, AccountExtractStream, LoanMartStream
 from tallyhouse.streaming.monitors import LedgerWindowStream, RepeatAlertStream, RunMonitorStream, SessionStream
-from tests.support import arrow_table, assert_same_rows, file_lines, plain, run_sql
+from tallyhouse.streaming.replay import replay
+from tallyhouse.tablespec import by_day
+from tests.small_bank import SMALL_BANK
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    day,
+    file_lines,
+    frame,
+    plain,
+    run_sql,
+    session_settings,
+    stop,
+    table_folder,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -54,11 +75,63 @@ def test_a_batch_that_is_presented_again_counts_once(spark, awkward_dir, tmp_pat
     assert_same_rows(warehouse.read(job_type.table).drop("identity_hash"), run_sql(statement(name), awkward_dir))
 
 
-def test_history_is_kept_when_journal_entries_are_bound_into_volumes(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr("tallyhouse.streaming.journal.BATCHES_PER_VOLUME", 2)
-    for deliveries in range(1, 6):
-        queue = deliver(LatePostingStream(warehouse), POSTINGS, [("2018-01-09", 1, 2)])
-        assert plain(queue, "untimed") == [(deliveries,)]
+def test_history_counts_once_when_journal_entries_are_bound_and_that_is_interrupted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.journal.ENTRIES_PER_SECTION", 2)
+    journal, drop = journal_table(POSTINGS.renamed("stg", "history"), by_day("oper_date")), warehouse.drop_partitions
+    for batch_id in range(6):
+        rows = frame(spark, POSTINGS, [("2018-01-09", batch_id, 2)])
+        if batch_id == 3:
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                patch.setattr(warehouse, "drop_partitions", lambda table, keys: stop() if keys else drop(table, keys))
+                record_batch(warehouse, journal, batch_id, rows)
+        record_batch(warehouse, journal, batch_id, rows)
+    assert plain(warehouse.read(journal), "credit_account_rk") == [(batch_id,) for batch_id in range(6)]
+    assert len({Path(name).parent for name in data_files(warehouse, journal)}) == 2
+
+
+def test_a_streamed_posting_is_added_to_the_filled_mart_and_survives_a_backfill(spark, tmp_path_factory, deliver):
+    warehouse = Warehouse.temporary(spark, write_tables(tmp_path_factory.mktemp("bank"), SMALL_BANK))
+    week = Period(day("2018-01-01"), day("2018-01-07"))
+    fill_daily_marts(warehouse, week)
+    filled = plain(warehouse.read(TurnoverStream.table))
+    with pytest.raises(ValueError, match="without a replay"):
+        replay(TurnoverStream(warehouse), f"{warehouse.root}/inbox")
+
+    turnover = deliver(TurnoverStream(warehouse), POSTINGS, [("2018-01-02", 3, 2, 60, 1)])
+    added_to = [("2018-01-02", 2, 0, 0, 6, 360), ("2018-01-02", 3, 560, 560, 0, 0)]
+    assert plain(turnover) == [filled[0], *added_to, *filled[3:]]
+    assert FinishedDays(warehouse.progress).period().last == week.first
+    resume_balances(warehouse, week)
+    assert plain(warehouse.read(BALANCES))[-1] == ("2018-01-07", 3, 940, 940)
+
+
+def test_a_batch_of_balances_needs_no_day_before_its_own(spark, tmp_path_factory, deliver):
+    warehouse = Warehouse.temporary(spark, write_tables(tmp_path_factory.mktemp("bank"), SMALL_BANK))
+    job = BalanceStream(warehouse)
+    deliver(job, POSTINGS, [*SMALL_BANK[POSTINGS], ("2018-01-20", 3, 1, 50, 50)])
+    # Spoilt on purpose: the next batch would fail if it opened any of these days.
+    earlier_days = list(table_folder(warehouse, job.state).glob("on_date=2018-01-0*/*/*.parquet"))
+    for path in earlier_days:
+        path.write_bytes(b"unreadable")
+    shards = data_files(warehouse, job.table)
+
+    assert plain(deliver(job, POSTINGS, [("2018-01-10", 1, 9, 900, 900)])) == [
+        (1, 357, 4, "2018-01-20", 307, "2018-01-10"),
+        (2, 13, 2, "2018-01-03", 13, "2018-01-03"),
+        (3, 930, 4, "2018-01-20", 880, "2018-01-03"),
+    ]
+    assert earlier_days and all(path.exists() for path in earlier_days)
+    assert len(shards - data_files(warehouse, job.table)) == 1
+
+
+@pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER])
+def test_a_batch_rebuilds_only_its_own_keys_with_or_without_broadcasts(spark, warehouse, deliver, settings):
+    with session_settings(spark, settings):
+        for deal, name in [(1, "old"), (2, "new")]:
+            warehouse.replace(PRODUCTS, frame(spark, PRODUCTS, [(7, name, "2018-01-01")]))
+            row = map({"deal_rk": deal, "product_rk": 7, "effective_from_date": "2018-01-01"}.get, DEALS.columns)
+            mart = deliver(LoanMartStream(warehouse), DEALS, [tuple(row)])
+    assert plain(mart, "deal_rk", "product_name") == [(1, "old"), (2, "new")]
 
 
 def test_a_running_job_picks_up_deliveries_as_they_land(warehouse, tmp_path):

@@ -27,6 +27,19 @@ def test_replacing_days_clears_empty_ones_and_leaves_the_rest(spark, warehouse):
     assert [name.split("/")[0] for name in before & data_files(warehouse, SNAPSHOTS)] == ["on_date=2018-01-01"]
 
 
+def test_many_outdated_days_cost_no_more_jobs_than_one(spark, warehouse):
+    def jobs_to_replace(days):
+        old = spark.range(days).selectExpr("DATE'2017-01-01' + int(id)", "1", "2", "3").toDF(*SNAPSHOTS.columns)
+        warehouse.replace(SNAPSHOTS, old)
+        spark.sparkContext.setJobGroup(group := f"{warehouse.prefix}{days}", "one replacement")
+        warehouse.replace(SNAPSHOTS, frame(spark, SNAPSHOTS, THREE_DAYS[:1]))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_replace(120) == jobs_to_replace(1)
+    assert plain(read_table(spark, warehouse.root, SNAPSHOTS)) == THREE_DAYS[:1]
+
+
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     warehouse.replace(SNAPSHOTS, frame(spark, SNAPSHOTS, THREE_DAYS))
     before = data_files(warehouse, SNAPSHOTS)
