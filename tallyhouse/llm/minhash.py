@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import map_pieces, map_texts
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.steps import Steps
-from tallyhouse.llm.words import Ragged, Words, scramble, shingles
+from tallyhouse.llm.words import Words, scramble, shingles
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
 
 _PARITY_WORDS = 8

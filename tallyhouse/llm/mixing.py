@@ -94,8 +94,8 @@ def plan_mix(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column |
 
     draws = lookup_join(placed, starts, ["source", "block"], null_safe=True)
     draws = draws.withColumn("token_offset", F.col("block_start") + F.col("ahead")).where("token_offset < quota")
-    position = (F.col("token_offset") / F.col("quota")).alias("position")
-    return draws.select("doc_id", "source", "epoch", "n_tokens", "token_offset", position, "quota", "weight", "exponent")
+    place = ["token_offset", "token_offset / quota AS position"]
+    return draws.selectExpr("doc_id", "source", "epoch", "n_tokens", *place, "quota", "weight", "exponent")
 
 
 def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:

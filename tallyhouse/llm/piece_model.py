@@ -28,6 +28,12 @@ class Piece:
     score: float
     kind: int
 
+    @classmethod
+    def parse(cls, serialized: bytes) -> "Piece":
+        fields = dict(_fields(serialized))
+        (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
+        return cls(fields[_TEXT].decode(), score, fields.get(_TYPE, NORMAL))
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -46,12 +52,8 @@ class PieceModel:
         """Read a unigram or BPE model that marks the starts of words. Any other raises ``ValueError``."""
         fields = list(_fields(serialized))
         trainer, normalizer = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER))
-        entries = (dict(_fields(value)) for number, value in fields if number == _PIECES)
         model = cls(
-            pieces=[
-                Piece(entry[_TEXT].decode(), *struct.unpack("<f", entry.get(_SCORE, bytes(4))), entry.get(_TYPE, NORMAL))
-                for entry in entries
-            ],
+            pieces=[Piece.parse(value) for number, value in fields if number == _PIECES],
             algorithm=trainer.get(_MODEL_TYPE, UNIGRAM),
             byte_fallback=bool(trainer.get(_BYTE_FALLBACK, False)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),

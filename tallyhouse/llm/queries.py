@@ -86,7 +86,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.replace(record_id, F.lit(PAGE_URN)).try_cast("bigint")
 
     records = read_archives(spark, folder).withColumns({"page_id": page("record_id"), "refers_to": page("refers_to")})
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "fault")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault")
 
 
 def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

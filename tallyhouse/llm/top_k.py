@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.words import Ragged
@@ -37,14 +37,16 @@ def top_matches(
     cores = queries.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(candidates.count() / shard_rows), math.ceil(cores / blocks))
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("shard", "block")
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        return repeated.groupBy("shard", "block")
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(asked, shard, k)
 
-    cells = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(candidates, "shard", shards, "block", blocks))
+    by_block = dealt(queries, "block", blocks, "shard", shards)
+    cells = by_block.cogroup(dealt(candidates, "shard", shards, "block", blocks))
     found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -70,8 +72,8 @@ def _search_shard(asked: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         query, row, score = competitive(queries, vectors[start : start + _RUN].T, best_scores[:, -1], exact)
         foreign = ids[start + row] != query_ids[query]
         _admit(best_scores, best_ids, query[foreign], ids[start + row[foreign]], score[foreign])
-    query, place = np.nonzero(best_scores > _NO_SCORE)
-    return pa.table({"query_id": query_ids[query], "vec_id": best_ids[query, place], "score": best_scores[query, place]})
+    found = np.nonzero(best_scores > _NO_SCORE)
+    return pa.table({"query_id": query_ids[found[0]], "vec_id": best_ids[found], "score": best_scores[found]})
 
 
 def competitive(
@@ -109,7 +111,9 @@ def competitive(
     return slot // slots, row, score
 
 
-def _admit(best_scores: np.ndarray, best_ids: np.ndarray, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+def _admit(
+    best_scores: np.ndarray, best_ids: np.ndarray, query: np.ndarray, ids: np.ndarray, score: np.ndarray
+) -> None:
     """Merge new hits into their queries' lists of the best so far."""
     touched, k = np.unique(query), best_scores.shape[1]
     query = np.concatenate([np.repeat(touched, k), query])

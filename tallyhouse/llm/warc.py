@@ -161,7 +161,8 @@ def _describe(archive: str, stretch: Stretch) -> dict:
         length = _HTTP_LENGTH.search(head)
         digest = _hex_sha1(fields.get("warc-payload-digest", ""))
         return row | {"payload_bytes": length and int(length[1]), "payload_digest": digest}
-    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
+    digest = hashlib.sha1(payload).hexdigest()
+    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
 def _hex_sha1(labelled: str) -> str | None:

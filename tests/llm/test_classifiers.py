@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, quality int"
 
 def ngrams(text):
     padded = [f" {word} " for word in text.split()]
-    return [gram for word in padded for n in range(1, 5) for i in range(len(word) - n + 1) if (gram := word[i : i + n]) != " "]
+    grams = (word[start : start + n] for word in padded for n in range(1, 5) for start in range(len(word) - n + 1))
+    return [gram for gram in grams if gram != " "]
 
 
 def test_language_scores_are_the_posteriors_of_naive_bayes(spark):
@@ -49,7 +50,8 @@ def misleading_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("misleading")
     for table, column, wrong in [("documents", "lang", F.lit("xx")), ("labels", "quality", 1 - F.col("quality"))]:
         rows = read_corpus_table(spark, sample_dir("sf0.01"), table)
-        rows.withColumn(column, F.when(held_out(), wrong).otherwise(rows[column])).write.parquet(f"{folder}/{table}.parquet")
+        mislabelled = rows.withColumn(column, F.when(held_out(), wrong).otherwise(rows[column]))
+        mislabelled.write.parquet(f"{folder}/{table}.parquet")
     return str(folder)
 
 
@@ -77,7 +79,8 @@ def test_quality_of_odd_rows_and_clashing_columns(spark):
     assert all((scores[n] > 0.7) == (n % 2 == 0) for n in range(40, 60))
 
     blank = train_quality_model(docs.limit(0), labels)
-    assert set(plain(score_quality(docs, blank), "score")) == {(0.5,)} and not plain(score_quality(docs.limit(0), blank))
+    assert set(plain(score_quality(docs, blank), "score")) == {(0.5,)}
+    assert not plain(score_quality(docs.limit(0), blank))
 
 
 def test_the_training_sample_keeps_its_bounds_and_whole_texts(spark):

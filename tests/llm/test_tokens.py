@@ -25,7 +25,9 @@ def field(number, value):
 
     if isinstance(value, float):
         return varint(number * 8 + 5) + struct.pack("<f", value)
-    return varint(number * 8) + varint(value) if isinstance(value, int) else varint(number * 8 + 2) + varint(len(value)) + value
+    if isinstance(value, int):
+        return varint(number * 8) + varint(value)
+    return varint(number * 8 + 2) + varint(len(value)) + value
 
 
 def unigram_model(algorithm=UNIGRAM):
@@ -46,7 +48,8 @@ def model_path(request, tmp_path):
 
 
 def test_the_rebuilt_tokenizer_agrees_with_sentencepiece_on_whole_texts(model_path):
-    tokenizer, original = PieceModel.parse(Path(model_path).read_bytes()).tokenizer(), SentencePieceProcessor(model_path)
+    tokenizer = PieceModel.parse(Path(model_path).read_bytes()).tokenizer()
+    original = SentencePieceProcessor(model_path)
     for text in awkward_texts(3000):
         ids = tokenizer.encode(text).ids
         assert ids == original.encode(text), repr(text)
@@ -70,7 +73,8 @@ def test_a_corpus_is_encoded_and_decoded_as_by_sentencepiece(spark, model_path):
 def test_a_backend_that_differs_is_reported(spark, monkeypatch):
     other = PieceModel.parse(unigram_model()).tokenizer()
     monkeypatch.setattr(PieceModel, "tokenizer", lambda _: other)
-    encoded = encode_texts(documents(spark, [(1, "the thing"), (2, ""), (3, "the")], partitions=1), default_piece_model())
+    docs = documents(spark, [(1, "the thing"), (2, ""), (3, "the")], partitions=1)
+    encoded = encode_texts(docs, default_piece_model())
     assert plain(encoded, "doc_id", "parity", "round_trip") == [(1, False, False), (2, True, True), (3, False, False)]
 
 

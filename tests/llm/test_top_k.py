@@ -15,7 +15,8 @@ VECTORS = "vec_id bigint, weights array<bigint>"
 def brute_force(queries, candidates, k):
     found = []
     for query_id, query in sorted(queries):
-        scores = [(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        others = (candidate for candidate in candidates if candidate[0] != query_id)
+        scores = [(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in others]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1)]
     return found
 
@@ -36,14 +37,16 @@ def test_matches_equal_those_of_all_pairs(spark, spread):
     vectors = [[generator.randint(-spread, spread) for _ in range(generator.choice([0, 3, 8, 8]))] for _ in range(700)]
     rows = list(zip(generator.sample(range(-900, 9000), 1000), vectors + vectors[:1] * 300))
     candidates = spark.createDataFrame([*rows, rows[5], (None, [1]), (9001, None), (9002, [1, None])], VECTORS)
-    queries = spark.createDataFrame([*rows[::20], rows[0], (9001, None)], VECTORS).selectExpr("*", "1 AS shard", "2 AS score")
+    queries = spark.createDataFrame([*rows[::20], rows[0], (9001, None)], VECTORS)
+    queries = queries.selectExpr("*", "1 AS shard", "2 AS score")
     assert plain(top_matches(queries, candidates, 5, shard_rows=400, block_rows=8)) == brute_force(rows[::20], rows, 5)
 
 
 def test_embeddings_are_rounded_down_and_unusable_ones_take_no_part(spark, tmp_path):
     sound = [(0, [0.5, -0.001]), (50, [0.25, 1.0]), (7, [-1.0, 0.3]), (-100, [])]
     broken = [(100, None), (150, [1.0, None]), (200, [math.nan, 0.0]), (8, [math.inf, 0.0]), (9, [-math.inf, 0.0])]
-    spark.createDataFrame(sound + broken, "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    embeddings = spark.createDataFrame(sound + broken, "vec_id bigint, embedding array<float>")
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
     rounded = [(0, [128, -1]), (50, [64, 256]), (-100, []), (7, [-256, 76])]
     assert plain(nearest_vectors(spark, str(tmp_path))) == brute_force(rounded[:3], rounded, 5)
 

@@ -55,7 +55,8 @@ def test_no_changed_block_passes_and_later_records_are_recovered(pack):
 def test_nested_records_shared_members_and_oversized_records():
     nested = record(0, record(1) + gzip.compress(record(2)))
     found = stretches(nested + gzip.compress(record(3) + record(4)) + gzip.compress(record(5, bytes(9000))), 5000)
-    assert [stretch.fault or stretch.record.fields["warc-record-id"][-2] for stretch in found] == [*"034", "record too large"]
+    named = [stretch.fault or stretch.record.fields["warc-record-id"][-2] for stretch in found]
+    assert named == [*"034", "record too large"]
     assert stretches(b"") == []
 
 
@@ -66,9 +67,10 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, as_on_
     rows += [(page_id, "u", large + "!") for page_id in range(100, 400)]
     documents(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     responses = {1: 9, -4: 9} | dict.fromkeys(range(100, 399), 399)
+    kinds = dict.fromkeys(responses, "revisit")
     payloads = sorted((page_id, (html or "").encode()) for page_id, _, html in rows)
-    assert plain(archived_pages(spark, str(tmp_path)).drop("url")) == [
-        (n, len(data), hashlib.sha1(data).hexdigest(), "revisit" if n in responses else "response", responses.get(n), None)
+    assert plain(archived_pages(spark, str(tmp_path))) == [
+        (n, len(data), hashlib.sha1(data).hexdigest(), kinds.get(n, "response"), responses.get(n), None)
         for n, data in payloads
     ]
 
@@ -84,10 +86,10 @@ def test_a_damaged_folder_is_salvaged_and_its_gap_logged(spark, tmp_path, compre
     archive.write_bytes(b"made-up damage" + archive.read_bytes())
 
     read = read_archives(spark, str(folder))
+    stored = [("about:blank", b"x" * 1000), ("http://a.example/%C3%BC%20b", b"<p>one</p>"), *[("u", b"x" * 1000)] * 2]
     assert plain(read.where("fault IS NOT NULL"), "offset", "length", "fault") == [(0, 14, "no version line")]
     assert plain(read.where("fault IS NULL"), "url", "payload", "record_type", "captured_at") == [
-        (url, html, "response", "2020-01-01T12:00:00Z")
-        for url, html in [("about:blank", b"x" * 1000), ("http://a.example/%C3%BC%20b", b"<p>one</p>"), *[("u", b"x" * 1000)] * 2]
+        (url, html, "response", "2020-01-01T12:00:00Z") for url, html in stored
     ]
 
 

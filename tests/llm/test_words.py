@@ -49,6 +49,7 @@ def test_pieces_are_bounded_and_lose_no_row():
 
 
 def test_kept_columns_of_any_type_pass_through(spark):
-    rows = documents(spark, [(1, "a b", "2018-01-01", "7.5")], "doc_id bigint, text string, day date, SIZE decimal(4,1)")
+    shape = "doc_id bigint, text string, day date, SIZE decimal(4,1)"
+    rows = documents(spark, [(1, "a b", "2018-01-01", "7.5")], shape)
     sized = map_texts(rows, lambda texts: [[3] * len(texts)], "size int", rows.columns)
     assert records(sized) == records(rows.drop("SIZE").selectExpr("*", "3 AS size"))
