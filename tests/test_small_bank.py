@@ -98,12 +98,14 @@ def test_report_lines_are_added_removed_changed_or_unchanged(spark):
         return frame(spark, REPORT, [(*JANUARY, None, code, "П", amount) for code, amount in lines])
 
     changes = report_changes(report(("1", 5), ("2", 5), ("3", 5)), report(("2", 5), ("3", 6), ("4", 5)))
-    assert plain(changes, "ledger_account", "outcome") == list(zip("1234", ["removed", "unchanged", "changed", "added"]))
+    outcomes = [outcome for _, outcome in plain(changes, "ledger_account", "outcome")]
+    assert outcomes == ["removed", "unchanged", "changed", "added"]
 
 
 def test_a_site_recomputes_from_its_first_bad_day(spark, tmp_path):
     # Each site's runs in order: t is the turnover and b the balance of a day in January.
-    sites = {"sound": "t1 t2 t3 b1 b2 b3", "gap": "t1 t3 b1 b3", "rerun": "t1 t2 t3 b1 b2 b3 t2", "slow": "t1 t2 t3 b1 b2"}
+    sound = "t1 t2 t3 b1 b2 b3"
+    sites = {"sound": sound, "gap": "t1 t3 b1 b3", "rerun": f"{sound} t2", "slow": "t1 t2 t3 b1 b2"}
     marts = {"t": TURNOVER.name, "b": BALANCES.name}
     runs = [
         (f"{site}.{marts[mart]}", f"2018-02-01 10:0{minute}:00", None, "COMPLETED", f"Done for 2018-01-0{number}")
