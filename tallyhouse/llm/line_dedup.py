@@ -94,20 +94,21 @@ def _suspect_postings(lines: DataFrame, percent: int) -> DataFrame:
     postings = lines.select("*", F.posexplode("prefix").alias("place", "rank"))
     postings = postings.withColumn("previous", F.get("prefix", F.col("place") - 1)).drop("prefix")
     is_crowded = F.col("rank") >= CROWDED_FROM << 32
-    uncrowded = postings.where(~is_crowded)
-    meets = (F.col("rank") == F.col("other_rank")) & _passes_filters(percent)
-    is_another = F.expr("doc_id != other_doc_id OR line_no != other_line_no")
-    return uncrowded.join(_as_other(uncrowded), meets & is_another, "left_semi").union(postings.where(is_crowded))
+    # Both sides keep the same column names, or Spark would not see that one shuffle serves them both.
+    own, other = (postings.where(~is_crowded).alias(side) for side in ("own", "other"))
+    meets = F.expr("own.rank = other.rank") & _passes_filters(percent, "own.", "other.")
+    is_another = F.expr("own.doc_id != other.doc_id OR own.line_no != other.line_no")
+    return own.join(other, meets & is_another, "left_semi").union(postings.where(is_crowded))
 
 
-def _passes_filters(percent: int) -> Column:
-    """Whether two lines can be alike enough if the word on which they meet is their rarest common one."""
-    both = "(size + other_size)"
-    flipped = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
+def _passes_filters(percent: int, x: str = "", y: str = "other_") -> Column:
+    """Whether two lines can be alike enough if they meet on their rarest common word; x and y prefix their columns."""
+    both = f"({x}size + {y}size)"
+    flipped = f"bit_count({x}low_bits ^ {y}low_bits) + bit_count({x}high_bits ^ {y}high_bits)"
     by_bitmap = f"({flipped}) * {100 + percent}L <= {both} * {100 - percent}L"
-    by_length = f"least(size, other_size) * 100L >= greatest(size, other_size) * {percent}L"
-    by_position = f"least(size - place, other_size - other_place) * {100 + percent}L >= {both} * {percent}L"
-    not_met_before = "coalesce(previous != other_previous, true)"
+    by_length = f"least({x}size, {y}size) * 100L >= greatest({x}size, {y}size) * {percent}L"
+    by_position = f"least({x}size - {x}place, {y}size - {y}place) * {100 + percent}L >= {both} * {percent}L"
+    not_met_before = f"coalesce({x}previous != {y}previous, true)"
     return F.expr(" AND ".join([by_bitmap, by_length, by_position, not_met_before]))
 
 
