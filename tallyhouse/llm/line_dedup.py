@@ -12,11 +12,12 @@ from tallyhouse.llm.steps import Steps
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.sources.scratch import observed
 
-# All words of the corpus are counted in so many hash buckets, so the table that tasks receive always takes 8 MiB.
+# The words of all lines are counted in so many hash buckets, so the table that tasks receive always takes 8 MiB.
 RARITY_BUCKETS = 1 << 20
-# The lines of a word that is used more often than this are never put into one task.
+# The lines of a word that more lines than this have are never put into one task.
 CROWDED_FROM = 1 << 16
 _BUCKETS_PER_CHUNK = 1 << 10
+_RARE_SPACES = "\t\v\f\r"
 _FIRST_PARTNERS, _PARTNER_GROWTH = 8, 32
 _LINE, _OTHER_LINE = ["doc_id", "line_no"], ["other_doc_id", "other_line_no"]
 
@@ -35,7 +36,9 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     with Steps(docs.sparkSession) as steps:
-        lines = steps.keep(_first_copies(texts, _rarity_table(texts, steps), percent))
+        with Steps(docs.sparkSession) as early_steps:
+            hashed = early_steps.keep(_hashed_lines(texts))
+            lines = steps.keep(_first_copies(hashed, _rarity_table(hashed, early_steps), percent))
         suspects = steps.keep(_suspect_postings(lines, percent))
         for matched in _matched_lines(suspects, steps.keep(_words_of(suspects, texts)), percent, steps):
             lines = lines.join(matched, _LINE, "left_anti")
@@ -43,19 +46,23 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return _without_other_lines(docs, Steps(docs.sparkSession).keep(original))
 
 
-def _words(text: Column | str) -> Column:
-    return F.split(F.lower(text), r"\s+")
+def _word_set(line: Column) -> Column:
+    """Splitting at one character is far cheaper than at a pattern, so other white space is replaced where it occurs."""
+    has_rare_spaces = F.greatest(*(line.contains(space) for space in _RARE_SPACES))
+    spaced = F.when(has_rare_spaces, F.regexp_replace(line, f"[{_RARE_SPACES}]", " ")).otherwise(line)
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
-def _word_set(line: Column | str) -> Column:
-    return F.array_remove(F.array_distinct(_words(line)), "")
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes = F.transform(_word_set(F.col("line")), lambda word: F.hash(word))
+    return lines.select(*_LINE, F.xxhash64("line").alias("digest"), hashes.alias("hashes"))
 
 
-def _rarity_table(texts: DataFrame, steps: Steps) -> Column:
+def _rarity_table(hashed: DataFrame, steps: Steps) -> Column:
     """An array with each bucket's number of uses, shifted so that adding a word's 32-bit hash gives the word's rank."""
-    words = texts.select(F.explode(_words("text")).alias("word"))
-    buckets = words.select(F.hash("word").bitwiseAND(RARITY_BUCKETS - 1).alias("bucket"))
-    counts = buckets.union(texts.sparkSession.range(RARITY_BUCKETS).selectExpr("int(id)")).groupBy("bucket").count()
+    buckets = hashed.select(F.explode("hashes").alias("hash")).selectExpr(f"hash & {RARITY_BUCKETS - 1} AS bucket")
+    counts = buckets.union(hashed.sparkSession.range(RARITY_BUCKETS).selectExpr("int(id)")).groupBy("bucket").count()
     counts = counts.selectExpr("bucket", f"shiftleft(least(count, {1 << 30}), 32) AS uses")
     chunks = counts.groupBy(F.expr(f"bucket DIV {_BUCKETS_PER_CHUNK} AS chunk"))
     chunks = chunks.agg(F.sort_array(F.collect_list(F.struct("bucket", "uses")))["uses"].alias("uses"))
@@ -63,22 +70,19 @@ def _rarity_table(texts: DataFrame, steps: Steps) -> Column:
     return steps.keep(table).scalar()
 
 
-def _first_copies(texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _first_copies(hashed: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """The first of each group of equal lines: its ``size``, the ranks of its ``prefix`` and a bitmap in two halves.
 
     Every word flips one of the 128 bits. Words whose hashes collide only add candidates, as both stay in the order.
     """
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(r"\S")).withColumns({"words": _word_set("line"), "rarity": rarity})
     # Known not to be null, the ranks are sorted as plain numbers.
-    ranks = f"transform(words, word -> coalesce(rarity[hash(word) & {RARITY_BUCKETS - 1}], 0L) + hash(word))"
-    ranked = worded.selectExpr(*_LINE, "xxhash64(line) AS digest", f"sort_array({ranks}) AS ranks")
-    described = ranked.selectExpr("*", "transform(ranks, rank -> int(rank & 127L)) AS flips").selectExpr(
+    ranks = f"sort_array(transform(hashes, hash -> coalesce(rarity[hash & {RARITY_BUCKETS - 1}] + hash, 0L)))"
+    described = hashed.where("size(hashes) > 0").withColumn("rarity", rarity).selectExpr(
         "digest",
-        "size(ranks) AS size",
-        "aggregate(flips, 0L, (bits, flip) -> IF(flip < 64, bits ^ shiftleft(1L, flip), bits)) AS low_bits",
-        "aggregate(flips, 0L, (bits, flip) -> IF(flip < 64, bits, bits ^ shiftleft(1L, flip))) AS high_bits",
-        f"slice(ranks, 1, int(size(ranks) * {100 - percent}L DIV 100) + 1) AS prefix",
+        "size(hashes) AS size",
+        "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits ^ shiftleft(1L, hash), bits)) AS low_bits",
+        "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits, bits ^ shiftleft(1L, hash))) AS high_bits",
+        f"slice({ranks}, 1, int(size(hashes) * {100 - percent}L DIV 100) + 1) AS prefix",
         *_LINE,
     )
     copies = described.groupBy("digest", "size", "low_bits", "high_bits")
