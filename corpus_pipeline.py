@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``; any others are ignored and left out. Every stage reads whole texts, treats repeated
+rows alike and turns no rows into no rows. Ties go to the smaller ``doc_id``, and a row without one passes until mixing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +16,40 @@ from tallyhouse.llm.queries import default_piece_model, read_corpus_table
 from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.tokens import encode_texts
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language is likelier than all others together, and fill in a missing ``lang``."""
-    judged = identify_languages(docs, train_language_model(docs), keep=docs.columns)
+    """Drop texts in which no language is as likely as all others together, and fill in a null ``lang``.
+
+    Null texts and those without a letter go too, and so do all if no row has a ``lang`` to learn from.
+    """
+    judged = identify_languages(docs, train_language_model(docs), keep=DOCUMENT_COLUMNS)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that resemble an earlier one, and drop texts that are null or left without a word."""
-    cut = Steps(spark).keep(dedup_lines(docs).select(*docs.columns))
+    cut = Steps(spark).keep(dedup_lines(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS))
     return cut.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are 80% alike in five-word shingles, directly or through others, keep the smallest id."""
-    return drop_near_duplicates(docs)
+    """Of documents that are 80% alike in five-word shingles, directly or through others, keep the smallest id.
+
+    Null and empty texts all stay.
+    """
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are, fewer from large sources. A document that is drawn twice has two rows."""
-    return mix_sources(docs)
+    """Draw as many words as there are, fewer from large sources. A document that is drawn twice has two rows.
+
+    A null ``source`` is a source of its own. Rows without an id or without a word are not drawn.
+    """
+    return mix_sources(docs.select(DOCUMENT_COLUMNS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
