@@ -1,8 +1,9 @@
 """End-of-day balances, carried forward from day to day."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import side_sign
@@ -61,6 +62,23 @@ def balance_stretches(accounts: DataFrame, turnover: DataFrame, opening: DataFra
     )
 
 
+def grouped_by_week(stretches: DataFrame, period: Period) -> DataFrame:
+    """Cut stretches at the ends of the period's weeks, and give each task some accounts of one week.
+
+    Multiplied out after this, a day's balances fill few files without being shuffled themselves.
+    """
+
+    def week_of(day: str) -> Column:
+        return F.floor(F.datediff(day, F.lit(period.first)) / 7).cast("int")
+
+    start = F.date_add(F.lit(period.first), F.col("week") * 7)
+    within = {"first_date": F.greatest("first_date", start), "last_date": F.least("last_date", F.date_add(start, 6))}
+    weeks = stretches.withColumn("week", F.explode(F.sequence(week_of("first_date"), week_of("last_date"))))
+    pieces = math.ceil(shuffle_partitions(stretches.sparkSession) / (len(period.days()) // 7 + 1))
+    spread = weeks.withColumns({**within, "piece": F.pmod(F.xxhash64("account_rk"), pieces)})
+    return spread.hint("rebalance", "week", "piece").drop("week", "piece")
+
+
 def daily_balances(stretches: DataFrame, rates: DataFrame, period: Period, rate_date: date | None = None) -> DataFrame:
     """One row per valid account and day of a period, with the side and currency of the version in force.
 

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.controls.histories import overlapping_versions
-from tallyhouse.marts.balance import balance_stretches, changed_balances, daily_balances, snapshot_balances
+from tallyhouse.marts.balance import (
+    balance_stretches,
+    changed_balances,
+    daily_balances,
+    grouped_by_week,
+    snapshot_balances,
+)
 from tallyhouse.marts.trial_balance import trial_balance
 from tallyhouse.marts.turnover import daily_turnover
 from tallyhouse.periods import ONE_DAY, Period, distinct_days
@@ -58,11 +64,11 @@ def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None =
     with warehouse.audit.run(BALANCES.name, f"Balances for {period}") as run:
         accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
         stretches = balance_stretches(accounts, warehouse.read(TURNOVER), warehouse.read(BALANCES), period)
-        rows = daily_balances(stretches, rates, period, rate_date)
+        rows = daily_balances(grouped_by_week(stretches, period), rates, period, rate_date)
         overlaps = overlapping_versions(accounts, rates, period)
         overlap_table = TableSpec.describing("logs", "overlapping_versions", overlaps)
         writes = [
-            partial(warehouse.replace_partitions, BALANCES, rows, map(partition_key, period.days())),
+            partial(warehouse.replace_partitions, BALANCES, rows, map(partition_key, period.days()), regroup=False),
             partial(warehouse.replace, overlap_table, overlaps),
         ]
         finished = FinishedDays(warehouse.progress)

@@ -27,7 +27,7 @@ def touched_partitions(table: TableSpec, rows: DataFrame) -> set[PartitionKey]:
     return set(map(tuple, rows.agg(partition_set(table)).first()[0]))
 
 
-def regrouped(rows: DataFrame, table: TableSpec, expected_partitions: int) -> DataFrame:
+def regrouped(rows: DataFrame, table: TableSpec, expected_partitions: int = 0) -> DataFrame:
     """Share rows out so that a large partition is written by many tasks and a small one as few files.
 
     Knowing how many partitions there are, each is cut into equally many pieces, which Spark splits further if they
@@ -49,6 +49,11 @@ def stored_columns(table: TableSpec) -> dict[str, tuple[str, str]]:
     return {field.name: (field.type, field.name) for field in table.fields if field.name not in partitions} | partitions
 
 
+def as_stored(rows: DataFrame, table: TableSpec) -> DataFrame:
+    columns = stored_columns(table).items()
+    return rows.selectExpr(*(f"CAST({value} AS {data_type}) AS {name}" for name, (data_type, value) in columns))
+
+
 def in_partitions(table: TableSpec, partitions: Iterable[PartitionKey]) -> str:
     """A condition on a stored table's partition columns, by which Spark skips all other partitions."""
 

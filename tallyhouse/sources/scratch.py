@@ -17,7 +17,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not (context.master == "local" or context.master.startswith("local[")):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        own = Location(spark, tempfile.mkdtemp(prefix="tallyhouse-"))
+        own.filesystem.deleteOnExit(own.path)
+        folder = own.uri
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -17,6 +17,7 @@ from tallyhouse.schemas import PROCESS_LOG
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.partitions import (
     PartitionKey,
+    as_stored,
     in_partitions,
     partition_clause,
     partition_set,
@@ -101,17 +102,22 @@ class Warehouse:
     def append(self, table: TableSpec, rows: DataFrame) -> int:
         """Add rows by column name and return their number. Appending twice adds them twice."""
         self.clone(table)
-        return self._insert(table, rows, overwrite=False)[0]
+        return self._insert(table, regrouped(as_stored(rows, table), table), overwrite=False)
 
     def replace(self, table: TableSpec, rows: DataFrame) -> int:
         """Make the table hold exactly these rows, keeping its declared schema, and return their number."""
-        return self._overwrite(table, rows, self.partitions(table))
+        return self._insert(table, regrouped(as_stored(rows, table), table), outdated=self.partitions(table))
 
-    def replace_partitions(self, table: TableSpec, rows: DataFrame, partitions: Iterable[PartitionKey] = ()) -> int:
-        """Replace the partitions that the rows fall in, empty the rest of ``partitions`` and leave all others alone."""
+    def replace_partitions(
+        self, table: TableSpec, rows: DataFrame, partitions: Iterable[PartitionKey] = (), *, regroup: bool = True
+    ) -> int:
+        """Replace the partitions that the rows fall in, empty the rest of ``partitions`` and leave all others alone.
+
+        ``regroup`` can be turned off where each task already holds the rows of only a few partitions.
+        """
         self.clone(table)
-        listed = set(partitions)
-        return self._overwrite(table, rows, listed, len(listed))
+        listed, stored = set(partitions), as_stored(rows, table)
+        return self._insert(table, regrouped(stored, table, len(listed)) if regroup else stored, outdated=listed)
 
     def drop_partitions(self, table: TableSpec, partitions: Iterable[PartitionKey]) -> None:
         """Empty any number of partitions with one statement and no Spark job."""
@@ -176,25 +182,17 @@ class Warehouse:
         if Location(self.spark, details["Location"]).absolute() not in folders:
             raise ValueError(f"{name} already stands for {details['Location']}; give this warehouse a prefix")
 
-    def _overwrite(
-        self, table: TableSpec, rows: DataFrame, outdated: set[PartitionKey], expected_partitions: int = 0
-    ) -> int:
-        count, written = self._insert(table, rows, overwrite=True, expected_partitions=expected_partitions)
-        self.drop_partitions(table, outdated - written)
-        return count
-
     def _insert(
-        self, table: TableSpec, rows: DataFrame, overwrite: bool, expected_partitions: int = 0
-    ) -> tuple[int, set[PartitionKey]]:
+        self, table: TableSpec, stored: DataFrame, *, overwrite: bool = True, outdated: Iterable[PartitionKey] = ()
+    ) -> int:
+        """A dynamic overwrite passes over the partitions for which it has no rows, so ``outdated`` ones are dropped."""
         self.declare(table)
-        columns = stored_columns(table).items()
-        stored = rows.selectExpr(*(f"CAST({value} AS {data_type}) AS {name}" for name, (data_type, value) in columns))
-        stored = regrouped(stored, table, expected_partitions)
         stored, seen = observed(stored, rows=F.count("*"), partitions=partition_set(table))
         stored.write.insertInto(self.name_of(table), overwrite=overwrite)
-        if rows.sparkSession is not self.spark:
+        if stored.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name_of(table))
         if not self._has_own(table):
             self.progress.record(f"written/{table.name}")
         metrics = seen.get
-        return metrics["rows"], set(map(tuple, metrics["partitions"]))
+        self.drop_partitions(table, set(outdated).difference(map(tuple, metrics["partitions"])))
+        return metrics["rows"]
