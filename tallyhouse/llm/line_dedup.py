@@ -8,7 +8,7 @@ filters on length, position and a bitmap, none of which rejects a true match, an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.steps import Steps
+from tallyhouse.llm.steps import Steps, cached
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.sources.scratch import observed
 
@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import observed
 RARITY_BUCKETS = 1 << 20
 # The lines of a word that more lines than this have are never put into one task.
 CROWDED_FROM = 1 << 16
-_BUCKETS_PER_CHUNK = 1 << 10
+_BUCKETS_PER_CHUNK, _LINES_PER_DOC = 1 << 10, 1 << 31
 _RARE_SPACES = "\t\v\f\r"
 _FIRST_PARTNERS, _PARTNER_GROWTH = 8, 32
 _LINE, _OTHER_LINE = ["doc_id", "line_no"], ["other_doc_id", "other_line_no"]
@@ -36,11 +36,10 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     with Steps(docs.sparkSession) as steps:
-        with Steps(docs.sparkSession) as early_steps:
-            hashed = early_steps.keep(_hashed_lines(texts))
-            lines = steps.keep(_first_copies(hashed, _rarity_table(hashed, early_steps), percent))
+        with cached(_hashed_lines(texts)) as hashed:
+            lines = steps.keep(_first_copies(hashed, _rarity_table(hashed, steps), percent))
         suspects = steps.keep(_suspect_postings(lines, percent))
-        for matched in _matched_lines(suspects, steps.keep(_words_of(suspects, texts)), percent, steps):
+        for matched in _matched_lines(suspects, steps.keep(_texts_of(suspects, texts)), percent, steps):
             lines = lines.join(matched, _LINE, "left_anti")
         original = lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
         return _without_other_lines(docs, Steps(docs.sparkSession).keep(original))
@@ -77,17 +76,20 @@ def _first_copies(hashed: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """
     # Known not to be null, the ranks are sorted as plain numbers.
     ranks = f"sort_array(transform(hashes, hash -> coalesce(rarity[hash & {RARITY_BUCKETS - 1}] + hash, 0L)))"
+    position = f"CAST(doc_id AS decimal(19)) * {_LINES_PER_DOC} + line_no"
     described = hashed.where("size(hashes) > 0").withColumn("rarity", rarity).selectExpr(
         "digest",
         "size(hashes) AS size",
         "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits ^ shiftleft(1L, hash), bits)) AS low_bits",
         "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits, bits ^ shiftleft(1L, hash))) AS high_bits",
         f"slice({ranks}, 1, int(size(hashes) * {100 - percent}L DIV 100) + 1) AS prefix",
-        *_LINE,
+        f"{position} AS position",
     )
-    copies = described.groupBy("digest", "size", "low_bits", "high_bits")
-    firsts = copies.agg(F.min(F.struct(*_LINE, "prefix")).alias("first"))
-    return firsts.select("first.*", "size", "low_bits", "high_bits")
+    # As one number, unlike as a pair, the earliest position is found without sorting.
+    firsts = described.groupBy(described.columns[:-1]).agg(F.min("position").alias("position"))
+    numbered = firsts.withColumn("line_no", F.pmod("position", F.lit(_LINES_PER_DOC)).cast("int"))
+    doc_id = F.expr(f"(position - line_no) DIV {_LINES_PER_DOC}")
+    return numbered.withColumn("doc_id", doc_id).drop("digest", "position")
 
 
 def _suspect_postings(lines: DataFrame, percent: int) -> DataFrame:
@@ -116,13 +118,13 @@ def _passes_filters(percent: int, x: str = "", y: str = "other_") -> Column:
     return F.expr(" AND ".join([by_bitmap, by_length, by_position, not_met_before]))
 
 
-def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = texts.join(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), "doc_id")
     picked = wanted.withColumn("lines", F.split("text", "\n")).withColumn("line_no", F.explode("numbers"))
-    return picked.select(*_LINE, _word_set(F.get("lines", "line_no")).alias("words"))
+    return picked.select(*_LINE, F.get("lines", "line_no").alias("line"))
 
 
-def _matched_lines(suspects: DataFrame, words: DataFrame, percent: int, steps: Steps) -> list[DataFrame]:
+def _matched_lines(suspects: DataFrame, lines: DataFrame, percent: int, steps: Steps) -> list[DataFrame]:
     """The lines that match an earlier one, in parts.
 
     One match is enough, so a line first tries a few of each word's lines and goes on to ever more, in the end to all,
@@ -132,8 +134,6 @@ def _matched_lines(suspects: DataFrame, words: DataFrame, percent: int, steps: S
     counted = lookup_join(suspects, steps.keep(holders), ["rank"])
     postings = unmatched = steps.keep(counted.withColumn("turn", F.pmod(F.xxhash64("rank", *_LINE), "count")))
     is_later = F.expr("doc_id > other_doc_id OR doc_id = other_doc_id AND line_no > other_line_no")
-    common = "size(array_intersect(words, other_words))"
-    is_alike = F.expr(f"{common} * {100 + percent}L >= (size(words) + size(other_words)) * {percent}L")
 
     parts, tried = [], 0
     while tried < (seen.get["most"] or 0):
@@ -143,14 +143,22 @@ def _matched_lines(suspects: DataFrame, words: DataFrame, percent: int, steps: S
         candidates = met.where(_passes_filters(percent) & is_later).select(*_LINE, *_OTHER_LINE)
         pairs, count = steps.keep_counted(candidates.distinct())
         if count:
-            with_words = lookup_join(pairs, words, _LINE)
-            alike = lookup_join(with_words, _as_other(words), _OTHER_LINE, "left_semi", where=is_alike, keys_like=pairs)
-            parts.append(steps.keep(alike.select(*_LINE).distinct()))
+            parts.append(steps.keep(_verified(pairs, lines, percent)))
             unmatched = unmatched.join(parts[-1], _LINE, "left_anti")
         tried = through
     return parts
 
 
+def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The lines that are alike enough in their actual words to one of the others paired with them."""
+    with_texts = lookup_join(lookup_join(pairs, lines, _LINE), _as_other(lines), _OTHER_LINE, keys_like=pairs)
+    words, other_words = _word_set(F.col("line")).alias("words"), _word_set(F.col("other_line")).alias("other_words")
+    common = "size(array_intersect(words, other_words))"
+    is_alike = F.expr(f"{common} * {100 + percent}L >= (size(words) + size(other_words)) * {percent}L")
+    verdicts = with_texts.select(*_LINE, words, other_words).groupBy(*_LINE).agg(F.bool_or(is_alike).alias("matches"))
+    return verdicts.where("matches").drop("matches")
+
+
 def _as_other(rows: DataFrame, but: str | None = None) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != but})
 

@@ -1,5 +1,9 @@
 """Jobs of several steps that hold no more disk than the current step needs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +30,16 @@ class Steps(Scratch):
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         rows, seen = observed(rows, rows=F.count("*"))
         return self.keep(rows), seen.get["rows"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows on the executors' disks for a few steps; for long arrays that is far cheaper than Parquet.
+
+    Their lineage stays, so what is lost with an executor is computed again.
+    """
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

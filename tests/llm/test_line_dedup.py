@@ -32,7 +32,7 @@ def awkward_rows():
     lines += [edited(prose(2, 4000), seed, 150 * seed) for seed in range(5)]
     lines += ["", " ", "\r", "Äpfel und Birnen\r", "birnen\tUND  äpfel", "a b c d", "a b c d e", "a b c x y"] * 2
     generator.shuffle(lines)
-    return [(1000 - start, "\n".join(lines[start : start + 6])) for start in range(0, len(lines), 6)]
+    return [((400 - start) * 2**54 + 1, "\n".join(lines[start : start + 6])) for start in range(0, len(lines), 6)]
 
 
 @pytest.mark.parametrize(("percent", "crowded_from"), [(80, line_dedup.CROWDED_FROM), (60, 100)])

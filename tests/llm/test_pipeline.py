@@ -16,10 +16,15 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
         (4, f"{' '.join(words[:60])}\n{' '.join(words[60:])}", "en", "books"),
         (5, "1234 5678", "en", "books"),
         (6, None, None, None),
+        (7, "", "en", "books"),
+        *[(8, "long" * 50_000, "en", None)] * 2,
+        (None, prose(3, 20), "en", "web"),
         *((doc_id, prose(doc_id, 50), "en", "web") for doc_id in range(10, 50)),
     ]
     docs = documents(spark, rows, "doc_id bigint, text string, lang string, source string")
-    docs.withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{tmp_path}/documents.parquet")
+    clashing = dict.fromkeys(["score", "removed_lines", "kept", "epoch", "token_ids"], F.lit("mine"))
+    docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
+    docs.withColumns(clashing).write.parquet(f"{tmp_path}/documents.parquet")
     inputs = []
 
     def recorded(stage):
@@ -28,11 +33,14 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recorded(stage)) for name, stage in corpus_pipeline.STAGES])
     tokens = records(corpus_pipeline.run(spark, str(tmp_path)))
 
-    books = [sorted(row["doc_id"] for row in given if row["doc_id"] < 10) for given in inputs]
-    assert books == [[1, 2, 3, 4, 5, 6], [1, 2, 3, 4], [1, 2, 4], [1, 2], [1, 1, 2, 2]]
-    assert all(list(given[0]) == [*docs.columns, "n_chars"] for given in inputs)
+    books = [sorted(row["doc_id"] for row in given if row["source"] != "web") for given in inputs]
+    assert books[:4] == [[*range(1, 9), 8], [1, 2, 3, 4, 8, 8], [1, 2, 4, 8, 8], [1, 2, 8, 8]]
+    # The smallest source is read twice, and the books more than once.
+    assert books[4] == [1, 1, 2, 8, 8, 8, 8]
+    assert [any(row["doc_id"] is None for row in given) for given in inputs] == [True] * 4 + [False]
+    assert all(list(given[0]) == docs.columns for given in inputs)
     mixed, encoder = {row["doc_id"]: row for row in inputs[-1]}, SentencePieceProcessor(default_piece_model())
-    assert list(mixed[2].values()) == [2, prose(2, 40), "en", "books", len(prose(2, 40))] and len(mixed) < 42
+    assert list(mixed[2].values()) == [2, prose(2, 40), "en", "books", len(prose(2, 40))] and len(mixed) < 43
     assert len(tokens) == len(inputs[-1])
     assert all(row["token_ids"] == encoder.encode(mixed[row["doc_id"]]["text"]) for row in tokens)
 
