@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.steps import Steps, cached
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import observed
 
 # The words of all lines are counted in so many hash buckets, so the table that tasks receive always takes 8 MiB.
@@ -41,8 +42,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         suspects = steps.keep(_suspect_postings(lines, percent))
         for matched in _matched_lines(suspects, steps.keep(_texts_of(suspects, texts)), percent, steps):
             lines = lines.join(matched, _LINE, "left_anti")
-        original = lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
-        return _without_other_lines(docs, Steps(docs.sparkSession).keep(original))
+        return _without_other_lines(docs, Steps(docs.sparkSession).keep(_line_masks(lines)))
 
 
 def _word_set(line: Column) -> Column:
@@ -60,8 +60,12 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
 def _rarity_table(hashed: DataFrame, steps: Steps) -> Column:
     """An array with each bucket's number of uses, shifted so that adding a word's 32-bit hash gives the word's rank."""
-    buckets = hashed.select(F.explode("hashes").alias("hash")).selectExpr(f"hash & {RARITY_BUCKETS - 1} AS bucket")
-    counts = buckets.union(hashed.sparkSession.range(RARITY_BUCKETS).selectExpr("int(id)")).groupBy("bucket").count()
+    # Every task sends on its count of most buckets, so a few large tasks send far less than many small ones.
+    spark = hashed.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
+    words = hashed.coalesce(tasks).select(F.explode("hashes").alias("hash"))
+    buckets = words.selectExpr(f"hash & {RARITY_BUCKETS - 1} AS bucket")
+    counts = buckets.union(spark.range(RARITY_BUCKETS).selectExpr("int(id)")).groupBy("bucket").count()
     counts = counts.selectExpr("bucket", f"shiftleft(least(count, {1 << 30}), 32) AS uses")
     chunks = counts.groupBy(F.expr(f"bucket DIV {_BUCKETS_PER_CHUNK} AS chunk"))
     chunks = chunks.agg(F.sort_array(F.collect_list(F.struct("bucket", "uses")))["uses"].alias("uses"))
@@ -76,20 +80,19 @@ def _first_copies(hashed: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """
     # Known not to be null, the ranks are sorted as plain numbers.
     ranks = f"sort_array(transform(hashes, hash -> coalesce(rarity[hash & {RARITY_BUCKETS - 1}] + hash, 0L)))"
-    position = f"CAST(doc_id AS decimal(19)) * {_LINES_PER_DOC} + line_no"
     described = hashed.where("size(hashes) > 0").withColumn("rarity", rarity).selectExpr(
         "digest",
         "size(hashes) AS size",
         "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits ^ shiftleft(1L, hash), bits)) AS low_bits",
         "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits, bits ^ shiftleft(1L, hash))) AS high_bits",
         f"slice({ranks}, 1, int(size(hashes) * {100 - percent}L DIV 100) + 1) AS prefix",
-        f"{position} AS position",
+        *_LINE,
     )
-    # As one number, unlike as a pair, the earliest position is found without sorting.
-    firsts = described.groupBy(described.columns[:-1]).agg(F.min("position").alias("position"))
-    numbered = firsts.withColumn("line_no", F.pmod("position", F.lit(_LINES_PER_DOC)).cast("int"))
-    doc_id = F.expr(f"(position - line_no) DIV {_LINES_PER_DOC}")
-    return numbered.withColumn("doc_id", doc_id).drop("digest", "position")
+    # As one number, unlike as a pair, a line's position has a minimum that is found without sorting.
+    start = F.col("doc_id").cast("decimal(19)") * _LINES_PER_DOC
+    earliest = [F.min("doc_id").alias("doc_id"), F.min(start + F.col("line_no")).alias("position")]
+    firsts = described.groupBy("digest", "size", "low_bits", "high_bits", "prefix").agg(*earliest)
+    return firsts.withColumn("line_no", (F.col("position") - start).cast("int")).drop("digest", "position")
 
 
 def _suspect_postings(lines: DataFrame, percent: int) -> DataFrame:
@@ -97,14 +100,18 @@ def _suspect_postings(lines: DataFrame, percent: int) -> DataFrame:
 
     This semi join stops at a posting's first partner and puts out no pairs. Crowded words are suspect untested.
     """
-    postings = lines.select("*", F.posexplode("prefix").alias("place", "rank"))
-    postings = postings.withColumn("previous", F.get("prefix", F.col("place") - 1)).drop("prefix")
-    is_crowded = F.col("rank") >= CROWDED_FROM << 32
+    crowded = CROWDED_FROM << 32
     # Both sides keep the same column names, or Spark would not see that one shuffle serves them both.
-    own, other = (postings.where(~is_crowded).alias(side) for side in ("own", "other"))
+    own, other = (_postings(lines).where(F.col("rank") < crowded).alias(side) for side in ("own", "other"))
     meets = F.expr("own.rank = other.rank") & _passes_filters(percent, "own.", "other.")
     is_another = F.expr("own.doc_id != other.doc_id OR own.line_no != other.line_no")
-    return own.join(other, meets & is_another, "left_semi").union(postings.where(is_crowded))
+    untested = _postings(lines.where(F.element_at("prefix", -1) >= crowded)).where(F.col("rank") >= crowded)
+    return own.join(other, meets & is_another, "left_semi").union(untested)
+
+
+def _postings(lines: DataFrame) -> DataFrame:
+    postings = lines.select("*", F.posexplode("prefix").alias("place", "rank"))
+    return postings.withColumn("previous", F.get("prefix", F.col("place") - 1)).drop("prefix")
 
 
 def _passes_filters(percent: int, x: str = "", y: str = "other_") -> Column:
@@ -163,12 +170,19 @@ def _as_other(rows: DataFrame, but: str | None = None) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != but})
 
 
-def _without_other_lines(docs: DataFrame, original: DataFrame) -> DataFrame:
-    """Keep only the lines that are blank or whose ``numbers`` are listed for the document."""
-    packed = docs.select(F.struct("*").alias("row")).join(original, F.col("row.doc_id") == F.col("doc_id"), "left")
+def _line_masks(lines: DataFrame) -> DataFrame:
+    """Per document, a map from each run of 64 line numbers to the bits of those that occur."""
+    runs = lines.groupBy("doc_id", F.shiftright("line_no", 6).alias("run"))
+    masks = runs.agg(F.expr("bit_or(shiftleft(1L, line_no)) AS bits")).groupBy("doc_id")
+    return masks.agg(F.map_from_entries(F.collect_list(F.struct("run", "bits"))).alias("masks"))
+
+
+def _without_other_lines(docs: DataFrame, masks: DataFrame) -> DataFrame:
+    """Keep only the lines that are blank or marked in the document's masks."""
+    packed = docs.select(F.struct("*").alias("row")).join(masks, F.col("row.doc_id") == F.col("doc_id"), "left")
     split = packed.withColumn("lines", F.split("row.text", "\n"))
-    worded = r"filter(sequence(0, size(lines) - 1), i -> row.doc_id IS NOT NULL AND lines[i] RLIKE '\\S')"
-    cut = split.withColumn("removed", F.expr(f"coalesce(array_except({worded}, coalesce(numbers, array())), array())"))
+    goes = r"getbit(coalesce(masks[i >> 6], 0L), i & 63) = 0 AND row.doc_id IS NOT NULL AND lines[i] RLIKE '\\S'"
+    cut = split.withColumn("removed", F.expr(f"coalesce(filter(sequence(0, size(lines) - 1), i -> {goes}), array())"))
     rest = F.expr(r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')")
     row = F.col("row").withField("text", rest).withField("removed_lines", F.col("removed"))
     return cut.select(row.alias("row")).select("row.*")
