@@ -19,7 +19,7 @@ from tallyhouse.llm.batches import map_pieces, map_texts
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.words import Words, scramble, shingles
-from tallyhouse.operators.joins import lookup_join, many_to_many_join
+from tallyhouse.operators.joins import lookup_join, many_to_many_join, sized
 
 _PARITY_WORDS = 8
 _SKETCH = "n_shingles bigint, digest binary, halves array<bigint>, parity array<bigint>"
@@ -74,7 +74,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``near_duplicate_classes`` keeps: one document of each class."""
-    dropped = near_duplicate_classes(docs, likeness).where("NOT kept").select("doc_id")
+    dropped = sized(near_duplicate_classes(docs, likeness).where("NOT kept").select("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(docs["*"])
 
 
