@@ -5,22 +5,17 @@ share a word among the first few of each, their prefixes (Xiao and others, 2008)
 filters on length, position and a bitmap, none of which rejects a true match, and are then verified on their words.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.line_screen import LINE, described_lines, hashed_lines, passes_filters, suspect_postings, word_set
 from tallyhouse.llm.steps import Steps, cached
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import observed
 
-# The words of all lines are counted in so many hash buckets, so the table that tasks receive always takes 8 MiB.
-RARITY_BUCKETS = 1 << 20
-# The lines of a word that more lines than this have are never put into one task.
-CROWDED_FROM = 1 << 16
-_BUCKETS_PER_CHUNK, _LINES_PER_DOC = 1 << 10, 1 << 31
-_RARE_SPACES = "\t\v\f\r"
+_LINES_PER_DOC = 1 << 31
 _FIRST_PARTNERS, _PARTNER_GROWTH = 8, 32
-_LINE, _OTHER_LINE = ["doc_id", "line_no"], ["other_doc_id", "other_line_no"]
+_OTHER_LINE = ["other_doc_id", "other_line_no"]
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -37,98 +32,27 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     with Steps(docs.sparkSession) as steps:
-        with cached(_hashed_lines(texts)) as hashed:
-            lines = steps.keep(_first_copies(hashed, _rarity_table(hashed, steps), percent))
-        suspects = steps.keep(_suspect_postings(lines, percent))
+        with cached(hashed_lines(texts)) as hashed:
+            lines = steps.keep(_first_copies(described_lines(hashed, percent, steps)))
+        suspects = steps.keep(suspect_postings(lines, percent))
         for matched in _matched_lines(suspects, steps.keep(_texts_of(suspects, texts)), percent, steps):
-            lines = lines.join(matched, _LINE, "left_anti")
+            lines = lines.join(matched, LINE, "left_anti")
         return _without_other_lines(docs, Steps(docs.sparkSession).keep(_line_masks(lines)))
 
 
-def _word_set(line: Column) -> Column:
-    """Splitting at one character is far cheaper than at a pattern, so other white space is replaced where it occurs."""
-    has_rare_spaces = F.greatest(*(line.contains(space) for space in _RARE_SPACES))
-    spaced = F.when(has_rare_spaces, F.regexp_replace(line, f"[{_RARE_SPACES}]", " ")).otherwise(line)
-    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
-
-
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(_word_set(F.col("line")), lambda word: F.hash(word))
-    return lines.select(*_LINE, F.xxhash64("line").alias("digest"), hashes.alias("hashes"))
-
-
-def _rarity_table(hashed: DataFrame, steps: Steps) -> Column:
-    """An array with each bucket's number of uses, shifted so that adding a word's 32-bit hash gives the word's rank."""
-    # Every task sends on its count of most buckets, so a few large tasks send far less than many small ones.
-    spark = hashed.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
-    words = hashed.coalesce(tasks).select(F.explode("hashes").alias("hash"))
-    buckets = words.selectExpr(f"hash & {RARITY_BUCKETS - 1} AS bucket")
-    counts = buckets.union(spark.range(RARITY_BUCKETS).selectExpr("int(id)")).groupBy("bucket").count()
-    counts = counts.selectExpr("bucket", f"shiftleft(least(count, {1 << 30}), 32) AS uses")
-    chunks = counts.groupBy(F.expr(f"bucket DIV {_BUCKETS_PER_CHUNK} AS chunk"))
-    chunks = chunks.agg(F.sort_array(F.collect_list(F.struct("bucket", "uses")))["uses"].alias("uses"))
-    table = chunks.agg(F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "uses")))["uses"]).alias("uses"))
-    return steps.keep(table).scalar()
-
-
-def _first_copies(hashed: DataFrame, rarity: Column, percent: int) -> DataFrame:
-    """The first of each group of equal lines: its ``size``, the ranks of its ``prefix`` and a bitmap in two halves.
-
-    Every word flips one of the 128 bits. Words whose hashes collide only add candidates, as both stay in the order.
-    """
-    # Known not to be null, the ranks are sorted as plain numbers.
-    ranks = f"sort_array(transform(hashes, hash -> coalesce(rarity[hash & {RARITY_BUCKETS - 1}] + hash, 0L)))"
-    described = hashed.where("size(hashes) > 0").withColumn("rarity", rarity).selectExpr(
-        "digest",
-        "size(hashes) AS size",
-        "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits ^ shiftleft(1L, hash), bits)) AS low_bits",
-        "aggregate(hashes, 0L, (bits, hash) -> IF(hash < 0, bits, bits ^ shiftleft(1L, hash))) AS high_bits",
-        f"slice({ranks}, 1, int(size(hashes) * {100 - percent}L DIV 100) + 1) AS prefix",
-        *_LINE,
-    )
-    # As one number, unlike as a pair, a line's position has a minimum that is found without sorting.
+def _first_copies(described: DataFrame) -> DataFrame:
+    """The first of each group of equal lines. Unlike a pair, one number has a minimum that is found without sorting."""
     start = F.col("doc_id").cast("decimal(19)") * _LINES_PER_DOC
     earliest = [F.min("doc_id").alias("doc_id"), F.min(start + F.col("line_no")).alias("position")]
     firsts = described.groupBy("digest", "size", "low_bits", "high_bits", "prefix").agg(*earliest)
     return firsts.withColumn("line_no", (F.col("position") - start).cast("int")).drop("digest", "position")
 
 
-def _suspect_postings(lines: DataFrame, percent: int) -> DataFrame:
-    """One row per line and prefix word, unless no other line with that word passes the filters.
-
-    This semi join stops at a posting's first partner and puts out no pairs. Crowded words are suspect untested.
-    """
-    crowded = CROWDED_FROM << 32
-    # Both sides keep the same column names, or Spark would not see that one shuffle serves them both.
-    own, other = (_postings(lines).where(F.col("rank") < crowded).alias(side) for side in ("own", "other"))
-    meets = F.expr("own.rank = other.rank") & _passes_filters(percent, "own.", "other.")
-    is_another = F.expr("own.doc_id != other.doc_id OR own.line_no != other.line_no")
-    untested = _postings(lines.where(F.element_at("prefix", -1) >= crowded)).where(F.col("rank") >= crowded)
-    return own.join(other, meets & is_another, "left_semi").union(untested)
-
-
-def _postings(lines: DataFrame) -> DataFrame:
-    postings = lines.select("*", F.posexplode("prefix").alias("place", "rank"))
-    return postings.withColumn("previous", F.get("prefix", F.col("place") - 1)).drop("prefix")
-
-
-def _passes_filters(percent: int, x: str = "", y: str = "other_") -> Column:
-    """Whether two lines can be alike enough if they meet on their rarest common word; x and y prefix their columns."""
-    both = f"({x}size + {y}size)"
-    flipped = f"bit_count({x}low_bits ^ {y}low_bits) + bit_count({x}high_bits ^ {y}high_bits)"
-    by_bitmap = f"({flipped}) * {100 + percent}L <= {both} * {100 - percent}L"
-    by_length = f"least({x}size, {y}size) * 100L >= greatest({x}size, {y}size) * {percent}L"
-    by_position = f"least({x}size - {x}place, {y}size - {y}place) * {100 + percent}L >= {both} * {percent}L"
-    not_met_before = f"coalesce({x}previous != {y}previous, true)"
-    return F.expr(" AND ".join([by_bitmap, by_length, by_position, not_met_before]))
-
-
 def _texts_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = texts.join(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), "doc_id")
+    numbers = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    wanted = texts.join(_per_document(numbers), "doc_id")
     picked = wanted.withColumn("lines", F.split("text", "\n")).withColumn("line_no", F.explode("numbers"))
-    return picked.select(*_LINE, F.get("lines", "line_no").alias("line"))
+    return picked.select(*LINE, F.get("lines", "line_no").alias("line"))
 
 
 def _matched_lines(suspects: DataFrame, lines: DataFrame, percent: int, steps: Steps) -> list[DataFrame]:
@@ -139,7 +63,7 @@ def _matched_lines(suspects: DataFrame, lines: DataFrame, percent: int, steps: S
     """
     holders, seen = observed(suspects.groupBy("rank").count(), most=F.max("count"))
     counted = lookup_join(suspects, steps.keep(holders), ["rank"])
-    postings = unmatched = steps.keep(counted.withColumn("turn", F.pmod(F.xxhash64("rank", *_LINE), "count")))
+    postings = unmatched = steps.keep(counted.withColumn("turn", F.pmod(F.xxhash64("rank", *LINE), "count")))
     is_later = F.expr("doc_id > other_doc_id OR doc_id = other_doc_id AND line_no > other_line_no")
 
     parts, tried = [], 0
@@ -147,25 +71,30 @@ def _matched_lines(suspects: DataFrame, lines: DataFrame, percent: int, steps: S
         through = max(tried * _PARTNER_GROWTH, _FIRST_PARTNERS)
         partners = _as_other(postings.where(F.col("turn").between(tried, through - 1)), but="rank")
         met = many_to_many_join(unmatched.where(F.col("count") > tried), partners, ["rank"])
-        candidates = met.where(_passes_filters(percent) & is_later).select(*_LINE, *_OTHER_LINE)
+        candidates = met.where(passes_filters(percent) & is_later).select(*LINE, *_OTHER_LINE)
         pairs, count = steps.keep_counted(candidates.distinct())
         if count:
             parts.append(steps.keep(_verified(pairs, lines, percent)))
-            unmatched = unmatched.join(parts[-1], _LINE, "left_anti")
+            unmatched = unmatched.join(parts[-1], LINE, "left_anti")
         tried = through
     return parts
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The lines that are alike enough in their actual words to one of the others paired with them."""
-    with_texts = lookup_join(lookup_join(pairs, lines, _LINE), _as_other(lines), _OTHER_LINE, keys_like=pairs)
-    words, other_words = _word_set(F.col("line")).alias("words"), _word_set(F.col("other_line")).alias("other_words")
+    with_texts = lookup_join(lookup_join(pairs, lines, LINE), _as_other(lines), _OTHER_LINE, keys_like=pairs)
+    words, other_words = word_set(F.col("line")).alias("words"), word_set(F.col("other_line")).alias("other_words")
     common = "size(array_intersect(words, other_words))"
     is_alike = F.expr(f"{common} * {100 + percent}L >= (size(words) + size(other_words)) * {percent}L")
-    verdicts = with_texts.select(*_LINE, words, other_words).groupBy(*_LINE).agg(F.bool_or(is_alike).alias("matches"))
+    verdicts = with_texts.select(*LINE, words, other_words).groupBy(*LINE).agg(F.bool_or(is_alike).alias("matches"))
     return verdicts.where("matches").drop("matches")
 
 
+def _per_document(rows: DataFrame) -> DataFrame:
+    """One small row per document grows with the corpus, so it is never broadcast; hashing it saves a sort."""
+    return rows.hint("shuffle_hash")
+
+
 def _as_other(rows: DataFrame, but: str | None = None) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != but})
 
@@ -179,7 +108,7 @@ def _line_masks(lines: DataFrame) -> DataFrame:
 
 def _without_other_lines(docs: DataFrame, masks: DataFrame) -> DataFrame:
     """Keep only the lines that are blank or marked in the document's masks."""
-    packed = docs.select(F.struct("*").alias("row")).join(masks, F.col("row.doc_id") == F.col("doc_id"), "left")
+    packed = docs.select(F.struct("*").alias("row")).join(_per_document(masks), F.expr("row.doc_id = doc_id"), "left")
     split = packed.withColumn("lines", F.split("row.text", "\n"))
     goes = r"getbit(coalesce(masks[i >> 6], 0L), i & 63) = 0 AND row.doc_id IS NOT NULL AND lines[i] RLIKE '\\S'"
     cut = split.withColumn("removed", F.expr(f"coalesce(filter(sequence(0, size(lines) - 1), i -> {goes}), array())"))

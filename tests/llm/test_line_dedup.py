@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tallyhouse.llm import line_dedup
+from tallyhouse.llm import line_screen
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.words import WORD
@@ -35,9 +35,9 @@ def awkward_rows():
     return [((400 - start) * 2**54 + 1, "\n".join(lines[start : start + 6])) for start in range(0, len(lines), 6)]
 
 
-@pytest.mark.parametrize(("percent", "crowded_from"), [(80, line_dedup.CROWDED_FROM), (60, 100)])
+@pytest.mark.parametrize(("percent", "crowded_from"), [(80, line_screen.CROWDED_FROM), (60, 100)])
 def test_cut_lines_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch, percent, crowded_from):
-    monkeypatch.setattr(line_dedup, "CROWDED_FROM", crowded_from)
+    monkeypatch.setattr(line_screen, "CROWDED_FROM", crowded_from)
     assert plain(dedup_lines(documents(spark, awkward_rows()), percent)) == brute_force(awkward_rows(), percent)
 
 
