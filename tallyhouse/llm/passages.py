@@ -26,6 +26,7 @@ from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.words import WORD, Ragged, Words, shingles
 from tallyhouse.operators.joins import lookup_join
 
+_REQUESTS_PER_LOT = 256
 _WINDOWS = "doc_id bigint, signature bigint, centre int, first int, last int"
 _CANDIDATES = "doc_id bigint, partner bigint, shift int, first int, last int"
 _VERDICTS = "found array<struct<first: int, last: int>>, doubtful array<struct<first: int, digest: bigint>>"
@@ -82,7 +83,7 @@ def repeated_windows(docs: DataFrame, rule: Repetition = Repetition()) -> DataFr
     with Steps(docs.sparkSession) as steps:
         windows = steps.keep(map_pieces(texts, lambda piece: _compact_windows(piece, rule), _WINDOWS))
         candidates = steps.keep(_candidates(_followers(windows, steps), rule))
-        verdicts = steps.keep(_verdicts(steps.keep(_with_excerpts(candidates, texts, rule)), texts, rule))
+        verdicts = steps.keep(_verdicts(_with_excerpts(candidates, texts, rule, steps), texts, rule))
 
         doubtful = verdicts.select("doc_id", F.inline("doubtful"))
         verbatim = lookup_join(doubtful, _earliest_holders(doubtful, "digest", steps), ["digest"])
@@ -148,14 +149,20 @@ def _stretches(doc_id: int, windows: pa.StructArray, rule: Repetition) -> Iterat
     yield from ((doc_id, 0, *stretch) for stretch in runs(votes >= rule.hashes))
 
 
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: Repetition) -> DataFrame:
-    """Add the partner's words around each stretch, so that a long partner is never copied whole for each follower."""
+def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: Repetition, steps: Steps) -> DataFrame:
+    """Add the partner's words around each stretch. A partner is split into words once for a whole lot of requests."""
+    lots = candidates.groupBy("partner").agg(F.ceil(F.count("*") / _REQUESTS_PER_LOT).alias("lots"))
+    dealt = lookup_join(candidates, steps.keep(lots.where("lots > 1")), ["partner"], "left")
+    request = F.struct("doc_id", "first", "last", "shift")
+    requests = dealt.groupBy("partner", F.pmod(F.hash(request), "lots")).agg(F.collect_list(request).alias("requests"))
+
+    partners = lookup_join(requests, texts.withColumnRenamed("doc_id", "partner"), ["partner"], keys_like=candidates)
+    split = partners.select("partner", "requests", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
     start = F.greatest(F.col("first") + F.col("shift") - rule.shingle_words, F.lit(0))
-    count = F.col("last") - F.col("first") + rule.words + 2 * rule.shingle_words
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), start + 1, count)
+    words = F.slice("words", start + 1, F.col("last") - F.col("first") + rule.words + 2 * rule.shingle_words)
     excerpt = F.when(F.col("partner") != F.col("doc_id"), F.array_join(words, " ")).alias("excerpt")
-    joined = lookup_join(candidates, texts.withColumnRenamed("doc_id", "partner"), ["partner"])
-    return joined.select("doc_id", "first", "last", (F.col("shift") - start).alias("shift"), excerpt)
+    answered = split.select("partner", "words", F.inline("requests"))
+    return steps.keep(answered.select("doc_id", "first", "last", (F.col("shift") - start).alias("shift"), excerpt))
 
 
 def _verdicts(candidates: DataFrame, texts: DataFrame, rule: Repetition) -> DataFrame:
@@ -178,16 +185,16 @@ def _verify(own: np.ndarray, stretches: list[tuple], rule: Repetition) -> tuple[
     width, digests = rule.width, window_digests(own, rule.width)
     equal, alike, unanimous = np.zeros((3, len(digests)), bool)
     for first, last, shift, other in stretches:
-        part = slice(first, last + 1)
         if other is None:
-            unanimous[part] = True
-        elif len(other) >= width and not equal[part].all():
-            equal[part] |= _is_in(digests[part], window_digests(other, width))
-            starts = np.flatnonzero(~(equal[part] | alike[part]))
+            unanimous[first : last + 1] = True
+        elif len(other) >= width:
             is_common = _is_in(own[first : last + width], other)
-            starts = first + starts[is_common[starts] & is_common[starts + width - 1]]
-            facing = np.clip(starts + shift, 0, len(other) - width)
-            alike[starts] = are_alike(own, starts, other, facing, width, rule.percent)
+            starts = first + np.flatnonzero(is_common[width - 1 :] & is_common[: max(len(is_common) - width + 1, 0)])
+            if len(starts := starts[~equal[starts]]):
+                equal[starts] = _is_in(digests[starts], window_digests(other, width))
+            if len(starts := starts[~(equal[starts] | alike[starts])]):
+                facing = np.clip(starts + shift, 0, len(other) - width)
+                alike[starts] = are_alike(own, starts, other, facing, width, rule.percent)
     doubtful = np.flatnonzero(unanimous & ~equal)
     return runs(equal | alike), list(zip(doubtful.tolist(), digests[doubtful].view(np.int64).tolist()))
 
