@@ -1,4 +1,4 @@
-"""Removing lines that resemble an earlier one, by an exact set-similarity join in built-in Spark expressions.
+"""Removing lines that resemble an earlier one, by an exact set-similarity join.
 
 A line is the set of its lower-cased words. With these ordered from rare to common, two lines that are alike enough
 share a word among the first few of each, their prefixes (Xiao and others, 2008). Lines that meet on such a word pass
@@ -8,7 +8,8 @@ filters on length, position and a bitmap, none of which rejects a true match, an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.line_screen import LINE, described_lines, hashed_lines, passes_filters, suspect_postings, word_set
+from tallyhouse.llm import line_screen, line_screen_numpy
+from tallyhouse.llm.line_screen import LINE, passes_filters, word_set
 from tallyhouse.llm.steps import Steps, cached
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.sources.scratch import observed
@@ -18,7 +19,7 @@ _FIRST_PARTNERS, _PARTNER_GROWTH = 8, 32
 _OTHER_LINE = ["other_doc_id", "other_line_no"]
 
 
-def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+def dedup_lines(docs: DataFrame, percent: int = 80, *, use_numpy: bool = False) -> DataFrame:
     """Cut from each ``text`` the lines whose Jaccard similarity to any earlier line is at least ``percent``.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text; an earlier line counts even
@@ -27,14 +28,18 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines without a word stay, a null text stays null, and a text that loses all its lines becomes empty. A row without
     an id is left alone and removes nothing. Repeated rows are one document and each get its result. No rows give none.
+
+    By default only built-in Spark expressions run. ``use_numpy`` screens the lines in numpy instead, which gives the
+    same rows for less CPU time but needs Python on the executors.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
+    screen = line_screen_numpy if use_numpy else line_screen
     with Steps(docs.sparkSession) as steps:
-        with cached(hashed_lines(texts)) as hashed:
-            lines = steps.keep(_first_copies(described_lines(hashed, percent, steps)))
-        suspects = steps.keep(suspect_postings(lines, percent))
+        with cached(screen.hashed_lines(texts)) as hashed:
+            lines = steps.keep(_first_copies(screen.described_lines(hashed, percent, steps)))
+        suspects = steps.keep(screen.suspect_postings(lines, percent))
         for matched in _matched_lines(suspects, steps.keep(_texts_of(suspects, texts)), percent, steps):
             lines = lines.join(matched, LINE, "left_anti")
         return _without_other_lines(docs, Steps(docs.sparkSession).keep(_line_masks(lines)))

@@ -39,9 +39,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, data_dir), Likeness(shingle_words=2))
 
 
-def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str, use_numpy: bool = True) -> DataFrame:
     """Each document without the lines that are 80% alike an earlier line of the corpus."""
-    cut = dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    cut = dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"), use_numpy=use_numpy)
     return cut.withColumn("n_removed", F.size("removed_lines"))
 
 

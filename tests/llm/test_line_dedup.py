@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tallyhouse.llm import line_screen
+from tallyhouse.llm import line_screen, line_screen_numpy
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.words import WORD
@@ -35,13 +35,17 @@ def awkward_rows():
     return [((400 - start) * 2**54 + 1, "\n".join(lines[start : start + 6])) for start in range(0, len(lines), 6)]
 
 
+@pytest.mark.parametrize("screen", [line_screen, line_screen_numpy], ids=["built_in", "numpy"])
 @pytest.mark.parametrize(("percent", "crowded_from"), [(80, line_screen.CROWDED_FROM), (60, 100)])
-def test_cut_lines_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch, percent, crowded_from):
-    monkeypatch.setattr(line_screen, "CROWDED_FROM", crowded_from)
-    assert plain(dedup_lines(documents(spark, awkward_rows()), percent)) == brute_force(awkward_rows(), percent)
+def test_cut_lines_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch, screen, percent, crowded_from):
+    monkeypatch.setattr(screen, "CROWDED_FROM", crowded_from)
+    monkeypatch.setattr(line_screen_numpy, "_MOST_NEIGHBOURS", 50)
+    cut = dedup_lines(documents(spark, awkward_rows()), percent, use_numpy=screen is line_screen_numpy)
+    assert plain(cut) == brute_force(awkward_rows(), percent)
 
 
-def test_odd_rows_and_clashing_columns_without_python_in_any_step(spark, monkeypatch):
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_odd_rows_and_clashing_columns_with_python_only_if_asked_for(spark, monkeypatch, use_numpy):
     plans, keep = [], Steps.keep
 
     def recording(steps, rows):
@@ -50,7 +54,8 @@ def test_odd_rows_and_clashing_columns_without_python_in_any_step(spark, monkeyp
 
     monkeypatch.setattr(Steps, "keep", recording)
     rows = [(None, "a b", 1), (1, "a b\n\nb a", 2), (1, "a b\n\nb a", 2), (2, "A B", 3), (3, None, 4), (4, "", None)]
-    cut = dedup_lines(documents(spark, rows, "doc_id bigint, text string, lines int, removed_lines string"))
+    docs = documents(spark, rows, "doc_id bigint, text string, lines int, removed_lines string", partitions=6)
+    cut = dedup_lines(docs, use_numpy=use_numpy)
     assert plain(cut) == [
         (None, "a b", 1, []),
         (1, "a b\n", 2, [2]),
@@ -59,10 +64,11 @@ def test_odd_rows_and_clashing_columns_without_python_in_any_step(spark, monkeyp
         (3, None, 4, []),
         (4, "", None, []),
     ]
-    assert not re.search("Python|Pandas|MapInArrow", "".join(plans))
+    assert bool(re.search("Python|Pandas|MapInArrow", "".join(plans))) == use_numpy
     # As a column of its own, the table of word counts would be copied into every row.
     assert " AS rarity" not in "".join(plans)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert plain(dedup_lines(documents(spark, []))) == []
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_no_rows_give_no_rows(spark, use_numpy):
+    assert plain(dedup_lines(documents(spark, []), use_numpy=use_numpy)) == []
