@@ -189,7 +189,10 @@ def _verify(own: np.ndarray, stretches: list[tuple], rule: Repetition) -> tuple[
             unanimous[first : last + 1] = True
         elif len(other) >= width:
             is_common = _is_in(own[first : last + width], other)
-            starts = first + np.flatnonzero(is_common[width - 1 :] & is_common[: max(len(is_common) - width + 1, 0)])
+            (starts,) = (is_common[width - 1 :] & is_common[: max(len(is_common) - width + 1, 0)]).nonzero()
+            if not len(starts):
+                continue
+            starts += first
             if len(starts := starts[~equal[starts]]):
                 equal[starts] = _is_in(digests[starts], window_digests(other, width))
             if len(starts := starts[~(equal[starts] | alike[starts])]):
@@ -201,7 +204,7 @@ def _verify(own: np.ndarray, stretches: list[tuple], rule: Repetition) -> tuple[
 
 def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     ordered = np.sort(others)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
 
 
 def _cut(text: str | None, windows: list[dict] | None, size: int) -> tuple[str | None, int, list[tuple[int, int]]]:

@@ -115,13 +115,16 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def shingles(words: Ragged, size: int) -> Ragged:
     """The hashes of each text's runs of ``size`` words, in order. A shorter text is one run, an empty one none."""
-    places = words.places()
-    left = np.repeat(words.lengths(), words.lengths()) - places
-    hashes = words.values.copy()
+    hashes, lengths, starts = words.values.copy(), words.lengths(), words.offsets[:-1]
     for step in range(1, size):
+        used_up = starts[(lengths > 0) & (lengths <= step)]
+        finished = hashes[used_up]
         hashes *= _GOLDEN
-        hashes[:-step] += words.values[step:] * (left[:-step] > step)
-    return Ragged(scramble(hashes), words.offsets).where((left >= size) | (places == 0))
+        hashes[:-step] += words.values[step:]
+        hashes[used_up] = finished
+    counts = np.minimum(lengths, np.maximum(lengths - size + 1, 1))
+    begins_run = np.repeat(np.tile([True, False], len(words)), np.column_stack([counts, lengths - counts]).ravel())
+    return Ragged.of_lengths(scramble(hashes[begins_run]), counts)
 
 
 def character_ngrams(spelled: Ragged, shortest: int, longest: int, bits: int) -> Ragged:
