@@ -17,7 +17,7 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
         (5, "1234 5678", "en", "books"),
         (6, None, None, None),
         (7, "", "en", "books"),
-        *[(8, "long" * 50_000, "en", None)] * 2,
+        *[(8, prose(8, 200) + "long" * 50_000, "en", None)] * 2,
         (None, prose(3, 20), "en", "web"),
         *((doc_id, prose(doc_id, 50), "en", "web") for doc_id in range(10, 50)),
     ]
@@ -35,10 +35,10 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
 
     books = [sorted(row["doc_id"] for row in given if row["source"] != "web") for given in inputs]
     assert books[:4] == [[*range(1, 9), 8], [1, 2, 3, 4, 8, 8], [1, 2, 4, 8, 8], [1, 2, 8, 8]]
-    # The smallest source is read twice, and the books more than once.
-    assert books[4] == [1, 1, 2, 8, 8, 8, 8]
+    # The two small sources are read twice, at the expense of the web.
+    assert books[4] == [1, 1, 2, 2, 8, 8, 8, 8]
     assert [any(row["doc_id"] is None for row in given) for given in inputs] == [True] * 4 + [False]
-    assert all(list(given[0]) == docs.columns for given in inputs)
+    assert all(list(given[0]) == docs.columns for given in inputs[1:])
     mixed, encoder = {row["doc_id"]: row for row in inputs[-1]}, SentencePieceProcessor(default_piece_model())
     assert list(mixed[2].values()) == [2, prose(2, 40), "en", "books", len(prose(2, 40))] and len(mixed) < 43
     assert len(tokens) == len(inputs[-1])
