@@ -1,5 +1,7 @@
 """Distinct accounts, amount quantiles and dominant account pairs."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tallyhouse.operators.joins import lookup_join, sized
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
+# At most one counter in this many can hold a dominant pair.
+_COUNTERS_PER_PAIR = 32
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -64,14 +68,14 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def dominant_pairs(postings: DataFrame, share: float) -> DataFrame:
     """The debit and credit account pairs that have at least a share of all postings.
 
-    A frequent-items sketch names at most 2 / share candidates and misses none; only those are then counted, so the
-    great mass of rare pairs is never shuffled.
+    Pairs are first hashed onto a fixed number of counters, which are added up across all tasks. At most 1 / share of
+    these reach the share, and only their pairs are then counted, so the great mass of rare pairs is never shuffled.
     """
     pair = ["debet_account_rk", "credit_account_rk"]
-    hashed = postings.select(*pair, F.xxhash64(*pair).alias("pair_hash"))
-    candidates = hashed.freqItems(["pair_hash"], share / 2).select(F.explode("pair_hash_freqItems").alias("pair_hash"))
     total = postings.count()
-    of_candidates = lookup_join(hashed, candidates, ["pair_hash"], "left_semi")
-    counted = of_candidates.groupBy(*pair).agg(F.count("*").alias("postings"))
-    is_dominant = F.col("postings") / max(total, 1) >= share
-    return counted.where(is_dominant).withColumn("total_postings", F.lit(total).cast("bigint"))
+    is_dominant = F.col("count") / max(total, 1) >= share
+    counter = F.pmod(F.xxhash64(*pair), F.lit(math.ceil(_COUNTERS_PER_PAIR / share)))
+    hashed = postings.select(*pair, counter.alias("counter"))
+    candidates = sized(hashed.groupBy("counter").count().where(is_dominant).select("counter"))
+    counted = lookup_join(hashed, candidates, ["counter"], "left_semi").groupBy(*pair).count().where(is_dominant)
+    return counted.select(*pair, F.col("count").alias("postings"), F.lit(total).cast("bigint").alias("total_postings"))

@@ -3,7 +3,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tallyhouse.estimates import queries
-from tallyhouse.estimates.sketches import QUANTILES
+from tallyhouse.estimates.sketches import QUANTILES, dominant_pairs
 from tallyhouse.statements import statement
 from tests.support import plain, run_sql, sample_dir
 
@@ -33,3 +33,9 @@ def test_quantiles_are_real_amounts_near_their_ranks(spark, data_dir):
             first, last, slack = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate), 0.002 * count + 1
             assert first <= last and first - slack <= quantile * count <= last + slack
     assert not groups
+
+
+def test_a_pair_is_dominant_from_exactly_its_share_on(spark):
+    rows = [(1, 2)] * 300 + [(2, 1)] * 10 + [(3, 3)] * 9 + [(account, 1) for account in range(10, 691)]
+    postings = spark.createDataFrame(rows, "debet_account_rk bigint, credit_account_rk bigint").repartition(20)
+    assert plain(dominant_pairs(postings, 0.01)) == [(1, 2, 300, 1000), (2, 1, 10, 1000)]
