@@ -29,14 +29,18 @@ class Nodes:
 
 
 def cartesian_nodes(shingles: Ragged, width: int, seed: int) -> Nodes:
-    """The nodes of all texts' trees under one hash function, built from the roots down, a level at a time."""
-    scattered = np.arange(len(shingles.values), dtype=np.uint64) * np.uint64(_SCATTER) & _LOW_HALF
+    """The nodes of all texts' trees under one hash function, built from the roots down, a level at a time.
+
+    Equal shingles are ordered by their places in the text, so a tree does not depend on the rest of the batch.
+    """
+    scattered = shingles.places().view(np.uint64) * np.uint64(_SCATTER) & _LOW_HALF
     keys = np.append(scramble(shingles.values, seed) & ~_LOW_HALF | scattered, np.uint64(0))
     stretches = np.column_stack([shingles.offsets[:-1], shingles.offsets[1:]])
     levels = [np.empty((3, 0), np.int64)]
     while len(stretches := stretches[stretches[:, 1] - stretches[:, 0] >= width]):
         lowest = np.minimum.reduceat(keys[: stretches[-1, 1] + 1], stretches.ravel())[::2]
         (start, end), centre = stretches.T, (lowest * np.uint64(_GATHER) & _LOW_HALF).astype(np.int64)
+        centre += shingles.offsets[np.searchsorted(shingles.offsets, start, "right") - 1]
         levels.append([centre, np.maximum(start, centre - width + 1), np.minimum(centre, end - width)])
         stretches = np.column_stack([start, centre, centre + 1, end]).reshape(-1, 2)
     nodes = np.hstack(levels)

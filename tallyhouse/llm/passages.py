@@ -82,7 +82,7 @@ def repeated_windows(docs: DataFrame, rule: Repetition = Repetition()) -> DataFr
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     with Steps(docs.sparkSession) as steps:
         windows = steps.keep(map_pieces(texts, lambda piece: _compact_windows(piece, rule), _WINDOWS))
-        candidates = steps.keep(_candidates(_followers(windows, steps), rule))
+        candidates = steps.keep(_candidates(_shared_windows(windows, steps), rule))
         verdicts = steps.keep(_verdicts(_with_excerpts(candidates, texts, rule, steps), texts, rule))
 
         doubtful = verdicts.select("doc_id", F.inline("doubtful"))
@@ -108,15 +108,15 @@ def _earliest_holders(rows: DataFrame, key: str, steps: Steps) -> DataFrame:
     return steps.keep(holders.where("partner < latest").drop("latest"))
 
 
-def _followers(windows: DataFrame, steps: Steps) -> DataFrame:
-    """The shared compact windows but for the earliest of each signature, and how far that one's centre is shifted."""
+def _shared_windows(windows: DataFrame, steps: Steps) -> DataFrame:
+    """All holders' compact windows of each shared signature, and how far the earliest one's centre is shifted."""
     shared = steps.keep(lookup_join(windows, _earliest_holders(windows, "signature", steps), ["signature"]))
     heads = steps.keep(shared.where("doc_id = partner").groupBy("signature").agg(F.min("centre").alias("head")))
-    followers = lookup_join(shared, heads, ["signature"]).where("doc_id != partner OR centre != head")
-    return followers.selectExpr("doc_id", "partner", "head - centre AS shift", "first", "last", "signature")
+    aligned = lookup_join(shared, heads, ["signature"])
+    return aligned.selectExpr("doc_id", "partner", "head - centre AS shift", "first", "last", "signature")
 
 
-def _candidates(followers: DataFrame, rule: Repetition) -> DataFrame:
+def _candidates(shared: DataFrame, rule: Repetition) -> DataFrame:
     """Join each document's intervals across the hash functions. Only its own windows are gathered."""
 
     def join_intervals(piece: pa.RecordBatch) -> list:
@@ -125,7 +125,7 @@ def _candidates(followers: DataFrame, rule: Repetition) -> DataFrame:
         return list(np.array(rows, np.int64).reshape(-1, 5).T)
 
     window = F.struct("partner", "shift", "first", "last", "signature")
-    gathered = followers.groupBy("doc_id").agg(F.sort_array(F.collect_set(window)).alias("windows"))
+    gathered = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(window)).alias("windows"))
     return map_pieces(gathered.where(F.size("windows") >= rule.enough), join_intervals, _CANDIDATES, ["windows"])
 
 

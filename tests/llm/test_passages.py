@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -82,6 +83,20 @@ def test_planted_passages_are_cut_and_the_rest_is_left(spark):
     assert all(cut[doc_id]["text"] == f"note {doc_id} " for doc_id in range(10, 300))
 
 
+@pytest.mark.parametrize("partitions", [1, 2, 7])
+def test_passages_that_repeat_themselves_are_cut_in_any_surroundings(spark, partitions):
+    rows, expected = [], []
+    for doc_id in range(800):
+        before, after = (prose(seed + doc_id, 1 + (seed + doc_id) % 37, 10**9) for seed in (1000, 2000))
+        line = prose(doc_id // 2, 20)
+        # The last sources also hold the line ahead of the passage, so its first place there is no guide at all.
+        ahead = [line, line, prose(3000 + doc_id, 50, 10**9)] if doc_id >= 600 and not doc_id % 2 else []
+        rows.append((doc_id, " ".join([*ahead, before, line, line, line, after])))
+        expected.append((doc_id, f"{before} {after}") if doc_id % 2 else rows[-1])
+    cut = plain(dedup_passages(documents(spark, rows, partitions=partitions)), "doc_id", "text")
+    assert sum(row != wanted for row, wanted in zip(cut, expected, strict=True)) == 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(1, 50)
     rows = [(None, text, "a"), (1, text, "b"), (1, text, "b"), (2, text, "c"), (2, text, "c"), (3, None), (4, "")]
