@@ -11,63 +11,43 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_pieces, map_texts
 from tallyhouse.llm.compact_windows import are_alike, cartesian_nodes, coverage, runs, window_digests
 from tallyhouse.llm.fingerprints import SPANS
+from tallyhouse.llm.repetition import Passage, Repetition
 from tallyhouse.llm.steps import Steps
-from tallyhouse.llm.words import WORD, Ragged, Words, shingles
+from tallyhouse.llm.words import WORD
 from tallyhouse.operators.joins import lookup_join
 
 _REQUESTS_PER_LOT = 256
 _WINDOWS = "doc_id bigint, signature bigint, centre int, first int, last int"
 _CANDIDATES = "doc_id bigint, partner bigint, shift int, first int, last int"
-_VERDICTS = "found array<struct<first: int, last: int>>, doubtful array<struct<first: int, digest: bigint>>"
-
-
-@dataclass(frozen=True)
-class Repetition:
-    """A window of ``words`` words is repeated if an earlier document has one whose shingles are ``percent`` alike.
-
-    A pair is verified if it agrees on ``enough`` of ``hashes`` min-hashes. By default 98% of the pairs at exactly 80%
-    do, and a longer passage has that chance in each of its windows.
-    """
-
-    words: int = 50
-    shingle_words: int = 5
-    percent: int = 80
-    hashes: int = 6
-    enough: int = 3
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in a window."""
-        return self.words - self.shingle_words + 1
-
-    def shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(Words.of(pc.ascii_lower(texts)).hashed(), self.shingle_words)
+_VERDICTS = (
+    "found array<struct<first: int, last: int, first_word: int, last_word: int>>, "
+    "doubtful array<struct<first: int, digest: bigint>>"
+)
 
 
 def dedup_passages(docs: DataFrame, rule: Repetition = Repetition(), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row, the columns to ``keep`` and its ``text`` without the passages that a smaller ``doc_id`` holds too.
 
     ``removed`` gives these as spans of the old text, in code points from 0 and without their ends, and
-    ``removed_words`` counts their words. A span begins and ends with words that both documents have, and takes the
-    white space after it. Letters A to Z match in either case. What repeats within a single document stays.
+    ``removed_words`` counts their words. A span begins and ends with words that both documents have, is at least as
+    long as a window, and takes the white space after it. Letters A to Z match in either case. What repeats within a
+    single document stays.
 
     A null text stays null, and a text shorter than a window stays whole. A row without an id is left alone and removes
     nothing. Repeated rows are one document and each get its result. The new columns replace kept ones of their names,
     and no rows give no rows.
     """
-    ranges = F.collect_list(F.struct("first", "last")).alias("removed")
-    repeats = repeated_windows(docs, rule).groupBy("doc_id").agg(ranges)
+    ranges = F.collect_list(F.struct("first_word", "last_word")).alias("removed")
+    repeats = _repeats(docs, rule).groupBy("doc_id").agg(ranges)
     wanted = dict.fromkeys(name for name in ["doc_id", "text", *keep] if name.lower() != "removed")
 
     def cut(texts: pa.Array, windows: pa.Array) -> list:
@@ -79,6 +59,11 @@ def dedup_passages(docs: DataFrame, rule: Repetition = Repetition(), keep: Seque
 
 def repeated_windows(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
     """Rows saying that a ``doc_id``'s windows are repeated from the one at word ``first`` to that at word ``last``."""
+    return _repeats(docs, rule).select("doc_id", "first", "last")
+
+
+def _repeats(docs: DataFrame, rule: Repetition) -> DataFrame:
+    """Runs of repeated windows, each with the ``first_word`` and ``last_word`` that the earlier document has too."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     with Steps(docs.sparkSession) as steps:
         windows = steps.keep(map_pieces(texts, lambda piece: _compact_windows(piece, rule), _WINDOWS))
@@ -87,7 +72,8 @@ def repeated_windows(docs: DataFrame, rule: Repetition = Repetition()) -> DataFr
 
         doubtful = verdicts.select("doc_id", F.inline("doubtful"))
         verbatim = lookup_join(doubtful, _earliest_holders(doubtful, "digest", steps), ["digest"])
-        later = verbatim.where("doc_id > partner").selectExpr("doc_id", "first", "first AS last")
+        whole = ["first", "first AS last", "first AS first_word", f"first + {rule.words - 1} AS last_word"]
+        later = verbatim.where("doc_id > partner").selectExpr("doc_id", *whole)
         return Steps(docs.sparkSession).keep(verdicts.select("doc_id", F.inline("found")).union(later))
 
 
@@ -169,37 +155,36 @@ def _verdicts(candidates: DataFrame, texts: DataFrame, rule: Repetition) -> Data
     """Per document with candidates, the windows ``found`` repeated and those that are left ``doubtful``."""
 
     def verify(column: pa.Array, stretches: pa.ListArray) -> list:
-        own, flat = rule.shingles(column), stretches.flatten()
-        excerpts, is_own = rule.shingles(flat.field("excerpt")), flat.field("excerpt").is_null().to_pylist()
+        own, flat = rule.passages(column), stretches.flatten()
+        excerpts, is_own = rule.passages(flat.field("excerpt")), flat.field("excerpt").is_null().to_pylist()
         places = zip(*(flat.field(name).to_pylist() for name in ("first", "last", "shift")))
-        checks = ((*place, None if is_own[number] else excerpts.row(number)) for number, place in enumerate(places))
+        checks = ((*place, None if is_own[number] else excerpts[number]) for number, place in enumerate(places))
         counts = enumerate(stretches.value_lengths().to_pylist())
-        return list(zip(*(_verify(own.row(row), [next(checks) for _ in range(count)], rule) for row, count in counts)))
+        return list(zip(*(_verify(own[row], [next(checks) for _ in range(count)], rule) for row, count in counts)))
 
-    stretch = F.struct("first", "last", "shift", "excerpt")
-    gathered = texts.join(candidates.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")), "doc_id")
+    stretches = F.sort_array(F.collect_list(F.struct("first", "last", "shift", "excerpt"))).alias("stretches")
+    gathered = texts.join(candidates.groupBy("doc_id").agg(stretches), "doc_id")
     return map_texts(gathered, verify, _VERDICTS, ["doc_id"], ["text", "stretches"])
 
 
-def _verify(own: np.ndarray, stretches: list[tuple], rule: Repetition) -> tuple[list, list]:
-    width, digests = rule.width, window_digests(own, rule.width)
-    equal, alike, unanimous = np.zeros((3, len(digests)), bool)
+def _verify(own: Passage, stretches: list[tuple], rule: Repetition) -> tuple[list, ...]:
+    width, digests, found = rule.width, window_digests(own.shingles, rule.width), []
+    equal, whole, unanimous = np.zeros((3, len(digests)), bool)
     for first, last, shift, other in stretches:
         if other is None:
             unanimous[first : last + 1] = True
-        elif len(other) >= width:
-            is_common = _is_in(own[first : last + width], other)
-            (starts,) = (is_common[width - 1 :] & is_common[: max(len(is_common) - width + 1, 0)]).nonzero()
-            if not len(starts):
-                continue
-            starts += first
-            if len(starts := starts[~equal[starts]]):
-                equal[starts] = _is_in(digests[starts], window_digests(other, width))
-            if len(starts := starts[~(equal[starts] | alike[starts])]):
-                facing = np.clip(starts + shift, 0, len(other) - width)
-                alike[starts] = are_alike(own, starts, other, facing, width, rule.percent)
+        elif len(other.shingles) >= width:
+            alike = _is_in(digests[first : last + 1], window_digests(other.shingles, width))
+            equal[first : last + 1] |= alike
+            if len(starts := first + np.flatnonzero(~(alike | whole[first : last + 1]))):
+                facing = np.clip(starts + shift, 0, len(other.shingles) - width)
+                alike[starts - first] = are_alike(own.shingles, starts, other.shingles, facing, width, rule.percent)
+            for begin, end in ((first + begin, first + end) for begin, end in runs(alike)):
+                first_word, last_word = rule.common_span(own, begin, end, other)
+                whole[first_word : max(last_word - rule.words + 2, 0)] = True
+                found.append((begin, end, first_word, last_word))
     doubtful = np.flatnonzero(unanimous & ~equal)
-    return runs(equal | alike), list(zip(doubtful.tolist(), digests[doubtful].view(np.int64).tolist()))
+    return found, list(zip(doubtful.tolist(), digests[doubtful].view(np.int64).tolist()))
 
 
 def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -211,8 +196,10 @@ def _cut(text: str | None, windows: list[dict] | None, size: int) -> tuple[str |
     if not text or not windows:
         return text, 0, []
     starts = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
-    firsts, lasts = np.array([(window["first"], window["last"] + size - 1) for window in windows]).T
+    firsts, lasts = np.array([(window["first_word"], window["last_word"]) for window in windows]).T
     repeated = coverage(firsts, lasts)[: len(starts) - 1] > 0
-    spans = [(starts[first], starts[last + 1]) for first, last in runs(repeated)]
+    passages = [(first, last + 1) for first, last in runs(repeated) if last + 1 - first >= size]
+    spans = [(starts[first], starts[end]) for first, end in passages]
     edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), int(repeated.sum()), spans
+    rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return rest, sum(end - first for first, end in passages), spans

@@ -97,6 +97,19 @@ def test_passages_that_repeat_themselves_are_cut_in_any_surroundings(spark, part
     assert sum(row != wanted for row, wanted in zip(cut, expected, strict=True)) == 0
 
 
+def test_a_short_passage_is_cut_whole_despite_a_change_near_its_edge(spark):
+    rows, expected = [], {}
+    changes = [(4, 5, ["new"]), (1, 2, ["new"]), (49, 50, ["new"]), (52, 53, ["new"]), (4, 4, ["new"]), (50, 51, [])]
+    for seed, (start, end, replacement) in enumerate(changes):
+        words = prose(seed, 54).split()
+        copy = " ".join([*words[:start], *replacement, *words[end:]])
+        before, after = prose(100 + seed, 3 * seed), prose(200 + seed, 3 * seed)
+        rows += [(seed, f"{prose(300 + seed, 9)} {' '.join(words)} end"), (10 + seed, f"{before} {copy} {after}")]
+        expected[10 + seed] = f"{before} {after}"
+    cut = by_id(dedup_passages(documents(spark, rows)))
+    assert [doc_id for doc_id, text in (dict(rows) | expected).items() if cut[doc_id]["text"] != text] == []
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(1, 50)
     rows = [(None, text, "a"), (1, text, "b"), (1, text, "b"), (2, text, "c"), (2, text, "c"), (3, None), (4, "")]
