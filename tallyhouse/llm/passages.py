@@ -6,6 +6,8 @@
 3. Where such windows overlap under enough hash functions, the text is verified against the places pointed to.
 4. That earliest holder may share only a fragment. So a window that recurs under every hash function, yet was not found
    there word for word, is grouped with all others of its kind by content. No verbatim repeat is therefore missed.
+5. With verbatim copies left out, the windows that recur under enough hash functions are searched against each other.
+   One that is still unmatched so tries every earlier holder that could be alike, at every place.
 """
 
 import re
@@ -22,15 +24,17 @@ from tallyhouse.llm.compact_windows import are_alike, cartesian_nodes, coverage,
 from tallyhouse.llm.fingerprints import SPANS
 from tallyhouse.llm.repetition import Passage, Repetition
 from tallyhouse.llm.steps import Steps
+from tallyhouse.llm.window_search import BLOCKS, search_windows, window_blocks, without_windows
 from tallyhouse.llm.words import WORD
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.merge import union_all
 
 _REQUESTS_PER_LOT = 256
 _WINDOWS = "doc_id bigint, signature bigint, centre int, first int, last int"
 _CANDIDATES = "doc_id bigint, partner bigint, shift int, first int, last int"
 _VERDICTS = (
     "found array<struct<first: int, last: int, first_word: int, last_word: int>>, "
-    "doubtful array<struct<first: int, digest: bigint>>"
+    f"doubtful array<struct<first: int, digest: bigint>>, blocks {BLOCKS}"
 )
 
 
@@ -66,15 +70,27 @@ def _repeats(docs: DataFrame, rule: Repetition) -> DataFrame:
     """Runs of repeated windows, each with the ``first_word`` and ``last_word`` that the earlier document has too."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
     with Steps(docs.sparkSession) as steps:
-        windows = steps.keep(map_pieces(texts, lambda piece: _compact_windows(piece, rule), _WINDOWS))
-        candidates = steps.keep(_candidates(_shared_windows(windows, steps), rule))
-        verdicts = steps.keep(_verdicts(_with_excerpts(candidates, texts, rule, steps), texts, rule))
+        found, blocks = _earliest_and_verbatim(texts, rule, steps)
+        return Steps(docs.sparkSession).keep(union_all([*found, *search_windows(blocks, rule, steps)]))
+
+
+def _earliest_and_verbatim(texts: DataFrame, rule: Repetition, results: Steps) -> tuple[list[DataFrame], DataFrame]:
+    """The repeats found in the earliest holders or word for word, and the blocks of windows that are left to search."""
+    with Steps(texts.sparkSession) as steps:
+        with Steps(texts.sparkSession) as voting:
+            windows = voting.keep(map_pieces(texts, lambda piece: _compact_windows(piece, rule), _WINDOWS))
+            candidates = steps.keep(_candidates(_shared_windows(windows, voting), rule))
+        with Steps(texts.sparkSession) as verifying:
+            own = candidates.where("partner = doc_id").drop("partner")
+            others = _with_excerpts(candidates.where("partner != doc_id"), texts, rule, verifying)
+            verdicts = steps.keep(_verdicts(others.unionByName(own, allowMissingColumns=True), texts, rule))
 
         doubtful = verdicts.select("doc_id", F.inline("doubtful"))
         verbatim = lookup_join(doubtful, _earliest_holders(doubtful, "digest", steps), ["digest"])
         whole = ["first", "first AS last", "first AS first_word", f"first + {rule.words - 1} AS last_word"]
-        later = verbatim.where("doc_id > partner").selectExpr("doc_id", *whole)
-        return Steps(docs.sparkSession).keep(verdicts.select("doc_id", F.inline("found")).union(later))
+        later = results.keep(verbatim.where("doc_id > partner").selectExpr("doc_id", *whole))
+        found = results.keep(verdicts.select("doc_id", F.inline("found")))
+        return [found, later], results.keep(without_windows(verdicts.select("doc_id", F.inline("blocks")), later))
 
 
 def _compact_windows(piece: pa.RecordBatch, rule: Repetition) -> list:
@@ -116,23 +132,24 @@ def _candidates(shared: DataFrame, rule: Repetition) -> DataFrame:
 
 
 def _stretches(doc_id: int, windows: pa.StructArray, rule: Repetition) -> Iterator[tuple[int, int, int, int]]:
-    """Partner, shift, first and last window of each stretch to verify; those unanimously shared name the text itself.
+    """Partner, shift, first and last window of each stretch to verify.
 
+    Runs of windows that enough hash functions share name the text itself, and those that all share do so once more.
     One hash function's intervals never overlap, so the number that cover a window is the number that agree on it.
     """
     partners, shifts, firsts, lasts, _ = (field.to_numpy() for field in windows.flatten())
     votes = coverage(firsts, lasts)
     backed_before = np.cumsum(np.insert(votes >= rule.enough, 0, False))
-    backed = backed_before[lasts + 1] > backed_before[firsts]
+    backed = (backed_before[lasts + 1] > backed_before[firsts]) & (partners != doc_id)
     joined = defaultdict(list)
     for partner, shift, first, last in np.column_stack([partners, shifts, firsts, lasts])[backed].tolist():
         stretches = joined[partner, shift]
         if stretches and first <= stretches[-1][1] + rule.width:
             stretches[-1][1] = max(stretches[-1][1], last)
-        elif partner != doc_id:
+        else:
             stretches.append([first, last])
     yield from ((*alignment, *stretch) for alignment, stretches in joined.items() for stretch in stretches)
-    yield from ((doc_id, 0, *stretch) for stretch in runs(votes >= rule.hashes))
+    yield from ((doc_id, 0, *stretch) for least in (rule.enough, rule.hashes) for stretch in runs(votes >= least))
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: Repetition, steps: Steps) -> DataFrame:
@@ -146,13 +163,13 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: Repetition, st
     split = partners.select("partner", "requests", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
     start = F.greatest(F.col("first") + F.col("shift") - rule.shingle_words, F.lit(0))
     words = F.slice("words", start + 1, F.col("last") - F.col("first") + rule.words + 2 * rule.shingle_words)
-    excerpt = F.when(F.col("partner") != F.col("doc_id"), F.array_join(words, " ")).alias("excerpt")
+    excerpt = F.array_join(words, " ").alias("excerpt")
     answered = split.select("partner", "words", F.inline("requests"))
     return steps.keep(answered.select("doc_id", "first", "last", (F.col("shift") - start).alias("shift"), excerpt))
 
 
 def _verdicts(candidates: DataFrame, texts: DataFrame, rule: Repetition) -> DataFrame:
-    """Per document with candidates, the windows ``found`` repeated and those that are left ``doubtful``."""
+    """Per document with candidates, the windows ``found`` repeated, those left ``doubtful`` and ``blocks``."""
 
     def verify(column: pa.Array, stretches: pa.ListArray) -> list:
         own, flat = rule.passages(column), stretches.flatten()
@@ -169,11 +186,12 @@ def _verdicts(candidates: DataFrame, texts: DataFrame, rule: Repetition) -> Data
 
 def _verify(own: Passage, stretches: list[tuple], rule: Repetition) -> tuple[list, ...]:
     width, digests, found = rule.width, window_digests(own.shingles, rule.width), []
-    equal, whole, unanimous = np.zeros((3, len(digests)), bool)
+    equal, matched, whole = np.zeros((3, len(digests)), bool)
+    named = np.zeros(len(digests), np.int8)
     for first, last, shift, other in stretches:
         if other is None:
-            unanimous[first : last + 1] = True
-        elif len(other.shingles) >= width:
+            named[first : last + 1] += 1
+        elif _is_promising(own.shingles[first : last + width], other.shingles, rule):
             alike = _is_in(digests[first : last + 1], window_digests(other.shingles, width))
             equal[first : last + 1] |= alike
             if len(starts := first + np.flatnonzero(~(alike | whole[first : last + 1]))):
@@ -181,10 +199,17 @@ def _verify(own: Passage, stretches: list[tuple], rule: Repetition) -> tuple[lis
                 alike[starts - first] = are_alike(own.shingles, starts, other.shingles, facing, width, rule.percent)
             for begin, end in ((first + begin, first + end) for begin, end in runs(alike)):
                 first_word, last_word = rule.common_span(own, begin, end, other)
-                whole[first_word : max(last_word - rule.words + 2, 0)] = True
+                matched[begin : end + 1] = whole[first_word : max(last_word - rule.words + 2, 0)] = True
                 found.append((begin, end, first_word, last_word))
+    backed, unanimous = named > 0, named > 1
     doubtful = np.flatnonzero(unanimous & ~equal)
-    return found, list(zip(doubtful.tolist(), digests[doubtful].view(np.int64).tolist()))
+    blocks = window_blocks(own.words, backed & ~equal, ~matched, ~whole, rule)
+    return found, list(zip(doubtful.tolist(), digests[doubtful].view(np.int64).tolist())), blocks
+
+
+def _is_promising(own: np.ndarray, other: np.ndarray, rule: Repetition) -> bool:
+    """Whether the earliest holder has most of a window. If not, the stretch is left to the search among all holders."""
+    return len(other) >= rule.width and 100 * np.count_nonzero(_is_in(own, other)) >= rule.percent * rule.width
 
 
 def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,6 +62,55 @@ def test_all_verbatim_windows_are_found_and_only_alike_ones(spark, as_on_a_clust
     assert len(verbatim) > 500 and verbatim <= found <= verbatim | alike
 
 
+def agreeing_windows(rows):
+    """The windows that are alike one of an earlier document and agree with it on enough min-hashes."""
+    holders, agreeing = {}, set()
+    for doc_id, text in sorted(rows):
+        shingles = RULE.shingles(pa.array([text])).values
+        hashes = np.array([scramble(shingles, seed) for seed in range(RULE.hashes)])
+        for start in range(len(shingles) - RULE.width + 1):
+            own = set(shingles[start : start + RULE.width].tolist())
+            lowest = set(hashes[:, start : start + RULE.width].min(axis=1).tolist())
+            met = (holder for value in lowest for holder in holders.get(value, ()))
+            near = (other for partner, other, its in met if partner < doc_id and len(lowest & its) >= RULE.enough)
+            if any(100 * len(own & other) >= RULE.percent * len(own | other) for other in near):
+                agreeing.add((doc_id, start))
+            for value in lowest:
+                holders.setdefault(value, []).append((doc_id, own, lowest))
+    return agreeing
+
+
+def test_drifting_copies_are_found_behind_earlier_holders_that_are_not_alike(spark, as_on_a_cluster, record_property):
+    texts = []
+    for seed, (words, copies, times) in enumerate([(50, 3, 1)] * 20 + [(60, 40, 1), (150, 12, 1), (30, 10, 3)]):
+        texts.append(" ".join([prose(seed, words)] * times))
+        for _ in range(copies):
+            texts.append(edited(texts[-1], len(texts), words * times // 50))
+    rows = list(enumerate(texts))
+    ranges = plain(repeated_windows(documents(spark, rows)))
+    found = {(doc_id, start) for doc_id, first, last in ranges for start in range(first, last + 1)}
+    verbatim, alike = brute_force(rows)
+    record_property("near_repeat_recall", f"{len(found & alike)} of {len(alike)}")
+    assert len(alike) > 1000 and len(found & alike) >= 0.98 * len(alike)
+    assert verbatim | agreeing_windows(rows) <= found <= verbatim | alike
+
+
+def test_the_only_alike_holder_is_found_among_many_versions_of_a_template(spark):
+    generator, template, rows = random.Random(0), prose(1, 50).split(), []
+    for doc_id in range(300):
+        words = [f"{word}x{generator.randrange(3)}" if place % 7 == 4 else word for place, word in enumerate(template)]
+        rows.append((doc_id, " ".join(words)))
+    found = set(plain(repeated_windows(documents(spark, rows)), "doc_id", "first"))
+    assert len(found) > 100 and agreeing_windows(rows) <= found <= set.union(*brute_force(rows))
+
+
+def test_a_holder_of_most_of_a_passage_does_not_hide_one_of_all_of_it(spark):
+    words = prose(1, 50).split()
+    texts = [[*words[:47], "ends", "another", "way"], [*words[:25], "changed", *words[26:]], words]
+    rows = [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]
+    assert plain(dedup_passages(documents(spark, rows)), "doc_id", "removed_words") == [(0, 0), (1, 0), (2, 50)]
+
+
 def test_planted_passages_are_cut_and_the_rest_is_left(spark):
     passage, long_text = prose(1, 200), prose(2, 150_000, vocabulary=10**6)
     words = passage.split()
