@@ -76,8 +76,11 @@ def read_archives(spark: SparkSession, path: str, most_record_bytes: int = 256 <
 
     Each row describes ``length`` bytes at ``offset`` of an ``archive``. If its ``fault`` is null it is a record, which
     has passed the checks of its gzip member, header, length and digest. Otherwise it logs a quarantined gap and names
-    the first check that failed there. Together they cover every byte. A task holds one record at a time; one of more
-    than ``most_record_bytes`` is logged as a gap.
+    the first check that failed there. Together they cover every byte. A task holds one record at a time; one whose
+    header or block has more than ``most_record_bytes`` is logged as a gap.
+
+    Records and gaps that share a gzip member, of whatever size, all describe that member's bytes. If such a member is
+    cut off or corrupt, the records that can be inflated and that a digest of their own confirms are still recovered.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) are computed from the payload. A revisit has no payload of
     its own and states those of the record that it ``refers_to``.

@@ -4,8 +4,9 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
@@ -14,8 +15,8 @@ _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _RECORD_START = re.compile(b"|".join(map(re.escape, (_GZIP_MEMBER, *_VERSION_LINES))))
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
+_NAMELESS_LINE = re.compile(rb"\r\n[^ \t:\r][^:\r]*\r\n")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-_MOST_HEADER_BYTES = 1 << 16
 _READ_BYTES, _STEP_BYTES = 1 << 20, 1 << 14
 
 
@@ -63,82 +64,178 @@ def salvage(file: BinaryIO, size: int, most_record_bytes: int) -> Iterator[Stret
     """Account for every byte of a file of plain records, gzip members or both, in order.
 
     After a failed check the search goes on at the next gzip header or version line. All bytes up to the next record
-    that passes every check form one gap.
+    that passes every check form one gap. A member's content is searched in the same way, and its records and gaps all
+    bear the member's offset and length.
     """
-    source, offset, gap = _Source(file, size), 0, None
-    while offset < size:
-        try:
-            records, end = _read_at(source, offset, most_record_bytes)
-        except Damage as damage:
-            gap = gap or (offset, str(damage))
-            offset = source.next_start(offset + 1)
-            continue
-        if gap:
-            yield Stretch(gap[0], offset - gap[0], fault=gap[1])
-        yield from (Stretch(offset, end - offset, record) for record in records)
-        offset, gap = end, None
-    if gap:
-        yield Stretch(gap[0], size - gap[0], fault=gap[1])
+    return _stretches(_Source(file, size), _read_at, most_record_bytes)
 
 
 class _Source:
     """A file that can be sliced like bytes, of which only the part last read is in memory."""
 
     def __init__(self, file: BinaryIO, size: int):
-        self._file, self._size = file, size
+        self._file, self.size = file, size
         self._start, self._buffer = 0, b""
 
     def __getitem__(self, part: slice) -> bytes:
-        start, stop = min(part.start, self._size), min(part.stop, self._size)
+        start, stop = min(part.start, self.size), min(part.stop, self.size)
         if start < self._start or stop > self._start + len(self._buffer):
             self._file.seek(start)
             self._start, self._buffer = start, self._file.read(max(stop - start, _READ_BYTES))
         return self._buffer[start - self._start : stop - self._start]
 
+    def release(self, offset: int) -> None:
+        """Note that no byte before the offset is needed again."""
+
     def next_start(self, offset: int) -> int:
-        for start in range(offset, self._size, _STEP_BYTES):
+        for start in range(offset, self.size, _STEP_BYTES):
+            self.release(start)
             if found := _RECORD_START.search(self[start : start + _STEP_BYTES + len(_VERSION_LINES[0])]):
                 return start + found.start()
-        return self._size
+        return self.size
+
+
+class _Content(_Source):
+    """A gzip member's content, which is inflated as far as it is sliced and held until it is released."""
 
+    def __init__(self, pieces: Iterable[bytes], size: int):
+        self._pieces, self.size = iter(pieces), size
+        self._start, self._buffer = 0, bytearray()
+
+    def __getitem__(self, part: slice) -> bytes:
+        while self._start + len(self._buffer) < min(part.stop, self.size):
+            self._buffer += next(self._pieces)
+        return bytes(memoryview(self._buffer)[part.start - self._start : part.stop - self._start])
 
-def _read_at(source: _Source, offset: int, most_bytes: int) -> tuple[list[Record], int]:
-    if source[offset : offset + len(_GZIP_MEMBER)] != _GZIP_MEMBER:
-        record, end = _parse(source, offset, most_bytes)
-        return [record], end
-    content, end = _inflate(source, offset, most_bytes)
-    records, position = [], 0
-    while position < len(content) or not records:
-        record, position = _parse(content, position, most_bytes)
-        records.append(record)
-    return records, end
+    def release(self, offset: int) -> None:
+        count = min(offset - self._start, len(self._buffer))
+        del self._buffer[:count]
+        self._start += count
 
 
-def _inflate(source: _Source, offset: int, most_bytes: int) -> tuple[bytes, int]:
-    inflater, content = zlib.decompressobj(zlib.MAX_WBITS + 16), bytearray()
+def _stretches(source: _Source, read: Callable, most_bytes: int) -> Iterator[Stretch]:
+    offset, gap = 0, None
+    while offset < source.size:
+        source.release(offset)
+        try:
+            for stretch in read(source, offset, most_bytes):
+                if gap:
+                    yield Stretch(gap[0], offset - gap[0], fault=gap[1])
+                yield stretch
+                offset, gap = stretch.offset + stretch.length, None
+        except Damage as damage:
+            gap = gap or (offset, str(damage))
+            offset = source.next_start(offset + 1)
+    if gap:
+        yield Stretch(gap[0], source.size - gap[0], fault=gap[1])
+
+
+def _read_at(source: _Source, offset: int, most_bytes: int) -> Iterator[Stretch]:
+    is_member = source[offset : offset + len(_GZIP_MEMBER)] == _GZIP_MEMBER
+    return (_read_member if is_member else _read_plain)(source, offset, most_bytes)
+
+
+def _read_plain(source: _Source, offset: int, most_bytes: int) -> Iterator[Stretch]:
+    record, end = _parse(source, offset, most_bytes)
+    yield Stretch(offset, end - offset, record)
+
+
+def _read_member(source: _Source, offset: int, most_bytes: int) -> Iterator[Stretch]:
+    """A member's length and checksum are known only at its end, so one too large to hold is inflated again."""
+    held, size, end, damage = [], 0, offset, None
+    try:
+        for piece, reached in _inflate(source, offset):
+            size, end = size + len(piece), reached
+            if size <= _READ_BYTES:
+                held.append(piece)
+    except Damage as error:
+        damage = error
+
+    def content() -> _Content:
+        return _Content(held if size <= _READ_BYTES else (piece for piece, _ in _inflate(source, offset)), size)
+
+    if damage:
+        if (last := _last_vouched_for(content(), most_bytes)) is None:
+            raise damage
+        end = _offset_of(source, offset, last)
+    stretches = _stretches(content(), _read_plain, most_bytes)
+    first = next(stretches, Stretch(0, 0, fault="no version line"))
+    if first.fault and first.length == size:
+        raise Damage(first.fault)
+    for inner in chain([first], stretches):
+        if damage and inner.record and not _has_digest(inner.record):
+            yield Stretch(offset, end - offset, fault=str(damage))
+        else:
+            yield Stretch(offset, end - offset, inner.record, inner.fault)
+        if damage and inner.offset == last:
+            raise damage
+
+
+def _last_vouched_for(content: _Content, most_bytes: int) -> int | None:
+    """Where the last record of a damaged member begins whose own digest stands in for the member's checksum.
+
+    If a member holds a single record, the damage is that record's.
+    """
+    last = None
+    for stretch in _stretches(content, _read_plain, most_bytes):
+        if stretch.record and _has_digest(stretch.record):
+            if stretch.offset or content[stretch.length : stretch.length + len(_VERSION_LINES[0])] in _VERSION_LINES:
+                last = stretch.offset
+    return last
+
+
+def _offset_of(source: _Source, offset: int, position: int) -> int:
+    """How far the member at an offset must be read to give the byte at a position of its content."""
+    inflater, wanted = zlib.decompressobj(zlib.MAX_WBITS + 16), position + 1
+    while wanted:
+        step = source[offset : offset + _STEP_BYTES]
+        wanted -= len(inflater.decompress(step, wanted))
+        offset += len(step) - len(inflater.unconsumed_tail)
+    return offset
+
+
+def _inflate(source: _Source, offset: int) -> Iterator[tuple[bytes, int]]:
+    """A member's content in pieces, each with the offset reached. Steps shrink near damage to save all before it."""
+    inflater, step_bytes = zlib.decompressobj(zlib.MAX_WBITS + 16), _STEP_BYTES
     while not inflater.eof:
-        if not (step := source[offset : offset + _STEP_BYTES]):
+        if not (step := source[offset : offset + step_bytes]):
             raise Damage("truncated gzip member")
+        before = inflater.copy()
         try:
-            content += inflater.decompress(step)
+            piece = inflater.decompress(step)
         except zlib.error as error:
-            raise Damage("corrupt gzip member") from error
-        if len(content) > most_bytes:
+            if step_bytes == 1:
+                raise Damage("corrupt gzip member") from error
+            inflater, step_bytes = before, step_bytes // 2
+            continue
+        offset += len(step) - len(inflater.unused_data)
+        yield piece, offset
+
+
+def _header(source: _Source, offset: int, most_bytes: int) -> bytes:
+    """The bytes up to the blank line, read in growing steps for as long as they can be a header."""
+    size = _STEP_BYTES
+    while True:
+        header, complete, _ = source[offset : offset + size].partition(BLANK_LINE)
+        if not header.startswith(_VERSION_LINES):
+            raise Damage("no version line")
+        if complete:
+            return header
+        if len(header) < size or _NAMELESS_LINE.search(header):
+            raise Damage("malformed header")
+        if size >= most_bytes:
             raise Damage("record too large")
-        offset += len(step)
-    return bytes(content), offset - len(inflater.unused_data)
+        size = min(2 * size, most_bytes)
 
 
-def _parse(source: _Source | bytes, offset: int, most_bytes: int) -> tuple[Record, int]:
-    header, complete, _ = source[offset : offset + _MOST_HEADER_BYTES].partition(BLANK_LINE)
-    if not header.startswith(_VERSION_LINES):
-        raise Damage("no version line")
+def _parse(source: _Source, offset: int, most_bytes: int) -> tuple[Record, int]:
+    header = _header(source, offset, most_bytes)
     lines = _FOLDED_LINE.sub(" ", header.decode(errors="replace")).split("\r\n")[1:]
     named = [(name.lower(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
     names, fields = [name for name, _ in named], dict(named)
     # A header that was cut off runs on into the next record's, which must not be taken for its end.
     runs_on = any(header.find(version + b"WARC-", 1) > 0 for version in _VERSION_LINES)
-    if not complete or runs_on or len(named) < len(lines) or any(names.count(name) != 1 for name in _MANDATORY_FIELDS):
+    if runs_on or len(named) < len(lines) or any(names.count(name) != 1 for name in _MANDATORY_FIELDS):
         raise Damage("malformed header")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("malformed header")
@@ -152,13 +249,22 @@ def _parse(source: _Source | bytes, offset: int, most_bytes: int) -> tuple[Recor
     record = Record(fields, content[:length])
     if not _digest_holds(fields.get("warc-block-digest", ""), record.block):
         raise Damage("wrong block digest")
-    # Without a block digest, that of the payload is the only guard. A revisit's describes another record's payload.
-    if "warc-block-digest" not in fields and fields["warc-type"] != "revisit" and "warc-truncated" not in fields:
-        if not _digest_holds(fields.get("warc-payload-digest", ""), record.split_block()[1]):
-            raise Damage("wrong payload digest")
+    if not _digest_holds(_guarding_payload_digest(fields), record.split_block()[1]):
+        raise Damage("wrong payload digest")
     return record, start + len(content)
 
 
+def _guarding_payload_digest(fields: dict[str, str]) -> str:
+    """Without a block digest, that of the payload is the only guard. A revisit's describes another record's payload."""
+    guards = "warc-block-digest" not in fields and fields["warc-type"] != "revisit" and "warc-truncated" not in fields
+    return fields.get("warc-payload-digest", "") if guards else ""
+
+
+def _has_digest(record: Record) -> bool:
+    labelled = record.fields.get("warc-block-digest") or _guarding_payload_digest(record.fields)
+    return labelled.lower().partition(":")[0] in _DIGEST_ALGORITHMS
+
+
 def _digest_holds(labelled: str, content: bytes) -> bool:
     """A digest may be in base 32 or hex. One that is absent or of an unknown kind cannot fail."""
     algorithm, _, stated = labelled.lower().partition(":")

@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
@@ -60,6 +61,44 @@ def test_nested_records_shared_members_and_oversized_records():
     assert stretches(b"") == []
 
 
+def test_an_archive_in_one_member_is_read_a_record_at_a_time():
+    block = bytes(100_000)
+    archive = gzip.compress(b"".join(record(number, block) for number in range(300)), compresslevel=0)
+    tracemalloc.start()
+    try:
+        found = salvage(io.BytesIO(archive), len(archive), 2 * len(block))
+        assert [stretch.fault or stretch.record.block == block for stretch in found] == [True] * 300
+        assert tracemalloc.get_traced_memory()[1] < len(archive) / 4
+    finally:
+        tracemalloc.stop()
+
+
+def test_bad_records_in_a_shared_member_cost_only_themselves():
+    # The damage is made up for the test.
+    changed, oversized = record(1, b"sound").replace(b"sound", b"wrong"), record(3, bytes(2 << 20))
+    found = stretches(gzip.compress(record(0) + changed + record(2) + oversized + record(4)), 5000)
+    named = [stretch.fault or stretch.record.fields["warc-record-id"][-2] for stretch in found]
+    assert named == ["0", "wrong block digest", "2", "record too large", "4"]
+
+
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("following", [[], [9]])
+def test_a_shared_member_that_is_cut_off_gives_its_complete_records_once(level, following):
+    # The damage is made up for the test.
+    damaged = gzip.compress(b"".join(map(record, range(5))), compresslevel=level)[:-60]
+    found = stretches(damaged + b"".join(gzip.compress(record(number)) for number in following))
+    numbers = [stretch.record and int(stretch.record.fields["warc-record-id"][-2]) for stretch in found]
+    assert numbers == [0, 1, 2, 3, None, *following]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_long_header_is_read_to_its_end(pack):
+    url = "http://a.example/" + "%C3%BC" * 40_000
+    long = record(0).replace(b"WARC-Date", f"WARC-Target-URI: {url}\r\nWARC-Date".encode())
+    (found,) = stretches(pack(long))
+    assert found.fault is None and found.record.fields["warc-target-uri"] == url
+
+
 def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, as_on_a_cluster):
     large, small, huge = "é" * 500, "x" * 999, prose(1, 600_000)
     rows = [(1, "http://a.example/ü b\r\nWARC-Type: x", large), (9, None, large), (-4, "", large), (2, "u", small)]
