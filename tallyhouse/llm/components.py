@@ -1,9 +1,5 @@
 """Classes of documents that links connect, each named after its smallest id."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +7,12 @@ from tallyhouse.llm.steps import Steps
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup_join
 
-# So many links take one task about a second and 100 MB, far less than a single step of the distributed contraction.
-LINKS_PER_TASK = 1_000_000
-
 
-def smallest_reachable(links: DataFrame, steps: Steps, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def smallest_reachable(links: DataFrame, steps: Steps) -> DataFrame:
     """For each ``doc_id`` in a link from ``source`` to ``target``, the smallest id that it reaches: ``component_id``.
 
-    The links are counted first. More than ``links_per_task`` are contracted across the cluster; the rows are the same.
+    A link from a document to itself is ignored.
     """
-    if links.count() <= links_per_task:
-        return steps.keep(links.repartition(1).mapInArrow(_label_links, "doc_id bigint, component_id bigint"))
     labels = connected_components(links)
     names = steps.keep(labels.groupBy("component").agg(F.min("node").alias("component_id")))
     return steps.keep(lookup_join(labels, names, ["component"]).selectExpr("node AS doc_id", "component_id"))
-
-
-def _label_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook every root onto its smallest neighbouring root and flatten the trees, until no link parts two roots."""
-    if not (ends := [np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]) for batch in batches]):
-        return
-    ids, links = np.unique(np.hstack(ends), return_inverse=True)
-    roots = np.arange(len(ids))
-    while (links := links[:, links[0] != links[1]]).size:
-        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        links = roots[links]
-    yield pa.record_batch({"doc_id": ids, "component_id": ids[roots]})

@@ -12,8 +12,9 @@ from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.minhash import Likeness, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.words import WORD
+from tallyhouse.sources.scratch import Scratch
 from tests.llm.corpus import documents, edited, prose
-from tests.support import frame, plain, sample_dir
+from tests.support import AS_ON_A_CLUSTER, frame, plain, sample_dir, session_settings
 
 
 def shingle_set(text, size):
@@ -97,9 +98,18 @@ def test_no_rows_give_no_rows(spark):
     assert plain(near_duplicate_classes(documents(spark, []))) == []
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1000])
-def test_components_are_the_same_in_one_task_and_in_many(spark, links_per_task):
+@pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER])
+def test_components_are_labelled_without_gathering_the_links_in_one_task(spark, monkeypatch, settings):
+    plans, keep = [], Scratch.keep
+
+    def recording(scratch, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recording)
     generator = random.Random(0)
     links = [(generator.randrange(90), generator.randrange(90, 100)) for _ in range(40)] + [(201, 200), (201, 202)]
-    labels = smallest_reachable(frame(spark, "source bigint, target bigint", links), Steps(spark), links_per_task)
+    with session_settings(spark, settings):
+        labels = smallest_reachable(frame(spark, "source bigint, target bigint", links), Steps(spark))
+    assert plans and not any("Repartition 1," in plan for plan in plans)
     assert dict(plain(labels)) == smallest_of_component({node for link in links for node in link}, links)
