@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the warehouse's jobs."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ROWS_PER_TASK = 1_000_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,3 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep the cores busy and to give none much more than ``ROWS_PER_TASK`` of so many rows."""
+    return max(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), math.ceil(rows / ROWS_PER_TASK))

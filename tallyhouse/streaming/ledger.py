@@ -10,20 +10,18 @@ from tallyhouse.functions.money import SUBTOTAL, TOTAL, or_zero, subtotal
 from tallyhouse.marts.dimensions import sided_accounts
 from tallyhouse.marts.legs import daily_movements
 from tallyhouse.marts.turnover import value_movements
-from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.ordered import before, so_far
 from tallyhouse.periods import ONE_DAY, YEAR_TO_DATE, distinct_days
 from tallyhouse.plans.finished_days import FinishedDays
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, RATES, SNAPSHOTS, TURNOVER
-from tallyhouse.sources.partitions import touched_partitions
+from tallyhouse.session import tasks_for
+from tallyhouse.sources.partitions import PartitionKey, in_partitions, partition_set, touched_partitions
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.jobs import JournalledJob, MergingJob
-from tallyhouse.streaming.journal import journal_table, record_batch
-from tallyhouse.tablespec import Field, Partition, TableSpec, by_day, by_hash, by_month, fields_of
+from tallyhouse.streaming.jobs import JournalledJob, MergingJob, StreamJob
+from tallyhouse.streaming.journal import ENTRY, journal_table, record_batch
+from tallyhouse.tablespec import Field, TableSpec, by_day, by_hash, by_month, fields_of
 
 _ACCOUNT_SHARD = by_hash("account_rk", shards=16)
-# Every account has a row on this last of all days, so that its summary of the earlier ones covers all its postings.
-_END_OF_TIME = f"DATE'{date.max}'"
 _EXTREME = f"struct<change:{SUBTOTAL},on_date:date>"
 
 
@@ -55,11 +53,12 @@ class TurnoverStream(MergingJob):
         super().apply(changes)
 
 
-class BalanceStream(MergingJob):
+class BalanceStream(StreamJob):
     """Each active or passive account's current balance, and its lowest at the end of a day with postings.
 
-    The state has a row per account and day with postings, which also sums up all ``earlier`` days. A batch therefore
-    reads only the days from its own first one on, and only the shards of its accounts, however long the history is.
+    A batch's daily movements are added to the journal ``state``. An account's row in ``totals`` holds its sums and its
+    ``extremes``: the days that closed lower or higher than all before them. These stand in for the earlier days, so a
+    batch reads only the days from its own first one on, and rewrites only the shards of its accounts.
     """
 
     inputs = (POSTINGS,)
@@ -77,51 +76,104 @@ class BalanceStream(MergingJob):
         key=("account_rk",),
         partitions=(_ACCOUNT_SHARD,),
     )
-    state = TableSpec(
+    state = journal_table(
+        TableSpec(
+            "stg",
+            "account_movements",
+            (*fields_of("bigint", "account_rk", "legs"), Field("on_date", "date"), Field("net_debit", SUBTOTAL)),
+        ),
+        by_day("on_date"),
+    )
+    totals = TableSpec(
         "stg",
-        "account_days",
+        "account_totals",
         (
-            *fields_of("bigint", "account_rk", "legs"),
-            Field("on_date", "date"),
+            *fields_of("bigint", "account_rk", "legs", "last_batch"),
             Field("net_debit", SUBTOTAL),
-            Field(
-                "earlier",
-                f"struct<legs:bigint,net_debit:{SUBTOTAL},last_day:date,if_active:{_EXTREME},if_passive:{_EXTREME}>",
-            ),
-        ),
-        key=("account_rk", "on_date"),
-        partitions=(
-            by_day("on_date"),
-            Partition(_ACCOUNT_SHARD.name, "int", f"IF(on_date = {_END_OF_TIME}, {_ACCOUNT_SHARD.expression}, 0)"),
+            Field("last_day", "date"),
+            Field("extremes", f"array<{_EXTREME}>"),
         ),
+        key=("account_rk",),
+        partitions=(_ACCOUNT_SHARD,),
     )
 
     def __init__(self, warehouse: Warehouse, since: date = YEAR_TO_DATE.first):
         super().__init__(warehouse)
         self.since = since
+        if warehouse.progress.get("written/account_days") is not None:
+            raise ValueError("the balance stream's state has an earlier layout; replay it into a new warehouse")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        moves = daily_movements(batch.where(F.col("oper_date") >= self.since)).selectExpr(
+            "account_rk", "on_date", "credit_legs + debit_legs AS legs", "debet_amount - credit_amount AS net_debit"
+        )
+        record_batch(self.warehouse, self.state, batch_id, moves)
+        journal = self.warehouse.read(self.state).withColumn("is_new", F.col(ENTRY) == batch_id)
+        first_day, shards = journal.where("is_new").agg(F.min("on_date"), partition_set(self.totals)).first()
+        if shards := set(map(tuple, shards)):
+            days = journal.withColumn(_ACCOUNT_SHARD.name, F.expr(_ACCOUNT_SHARD.expression))
+            days = days.where(F.col("on_date") >= first_day).where(in_partitions(self.totals, shards))
+            stored = self.warehouse.read_partitions(self.totals, shards)
+            totals = self._carried_on(stored, self._summed_up(days), first_day, batch_id)
+            self.warehouse.replace_partitions(self.totals, totals, shards)
+            self._publish(shards, batch_id)
+
+    @staticmethod
+    def _summed_up(days: DataFrame) -> DataFrame:
+        """Per account: what the batch adds, and the sum and the extremes of these days as if they started from 0."""
+        by_account = days.repartition(tasks_for(days.sparkSession, days.count()), "account_rk")
+        daily = by_account.groupBy("account_rk", "on_date").agg(
+            subtotal("net_debit").alias("net_debit"),
+            F.expr("sum(IF(is_new, net_debit, NULL)) AS new_debit"),
+            F.expr("sum(IF(is_new, legs, NULL)) AS new_legs"),
+        )
         in_order = Window.partitionBy("account_rk").orderBy("on_date")
-        all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        close = or_zero("unread.net_debit") + F.sum("net_debit").over(so_far(in_order)).cast(SUBTOTAL)
-
-        def lowest(side: str, change: Column) -> Column:
-            return F.least(f"unread.{side}", F.min(F.struct(change, "on_date").cast(_EXTREME)).over(before(in_order)))
-
-        earlier = F.struct(
-            or_zero("unread.legs") + or_zero(F.sum("legs").over(before(in_order))),
-            F.col("close") - F.col("net_debit"),
-            F.coalesce(F.lag("on_date").over(in_order), "unread.last_day"),
-            lowest("if_active", F.col("close")),
-            lowest("if_passive", -F.col("close")),
+        closes = daily.withColumn("change", F.sum("net_debit").over(so_far(in_order)).cast(SUBTOTAL))
+        within = F.col("change").between(F.min("change").over(before(in_order)), F.max("change").over(before(in_order)))
+        accounts = closes.withColumn("within", within).groupBy("account_rk")
+        return accounts.agg(
+            F.sum("new_legs").alias("new_legs"),
+            subtotal("new_debit").alias("new_debit"),
+            subtotal("net_debit").alias("recent_debit"),
+            F.max("on_date").alias("recent_day"),
+            F.expr("collect_list(IF(within, NULL, struct(change, on_date))) AS recent_extremes"),
         )
-        days = self._affected_days(batch).withColumn("unread", F.first("earlier", ignorenulls=True).over(all_days))
-        return days.withColumn("close", close).withColumn("earlier", earlier)
 
-    def apply(self, changes: DataFrame) -> None:
-        super().apply(changes)
+    @staticmethod
+    def _carried_on(stored: DataFrame, recent: DataFrame, first_day: date, batch_id: int) -> DataFrame:
+        """Add the batch to the totals that lack it, and replace their extremes from its first day on."""
+
+        def added(name: str, new: str) -> Column:
+            return or_zero(name) + or_zero(F.when(~F.col("last_batch").eqNullSafe(batch_id), F.col(new)))
+
+        def shifted(day: Column) -> Column:
+            return F.struct(day.change + (F.col("net_debit") - F.col("recent_debit")), day.on_date).cast(_EXTREME)
+
+        def stands_out(day: Column) -> Column:
+            return F.isnull("low") | ~day.change.between(F.col("low"), F.col("high"))
+
+        no_days = F.array().cast(f"array<{_EXTREME}>")
+        totals = stored.join(recent, "account_rk", "full").withColumns(
+            {
+                "legs": added("legs", "new_legs"),
+                "net_debit": added("net_debit", "new_debit").cast(SUBTOTAL),
+                "last_day": F.greatest("last_day", "recent_day"),
+                "last_batch": F.when(F.isnotnull("new_legs"), batch_id).otherwise(F.col("last_batch")),
+                "settled": F.filter(F.coalesce("extremes", no_days), lambda day: day.on_date < first_day),
+            }
+        )
+        totals = totals.withColumns({"low": F.array_min("settled.change"), "high": F.array_max("settled.change")})
+        later = F.filter(F.transform(F.coalesce("recent_extremes", no_days), shifted), stands_out)
+        return totals.withColumn("extremes", F.concat("settled", later))
+
+    def _publish(self, shards: set[PartitionKey], batch_id: int) -> None:
         accounts = sided_accounts(self.warehouse.read(ACCOUNTS), self.warehouse.read(SNAPSHOTS), self.since - ONE_DAY)
-        totals = changes.where(f"on_date = {_END_OF_TIME}").select("account_rk", "earlier.*")
+        totals = self.warehouse.read_partitions(self.totals, shards).where(F.col("last_batch") == batch_id)
+        totals = totals.selectExpr(
+            "* EXCEPT (extremes)",
+            "array_min(extremes) AS if_active",
+            "array_min(transform(extremes, e -> struct(-e.change AS change, e.on_date AS on_date))) AS if_passive",
+        )
         sided = totals.join(accounts, "account_rk").withColumn("lowest", F.expr("IF(sign > 0, if_active, if_passive)"))
         balances = sided.selectExpr(
             "account_rk",
@@ -133,22 +185,6 @@ class BalanceStream(MergingJob):
         )
         self.warehouse.upsert(self.table, self.scratch.keep(self.table.conform(balances)))
 
-    def _affected_days(self, batch: DataFrame) -> DataFrame:
-        """The new totals of the batch's accounts on all days from its first one on, with the old summaries."""
-        moves = daily_movements(batch.where(F.col("oper_date") >= self.since)).selectExpr(
-            "account_rk", "on_date", "credit_legs + debit_legs AS legs", "debet_amount - credit_amount AS net_debit"
-        )
-        moves = self.scratch.keep(moves)
-        ends = moves.selectExpr("account_rk", f"{_END_OF_TIME} AS on_date", "0L AS legs")
-        touched = touched_partitions(self.state, union_all([moves, ends]))
-        first_day = min((day for day, _ in touched), default=str(date.max))
-        later = {key for key in self.warehouse.partitions(self.state) if first_day <= key[0] < str(date.max)}
-        stored = self.warehouse.read_partitions(self.state, touched | later).join(moves, "account_rk", "left_semi")
-        days = union_all([stored, moves, ends]).repartition("account_rk").groupBy(*self.state.key)
-        return days.agg(
-            F.sum("legs").alias("legs"), subtotal("net_debit").alias("net_debit"), F.max("earlier").alias("earlier")
-        )
-
 
 def _route(name: str) -> TableSpec:
     return journal_table(POSTINGS.renamed("stg", name, Field("batch_id", "bigint")), by_day("oper_date"))

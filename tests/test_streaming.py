@@ -196,3 +196,14 @@ def test_the_highest_file_wins_in_any_order_of_arrival(warehouse, deliver):
     assert plain(accounts, "account_number", "source_file_no") == [("newer", 2)]
     verdicts = plain(warehouse.read(STREAMED_FILES), "file_no", "status")
     assert verdicts == [(1, "COMPLETED"), (2, "COMPLETED"), (2, "COMPLETED"), (3, "FAILED")]
+
+
+def test_a_back_dated_posting_uncovers_an_earlier_low_without_rewriting_any_day(spark, tmp_path_factory, deliver):
+    warehouse = Warehouse.temporary(spark, write_tables(tmp_path_factory.mktemp("bank"), SMALL_BANK))
+    job = BalanceStream(warehouse)
+    falling = [("2018-01-03", 1, 9, 100, 100), ("2018-01-05", 9, 1, 50, 50), ("2018-01-20", 1, 9, 500, 500)]
+    assert plain(deliver(job, POSTINGS, falling)) == [(1, 450, 3, "2018-01-20", 450, "2018-01-20")]
+    days = data_files(warehouse, job.state)
+    lifted = deliver(job, POSTINGS, [("2018-01-10", 9, 1, 450, 450)])
+    assert plain(lifted) == [(1, 900, 4, "2018-01-20", 900, "2018-01-03")]
+    assert days < data_files(warehouse, job.state)
