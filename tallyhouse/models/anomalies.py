@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import time_slot, utc_date
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.marts.rates import value_postings
-from tallyhouse.operators.joins import lookup_join, sized
-from tallyhouse.sources.scratch import materialize, observed
+from tallyhouse.operators.joins import KeyScreen, lookup_join
+from tallyhouse.sources.scratch import Scratch
 
 REASONS = ("size", "timing", "counterparty")
 # An account's figures are blended with so many postings' worth of the whole bank's: its mean size, and all the others.
@@ -28,18 +28,27 @@ def unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     - ``timing``: how rare for the account its mix of weekend, out-of-hours arrival and arrival on another day is.
     - ``counterparty``: how rare it is for the account to deal with someone only once, if it does so here.
     """
-    described = materialize(_describe(value_postings(postings, accounts, rates, "debet")))
+    scratch = Scratch(postings.sparkSession)
+    scored = valued = _converted(postings, accounts, rates, scratch)
     pair = ["debet_account_rk", "credit_account_rk"]
-    one_offs = described.groupBy(*pair).count().where("count = 1").select(*pair, F.lit(True).alias("one_off"))
-    marked, bank = observed(lookup_join(described, one_offs, pair, "left"), **_habits())
-    marked = materialize(marked)
+    one_offs = scratch.keep(postings.dropna(subset=pair).groupBy(*pair).count().where("count = 1").drop("count"))
+    bank = _describe(valued).agg(*_habits()).first().asDict() | {"one_offs": one_offs.count()}
 
-    scored = marked.withColumns({f"{reason}_score": F.lit(0.0) for reason in REASONS})
+    # Size and timing are worked out anew after each join, which is far cheaper than shuffling them.
     for account in pair:
-        habits = sized(marked.groupBy(account).agg(*(habit.alias(name) for name, habit in _habits().items())))
-        scores = {name: F.greatest(name, F.round(score, 3)) for name, score in _scores(bank.get).items()}
-        with_habits = lookup_join(scored, habits, [account], "left", keys_like=marked)
-        scored = with_habits.withColumns(scores).select(*scored.columns)
+        habits = _describe(valued).groupBy(account).agg(*_habits())
+        habits = habits.join(one_offs.groupBy(account).agg(F.count("*").alias("one_offs")), account, "left")
+        with_habits = _describe(lookup_join(scored, habits, [account], "left", keys_like=postings))
+        scores = (
+            F.greatest(name if name in scored.columns else F.lit(0.0), F.round(score, 3)).alias(name)
+            for name, score in _scores(bank).items()
+        )
+        scored = with_habits.select(*valued.columns, *scores)
+
+    # So far each posting is scored as if it were a one-off. Only those that reach the threshold so are looked up.
+    suspects = scratch.keep(scored.where(F.greatest(*(f"{name}_score" for name in REASONS)) >= threshold))
+    marked = lookup_join(suspects, one_offs.withColumn("one_off", F.lit(True)), pair, "left")
+    scored = _describe(marked).withColumn("counterparty_score", F.expr("IF(one_off, counterparty_score, 0D)"))
 
     worst = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS reason)") for name in REASONS))
     amount = F.col("debet_rub").cast(TOTAL).alias("amount_rub")
@@ -47,6 +56,16 @@ def unusual_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     return listed.where(F.col("score") >= threshold)
 
 
+def _converted(postings: DataFrame, accounts: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the debit's ruble value where it is not the amount. Only accounts in a quoted currency are looked up."""
+    quoted = accounts.join(rates, "currency_rk", "left_semi")
+    key = F.col("account_rk").try_cast(postings.schema["debet_account_rk"].dataType)
+    foreign = KeyScreen(quoted.select(key.alias("debet_account_rk")), scratch)
+    valued = value_postings(foreign.passed(postings), accounts, rates, "debet")
+    converted = valued.select(*postings.columns, F.nullif("debet_rub", "debet_amount").alias("converted"))
+    return scratch.keep(converted).unionByName(foreign.others(postings), allowMissingColumns=True)
+
+
 def _describe(valued: DataFrame) -> DataFrame:
     traits = [
         F.weekday("oper_date") >= 5,
@@ -54,18 +73,18 @@ def _describe(valued: DataFrame) -> DataFrame:
         utc_date("received_at") != F.col("oper_date"),
     ]
     timing = sum(F.when(trait, 2**bit).otherwise(0) for bit, trait in enumerate(traits))
-    return valued.drop("debet_number").withColumns({"size": F.log1p(F.abs("debet_rub")), "timing": timing})
+    rubles = F.coalesce("converted", "debet_amount")
+    return valued.withColumns({"debet_rub": rubles, "size": F.log1p(F.abs(rubles)), "timing": timing})
 
 
-def _habits() -> dict[str, Column]:
-    return {
-        "postings": F.count("*"),
-        "sizes": F.count("size"),
-        "mean": F.avg("size"),
-        "variance": F.var_pop("size"),
-        "one_offs": F.count("one_off"),
-        "timings": F.array(*(F.count_if(F.col("timing") == kind) for kind in range(_TIMING_KINDS))),
-    }
+def _habits() -> list[Column]:
+    return [
+        F.count("*").alias("postings"),
+        F.count("size").alias("sizes"),
+        F.avg("size").alias("mean"),
+        F.var_pop("size").alias("variance"),
+        F.array(*(F.count_if(F.col("timing") == kind) for kind in range(_TIMING_KINDS))).alias("timings"),
+    ]
 
 
 def _scores(bank: dict) -> dict[str, Column]:
@@ -85,5 +104,5 @@ def _scores(bank: dict) -> dict[str, Column]:
     return {
         "size_score": F.abs(size - expected) / F.sqrt(variance),
         "timing_score": rarity(F.get("timings", "timing"), F.get(F.lit(list(bank["timings"])), "timing")),
-        "counterparty_score": F.when(F.col("one_off"), rarity(F.col("one_offs"), F.lit(bank["one_offs"]))),
+        "counterparty_score": rarity(F.col("one_offs"), F.lit(bank["one_offs"])),
     }

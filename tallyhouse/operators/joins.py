@@ -13,6 +13,7 @@ from tallyhouse.sources.scratch import Scratch
 _SALT = "_salt"
 _SAMPLED_SHARE = 0.01
 _PIECES_PER_TASK = 8
+_SCREEN_WORDS = 2**18
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -72,6 +73,36 @@ def many_to_many_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how
     return joined.where(F.col("_matched") | ~F.xxhash64(*keys).isin(*busy)).drop("_piece", "_matched")
 
 
+class KeyScreen:
+    """Sets aside, without a shuffle, the rows whose key is certainly not among some ``keys``.
+
+    Each key sets one bit of a bitmap, which has a fixed size and so can be broadcast however many keys there are. All
+    the keys pass, null included, and so do others that share a bit with one. Keys must have equal types on both sides.
+    """
+
+    def __init__(self, keys: DataFrame, scratch: Scratch):
+        self._columns = keys.columns
+        word, bit = self._place(keys.columns)
+        self._words = F.broadcast(scratch.keep(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._words, self._is_set(), "left_semi")
+
+    def others(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """All rows but those that pass and meet the further condition."""
+        return rows.join(self._words, self._is_set() if where is None else self._is_set() & where, "left_anti")
+
+    def _is_set(self) -> Column:
+        word, bit = self._place(self._columns)
+        return (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+
+    @staticmethod
+    def _place(columns: list[str]) -> tuple[Column, Column]:
+        key_hash = F.xxhash64(*columns)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, 64).cast("int"))
+        return F.pmod(F.shiftright(key_hash, 6), _SCREEN_WORDS), bit
+
+
 def _busy_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
     """The hashes of the keys that would fill half a task or more, at most two per task, with the tasks they fill."""
     tasks = shuffle_partitions(rows.sparkSession)

@@ -1,6 +1,7 @@
 import pytest
 
 from tallyhouse import Warehouse, build_session
+from tallyhouse.sources.scratch import Scratch
 from tests.awkward import AwkwardBank
 from tests.support import AS_ON_A_CLUSTER, session_settings, write_tables
 
@@ -35,3 +36,17 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def kept(monkeypatch):
+    """The intermediate results that are written during the test, as Arrow tables."""
+    tables, keep = [], Scratch.keep
+
+    def recording(scratch, rows):
+        stored = keep(scratch, rows)
+        tables.append(stored.toArrow())
+        return stored
+
+    monkeypatch.setattr(Scratch, "keep", recording)
+    return tables

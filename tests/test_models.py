@@ -146,3 +146,11 @@ def test_models_cope_with_odd_and_empty_tables(spark, awkward_dir, empty_dir, qu
     rows, sound = query(spark, awkward_dir).agg(F.count("*"), F.count_if(F.col(score).between(0, 1e15))).first()
     assert rows == sound > 0
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_ordinary_ruble_postings_are_scored_without_being_copied(spark, tmp_path, kept):
+    usual = [("2018-01-09", 2, 1, 100 + number, 100 + number) for number in range(200)]
+    tables = {POSTINGS: [*usual, ("2018-01-09", 2, 1, 10**9, 10**9)]}
+    found = queries.posting_anomalies(spark, write_tables(tmp_path, tables))
+    assert plain(found, "amount_rub", "reason", "counterparty_score") == [(10**9, "size", 0)]
+    assert sum(map(len, kept)) < len(usual)
