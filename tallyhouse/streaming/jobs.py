@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import KeyScreen, lookup_join
 from tallyhouse.operators.merge import union_all
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.partitions import PartitionKey, partition_set
@@ -106,10 +106,14 @@ class JournalledJob(StreamJob):
 
     ``section`` is an SQL expression for a date, such as the business day, that journal and table share and that decides
     a row's partition. Only the sections that a batch touches are read, and within them only its ``keys`` are rebuilt.
+
+    A ``self_contained`` job's rows rest on the journal alone, so rebuilding some further keys changes nothing. Its
+    history is screened for the batch's keys, which takes no shuffle however many they are.
     """
 
     section: str
     keys: tuple[str, ...] = ()
+    self_contained = False
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
@@ -135,7 +139,10 @@ class JournalledJob(StreamJob):
     def _rebuild(self, reach: Reach, journal: DataFrame, entry: DataFrame) -> None:
         history = journal.where(reach.journal)
         stored = self.warehouse.read_partitions(self.table, reach.partitions)
-        if self.keys:
+        if self.keys and self.self_contained:
+            screen = KeyScreen(entry.select(*self.keys), self.scratch)
+            history, unchanged = screen.passed(history), screen.others(stored, reach.rows)
+        elif self.keys:
             keys = entry.select(*self.keys).distinct()
             history = lookup_join(history, keys, self.keys, "left_semi", null_safe=True)
             unchanged = lookup_join(stored, keys, self.keys, "left_anti", where=reach.rows, null_safe=True)

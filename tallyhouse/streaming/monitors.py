@@ -11,10 +11,11 @@ from tallyhouse.controls.postings import POSTING_IDENTITY
 from tallyhouse.functions.dates import MICROS_PER_SECOND, micros_between, time_slot, utc_date_sql
 from tallyhouse.functions.money import MONEY, TOTAL, total
 from tallyhouse.marts.dimensions import with_debit_ledger
-from tallyhouse.operators.joins import lookup_join, sized
+from tallyhouse.operators.joins import KeyScreen, lookup_join, sized
 from tallyhouse.operators.ordered import expand_range, so_far
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, PROCESS_LOG
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.partitions import PartitionKey, partition_key
 from tallyhouse.streaming.jobs import SECTION, JournalledJob, Reach
 from tallyhouse.tablespec import Field, TableSpec, by_day, by_month, fields_of
@@ -118,16 +119,19 @@ class SessionStream(JournalledJob):
     )
     section = utc_date_sql("last_received_at")
     keys = ("debet_account_rk",)
+    self_contained = True
     gap_seconds, min_postings = 1800, 3
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        slot = time_slot("received_at", self.gap_seconds).alias("slot")
-        payees = batch.dropna(subset="received_at").groupBy(*self.keys, slot, "credit_account_rk")
-        return payees.agg(
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-            F.count("*").alias("postings"),
-            F.sum("debet_amount").alias("debet_amount"),
+        """A posting is a row of its own: too few share payer, payee and slot for a grouping to repay its shuffle."""
+        return batch.dropna(subset="received_at").select(
+            *self.keys,
+            time_slot("received_at", self.gap_seconds).alias("slot"),
+            "credit_account_rk",
+            F.col("received_at").alias("first_received_at"),
+            F.col("received_at").alias("last_received_at"),
+            F.lit(1).cast("bigint").alias("postings"),
+            F.col("debet_amount").cast("decimal(33,8)"),
         )
 
     def reach(self, entry: DataFrame, sections: list, partitions: set[PartitionKey]) -> Reach:
@@ -157,6 +161,7 @@ class SessionStream(JournalledJob):
         sessions = (
             history.groupBy(*self.keys, "slot")
             .agg(*totals)
+            .repartition(tasks_for(history.sparkSession, history.count()), *self.keys)
             .withColumn("opens", pause > self.gap_seconds * MICROS_PER_SECOND)
             .withColumn("session_no", F.count_if("opens").over(so_far(in_order)))
             .groupBy(*self.keys, "session_no")
@@ -166,7 +171,9 @@ class SessionStream(JournalledJob):
         sessions = self.scratch.keep(sessions)
         session = [*self.keys, "session_no"]
         slots = sessions.select(*session, F.explode(F.sequence("first_slot", "last_slot")).alias("slot"))
-        payments = lookup_join(history.select(*self.keys, "slot", "credit_account_rk"), slots, [*self.keys, "slot"])
+        place = [*self.keys, "slot"]
+        in_sessions = KeyScreen(slots.select(*place), self.scratch).passed(history.select(*place, "credit_account_rk"))
+        payments = lookup_join(in_sessions, slots, place)
         payees = payments.groupBy(*session).agg(F.count_distinct("credit_account_rk").alias("payees"))
         return sessions.join(payees, session)
 

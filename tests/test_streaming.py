@@ -207,3 +207,25 @@ def test_a_back_dated_posting_uncovers_an_earlier_low_without_rewriting_any_day(
     lifted = deliver(job, POSTINGS, [("2018-01-10", 9, 1, 450, 450)])
     assert plain(lifted) == [(1, 900, 4, "2018-01-20", 900, "2018-01-03")]
     assert days < data_files(warehouse, job.state)
+
+
+def history_plans(job, monkeypatch):
+    """Record how the journal rows that a job rebuilds its table from are selected."""
+    plans, finish = [], job.finish
+
+    def recording(history):
+        plans.append(history._jdf.queryExecution().executedPlan().toString())
+        return finish(history)
+
+    monkeypatch.setattr(job, "finish", recording)
+    return plans
+
+
+def test_the_history_of_sessions_is_selected_without_a_shuffle(warehouse, deliver, as_on_a_cluster, monkeypatch):
+    job = SessionStream(warehouse)
+    plans = history_plans(job, monkeypatch)
+    for payer in (7, 8):
+        burst = [("2018-01-09", payee, payer, 5, 5, "2018-01-09 10:00:00") for payee in (1, 1, 2)]
+        sessions = deliver(job, POSTINGS, burst)
+    assert plain(sessions, "debet_account_rk", "postings", "payees", "debet_amount") == [(7, 3, 2, 15), (8, 3, 2, 15)]
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
