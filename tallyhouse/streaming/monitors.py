@@ -11,7 +11,7 @@ from tallyhouse.controls.postings import POSTING_IDENTITY
 from tallyhouse.functions.dates import MICROS_PER_SECOND, micros_between, time_slot, utc_date_sql
 from tallyhouse.functions.money import MONEY, TOTAL, total
 from tallyhouse.marts.dimensions import with_debit_ledger
-from tallyhouse.operators.joins import KeyScreen, lookup_join, sized
+from tallyhouse.operators.joins import KeyScreen, lookup_join
 from tallyhouse.operators.ordered import expand_range, so_far
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, PROCESS_LOG
@@ -33,6 +33,7 @@ class RepeatAlertStream(JournalledJob):
     )
     section = "oper_date"
     keys = ("identity_hash",)
+    self_contained = True
     within_seconds = 600
 
     def summarize(self, batch: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ class RepeatAlertStream(JournalledJob):
 
     def finish(self, history: DataFrame) -> DataFrame:
         # Nearly all postings are single; a count by hash sets them aside before whole rows are compared.
-        repeated = history.groupBy("identity_hash").count().where("count > 1").drop("count")
-        candidates = lookup_join(history, sized(repeated, self.scratch), self.keys, "left_semi")
+        repeated = self.scratch.keep(history.groupBy("identity_hash").count().where("count > 1").drop("count"))
+        candidates = lookup_join(KeyScreen(repeated, self.scratch).passed(history), repeated, self.keys, "left_semi")
         arrivals = candidates.groupBy(*history.columns).agg(F.count("*").alias("copies"))
 
         # A near enough predecessor lies in the same time slot or the one before, so a window never spans more than two.

@@ -229,3 +229,13 @@ def test_the_history_of_sessions_is_selected_without_a_shuffle(warehouse, delive
         sessions = deliver(job, POSTINGS, burst)
     assert plain(sessions, "debet_account_rk", "postings", "payees", "debet_amount") == [(7, 3, 2, 15), (8, 3, 2, 15)]
     assert plans and not any("hashpartitioning" in plan for plan in plans)
+
+
+def test_the_history_of_repeats_is_selected_without_a_shuffle(warehouse, deliver, as_on_a_cluster, monkeypatch):
+    job = RepeatAlertStream(warehouse)
+    plans = history_plans(job, monkeypatch)
+    first, later = "2018-01-09 10:00:00", "2018-01-09 10:10:00"
+    deliver(job, POSTINGS, [("2018-01-09", 1, payer, 5, None, later) for payer in (7, 7, 8, 9)])
+    alerts = deliver(job, POSTINGS, [("2018-01-09", 1, 8, 5, None, first)])
+    assert plain(alerts, "debet_account_rk", "previous_received_at") == [(7, later), (8, first)]
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
