@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY, in_rubles, rate_or_par
+from tallyhouse.functions.money import MONEY, in_rubles, or_zero, rate_or_par
 from tallyhouse.marts.dimensions import snapshot_currencies
 from tallyhouse.marts.legs import daily_movements
 from tallyhouse.marts.rates import rates_in_force, rates_quoted, with_rate
+from tallyhouse.operators.merge import union_all
 from tallyhouse.periods import distinct_days
 from tallyhouse.schemas import TURNOVER
 
@@ -28,6 +29,32 @@ def value_movements(movements: DataFrame, snapshots: DataFrame, rates: DataFrame
     return TURNOVER.conform(_with_rubles(with_rate(with_currency, rates_quoted(rates))))
 
 
+def add_movements(
+    turnover: DataFrame, movements: DataFrame, snapshots: DataFrame, rates: DataFrame, tasks: int
+) -> DataFrame:
+    """Mart rows plus further daily sums. A row that moves is valued anew as by ``value_movements``; the others stay.
+
+    One shuffle by account, which has at most two rows a day in it, serves both the merge and the currency lookup.
+    """
+    # Most ruble values equal their amounts and need not be shuffled.
+    stored = [f"{side}_amount AS {side}_old" for side in _SIDES]
+    stored += [f"nullif({side}_amount_rub, {side}_amount) AS {side}_old_rub" for side in _SIDES]
+    added = [f"CAST({side}_amount AS {MONEY}) AS {side}_new" for side in _SIDES]
+    both = union_all([turnover.selectExpr(*TURNOVER.key, *stored), movements.selectExpr(*TURNOVER.key, *added)])
+    values = (F.max(name).alias(name) for name in both.columns if name not in TURNOVER.key)
+    days = both.repartition(tasks, "account_rk").groupBy(*TURNOVER.key).agg(*values)
+    currencies = snapshot_currencies(snapshots.repartition(tasks, "account_rk")).withColumn("has_snapshot", F.lit(True))
+    rows = with_rate(days.join(currencies, "account_rk", "left"), rates_quoted(rates))
+
+    moves = F.col("has_snapshot") & F.isnotnull("credit_new")
+    for side in _SIDES:
+        amount, old = f"{side}_amount", F.col(f"{side}_old")
+        rubles = F.when(moves, in_rubles(amount, "rate")).otherwise(F.coalesce(f"{side}_old_rub", old))
+        rows = rows.withColumn(amount, F.when(moves, or_zero(old) + F.col(f"{side}_new")).otherwise(old))
+        rows = rows.withColumn(f"{amount}_rub", rubles)
+    return TURNOVER.conform(rows.where(moves | F.isnotnull("credit_old")))
+
+
 def turnover_at_rates_in_force(postings: DataFrame, snapshots: DataFrame, rates: DataFrame) -> DataFrame:
     """Turnover valued at the rate in force, with the ``_gap_rub`` by which the mart's quote-day rule misses it."""
     movements = daily_movements(postings).join(snapshot_currencies(snapshots), "account_rk")

@@ -9,13 +9,13 @@ from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.money import SUBTOTAL, TOTAL, or_zero, subtotal
 from tallyhouse.marts.dimensions import sided_accounts
 from tallyhouse.marts.legs import daily_movements
-from tallyhouse.marts.turnover import value_movements
+from tallyhouse.marts.turnover import add_movements
 from tallyhouse.operators.ordered import before, so_far
 from tallyhouse.periods import ONE_DAY, YEAR_TO_DATE, distinct_days
 from tallyhouse.plans.finished_days import FinishedDays
 from tallyhouse.schemas import ACCOUNTS, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from tallyhouse.session import tasks_for
-from tallyhouse.sources.partitions import PartitionKey, in_partitions, partition_set, touched_partitions
+from tallyhouse.sources.partitions import PartitionKey, in_partitions, partition_key, partition_set
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.jobs import JournalledJob, MergingJob, StreamJob
 from tallyhouse.streaming.journal import ENTRY, journal_table, record_batch
@@ -41,16 +41,14 @@ class TurnoverStream(MergingJob):
             raise ValueError("the turnover mart already holds stored postings; start its stream without a replay")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        amounts = ["credit_amount", "debet_amount"]
-        moves = self.scratch.keep(daily_movements(batch))
-        stored = self.warehouse.read_partitions(TURNOVER, touched_partitions(TURNOVER, moves))
-        both = moves.join(stored.select(*TURNOVER.key, F.struct(*amounts).alias("stored")), list(TURNOVER.key), "left")
-        sums = both.withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in amounts})
-        return value_movements(sums, self.warehouse.read(SNAPSHOTS), self.warehouse.read(RATES))
+        """All rows of the batch's days, so that they can replace those days without another merge."""
+        stored = self.warehouse.read_partitions(TURNOVER, map(partition_key, distinct_days(batch, "oper_date")))
+        tasks = tasks_for(batch.sparkSession, stored.count() + 2 * batch.count())
+        return add_movements(stored, daily_movements(batch), *map(self.warehouse.read, (SNAPSHOTS, RATES)), tasks)
 
     def apply(self, changes: DataFrame) -> None:
         FinishedDays(self.warehouse.progress).withdraw(distinct_days(changes, "on_date"))
-        super().apply(changes)
+        self.warehouse.replace_partitions(TURNOVER, changes, regroup=False)
 
 
 class BalanceStream(StreamJob):

@@ -239,3 +239,20 @@ def test_the_history_of_repeats_is_selected_without_a_shuffle(warehouse, deliver
     alerts = deliver(job, POSTINGS, [("2018-01-09", 1, 8, 5, None, first)])
     assert plain(alerts, "debet_account_rk", "previous_received_at") == [(7, later), (8, first)]
     assert plans and not any("hashpartitioning" in plan for plan in plans)
+
+
+def test_a_batch_of_turnover_is_merged_once_and_revalues_only_its_rows(spark, tmp_path_factory, deliver, monkeypatch):
+    warehouse = Warehouse.temporary(spark, write_tables(tmp_path_factory.mktemp("bank"), SMALL_BANK))
+    job = TurnoverStream(warehouse)
+    stored = [("2018-01-02", 1, 3, 7, 0, 0), ("2018-01-02", 2, 0, 0, 5, 300), ("2018-01-02", 99, 4, 8, 1, 1)]
+    warehouse.replace(job.table, frame(spark, job.table, stored))
+    plans, insert = [], warehouse._insert
+
+    def recording(table, rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return insert(table, rows, **options)
+
+    monkeypatch.setattr(warehouse, "_insert", recording)
+    turnover = deliver(job, POSTINGS, [("2018-01-02", 99, 2, 60, 1), ("2018-01-02", 98, 98, 1, 1)])
+    assert plain(turnover) == [stored[0], ("2018-01-02", 2, 0, 0, 6, 360), stored[2]]
+    assert ["Exchange" in plan for plan in plans] == [True, False]
