@@ -17,6 +17,7 @@ from tallyhouse.marts.balance import (
 )
 from tallyhouse.marts.trial_balance import trial_balance
 from tallyhouse.marts.turnover import daily_turnover
+from tallyhouse.operators.joins import KeyScreen
 from tallyhouse.periods import ONE_DAY, Period, distinct_days
 from tallyhouse.plans.finished_days import FinishedDays, UnfinishedMarts
 from tallyhouse.plans.running import side_by_side
@@ -129,15 +130,35 @@ def restate_balances(warehouse: Warehouse, period: Period, late_postings: DataFr
     """Bring a closed period up to date once ``late_postings`` have been added to the posting table.
 
     Only their days' turnover is recomputed, and balances from the earliest of these days on. The balances that changed
-    are stored as ``dm.balance_restatement`` and returned.
+    are stored as ``dm.balance_restatement`` and returned. Finished balances can change only through their account's
+    turnover, so only such accounts are compared, unless a load has outdated the period as well.
     """
     with warehouse.audit.run("balance_restatement", f"Restate {period}") as run, Scratch(warehouse.spark) as scratch:
         days = distinct_days(late_postings.where(period.holds("oper_date")), "oper_date")
         affected = Period(min(days, default=period.last + ONE_DAY), period.last)
-        old = scratch.keep(warehouse.read(BALANCES).where(affected.holds("on_date")))
+        was_finished = period.last in FinishedDays(warehouse.progress)
+        moved = KeyScreen(_refill_turnover(warehouse, days, scratch), scratch)
+
+        def compared() -> DataFrame:
+            balances = warehouse.read(BALANCES).where(affected.holds("on_date"))
+            return moved.passed(balances) if was_finished else balances
+
+        old = scratch.keep(compared())
         if days:
-            fill_turnover(warehouse, days)
             fill_balances(warehouse, affected)
         run.note(f"late postings on {len(days)} days")
-        new = warehouse.read(BALANCES).where(affected.holds("on_date"))
-        return warehouse.publish("dm", "balance_restatement", changed_balances(old, new))
+        return warehouse.publish("dm", "balance_restatement", changed_balances(old, compared()))
+
+
+def _refill_turnover(warehouse: Warehouse, days: Sequence[date], scratch: Scratch) -> DataFrame:
+    """Compute some days' turnover again, and return the accounts whose net debit changed, once for each such day."""
+
+    def net_debits() -> DataFrame:
+        stored = warehouse.read_partitions(TURNOVER, map(partition_key, days))
+        return stored.selectExpr(*TURNOVER.key, "debet_amount - credit_amount AS net_debit")
+
+    undone = scratch.keep(net_debits()).withColumn("net_debit", -F.col("net_debit"))
+    if days:
+        fill_turnover(warehouse, days)
+    changes = net_debits().union(undone).groupBy(*TURNOVER.key).agg(F.sum("net_debit").alias("change"))
+    return changes.where("change != 0").select("account_rk")

@@ -128,3 +128,11 @@ def test_a_run_is_overdue_only_beyond_the_cutoff(spark, tmp_path):
     noon = datetime(2018, 1, 1, 12, tzinfo=UTC)
     overdue = overdue_runs(spark, bank_with(tmp_path, PROCESS_LOG, *log), timedelta(hours=2), now=noon)
     assert plain(overdue, "table_name") == [("late",)]
+
+
+def test_a_restatement_sets_aside_only_the_balances_of_accounts_that_moved(spark, tmp_path, kept):
+    late = ("2018-01-30", 3, 2, 60, 1, "2018-02-01 00:00:00")
+    changed = late_posting_restatement(spark, bank_with(tmp_path, POSTINGS, late))
+    assert plain(changed, "account_rk", "balance_change") == [(2, 1), (2, 1), (3, 60), (3, 60)]
+    copies = [rows["account_rk"].to_pylist() for rows in kept if "balance_out" in rows.column_names]
+    assert list(map(set, copies)) == [{2, 3}]
