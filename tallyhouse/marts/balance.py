@@ -25,7 +25,9 @@ def snapshot_balances(snapshots: DataFrame, rates: DataFrame, day: date) -> Data
     return BALANCES.conform(rated.withColumn("balance_out_rub", in_rubles("balance_out", "rate")))
 
 
-def balance_stretches(accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
+def balance_stretches(
+    accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period, least_tasks: int = 1
+) -> DataFrame:
     """Each account's ``balance_out`` over stretches ``first_date`` to ``last_date`` in which nothing changes.
 
     ``opening`` holds the balances of the period's eve. A day's balance is the previous day's plus its net debit for an
@@ -44,7 +46,7 @@ def balance_stretches(accounts: DataFrame, turnover: DataFrame, opening: DataFra
     brought_forward = opening.where(F.col("on_date") == period.eve).select("account_rk", "on_date", "balance_out")
 
     # Stretches are later multiplied out into days, so Spark must not merge these tasks by the size of their input.
-    tasks = shuffle_partitions(accounts.sparkSession)
+    tasks = max(shuffle_partitions(accounts.sparkSession), least_tasks)
     events = union_all([versions, moves, brought_forward]).repartition(tasks, "account_rk")
 
     unbroken = so_far(_in_event_order("account_rk", "restarts"))
@@ -62,10 +64,11 @@ def balance_stretches(accounts: DataFrame, turnover: DataFrame, opening: DataFra
     )
 
 
-def grouped_by_week(stretches: DataFrame, period: Period) -> DataFrame:
-    """Cut stretches at the ends of the period's weeks, and give each task some accounts of one week.
+def grouped_by_week(stretches: DataFrame, period: Period, tasks: int) -> DataFrame:
+    """Cut stretches at the ends of the period's weeks, and give each of about ``tasks`` some accounts of one week.
 
-    Multiplied out after this, a day's balances fill few files without being shuffled themselves.
+    Multiplied out after this, a day's balances fill few files without being shuffled themselves. Spark would size
+    the tasks by the stretches, which says little about the days that each must then sort, so their number is fixed.
     """
 
     def week_of(day: str) -> Column:
@@ -74,9 +77,10 @@ def grouped_by_week(stretches: DataFrame, period: Period) -> DataFrame:
     start = F.date_add(F.lit(period.first), F.col("week") * 7)
     within = {"first_date": F.greatest("first_date", start), "last_date": F.least("last_date", F.date_add(start, 6))}
     weeks = stretches.withColumn("week", F.explode(F.sequence(week_of("first_date"), week_of("last_date"))))
-    pieces = math.ceil(shuffle_partitions(stretches.sparkSession) / (len(period.days()) // 7 + 1))
-    spread = weeks.withColumns({**within, "piece": F.pmod(F.xxhash64("account_rk"), pieces)})
-    return spread.hint("rebalance", "week", "piece").drop("week", "piece")
+    days = max(len(period.days()), 1)
+    pieces = math.ceil(tasks * min(days, 7) / days)
+    task = F.col("week") * pieces + F.pmod(F.xxhash64("account_rk"), pieces).cast("int")
+    return weeks.withColumns(within).repartitionById(math.ceil(days / 7) * pieces, task).drop("week")
 
 
 def daily_balances(stretches: DataFrame, rates: DataFrame, period: Period, rate_date: date | None = None) -> DataFrame:

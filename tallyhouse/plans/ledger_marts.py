@@ -22,6 +22,7 @@ from tallyhouse.periods import ONE_DAY, Period, distinct_days
 from tallyhouse.plans.finished_days import FinishedDays, UnfinishedMarts
 from tallyhouse.plans.running import side_by_side
 from tallyhouse.schemas import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.partitions import partition_key
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -64,8 +65,9 @@ def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None =
     """
     with warehouse.audit.run(BALANCES.name, f"Balances for {period}") as run:
         accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
-        stretches = balance_stretches(accounts, warehouse.read(TURNOVER), warehouse.read(BALANCES), period)
-        rows = daily_balances(grouped_by_week(stretches, period), rates, period, rate_date)
+        tasks = tasks_for(warehouse.spark, accounts.count() * len(period.days()))
+        stretches = balance_stretches(accounts, warehouse.read(TURNOVER), warehouse.read(BALANCES), period, tasks)
+        rows = daily_balances(grouped_by_week(stretches, period, tasks), rates, period, rate_date)
         overlaps = overlapping_versions(accounts, rates, period)
         overlap_table = TableSpec.describing("logs", "overlapping_versions", overlaps)
         writes = [
