@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.marts.balance import balance_stretches, daily_balances, snapshot_balances
-from tallyhouse.marts.turnover import daily_turnover
+from tallyhouse.marts.legs import daily_movements
+from tallyhouse.marts.turnover import daily_turnover, value_movements
 from tallyhouse.periods import Period
 from tallyhouse.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, SNAPSHOTS
+from tallyhouse.session import shuffle_partitions, tasks_for
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.tablespec import TableSpec
@@ -31,6 +33,14 @@ class Ledger:
         postings, snapshots, rates = read_tables(self.spark, self.data_dir, POSTINGS, SNAPSHOTS, RATES)
         return daily_turnover(postings.where(period.holds("oper_date")) if period else postings, snapshots, rates)
 
+    def turnover_by_account(self) -> DataFrame:
+        """All turnover, dealt out by account in tasks of bounded size, for windows over each account's days."""
+        postings, snapshots, rates = read_tables(self.spark, self.data_dir, POSTINGS, SNAPSHOTS, RATES)
+        tasks = max(shuffle_partitions(self.spark), tasks_for(self.spark, 2 * postings.count()))
+        # Both sides are dealt out alike, or the join would fall back on the session's number of tasks.
+        dealt = (rows.repartition(tasks, "account_rk") for rows in (daily_movements(postings), snapshots))
+        return value_movements(*dealt, rates)
+
     def opening(self, period: Period) -> DataFrame:
         return snapshot_balances(self.table(SNAPSHOTS), self.table(RATES), period.eve)
 

@@ -87,4 +87,4 @@ def top_accounts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
 
 def rolling_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's last week of turnover beside the week before, to spot sudden changes."""
-    return weekly_turnover(Ledger(spark, data_dir).turnover())
+    return weekly_turnover(Ledger(spark, data_dir).turnover_by_account())

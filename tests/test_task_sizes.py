@@ -1,13 +1,16 @@
 """Steps that sort all their rows get more tasks, not larger ones, as the tables grow."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Period, Warehouse
 from tallyhouse.plans.ledger_marts import fill_daily_marts
+from tallyhouse.reports.queries import rolling_turnover
 from tallyhouse.schemas import ACCOUNTS, BALANCES, POSTINGS, SNAPSHOTS
 from tests.small_bank import SMALL_BANK
-from tests.support import day, table_folder, write_tables
+from tests.support import day, session_settings, table_folder, write_tables
 
 
 @pytest.fixture
@@ -29,3 +32,11 @@ def test_balances_are_written_in_tasks_of_bounded_size(spark, crowded_dir):
     files = table_folder(warehouse, BALANCES).glob("on_date=2018-01-02/*.parquet")
     sizes = [pq.read_metadata(path).num_rows for path in files]
     assert sum(sizes) == 2000 and max(sizes) < 150
+
+
+def test_rolling_turnover_is_summed_in_tasks_of_bounded_size(spark, crowded_dir):
+    # As with large tables, the rates are broadcast and the snapshots are not.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        rows = rolling_turnover(spark, crowded_dir).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert [row.debet_7d_rub for row in rows] == [5] * 2000
+    assert max(Counter(row.task for row in rows).values()) < 200
