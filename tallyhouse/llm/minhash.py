@@ -124,17 +124,22 @@ def _bucket_members(sets: DataFrame, steps: Steps) -> DataFrame:
 def _pairs_across_classes(
     members: DataFrame, labels: DataFrame, sets: DataFrame, likeness: Likeness, steps: Steps
 ) -> DataFrame:
-    """The pairs within buckets that could still join two classes. A bucket's largest class never meets itself."""
+    """The pairs within buckets that could still join two classes. A bucket's largest class never meets itself.
+
+    Documents of different classes meet in every bucket that they share, so only the first of those gives their pair.
+    """
     placed = steps.keep(_labelled(members.drop("centre"), labels))
     classes = placed.groupBy("bucket", "component_id").count().groupBy("bucket")
     buckets = classes.agg(F.max_by("component_id", "count").alias("largest"), F.count("*").alias("classes"))
     mixed = lookup_join(placed, steps.keep(buckets.where("classes > 1")), ["bucket"])
     mixed = mixed.selectExpr("bucket", "doc_id", "component_id", "component_id != largest AS is_stray")
-    mixed = steps.keep(mixed.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id"))
+    mixed = steps.keep(mixed.join(sets.select("doc_id", "n_shingles", "parity", "halves"), "doc_id"))
 
     others = mixed.withColumnsRenamed({name: f"other_{name}" for name in mixed.columns if name != "bucket"})
     pairs = many_to_many_join(mixed.where("is_stray"), others, ["bucket"])
     pairs = pairs.where("NOT other_is_stray OR component_id < other_component_id").where(_may_be_alike(likeness))
+    common = F.sort_array(F.array_intersect("halves", "other_halves"))
+    pairs = pairs.where(F.col("bucket") == F.xxhash64(F.get(common, 0), F.get(common, 1)))
     return pairs.selectExpr("doc_id AS source", "other_doc_id AS target")
 
 

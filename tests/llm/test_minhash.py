@@ -113,3 +113,17 @@ def test_components_are_labelled_without_gathering_the_links_in_one_task(spark,
         labels = smallest_reachable(frame(spark, "source bigint, target bigint", links), Steps(spark))
     assert plans and not any("Repartition 1," in plan for plan in plans)
     assert dict(plain(labels)) == smallest_of_component({node for link in links for node in link}, links)
+
+
+def test_a_pair_that_shares_many_buckets_is_formed_once(spark, monkeypatch):
+    formed, across = [], minhash._pairs_across_classes
+
+    def recording(*arguments):
+        pairs = across(*arguments)
+        formed.extend(map(frozenset, plain(pairs)))
+        return pairs
+
+    monkeypatch.setattr(minhash, "_pairs_across_classes", recording)
+    rows = [(number, edited(prose(1, 300), number, 10)) for number in range(40)]
+    assert plain(near_duplicate_classes(documents(spark, rows), Likeness(2))) == brute_force(rows, 2)
+    assert formed and len(formed) == len(set(formed))
