@@ -47,12 +47,18 @@ def cartesian_nodes(shingles: Ragged, width: int, seed: int) -> Nodes:
     return Nodes(*nodes[:, np.argsort(nodes[0])])
 
 
-def coverage(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    """How many of the closed intervals cover each position from 0 on."""
-    size = lasts.max(initial=0) + 2
+def coverage(firsts: np.ndarray, lasts: np.ndarray, positions: int = 0) -> np.ndarray:
+    """How many of the closed intervals cover each position from 0 on, for at least so many ``positions``."""
+    size = max(lasts.max(initial=0) + 2, positions)
     return np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(lasts + 1, minlength=size))
 
 
+def spread(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all the positions in some intervals, the number of the interval and the position itself."""
+    numbers = np.repeat(np.arange(len(lengths)), lengths)
+    return numbers, np.arange(len(numbers)) + np.repeat(firsts + lengths - np.cumsum(lengths), lengths)
+
+
 def runs(mask: np.ndarray) -> list[tuple[int, int]]:
     """The first and last position of each run of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

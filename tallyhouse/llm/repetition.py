@@ -41,12 +41,7 @@ class Repetition:
         return self.words - self.shingle_words + 1
 
     def shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(_hashed_words(texts), self.shingle_words)
-
-    def passages(self, texts: pa.Array) -> list[Passage]:
-        words = _hashed_words(texts)
-        runs = shingles(words, self.shingle_words)
-        return [Passage(words.row(number), runs.row(number)) for number in range(len(words))]
+        return shingles(hashed_words(texts), self.shingle_words)
 
     def common_span(self, own: Passage, first: int, last: int, other: Passage) -> tuple[int, int]:
         """The first and the last word that a run of windows shares with the passage in which they were found."""
@@ -54,7 +49,7 @@ class Repetition:
         return first + _lead(run, other), last + self.words - 1 - _lead(run.reversed(), other.reversed())
 
 
-def _hashed_words(texts: pa.Array) -> Ragged:
+def hashed_words(texts: pa.Array) -> Ragged:
     return Words.of(pc.ascii_lower(texts)).hashed()
 
 

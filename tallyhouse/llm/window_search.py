@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_pieces
-from tallyhouse.llm.compact_windows import runs
+from tallyhouse.llm.compact_windows import runs, spread
 from tallyhouse.llm.repetition import Passage, Repetition
+from tallyhouse.llm.shared_keys import is_new, look_up, map_lots, packed, tally_keys
 from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.words import Ragged, shingles
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
@@ -21,29 +22,39 @@ from tallyhouse.operators.joins import lookup_join, many_to_many_join
 BLOCKS = "array<struct<block: int, words: binary, held: bigint, unmatched: bigint, partial: bigint>>"
 
 _WINDOWS = 64
+_BLOCKS_PER_LOT = 1024
 _PARTNER_GROWTH = 16
 _BLOCK, _OTHER_BLOCK = ["doc_id", "block"], ["partner", "other_block"]
 _LIST = ["shingle", "other_size", "other_room"]
 _SEEKS = "(unmatched | partial) != 0"
-_PLACES = "doc_id bigint, block int, place int, shingle bigint"
 _PREFIXES = "doc_id bigint, block int, shingle bigint, size int, room int, unmatched bigint, partial bigint"
 _MATCHES = "doc_id bigint, block int, first int, last int, first_word int, last_word int, alike bigint, whole bigint"
 
 
 def window_blocks(
-    words: np.ndarray, held: np.ndarray, unmatched: np.ndarray, partial: np.ndarray, rule: Repetition
-) -> list[tuple]:
-    """A text's blocks with windows that are ``held`` for the search, each with its words and a few on either side.
+    texts: Ragged, held: np.ndarray, unmatched: np.ndarray, partial: np.ndarray, rule: Repetition
+) -> tuple[np.ndarray, dict]:
+    """The texts' blocks with windows that are ``held`` for the search, each with its words and a few on either side.
 
     An ``unmatched`` window seeks any match, and a ``partial`` one a match that reaches from its first word to its last.
+    These flags run parallel to the texts' words. The result is the text of each block, and the blocks' fields.
     """
-    flags = np.zeros((3, len(held) + -len(held) % _WINDOWS), bool)
-    flags[:, : len(held)] = held, unmatched, partial
-    masks, length = _masks(flags), _block_words(rule)
-    padded = np.zeros(len(words) + length, np.uint64)
-    padded[rule.shingle_words :][: len(words)] = words
-    filled = np.flatnonzero(masks[0]).tolist()
-    return [(block, padded[block * _WINDOWS :][:length].tobytes(), *masks[:, block].tolist()) for block in filled]
+    counts = np.maximum(texts.lengths() - rule.words + 1, 0)
+    rows, blocks = spread(np.zeros(len(texts), np.int64), -(-counts // _WINDOWS))
+    starts = (texts.offsets[rows] + blocks * _WINDOWS)[:, None] + np.arange(_WINDOWS)
+    exists = starts < (texts.offsets[:-1] + counts)[rows, None]
+    masks = [_masks(flags.take(starts, mode="clip") & exists).ravel() for flags in (held, unmatched, partial)]
+    filled = np.flatnonzero(masks[0])
+    rows, places = rows[filled], starts[filled, :1] - rule.shingle_words + np.arange(_block_words(rule))
+    inside = (places >= texts.offsets[rows, None]) & (places < texts.offsets[rows + 1, None])
+    words = (texts.values.take(places, mode="clip") * inside).ravel()
+    fields = {"block": blocks[filled], "words": packed(Ragged.of_lengths(words, [_block_words(rule)] * len(rows)))}
+    return rows, fields | {name: mask[filled] for name, mask in zip(("held", "unmatched", "partial"), masks)}
+
+
+def in_lots(blocks: DataFrame) -> DataFrame:
+    """Number the blocks' lots. They must be stored before the search, so that each stays in its lot."""
+    return blocks.withColumn("lot", F.expr(f"monotonically_increasing_id() DIV {_BLOCKS_PER_LOT}"))
 
 
 def without_windows(blocks: DataFrame, windows: DataFrame) -> DataFrame:
@@ -89,54 +100,58 @@ def search_windows(blocks: DataFrame, rule: Repetition, steps: Steps) -> list[Da
 
 def _prefixes(blocks: DataFrame, rule: Repetition, steps: Steps) -> DataFrame:
     """The shingles in the prefixes of each block's windows, but for those that no other document holds."""
+
+    def once_each(lot: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        own, rows, places = _held_shingles(lot, rule)
+        return own[rows, places], lot["doc_id"].to_numpy()[rows], np.ones(len(rows), np.int64)
+
     with Steps(blocks.sparkSession) as counting:
-        places = counting.keep(map_pieces(blocks, lambda piece: _held_shingles(piece, rule), _PLACES, ["words"]))
-        ends = [F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")]
-        counts = places.groupBy("shingle").agg(F.count("*").alias("count"), *ends).where("earliest < latest")
-        counted = lookup_join(places, counting.keep(counts.drop("latest")), ["shingle"])
-        shingle = F.struct("place", "count", F.expr("earliest < doc_id AS seen"))
-        gathered = steps.keep(counted.groupBy(*_BLOCK).agg(F.collect_list(shingle).alias("shared")))
-    shared = blocks.join(gathered, _BLOCK)
-    return steps.keep(map_pieces(shared, lambda piece: _rarest(piece, rule), _PREFIXES, ["words", "shared"]))
-
-
-def _held_shingles(piece: pa.RecordBatch, rule: Repetition) -> list:
-    own = _unpacked(piece["words"], rule).shingles[:, rule.shingle_words :]
+        counts = tally_keys(blocks, once_each, blocks.count() * (_WINDOWS + rule.width - 1), counting, add_up=True)
+        return steps.keep(map_lots(blocks, counts, lambda lot, tallies: _rarest(lot, tallies, rule), _PREFIXES))
+
+
+def _held_shingles(piece: pa.RecordBatch, rule: Repetition) -> tuple[np.ndarray, ...]:
+    """The shingles of each block's windows, and the rows and places of those that lie in a held one."""
+    own = _unpacked(piece["words"], rule).shingles[:, rule.shingle_words : -rule.shingle_words]
     begun = np.cumsum(np.pad(_flags(piece["held"]), ((0, 0), (rule.width, rule.width - 1))), axis=1)
-    rows, places = np.nonzero(begun[:, rule.width :] > begun[:, : -rule.width])
-    return [*(piece[name].take(rows) for name in _BLOCK), places, own[rows, places].view(np.int64)]
+    return own, *np.nonzero(begun[:, rule.width :] > begun[:, : -rule.width])
 
 
-def _rarest(piece: pa.RecordBatch, rule: Repetition) -> list:
+def _rarest(piece: pa.RecordBatch, tallies: np.ndarray, rule: Repetition) -> list:
     """Each prefix shingle with the ``size`` of its window's set, and the ``room`` for a partner's.
 
     If this is their first common shingle, only those after it can be common too, which is too few for a larger set.
     A block's windows share one row per shingle, with the loosest bounds; those with room for any set have their own.
     """
-    own = _unpacked(piece["words"], rule).shingles[:, rule.shingle_words : -rule.shingle_words]
-    place, count, earlier = (field.to_numpy(zero_copy_only=False) for field in piece["shared"].flatten().flatten())
-    owner = np.repeat(np.arange(len(own)), piece["shared"].value_lengths().to_numpy())
+    own, owner, place = _held_shingles(piece, rule)
+    shared, tallies = look_up(own[owner, place], tallies)
+    owner, place = owner[shared], place[shared]
     counts, seen = np.zeros(own.shape, np.int64), np.zeros(own.shape, bool)
-    counts[owner, place], seen[owner, place] = count, earlier
+    counts[owner, place], seen[owner, place] = tallies["value"], tallies["earliest"] < piece["doc_id"].to_numpy()[owner]
     # A match from end to end is only worth seeking if earlier documents have both ends.
     seeks = _flags(piece["unmatched"]), _flags(piece["partial"]) & seen[:, :_WINDOWS] & seen[:, -_WINDOWS:]
 
     order = np.lexsort((own, counts))
     own, counts = (np.take_along_axis(values, order, 1) for values in (own, counts))
     ranks = np.empty(own.shape, np.int32)
-    np.put_along_axis(ranks, order, np.maximum.accumulate(_is_new(own) * np.arange(own.shape[1]), axis=1), 1)
+    np.put_along_axis(ranks, order, np.maximum.accumulate(is_new(own) * np.arange(own.shape[1]), axis=1), 1)
     rows, starts = np.nonzero(_flags(piece["held"]))
     windows = np.sort(sliding_window_view(ranks, rule.width, axis=1)[rows, starts])
-    is_new = _is_new(windows)
-    left = np.cumsum(is_new[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
+    is_first = is_new(windows)
+    sizes = np.count_nonzero(is_first, axis=1)
+    # With the repeats moved to its end, a window begins with its prefix.
+    repeating = np.flatnonzero(sizes < rule.width)
+    windows[repeating] = np.sort(np.where(is_first[repeating], windows[repeating], own.shape[1]))
+    windows = windows[:, : rule.width - rule.percent * rule.width // 100 + 1]
+    left = sizes[:, None] - np.arange(windows.shape[1])
     is_shared = windows >= np.count_nonzero(counts == 0, axis=1)[rows, None]
-    window, place = np.nonzero(is_new & is_shared & (100 * left >= rule.percent * left[:, :1]))
+    window, place = np.nonzero(is_shared & (100 * left >= rule.percent * left[:, :1]))
 
-    rows, starts, ranks, sizes = rows[window], starts[window], windows[window, place], left[window, 0]
+    rows, starts, ranks, sizes = rows[window], starts[window], windows[window, place], sizes[window]
     rooms = np.minimum(left[window, place] * (100 + rule.percent) // rule.percent - sizes, rule.width)
     keys = 2 * (rows * own.shape[1] + ranks) + (rooms == rule.width)
     order = np.argsort(keys)
-    cuts = np.flatnonzero(_is_new(keys[order]))
+    cuts = np.flatnonzero(is_new(keys[order]))
     return [
         *(piece[name].take(rows[order[cuts]]) for name in _BLOCK),
         own[rows, ranks][order[cuts]].view(np.int64),
@@ -205,10 +220,3 @@ def _masks(flags: np.ndarray) -> np.ndarray:
 
 def _flags(masks: pa.Array) -> np.ndarray:
     return np.unpackbits(masks.to_numpy().view(np.uint8), bitorder="little").view(bool).reshape(-1, _WINDOWS)
-
-
-def _is_new(ordered: np.ndarray) -> np.ndarray:
-    """Along the last axis, whether each value differs from the one before it."""
-    is_new = np.ones(ordered.shape, bool)
-    is_new[..., 1:] = ordered[..., 1:] != ordered[..., :-1]
-    return is_new

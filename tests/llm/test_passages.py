@@ -175,3 +175,17 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert plain(dedup_passages(documents(spark, []))) == []
+
+
+def test_no_step_stores_a_row_for_each_compact_window_or_shingle(spark, kept):
+    rows = [(doc_id, prose(doc_id // 2, 2000, 10**9)) for doc_id in range(6)]
+    cut = plain(dedup_passages(documents(spark, rows)), "doc_id", "removed_words")
+    assert cut == [(doc_id, 2000 * (doc_id % 2)) for doc_id in range(6)]
+    assert max(table.num_rows for table in kept) < 200
+
+
+def test_different_texts_with_one_id_each_get_a_row(spark):
+    text = prose(1, 300)
+    rows = [(1, text), (2, text), (2, "too short"), (2, None)]
+    cut = dedup_passages(documents(spark, rows)).where("doc_id = 2").collect()
+    assert len(cut) == 3 and {row.text for row in cut} == {"", "too short", None}
