@@ -2,9 +2,7 @@
 
 import os
 import re
-from array import array
 from collections.abc import Iterator, Sequence
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.batches import map_texts
+from tallyhouse.llm.batches import map_texts, record_batch
 from tallyhouse.llm.piece_model import MARKER, PieceModel
 from tallyhouse.llm.words import Ragged
 
-# A Python worker remembers the ids of the first so many words of up to so many characters: about 100 MB.
-REMEMBERED_WORDS, _REMEMBERED_LENGTH = 500_000, 32
+# A Python worker remembers words of up to so many characters with their ids, until these fill so many bytes.
+_REMEMBERED_LENGTH, REMEMBERED_BYTES = 32, 20 << 20
+# The backends need about a kilobyte for each word of a call, and a process seldom gives such memory back.
+_WORDS_PER_CALL = 2000
+_ENTRY = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32()), "agreed": pa.bool_()})
 # The first space between two words. Encoded alone, what follows gets it back as its marker.
 _WORD_BREAK = re.compile(f" (?<=[^ {MARKER}] )(?=[ {MARKER}]*+.)", re.DOTALL)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -81,25 +82,21 @@ class _Codec:
             "original": SentencePieceProcessor(model_proto=serialized),
             "surfaces": pa.array(model.surfaces(), pa.binary()),
             # Every worker process gets a copy of its own, which it fills and keeps from task to task.
-            "known": {},
+            "known": _ENTRY.empty_table(),
         }
         return cls(spark.sparkContext.broadcast(engines), model)
 
-    def encode(self, texts: list[str]) -> tuple[Ragged, list[bool]]:
+    def encode(self, texts: list[str]) -> tuple[Ragged, np.ndarray]:
         """Each text's ids, and whether SentencePiece agrees with them."""
-        known = self._engines.value["known"]
-        split = [_WORD_BREAK.split(text) if self._word_by_word else [text] for text in texts]
-        new_words = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        learned, disputed = self._encode_words(new_words)
-        room = REMEMBERED_WORDS - len(known)
-        known.update(zip(new_words, learned))
-        packed = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in disputed.union(new_words[room:], (word for word in new_words if len(word) > _REMEMBERED_LENGTH)):
-            del known[word]
-
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        parity = [not disputed or disputed.isdisjoint(words) for words in split]
-        return Ragged.of_lengths(ids, [len(text) // ids.itemsize for text in packed]), parity
+        split = (_WORD_BREAK.split(text) if self._word_by_word else [text] for text in texts)
+        lists = pa.array(split, pa.list_(pa.string()))
+        numbered = lists.flatten().dictionary_encode()
+        words = Ragged.of_lengths(numbered.indices.to_numpy(), lists.value_lengths().to_numpy())
+
+        entries = self._entries(numbered.dictionary)
+        ids = entries["ids"].combine_chunks().take(words.values)
+        parity = words.reduce(np.logical_and, entries["agreed"].to_numpy()[words.values])
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]), parity
 
     def decode(self, ids: Ragged) -> list[str]:
         surfaces = self._engines.value["surfaces"]
@@ -107,16 +104,32 @@ class _Codec:
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets.astype(np.int32), surfaces.take(ids.values)), b"")
         return [_as_text(raw[self._prefix.match(raw).end() :]) for raw in joined.to_pylist()]
 
-    def _encode_words(self, words: list[str]) -> tuple[list[bytes], set[str]]:
-        """Each word's packed ids, and the words on which SentencePiece differs."""
+    def _entries(self, words: pa.Array) -> pa.Table:
+        """The entry of each of some distinct words, in their order. Those not yet known are encoded."""
+        known = self._engines.value["known"]
+        recalled = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, recalled["word"])))
+        lots = (new.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
+        learned = pa.Table.from_batches(map(self._encode_words, lots), _ENTRY)
+        self._remember(learned)
+        entries = pa.concat_tables([recalled, learned])
+        return entries.take(pc.index_in(words, entries["word"]))
+
+    def _remember(self, entries: pa.Table) -> None:
+        known = self._engines.value["known"]
+        short = entries.filter(pc.less_equal(pc.utf8_length(entries["word"]), _REMEMBERED_LENGTH))
+        if len(short) and known.nbytes + short.nbytes <= REMEMBERED_BYTES:
+            self._engines.value["known"] = pa.concat_tables([known, short]).combine_chunks()
+
+    def _encode_words(self, words: list[str]) -> pa.RecordBatch:
+        """Each word with its ids, and whether SentencePiece gives the same."""
         threads = TaskContext.get().cpus()
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", str(threads > 1).lower())
         encodings = self._engines.value["tokenizer"].encode_batch_fast(words, add_special_tokens=False)
         found = [encoding.ids for encoding in encodings]
         expected = self._engines.value["original"].encode(words, num_threads=threads)
-        disputed = {word for word, ids, original in zip(words, found, expected) if ids != original}
-        return [array("i", ids).tobytes() for ids in found], disputed
+        return record_batch([words, found, [ids == original for ids, original in zip(found, expected)]], _ENTRY)
 
 
 def _as_text(raw: bytes) -> str:

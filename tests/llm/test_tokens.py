@@ -1,14 +1,18 @@
 import random
 import struct
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.piece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from tallyhouse.llm.queries import default_piece_model, read_corpus_table
-from tallyhouse.llm.tokens import decode_tokens, encode_texts
+from tallyhouse.llm.tokens import _Codec, decode_tokens, encode_texts
 from tests.llm.corpus import documents, prose, records
 from tests.support import plain, sample_dir
 
@@ -47,6 +51,13 @@ def model_path(request, tmp_path):
     return default_piece_model() if request.param == "bpe" else str(tmp_path / "unigram.model")
 
 
+@pytest.fixture
+def codec(spark, monkeypatch):
+    """An encoder as a task has it, but in this process."""
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(cpus=lambda: 1))
+    return _Codec.load(spark, default_piece_model())
+
+
 def test_the_rebuilt_tokenizer_agrees_with_sentencepiece_on_whole_texts(model_path):
     tokenizer = PieceModel.parse(Path(model_path).read_bytes()).tokenizer()
     original = SentencePieceProcessor(model_path)
@@ -70,6 +81,30 @@ def test_a_corpus_is_encoded_and_decoded_as_by_sentencepiece(spark, model_path):
         assert (row["n_tokens"], row["round_trip"]) == (len(row["token_ids"]), row["text"] == text)
 
 
+def test_a_remembered_word_takes_little_more_memory_than_its_letters_and_ids(codec):
+    words = 50_000
+    text = " ".join(f"w{number}" for number in range(words))
+    codec.encode(["the first text loads the model"])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        codec.encode([text])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held / words < 60
+
+
+def test_words_that_no_longer_fit_in_memory_are_encoded_all_the_same(codec, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.tokens.REMEMBERED_BYTES", 200_000)
+    original = SentencePieceProcessor(default_piece_model())
+    codec.encode([""])
+    before = pa.total_allocated_bytes()
+    for text in (prose(seed, 3000, vocabulary=50_000) for seed in range(10)):
+        assert codec.encode([text])[0].values.tolist() == original.encode(text)
+    assert pa.total_allocated_bytes() - before < 250_000
+
+
 def test_a_backend_that_differs_is_reported(spark, monkeypatch):
     other = PieceModel.parse(unigram_model()).tokenizer()
     monkeypatch.setattr(PieceModel, "tokenizer", lambda _: other)
