@@ -17,7 +17,7 @@ from tallyhouse.marts.balance import (
 )
 from tallyhouse.marts.trial_balance import trial_balance
 from tallyhouse.marts.turnover import daily_turnover
-from tallyhouse.operators.joins import KeyScreen
+from tallyhouse.operators.joins import KeyScreen, sized
 from tallyhouse.periods import ONE_DAY, Period, distinct_days
 from tallyhouse.plans.finished_days import FinishedDays, UnfinishedMarts
 from tallyhouse.plans.running import side_by_side
@@ -38,9 +38,9 @@ def fill_turnover(warehouse: Warehouse, days: Period | Sequence[date], postings:
         label, on_those_days, days = str(days), days.holds("oper_date"), days.days()
     else:
         label, on_those_days = ", ".join(map(str, days)), F.col("oper_date").isin(*days)
-    with warehouse.audit.run(TURNOVER.name, f"Turnover for {label}") as run:
+    with warehouse.audit.run(TURNOVER.name, f"Turnover for {label}") as run, Scratch(warehouse.spark) as scratch:
         postings = warehouse.read(POSTINGS) if postings is None else postings
-        rows = daily_turnover(postings.where(on_those_days), warehouse.read(SNAPSHOTS), warehouse.read(RATES))
+        rows = daily_turnover(postings.where(on_those_days), warehouse.read(SNAPSHOTS), _rates(warehouse, scratch))
         finished = FinishedDays(warehouse.progress)
         finished.withdraw(days)
         finished.note_turnover(finished.turnover_days().difference(days))
@@ -50,8 +50,8 @@ def fill_turnover(warehouse: Warehouse, days: Period | Sequence[date], postings:
 
 def fill_opening_balances(warehouse: Warehouse, day: date) -> None:
     """Start the balance mart from one day's snapshot."""
-    with warehouse.audit.run(BALANCES.name, f"Opening balances for {day}") as run:
-        rows = snapshot_balances(warehouse.read(SNAPSHOTS), warehouse.read(RATES), day)
+    with warehouse.audit.run(BALANCES.name, f"Opening balances for {day}") as run, Scratch(warehouse.spark) as scratch:
+        rows = snapshot_balances(warehouse.read(SNAPSHOTS), _rates(warehouse, scratch), day)
         finished = FinishedDays(warehouse.progress)
         finished.reopen_on(day)
         run.wrote(warehouse.replace_partitions(BALANCES, rows, [partition_key(day)]))
@@ -63,8 +63,8 @@ def fill_balances(warehouse: Warehouse, period: Period, rate_date: date | None =
 
     Account and rate versions that overlap within the period are listed in ``logs.overlapping_versions``.
     """
-    with warehouse.audit.run(BALANCES.name, f"Balances for {period}") as run:
-        accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
+    with warehouse.audit.run(BALANCES.name, f"Balances for {period}") as run, Scratch(warehouse.spark) as scratch:
+        accounts, rates = warehouse.read(ACCOUNTS), _rates(warehouse, scratch)
         tasks = tasks_for(warehouse.spark, accounts.count() * len(period.days()))
         stretches = balance_stretches(accounts, warehouse.read(TURNOVER), warehouse.read(BALANCES), period, tasks)
         rows = daily_balances(grouped_by_week(stretches, period, tasks), rates, period, rate_date)
@@ -152,6 +152,14 @@ def restate_balances(warehouse: Warehouse, period: Period, late_postings: DataFr
         return warehouse.publish("dm", "balance_restatement", changed_balances(old, compared()))
 
 
+def _rates(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """The rates with their true size; Spark takes any partitioned table of its catalog for huge.
+
+    Before a join with a huge table, a mart would be computed once more just to find its busy currencies.
+    """
+    return sized(warehouse.read(RATES), scratch)
+
+
 def _refill_turnover(warehouse: Warehouse, days: Sequence[date], scratch: Scratch) -> DataFrame:
     """Compute some days' turnover again, and return the accounts whose net debit changed, once for each such day."""
 

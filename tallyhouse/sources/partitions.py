@@ -18,9 +18,10 @@ def partition_key(*values: object) -> PartitionKey:
 
 
 def partition_set(table: TableSpec) -> Column:
-    """An aggregate that lists the partitions in which rows of a table fall."""
-    values = ", ".join(f"CAST({part.expression} AS STRING)" for part in table.partitions)
-    return F.expr(f"collect_set(array({values}))")
+    """An aggregate that lists the partitions in which rows of a table fall. Each is spelled out once, not per row."""
+    values = ", ".join(f"{part.expression} AS {part.name}" for part in table.partitions)
+    texts = ", ".join(f"CAST(found.{part.name} AS STRING)" for part in table.partitions)
+    return F.expr(f"transform(collect_set(struct({values})), found -> array({texts}))")
 
 
 def touched_partitions(table: TableSpec, rows: DataFrame) -> set[PartitionKey]:

@@ -8,10 +8,13 @@ from tallyhouse import Warehouse
 from tallyhouse.marts.ledger import Ledger
 from tallyhouse.marts.trial_balance import account_measures
 from tallyhouse.periods import REPORT_MONTH
+from tallyhouse.plans.ledger_marts import fill_daily_marts
 from tallyhouse.plans.queries import mixed_encoding_scan
 from tallyhouse.reports import queries as reports
-from tallyhouse.schemas import BALANCES, TURNOVER
-from tests.support import sample_dir
+from tallyhouse.schemas import BALANCES, RATES, TURNOVER
+from tallyhouse.sources.partitions import partition_set, touched_partitions
+from tests.small_bank import SMALL_BANK
+from tests.support import assert_same_rows, day, sample_dir, write_tables
 
 
 @pytest.fixture
@@ -50,5 +53,25 @@ def test_the_report_reads_only_two_days_of_balances(spark, plan_of):
     assert re.findall(r"PartitionFilters: .*on_date#\d+ = ([\d-]+)", plan) == ["2017-12-31", "2018-01-31"]
 
 
+def test_marts_are_computed_once_when_the_rates_lie_in_the_warehouse(spark, tmp_path, monkeypatch):
+    data_dir, sampled = write_tables(tmp_path, SMALL_BANK), []
+    monkeypatch.setattr("tallyhouse.operators.joins._busy_keys", lambda rows, keys: sampled.append(keys))
+    in_place, loaded = Warehouse.temporary(spark, data_dir), Warehouse.temporary(spark, data_dir)
+    loaded.clone(RATES)
+    for warehouse in (in_place, loaded):
+        fill_daily_marts(warehouse, REPORT_MONTH)
+    assert sampled == []
+    for table in (TURNOVER, BALANCES):
+        assert_same_rows(loaded.read(table), in_place.read(table))
+
+
+def test_partitions_are_listed_without_turning_every_row_into_text(spark, plan_of):
+    rows = spark.createDataFrame([(day("2018-01-02"),), (day("2018-01-02"),), (None,)], "on_date date")
+    assert touched_partitions(BALANCES, rows) == {("2018-01-02",), (None,)}
+    assert touched_partitions(BALANCES, rows.limit(0)) == set()
+    (per_row,) = re.findall("partial_collect_set.*", plan_of(rows.agg(partition_set(BALANCES))))
+    assert "string" not in per_row
+
+
 def test_the_ranking_is_trimmed_before_its_shuffle(spark, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_accounts(spark, sample_dir("sf0.001"))))
